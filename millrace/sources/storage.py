@@ -1,0 +1,122 @@
+"""Folders on any Hadoop file system, and the shared scratch space for intermediate results."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+from collections.abc import Sequence
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scratch_roots: dict[tuple[str, str], str] = {}
+_scratch_lock = threading.Lock()
+
+
+def unique_name() -> str:
+    """A name that no other run uses and that sorts by the time it was made."""
+    return f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+
+
+def _locate(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def qualify(spark: SparkSession, path: str) -> str:
+    """`path` as an absolute address with its scheme."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, located = _locate(spark, folder)
+    file_system.mkdirs(located)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names directly inside `folder`; none if it does not exist."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+
+
+def newest_complete(spark: SparkSession, folder: str) -> str | None:
+    """The newest subfolder of `folder` that was written to its end."""
+    versions = (f"{folder}/{name}" for name in reversed(child_names(spark, folder)))
+    return next((path for path in versions if exists(spark, f"{path}/_SUCCESS")), None)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file. An existing file is an error."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.create(located, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file whole."""
+    file_system, located = _locate(spark, path)
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any of them.
+
+    A cluster must name it in `spark.checkpoint.dir`. Only a session on one machine may do
+    without, and then uses that machine's temporary folder.
+    """
+    context = spark.sparkContext
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in this application's own part of the shared folder.
+
+    That part is made here under a unique name, and is removed when the application ends.
+    """
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    with _scratch_lock:
+        if key not in _scratch_roots:
+            root = qualify(spark, f"{parent}/millrace_{unique_name()}")
+            file_system, located = _locate(spark, root)
+            file_system.mkdirs(located)
+            file_system.deleteOnExit(located)
+            _scratch_roots[key] = root
+    return f"{_scratch_roots[key]}/{unique_name()}"
+
+
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `df` once into the shared folder and return a scan of the result.
+
+    This cuts lineage in a way that survives the loss of any executor. Unlike a checkpoint, the
+    copy is columnar, so each later reader pays only for the columns and row groups it needs.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark)
+    df.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
