@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import or_zero, ratio_or_zero, truncated_div
+from millrace.functions.numeric import or_zero, ratio_or_zero
 from millrace.operators.quality import QUANTILE_ACCURACY
 
-# Scores in one bin count as tied for ROC AUC. Every whole percent is a bin's upper edge.
-SCORE_BINS = 100_000
+# Scores in one bin count as tied for ROC AUC. Bins are equally wide in asinh(log odds), which
+# tells scores apart even next to 0 and 1, and spans all doubles in fewer than 300,000 bins.
+BINS_PER_UNIT = 20_000
 # No outcome is taken to be less likely than this, which keeps the log loss finite.
 LEAST_PROBABILITY = 1e-15
 
@@ -23,15 +24,18 @@ OUTCOMES = ("true_positives", "false_positives", "true_negatives", "false_negati
 def score_counts(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """Positives, negatives and summed log loss of the labelled rows, per score `bin`.
 
-    A score is above `t / SCORE_BINS` exactly when its bin is above `t`.
+    `threshold_pct` is the lowest whole percent that the bin's scores do not exceed.
     """
     chance, is_positive = F.col(probability), F.col(label).cast("long") == 1
-    nearest = F.rint(chance * SCORE_BINS)
-    score_bin = nearest.cast("long") + (chance > nearest / SCORE_BINS).cast("long")
+    nearest = F.rint(chance * 100)
+    percent = nearest.cast("long") + (chance > nearest / 100).cast("long")
+    log_odds = F.coalesce(F.log(chance) - F.log1p(-chance), (chance - 0.5) * float("inf"))
     likelihood = F.when(is_positive, chance).otherwise(1 - chance)
     return (
         scored.where(F.col(label).isNotNull())
-        .groupBy(score_bin.alias("bin"))
+        .groupBy(
+            percent.alias("threshold_pct"), F.rint(F.asinh(log_odds) * BINS_PER_UNIT).alias("bin")
+        )
         .agg(
             F.count_if(is_positive).alias("positives"),
             F.count_if(~is_positive).alias("negatives"),
@@ -56,8 +60,8 @@ def classification_metrics(counts: DataFrame) -> DataFrame:
 
     Undefined rates are 0; ROC AUC counts ties half and is null unless both classes are present.
     """
-    is_flagged = F.col("bin") > SCORE_BINS // 2
-    lower_bins = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    is_flagged = F.col("threshold_pct") > 50
+    lower_bins = Window.orderBy("threshold_pct", "bin").rowsBetween(Window.unboundedPreceding, -1)
     outranked = or_zero(F.sum("negatives").over(lower_bins)) + F.col("negatives") / 2
 
     def total(column: str, condition: Column) -> Column:
@@ -89,11 +93,9 @@ def classification_metrics(counts: DataFrame) -> DataFrame:
 
 def threshold_curve(counts: DataFrame) -> DataFrame:
     """The four outcomes and their rates at every `threshold_pct` from 0 to 100."""
-    per_percent = SCORE_BINS // 100
-    percent_bin = truncated_div(F.col("bin") + per_percent - 1, per_percent)
     every_threshold = counts.sparkSession.range(0, 101, 1, 1).toDF("threshold_pct")
     binned = (
-        counts.select(percent_bin.alias("threshold_pct"), "positives", "negatives")
+        counts.select("threshold_pct", "positives", "negatives")
         .unionByName(every_threshold, allowMissingColumns=True)
         .groupBy("threshold_pct")
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))

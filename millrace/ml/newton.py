@@ -1,4 +1,4 @@
-"""Unpenalised logistic regression by Newton's method, with one Spark aggregation per step.
+"""Logistic regression by Newton's method, with one Spark aggregation per step.
 
 A single shared account can have features a million times those of anyone else. That wrecks the
 standardisation which MLlib's L-BFGS relies on, so it needs hundreds of passes, while MLlib's
@@ -93,30 +93,40 @@ def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: DataFrame, partitions: int, widths: Sequence[int], total: float, positives: float
+    rows: DataFrame,
+    partitions: int,
+    widths: Sequence[int],
+    penalties: Sequence[float],
+    total: float,
+    positives: float,
 ) -> tuple[np.ndarray, list[float]]:
     """The intercept followed by the weights, and the mean log loss at each iteration.
 
     `rows` holds the label, the row's weight, and then one column per entry of `widths`: a double
-    for a number, an integer level index for a category. `total` and `positives` sum the weights.
+    for a number, an integer level index for a category. Each column has a ridge penalty, which is
+    part of the loss. `total` and `positives` sum the weights of all rows and of the positive ones.
     """
     size = 1 + sum(widths)
+    ridge = np.repeat([0.0, *penalties], [1, *widths]) / total
     coefficients, step = np.zeros(size), np.zeros(size)
     coefficients[0] = np.log(positives / (total - positives))
     history: list[float] = []
     for _ in range(MAX_PASSES):
         means = _measure(rows, partitions, widths, coefficients, step) / total
         losses, gradient, hessian = np.split(means, [len(STEP_LENGTHS), len(STEP_LENGTHS) + size])
+        candidates = coefficients + np.outer(STEP_LENGTHS, step)
+        losses += np.square(candidates) @ ridge / 2
+        gradient += ridge * candidates[0]
         best = int(np.argmin(losses))
         if step.any() and losses[best] > history[-1] + TOLERANCE:
             step = step * min(STEP_LENGTHS) ** 2
         elif losses[best] < losses[0] - TOLERANCE:
             # The derivatives were taken at the full step; the next pass takes them at this point.
-            coefficients, step = coefficients + STEP_LENGTHS[best] * step, np.zeros(size)
+            coefficients, step = candidates[best], np.zeros(size)
         else:
-            coefficients = coefficients + step
+            coefficients = candidates[0]
             history.append(float(losses[0]))
-            step = -solve_symmetric(hessian.reshape(size, size), gradient)
+            step = -solve_symmetric(hessian.reshape(size, size) + np.diag(ridge), gradient)
             if len(history) > 1 and -(gradient @ step) / 2 < TOLERANCE:
                 return coefficients, history
     log.warning("logistic regression stopped after %d passes without converging", MAX_PASSES)

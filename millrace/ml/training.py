@@ -144,22 +144,30 @@ def train_linear(df: DataFrame, label: str, features: Sequence[str]) -> LinearMo
     )
 
 
-def train_logistic(df: DataFrame, label: str, features: Sequence[str]) -> LogisticModel:
-    """Unpenalised logistic regression with an intercept. Both classes must be present."""
+def train_logistic(
+    df: DataFrame, label: str, features: Sequence[str], *, level_penalty: float = 0.0
+) -> LogisticModel:
+    """Logistic regression with an intercept, unpenalised by default. It needs both classes.
+
+    `level_penalty` is the precision of a normal prior on the weight of each category level. It
+    holds back levels with few rows and fades as the rows grow.
+    """
     with _training_set(df, F.col(label), features, iterative=True) as data:
         data.require_both_classes(label)
         widths = [feature.width for feature in data.varying]
         is_wide = sum(widths) > MAX_NEWTON_WEIGHTS
         if is_wide:
-            solver = LogisticRegression(**_COLUMNS, maxIter=MAX_ITERATIONS)
+            ridge = {"regParam": level_penalty / data.total, "standardization": False}
+            solver = LogisticRegression(**_COLUMNS, **ridge, maxIter=MAX_ITERATIONS)
             fit = solver.fit(with_vector(data.rows, data.features, one_hot=True))
             coefficients = [fit.intercept, *fit.coefficients.toArray()]
             history = fit.summary.objectiveHistory
         else:
             inputs = (feature.encoded().alias(feature.name) for feature in data.varying)
+            penalties = [0.0 if isinstance(f, Number) else level_penalty for f in data.varying]
             with cached(data.rows.select(_TARGET, WEIGHT, *inputs)) as encoded:
                 coefficients, history = newton.fit_logistic(
-                    encoded, data.partitions, widths, data.total, data.positives
+                    encoded, data.partitions, widths, penalties, data.total, data.positives
                 )
     return LogisticModel(
         **_classifier_fields(df, label, data),

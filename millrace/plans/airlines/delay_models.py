@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ CLASSIFIER_FEATURES = (
     "distance",
     "day_of_week",
 )
+# Single days and small airports have few flights, so their weights get a standard normal prior.
+LEVEL_PENALTY = 1.0
 CLUSTER_FEATURES = ("dep_delay", "arr_delay", "distance")
 
 
@@ -63,9 +66,8 @@ def late_arrival_classifier(
     warehouse = warehouse or Warehouse.trial(spark)
     label = "is_arrival_delayed"
     rows = _split(_completed_flights(warehouse, data_dir), CLASSIFIER_FEATURES, label)
-    model = train_and_publish(
-        warehouse, "late_arrival", ml.train_logistic, rows, label, CLASSIFIER_FEATURES
-    )
+    train = partial(ml.train_logistic, level_penalty=LEVEL_PENALTY)
+    model = train_and_publish(warehouse, "late_arrival", train, rows, label, CLASSIFIER_FEATURES)
     return model.predict(rows).select(
         *rows.columns,
         F.col(model.probability_column).alias("prob_delayed"),
