@@ -15,7 +15,7 @@ LOSSLESS_TIMES = {
 }
 
 # An ISO 8601 date and time with its zone; the fraction of a second is optional.
-ISO_TIMESTAMP = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)\z"
+ISO_TIMESTAMP = r"\A[+-]?\d{4,6}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
 def to_json_object(*columns: ColumnLike) -> Column:

@@ -95,13 +95,13 @@ def clean_csv_line(line: ColumnLike, *, delete_quotes: bool = False) -> Column:
     return F.replace(trimmed, F.lit('"')) if delete_quotes else trimmed
 
 
-def split_csv_line(line: ColumnLike) -> Column:
-    """The fields of one CSV line, still in their quotes. Quotes protect commas."""
-    field = rf',((?:"{_QUOTED_CONTENT}"?)?[^,]*+)'
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field), 1)
+def _unquote(field: Column) -> Column:
+    inside = F.regexp_replace(field, rf'\A"({_QUOTED_CONTENT})"?', "$1")
+    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
-def unquote_csv_field(field: Column) -> Column:
-    """The text of a field from `split_csv_line`: outer quotes removed, doubled quotes halved."""
-    inside = F.regexp_replace(field, rf'\A"({_QUOTED_CONTENT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def split_csv_line(line: ColumnLike) -> Column:
+    """The fields of one CSV line, however many. Quotes protect commas; doubled ones are halved."""
+    field = rf',((?:"{_QUOTED_CONTENT}"?)?[^,]*+)'
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field), 1), _unquote)

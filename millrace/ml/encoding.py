@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,7 +20,7 @@ from pyspark.sql.types import NumericType
 from millrace.functions.columns import array_literal
 from millrace.functions.numeric import finite, or_zero
 from millrace.operators.quality import figures_as_rows
-from millrace.session import collect_at_most
+from millrace.session import collect_at_most, concurrently
 
 log = logging.getLogger(__name__)
 
@@ -99,7 +98,8 @@ def _fit_numbers(rows: DataFrame, names: Sequence[str]) -> list[Number]:
         least_squares = (greatest - least) * (greatest - least) / 2
         scale = math.sqrt(max(square_sum - value_sum * mean, least_squares) / total)
         if not math.isfinite(scale):
-            raise ValueError(f"{name} holds values too large to standardise")
+            log.warning("%s is too large to square and is scaled by its extremes instead", name)
+            mean, scale = mean if math.isfinite(mean) else 0.0, max(-least, greatest)
         numbers.append(Number(name, mean, scale))
     return numbers
 
@@ -109,7 +109,7 @@ def _fit_categories(rows: DataFrame, names: Sequence[str]) -> list[Category]:
         return []
     values = figures_as_rows({name: F.col(name).cast("string") for name in names}, "name", "level")
     counts = rows.select(values, WEIGHT).groupBy("name", "level").agg(F.sum(WEIGHT))
-    seen = defaultdict(dict)
+    seen = {name: {} for name in names}
     for name, level, weight in collect_at_most(counts, MAX_LEVELS, f"levels in {list(names)}"):
         seen[name][level] = weight
 
@@ -127,7 +127,12 @@ def fit_features(rows: DataFrame, names: Sequence[str]) -> list[Feature]:
     schema = rows.schema
     numeric = [name for name in names if isinstance(schema[name].dataType, NumericType)]
     others = [name for name in names if name not in numeric]
-    fitted = {f.name: f for f in (*_fit_numbers(rows, numeric), *_fit_categories(rows, others))}
+    numbers, categories = concurrently(
+        rows.sparkSession,
+        lambda: _fit_numbers(rows, numeric),
+        lambda: _fit_categories(rows, others),
+    )
+    fitted = {feature.name: feature for feature in (*numbers, *categories)}
     return [fitted[name] for name in names]
 
 

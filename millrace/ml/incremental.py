@@ -25,10 +25,11 @@ _NEGLIGIBLE_VARIANCE = 1e-24
 def batch_moments(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """One row that sums up the rows with all features and the label; none without such rows."""
     names = [*features, label]
+    covariances = (F.covar_pop(*sorted(pair)) for pair in product(names, names))
     moments = df.dropna(subset=names).agg(
         F.count("*").alias("row_count"),
         F.array(*map(F.avg, names)).alias("means"),
-        F.array(*(F.covar_pop(*sorted(pair)) for pair in product(names, names))).alias("covariances"),
+        F.array(*covariances).alias("covariances"),
     )
     return moments.where(F.col("row_count") > 0)
 

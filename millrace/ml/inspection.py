@@ -76,7 +76,8 @@ def weights(model: AdditiveModel) -> DataFrame:
 
 def centroids(model: ClusterModel) -> DataFrame:
     """Each cluster's centre in the features' own units."""
-    schema = ", ".join(["centroid_id bigint", *(f"{quoted(f.name)} double" for f in model.features)])
+    coordinates = (f"{quoted(feature.name)} double" for feature in model.features)
+    schema = ", ".join(["centroid_id bigint", *coordinates])
     rows = [(number, *centre) for number, centre in enumerate(model.centres, start=1)]
     return small_frame(SparkSession.active(), rows, schema)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import array_literal
-from millrace.ml.encoding import VECTOR, Category, Feature, Number, with_vector
+from millrace.ml.encoding import Category, Feature, Number, with_vector
 
 DEFAULT_THRESHOLD = 0.5
 

@@ -29,6 +29,7 @@ TOLERANCE = 1e-11
 STEP_LENGTHS = (1.0, 1 / 32, 1 / 4, 4.0, 32.0)
 # With more partitions than this, their partial sums are added up by a shuffle.
 DIRECT_SUM_PARTITIONS = 32
+CENTRING_ROWS = 101
 
 
 def _design_matrix(columns: Sequence[np.ndarray], widths: Sequence[int], rows: int) -> np.ndarray:
@@ -92,6 +93,19 @@ def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return scale * (np.linalg.pinv(balanced, 1e-13, hermitian=True) @ (scale * target))
 
 
+def _centred_on_typical_values(rows: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Shift each number so that ordinary rows lie near 0, and return the shifts too.
+
+    One huge value can drag a mean so far away that the other rows look constant. Any shift leads
+    to the same model, so the median of a few rows is good enough.
+    """
+    few = rows.limit(CENTRING_ROWS).toArrow()
+    inputs = few.column_names[2:]
+    medians = {n: float(np.median(few[n])) for n in inputs if pa.types.is_floating(few[n].type)}
+    shifted = rows.withColumns({name: F.col(name) - median for name, median in medians.items()})
+    return shifted, [medians.get(name, 0.0) for name in inputs]
+
+
 def fit_logistic(
     rows: DataFrame,
     partitions: int,
@@ -106,6 +120,7 @@ def fit_logistic(
     for a number, an integer level index for a category. Each column has a ridge penalty, which is
     part of the loss. `total` and `positives` sum the weights of all rows and of the positive ones.
     """
+    rows, shifts = _centred_on_typical_values(rows)
     size = 1 + sum(widths)
     ridge = np.repeat([0.0, *penalties], [1, *widths]) / total
     coefficients, step = np.zeros(size), np.zeros(size)
@@ -128,6 +143,8 @@ def fit_logistic(
             history.append(float(losses[0]))
             step = -solve_symmetric(hessian.reshape(size, size) + np.diag(ridge), gradient)
             if len(history) > 1 and -(gradient @ step) / 2 < TOLERANCE:
-                return coefficients, history
-    log.warning("logistic regression stopped after %d passes without converging", MAX_PASSES)
+                break
+    else:
+        log.warning("logistic regression stopped after %d passes without converging", MAX_PASSES)
+    coefficients[0] -= coefficients[1:] @ np.repeat(shifts, np.array(widths, dtype=int))
     return coefficients, history

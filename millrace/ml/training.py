@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,14 +18,15 @@ from millrace.functions.numeric import finite
 from millrace.ml import newton
 from millrace.ml.encoding import VECTOR, WEIGHT, Feature, Number, fit_features, with_vector
 from millrace.ml.models import BoostedModel, ClusterModel, LinearModel, LogisticModel
-from millrace.session import cached
+from millrace.operators.quality import row_hash
+from millrace.session import cached, concurrently
 
 SEED = 17
 # Iterative fits gain nothing from tasks with fewer rows than this.
 ROWS_PER_TASK = 25_000
 # A Hessian grows with the square of the number of weights; wider models are fitted by L-BFGS.
 MAX_NEWTON_WEIGHTS = 512
-# Just enough ridge, relative to the label's variance, to settle exactly collinear inputs.
+# Just enough ridge to settle exactly collinear inputs without moving any other fit.
 COLLINEARITY_RIDGE = 1e-12
 # K-means ends when no centre moves by more than this many standard deviations.
 KMEANS_TOLERANCE = 0.005
@@ -83,35 +84,36 @@ class _TrainingSet:
 def _training_set(
     df: DataFrame, target: Column, names: Sequence[str], *, iterative: bool
 ) -> Iterator[_TrainingSet]:
-    """Cache the rows that have a target and learn their encoding.
+    """The rows that have a target, with their encoding learnt.
 
-    For a fit of many passes, equal rows are first merged into one weighted row. That shuffle also
-    evens out the partitions, and sorting them makes seeded sampling repeatable.
+    For a fit of many passes, equal rows are merged into one weighted row, and those are cached.
+    That shuffle also evens out the partitions.
     """
     rows = df.select(*names, finite(target.cast("double")).alias(_TARGET)).dropna(subset=[_TARGET])
     if iterative:
-        merged = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias(WEIGHT))
-        rows = merged.sortWithinPartitions(F.xxhash64(*rows.columns))
+        rows = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias(WEIGHT))
     else:
         rows = rows.withColumn(WEIGHT, F.lit(1.0))
 
     def weight_of(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(WEIGHT)).otherwise(0)).cast("long")
 
-    with cached(rows):
-        counts = rows.agg(
-            F.count("*").alias("distinct_rows"),
-            weight_of(F.lit(True)).alias("total"),
-            weight_of(F.col(_TARGET) == 1).alias("positives"),
-            weight_of(F.col(_TARGET) == 0).alias("negatives"),
-            F.avg(_TARGET).alias("target_mean"),
-            F.stddev_pop(_TARGET).alias("target_deviation"),
-        ).first()
+    figures = [
+        F.count("*").alias("distinct_rows"),
+        weight_of(F.lit(True)).alias("total"),
+        weight_of(F.col(_TARGET) == 1).alias("positives"),
+        weight_of(F.col(_TARGET) == 0).alias("negatives"),
+        F.avg(_TARGET).alias("target_mean"),
+        F.stddev_pop(_TARGET).alias("target_deviation"),
+    ]
+    with cached(rows) if iterative else nullcontext():
+        counts, features = concurrently(
+            df.sparkSession, rows.agg(*figures).first, lambda: fit_features(rows, names)
+        )
         if not counts.distinct_rows:
             raise TrainingError("there are no training rows")
         partitions = math.ceil(counts.distinct_rows / ROWS_PER_TASK)
-        compact = rows.coalesce(partitions)
-        yield _TrainingSet(compact, partitions, fit_features(compact, names), **counts.asDict())
+        yield _TrainingSet(rows.coalesce(partitions), partitions, features, **counts.asDict())
 
 
 def _classifier_fields(df: DataFrame, label: str, data: _TrainingSet) -> dict[str, object]:
@@ -124,13 +126,22 @@ def _classifier_fields(df: DataFrame, label: str, data: _TrainingSet) -> dict[st
     }
 
 
-def train_linear(df: DataFrame, label: str, features: Sequence[str]) -> LinearModel:
-    """Least-squares regression with an intercept. Its loss is the mean squared training error."""
+def train_linear(
+    df: DataFrame, label: str, features: Sequence[str], *, ridge: float = COLLINEARITY_RIDGE
+) -> LinearModel:
+    """Least-squares regression with an intercept. Its loss is the mean squared training error.
+
+    `ridge` is added to the diagonal of the inputs' correlation matrix.
+    """
     with _training_set(df, F.col(label), features, iterative=False) as data:
         intercept, coefficients, loss = data.target_mean, [], data.target_deviation**2
         if data.varying:
-            ridge = COLLINEARITY_RIDGE * data.target_deviation
-            solver = LinearRegression(**_COLUMNS, regParam=ridge, maxIter=MAX_ITERATIONS, tol=1e-12)
+            solver = LinearRegression(
+                **_COLUMNS,
+                regParam=ridge * data.target_deviation,
+                maxIter=MAX_ITERATIONS,
+                tol=COLLINEARITY_RIDGE,
+            )
             fit = solver.fit(with_vector(data.rows, data.features, one_hot=True))
             intercept, coefficients = fit.intercept, fit.coefficients.toArray()
             loss = fit.summary.meanSquaredError
@@ -182,12 +193,15 @@ def train_boosted(
     label: str,
     features: Sequence[str],
     *,
-    trees: int = 10,
-    depth: int = 4,
-    learning_rate: float = 0.4,
-    least_leaf_share: float = 0.005,
+    trees: int = 8,
+    depth: int = 3,
+    learning_rate: float = 0.3,
+    least_leaf_share: float = 0.01,
 ) -> BoostedModel:
-    """A gradient-boosted tree classifier. Both classes must be present."""
+    """A gradient-boosted tree classifier. It needs both classes.
+
+    The trees are shallow by default: in panel data, deeper ones learn single users by their age.
+    """
     with _training_set(df, F.col(label), features, iterative=True) as data:
         data.require_both_classes(label)
         if not data.varying:
@@ -211,7 +225,11 @@ def _standard_centres(data: _TrainingSet, k: int) -> tuple[list[np.ndarray], flo
     """K-means centres in standard deviations, and the summed squared distance to them."""
     if not data.varying:
         return [np.zeros(0)], 0.0
-    points = with_vector(data.rows, data.features, one_hot=False).select(VECTOR, WEIGHT)
+    # Seeding samples by position, so the layout must depend on the rows and on nothing else.
+    place = row_hash([feature.name for feature in data.features])
+    partitions = math.ceil(math.sqrt(8 * data.partitions))
+    laid_out = data.rows.repartition(partitions, place).sortWithinPartitions(place)
+    points = with_vector(laid_out, data.features, one_hot=False).select(VECTOR, WEIGHT)
     wanted = min(k, data.distinct_rows)
     best, most_filled = None, 0
     for attempt in range(KMEANS_ATTEMPTS):

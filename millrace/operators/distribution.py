@@ -44,9 +44,8 @@ def histogram(df: DataFrame, column: str, bins: int = 50, count: str = "row_coun
     else:
         start, width = float(least), float(greatest - least)
         if isinstance(df.schema[column].dataType, IntegralType):
-            low, high, value = (
-                each.cast("decimal(20,0)") for each in (F.lit(least), F.lit(greatest), F.col("value"))
-            )
+            operands = F.lit(least), F.lit(greatest), F.col("value")
+            low, high, value = (operand.cast("decimal(20,0)") for operand in operands)
             place = truncated_div((value - low) * bins, high - low)
         else:
             place = F.floor((F.col("value") - start) * bins / width)

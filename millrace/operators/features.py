@@ -97,9 +97,10 @@ def assemble_features(profiles: DataFrame, history: DataFrame, as_of: dt.date) -
 
 def label_rate_by(df: DataFrame, keys: Sequence[ColumnLike], label: str) -> DataFrame:
     """Users, churned users and their ratio per group. Unlabelled rows count as users."""
+    churned = F.count_if(F.col(label) == 1)
     return (
         df.groupBy(*keys)
-        .agg(F.count("*").alias("total_users"), F.count_if(F.col(label) == 1).alias("churned_users"))
+        .agg(F.count("*").alias("total_users"), churned.alias("churned_users"))
         .withColumn("churn_rate", rounded_share("churned_users", "total_users", places=3))
     )
 

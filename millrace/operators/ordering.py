@@ -87,16 +87,18 @@ def over_trailing_range(
 ) -> DataFrame:
     """Apply `step`, which looks back at most `reach` units of `position` in a series.
 
-    The end of each block is lent to the next block, and the copies are dropped afterwards.
+    The end of each block is lent to the next block, and the copies are dropped afterwards. The
+    window is ordered by the offset from the block's start, so its bounds cannot overflow.
     """
     if reach > block_size:
         raise ValueError("a block must be at least as long as the range that is looked back")
-    is_lent = F.pmod(position, block_size) >= block_size - reach
-    blocks = df.withColumn(
-        "_lent", F.explode(F.sequence(F.lit(0), is_lent.cast("int")))
-    ).withColumn("_block", floor_div(position, block_size) + F.col("_lent"))
-    in_block = Window.partitionBy(key, "_block").orderBy(position)
-    return step(blocks, in_block).where(F.col("_lent") == 0).drop("_block", "_lent")
+    offset, lent = F.pmod(position, block_size), F.col("_lent")
+    copies = F.sequence(F.lit(0), (offset >= block_size - reach).cast("int"))
+    blocks = df.withColumn("_lent", F.explode(copies)).withColumns(
+        {"_block": floor_div(position, block_size) + lent, "_offset": offset - lent * block_size}
+    )
+    in_block = Window.partitionBy(key, "_block").orderBy("_offset")
+    return step(blocks, in_block).where(lent == 0).drop("_lent", "_block", "_offset")
 
 
 def as_of_join(

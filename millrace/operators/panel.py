@@ -155,8 +155,8 @@ def _extended_features(calendar: Calendar) -> list[Column]:
     previous_start = F.when(F.col("month_no") > calendar.first, F.add_months(month, -1)).otherwise(
         F.lit(BEFORE_HISTORY).cast("date")
     )
-    watch_dates = F.map_values("_activity")["last_watch_date"]
-    last_watch = F.array_max(F.filter(watch_dates, lambda date: date <= month_end))
+    active_so_far = F.filter(F.map_keys("_activity"), lambda number: number <= F.col("month_no"))
+    last_watch = F.try_element_at("_activity", F.array_max(active_so_far))["last_watch_date"]
     return [
         _figure("unique_days_watched").alias("unique_days_watched"),
         _figure("avg_watch_duration").alias("avg_watch_duration"),

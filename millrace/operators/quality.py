@@ -50,7 +50,7 @@ def missingness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def missingness_by(df: DataFrame, column: str, by: str, count: str = "missing_count") -> DataFrame:
-    """How often `column` is null in each group, worst first; unequal rates mean it is not random."""
+    """How often `column` is null in each group, worst first."""
     share = f"pct_{column}_missing"
     return (
         df.groupBy(by)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import MONEY_PLACES, money_ratio
-from millrace.functions.times import year_month
+from millrace.functions.times import month_number, month_start, year_month
 from millrace.operators.ordering import top_ranked
 
 MONTHS_PER_YEAR = 12
@@ -76,8 +76,10 @@ def trailing_months(
     the scan as constants and prune it.
     """
     if end is None:
-        end = df.agg(F.trunc(F.max(date), "month")).first()[0]
-    until = F.lit(end).cast("date")
+        last_month = df.agg(month_number(F.max(date))).first()[0]
+        until = month_start(F.lit(last_month).cast("int"))
+    else:
+        until = F.lit(end)
     since = F.add_months(until, -months) if start is None else F.lit(start)
     lines = df.where((F.col(date) >= since) & (F.col(date) < until))
     monthly = _totals(lines, [F.trunc(date, "month").alias("month")], value, "monthly_revenue")

@@ -72,14 +72,19 @@ class BoundingBox:
         return in_band & F.col("longitude").between(self.west, self.east)
 
 
+def _state_flag(position: int) -> Column:
+    """A JSON boolean. As cells, true and "true" look alike, so entries with the text are reread."""
+    entry, quoted_word = F.col("entry"), '"(true|false)"'
+    reread = F.from_json(F.regexp_replace(entry, quoted_word, '"$1?"'), "array<string>")
+    has_quoted_word = entry.contains('"true"') | entry.contains('"false"')
+    cell = F.get(F.when(has_quoted_word, reread).otherwise(F.col("cells")), position)
+    return F.when(cell.isin("true", "false"), F.get("cells", position) == "true")
+
+
 def _state_value(position: int, type_name: str) -> Column:
-    cell = F.get("cells", position)
     if type_name == "boolean":
-        # The cells no longer tell true from "true"; the rare entry with such text is read again.
-        exact = F.try_variant_get(F.try_parse_json("entry"), f"$[{position}]", "variant")
-        may_be_text = F.col("entry").contains(F.concat(F.lit('"'), cell, F.lit('"')))
-        is_text = may_be_text & (F.schema_of_variant(exact) == "STRING")
-        return F.when(is_text, None).when(cell == "true", True).when(cell == "false", False)
+        return _state_flag(position)
+    cell = F.get("cells", position)
     readers = {"bigint": text.parse_truncated_long, "double": text.parse_double}
     return readers[type_name](cell) if type_name in readers else cell
 

@@ -41,10 +41,11 @@ def _add_realized_volatility(bars: DataFrame, series: WindowSpec) -> DataFrame:
     ahead = series.rowsBetween(1, HORIZON)
     mean_square = F.avg("_squared_return")
     short, long = (F.avg("volume").over(past[n]) for n in (min(LOOKBACKS), max(LOOKBACKS)))
+    coming = over_full_frame(mean_square, "_squared_return", ahead, HORIZON)
     figures = {
         **{f"volatility_{n}": F.sqrt(mean_square.over(past[n])) for n in LOOKBACKS},
         "volume_surge": F.log1p(F.try_divide(short, long)),
-        "coming_volatility": F.sqrt(over_full_frame(mean_square, "_squared_return", ahead, HORIZON)),
+        "coming_volatility": F.sqrt(coming),
         "horizon_end": F.lead("epoch_s", HORIZON).over(series),
     }
     squared = bars.withColumn("_squared_return", log_return * log_return)

@@ -14,7 +14,6 @@ from millrace.session import cached, concurrently
 from millrace.sources import archives, landing
 from millrace.sources.files import read_csv, write_csv
 from millrace.sources.landing import YearMonth
-from millrace.sources.tables import read_table
 from millrace.sources.warehouse import Warehouse
 
 # The raw table's columns, each with its header in the reports and its type.
@@ -84,7 +83,7 @@ def ontime_monthly_etl(
     `ontime_quoted_csv_load` keeps such lines.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    files = read_table(spark, data_dir, "landing_files")
+    files = landing.landed_files(spark, data_dir)
     folder, by_month = warehouse.new_version("landing", "ontime"), ["archive_year", "archive_month"]
     _unpack(
         warehouse,
@@ -99,7 +98,8 @@ def ontime_monthly_etl(
         lambda: warehouse.replace_and_count(RAW_TABLE, _typed(landed)),
         lambda: warehouse.replace_and_count(LANDED_FILES_TABLE, landing.list_files(spark, folder)),
     )
-    return warehouse.replace_view(CLEANED_VIEW, clean_flights_query(warehouse.identifier(RAW_TABLE)))
+    cleaned = clean_flights_query(warehouse.identifier(RAW_TABLE))
+    return warehouse.replace_view(CLEANED_VIEW, cleaned)
 
 
 @job
@@ -110,7 +110,7 @@ def ontime_quoted_csv_load(
     warehouse = warehouse or Warehouse.trial(spark)
     _unpack(
         warehouse,
-        landing.monthly_archives(read_table(spark, data_dir, "landing_files")),
+        landing.monthly_archives(landing.landed_files(spark, data_dir)),
         lambda records: warehouse.replace_and_count(RAW_TABLE, _typed(records)),
         delete_quotes=False,
     )

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from millrace.plans.jobs import job
 from millrace.sources import archives, exports, landing
-from millrace.sources.tables import read_table
 
 
 @job
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its size, and whether its subscription delivery is complete."""
-    return landing.file_inventory(read_table(spark, data_dir, "landing_files"))
+    return landing.file_inventory(landing.landed_files(spark, data_dir))
 
 
 @job
 def ontime_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly archive: whether it opens, its report, and how many lines are short or long."""
-    monthly = landing.monthly_archives(read_table(spark, data_dir, "landing_files"))
+    monthly = landing.monthly_archives(landing.landed_files(spark, data_dir))
     blocks = archives.read_zipped_blocks(monthly, delete_quotes=True)
     return (
         archives.split_records(blocks, {}, delete_quotes=True)
@@ -35,6 +34,6 @@ def ontime_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def export_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every CSV export, with their standard names and inferred types."""
-    files = read_table(spark, data_dir, "landing_files")
+    files = landing.landed_files(spark, data_dir)
     csv_files = landing.csv_exports(files, landing.SUBSCRIPTION, landing.RETAIL)
     return exports.infer_schemas(exports.read_export_chunks(csv_files))

@@ -74,7 +74,7 @@ def direction_threshold_tuning(
 def next_close_model(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Train, evaluate and save a linear model of the next bar's close, and apply it to every bar."""
+    """Train, evaluate and save a linear model of the next bar's close; apply it to every bar."""
     warehouse = warehouse or Warehouse.trial(spark)
     rows = _model_rows(spark, data_dir)
     model = train_and_publish(warehouse, NEXT_CLOSE, ml.train_linear, rows, NEXT_CLOSE, FEATURES)

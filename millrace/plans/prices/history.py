@@ -43,8 +43,9 @@ def totals_over_assets(per_asset: DataFrame) -> dict[str, int]:
 def input_completeness(raw: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per asset in either table: its bars, their non-null values, and its ticks."""
     tick_counts = ticks.groupBy("asset").agg(F.count("*").alias("streaming_count"))
-    counts = quality.completeness(raw, CHECKED_COLUMNS, ["asset"]).join(tick_counts, "asset", "full")
-    return counts.fillna(0).withColumn("too_few_ticks", F.col("streaming_count") < ENOUGH_TICKS)
+    bar_counts = quality.completeness(raw, CHECKED_COLUMNS, ["asset"])
+    counts = bar_counts.join(tick_counts, "asset", "full").fillna(0)
+    return counts.withColumn("too_few_ticks", F.col("streaming_count") < ENOUGH_TICKS)
 
 
 def warn_about_thin_assets(totals: dict[str, int]) -> None:

@@ -103,7 +103,9 @@ def latest_price_stream(
     def publish(prices: DataFrame, _batch_id: int) -> None:
         warehouse.replace_table(LATEST_TABLE, prices)
 
-    for_each_batch(newest, warehouse, LATEST_TABLE, publish, output_mode="complete", timeout=timeout)
+    for_each_batch(
+        newest, warehouse, LATEST_TABLE, publish, output_mode="complete", timeout=timeout
+    )
     return warehouse.table(LATEST_TABLE)
 
 
@@ -125,7 +127,8 @@ def tick_candles_stream(
     stream = stream_table(spark, data_dir, "price_ticks", files_per_batch)
     schema = ticks.partial_candles(stream, CANDLE_SECONDS).schema
     warehouse.ensure_batch_table(PARTIAL_CANDLES, schema)
-    warehouse.replace_view(CANDLES, ticks.merge_candles_query(warehouse.identifier(PARTIAL_CANDLES)))
+    merged = ticks.merge_candles_query(warehouse.identifier(PARTIAL_CANDLES))
+    warehouse.replace_view(CANDLES, merged)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         candles = ticks.partial_candles(batch, CANDLE_SECONDS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ LABEL = "price_usd"
 TRAINING_WINDOW = dt.timedelta(days=7)
 # Without an as-of time, training uses every priced tick from this moment on.
 DEFAULT_TRAINING_START = dt.datetime(2025, 11, 23, tzinfo=dt.timezone.utc)
+# A bar's four prices are nearly equal. Plain least squares gives them huge opposite weights, which
+# explain nothing and fail on the next bar; this much ridge makes them share one weight instead.
+PRICE_RIDGE = 1e-5
 # The dashboard's error figures cover this many of each asset's newest ticks.
 RECENT_TICKS = 25
 
@@ -51,7 +55,8 @@ def _replace_model(
     warehouse: Warehouse, name: str, enriched: DataFrame, holdout: Column, as_of: dt.datetime | None
 ) -> ml.LinearModel:
     rows = enriched.where(_is_usable(as_of)).withColumn(IS_HOLDOUT, holdout)
-    return train_and_publish(warehouse, name, ml.train_linear, rows, LABEL, ENRICHED_FEATURES)
+    train = partial(ml.train_linear, ridge=PRICE_RIDGE)
+    return train_and_publish(warehouse, name, train, rows, LABEL, ENRICHED_FEATURES)
 
 
 def _saved_model(warehouse: Warehouse, enriched: DataFrame) -> ml.LinearModel:
@@ -63,7 +68,8 @@ def _saved_model(warehouse: Warehouse, enriched: DataFrame) -> ml.LinearModel:
 
 def _with_errors(model: ml.LinearModel, enriched: DataFrame) -> DataFrame:
     names = {LABEL: "actual_price", model.prediction_column: "predicted_price"}
-    return ticks.prediction_errors(model.predict(enriched).withColumnsRenamed(names), *names.values())
+    scored = model.predict(enriched).withColumnsRenamed(names)
+    return ticks.prediction_errors(scored, "actual_price", "predicted_price")
 
 
 def _mean_errors() -> list[Column]:

@@ -8,7 +8,7 @@ from millrace.plans.jobs import job
 from millrace.session import cached, concurrently
 from millrace.sources import exports, landing
 from millrace.sources.schema import normalize_columns_query, standard_names
-from millrace.sources.tables import column_types, read_table
+from millrace.sources.tables import column_types
 from millrace.sources.warehouse import Warehouse
 
 RAW_TABLE = "order_lines_raw"
@@ -37,7 +37,7 @@ def retail_export_load(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     declared = column_types("store_lines")
-    files = landing.csv_exports(read_table(spark, data_dir, "landing_files"), landing.RETAIL)
+    files = landing.csv_exports(landing.landed_files(spark, data_dir), landing.RETAIL)
     with cached(exports.read_export_chunks(files.where("table_name = 'order_lines'"))) as chunks:
         columns = _raw_columns(exports.header_names(chunks), declared)
         raw, _ = concurrently(

@@ -143,7 +143,7 @@ def panel_boosted_scores(
 def panel_model_comparison(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Train and save the baseline, extended and boosted models, and compare them on later months."""
+    """Train and save the baseline, extended and boosted models; compare them on later months."""
     warehouse = warehouse or Warehouse.trial(spark)
     rows, _ = _published_panel(warehouse, data_dir, extended=True)
     models = concurrently(spark, *(partial(_published_model, warehouse, rows, m) for m in MODELS))

@@ -136,7 +136,7 @@ def churn_model_comparison(
     *,
     as_of: dt.date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Train the churn model with and without viewing features, and compare them on the same users."""
+    """Train the churn model with and without viewing features; compare both on the same users."""
     warehouse = warehouse or Warehouse.trial(spark)
     enhanced = _with_features(_labelled_profiles(spark, data_dir), data_dir, as_of)
     table = warehouse.replace_table(FEATURE_TABLE, enhanced)

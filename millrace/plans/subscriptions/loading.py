@@ -16,7 +16,7 @@ from millrace.session import concurrently
 from millrace.sources import exports, landing
 from millrace.sources.schema import safe_identifier
 from millrace.sources.storage import materialize
-from millrace.sources.tables import column_types, read_table
+from millrace.sources.tables import column_types
 from millrace.sources.warehouse import Warehouse
 
 # The exports that the audit reads, and the input table whose columns each of them has.
@@ -30,8 +30,9 @@ def export_table(table_name: str) -> str:
 
 def _checked_files(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
     """The exports, with `is_loaded` telling whether their delivery is complete."""
-    files = landing.csv_exports(read_table(spark, data_dir, "landing_files"), landing.SUBSCRIPTION)
-    refused = warehouse.replace_and_count("refused_deliveries", landing.incomplete_deliveries(files))
+    files = landing.csv_exports(landing.landed_files(spark, data_dir), landing.SUBSCRIPTION)
+    incomplete = landing.incomplete_deliveries(files)
+    refused = warehouse.replace_and_count("refused_deliveries", incomplete)
     checked = Lookup(refused, "delivery", is_stored=True).join(files, "left")
     return checked.select(*files.columns, F.isnull("csv_files").alias("is_loaded"))
 

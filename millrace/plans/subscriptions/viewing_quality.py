@@ -104,7 +104,8 @@ def watch_quality_job(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     kept = _replace_dedup_table(warehouse, read_table(spark, data_dir, "watch_history"))
-    floor, ceiling, *quartiles = quality.quantiles(kept, MINUTES, [*rules.CAP_QUANTILES, 0.25, 0.75])
+    shares = [*rules.CAP_QUANTILES, 0.25, 0.75]
+    floor, ceiling, *quartiles = quality.quantiles(kept, MINUTES, shares)
     capped = kept.withColumn(CAPPED_MINUTES, quality.clamp(F.col(MINUTES), floor, ceiling))
     outliers = quality.iqr_outliers(kept, MINUTES, quartiles=quartiles)
     stages = {BEFORE_CAPPING: MINUTES, AFTER_CAPPING: CAPPED_MINUTES}

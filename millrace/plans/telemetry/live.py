@@ -20,6 +20,7 @@ from millrace.plans.jobs import job
 from millrace.plans.telemetry.state_models import saved_live_velocity_model
 from millrace.plans.telemetry.states import DEFAULT_AREA, STATES_SCHEMA
 from millrace.session import small_frame
+from millrace.sources.landing import stream_payload_files
 from millrace.sources.tables import FILES_PER_BATCH, stream_table
 from millrace.sources.warehouse import BATCH_ID, Warehouse
 from millrace.streaming.consumer import consume_messages, relay
@@ -164,11 +165,13 @@ def landing_zone_retrain(
     data_dir: str,
     warehouse: Warehouse | None = None,
     *,
+    landing_dir: str | None = None,
     timeout: float | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Load each landed file of polls once, refit the velocity model and score the new states.
 
+    The files are those of the `state_polls` table, or the JSON payloads that land in `landing_dir`.
     Every refit covers all states loaded so far, but reads only the new ones. Returns one row that
     describes the last model; without training rows its count is 0 and the rest is null.
     """
@@ -179,7 +182,11 @@ def landing_zone_retrain(
     warehouse.ensure_batch_table(
         LANDED_PREDICTIONS, f"poll_id bigint, state_index bigint, icao24 string, {scores}"
     )
-    states = telemetry.normalize_batch(_polled_states(spark, data_dir, files_per_batch))
+    if landing_dir is None:
+        polls = stream_table(spark, data_dir, "state_polls", files_per_batch)
+    else:
+        polls = stream_payload_files(spark, landing_dir, files_per_batch)
+    states = telemetry.normalize_batch(telemetry.explode_states(polls))
     handle = partial(_load_and_retrain, warehouse)
     for_each_batch(states, warehouse, LANDED_TABLE, handle, timeout=timeout)
 

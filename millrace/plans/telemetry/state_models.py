@@ -23,7 +23,7 @@ def _states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_live_velocity_model(warehouse: Warehouse, data_dir: str) -> ml.LinearModel:
-    """Load the model that scores live messages; if none is saved, fit one on all airborne states."""
+    """Load the model that scores live messages; if there is none, fit it on all airborne states."""
     if not ml.has_model(warehouse, LIVE_VELOCITY_MODEL):
         rows = telemetry.airborne_training_set(_states(warehouse.spark, data_dir))
         model = ml.train_linear(rows, "velocity", VELOCITY_FEATURES)
@@ -64,10 +64,13 @@ def ground_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def ground_model_training(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Train and save the on-ground classifier on all usable states; return its loss per iteration."""
+    """Train and save the on-ground classifier on all usable states; give its loss per iteration."""
     model = _replace_ground_model(warehouse or Warehouse.trial(spark), data_dir)
-    counts = {"training_rows": model.training_rows, "ground_rows": model.positive_rows}
-    return ml.training_info(model).withColumns({k: F.lit(n).cast("long") for k, n in counts.items()})
+    return ml.training_info(model).select(
+        "*",
+        F.lit(model.training_rows).cast("long").alias("training_rows"),
+        F.lit(model.positive_rows).cast("long").alias("ground_rows"),
+    )
 
 
 @job
@@ -80,6 +83,7 @@ def ground_live_classification(
         _replace_ground_model(warehouse, data_dir)
     model = ml.load_model(warehouse, GROUND_MODEL)
     live = read_messages(read_table(spark, data_dir, "state_messages"), LIVE_SCHEMA)
-    inputs = live.select("message_id", "icao24", F.col("geo_altitude").alias("altitude"), "velocity")
+    altitude = F.col("geo_altitude").alias("altitude")
+    inputs = live.select("message_id", "icao24", altitude, "velocity")
     scored = model.predict(telemetry.ground_inputs(inputs))
     return scored.select(*inputs.columns, F.col(model.prediction_column).cast("long"))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import telemetry
+from millrace.operators.joins import Lookup
 from millrace.operators.telemetry import LIVE_SCHEMA, BoundingBox
 from millrace.plans.jobs import job
 from millrace.sources import storage
@@ -23,6 +24,14 @@ STATES_SCHEMA = f"poll_id bigint, state_index bigint, {SCHEMAS['aircraft_states'
 DEFAULT_AREA = BoundingBox(south=34.0, north=34.5, west=-118.5, east=-118.0)
 
 
+def _not_yet_loaded(polls: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The polls without rows in the table. Ids are compared first, so payloads need not move."""
+    if loaded.isEmpty():
+        return polls
+    new_ids = polls.select("poll_id").join(loaded.select("poll_id").distinct(), "poll_id", "anti")
+    return Lookup(new_ids, "poll_id").join(polls, "left_semi")
+
+
 def _unused_epoch_second(warehouse: Warehouse, landing: str) -> int:
     landed = map(int, storage.child_names(warehouse.spark, landing))
     return max(int(time.time()), max(landed, default=0) + 1)
@@ -39,9 +48,9 @@ def state_batch_load(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     warehouse.ensure_batch_table(STATES_TABLE, STATES_SCHEMA)
-    loaded_polls = warehouse.table(STATES_TABLE).select("poll_id").distinct()
-    polls = read_table(spark, data_dir, "state_polls").join(loaded_polls, "poll_id", "left_anti")
-    records = telemetry.normalize_batch(telemetry.explode_states(polls))
+    polls = read_table(spark, data_dir, "state_polls")
+    new_polls = _not_yet_loaded(polls, warehouse.table(STATES_TABLE))
+    records = telemetry.normalize_batch(telemetry.explode_states(new_polls))
 
     rows_loaded = 0
     if not records.isEmpty():

@@ -23,13 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import with_evaluated
-from millrace.functions.text import (
-    WHITE_SPACE,
-    blank_to_null,
-    clean_csv_line,
-    split_csv_line,
-    unquote_csv_field,
-)
+from millrace.functions.text import WHITE_SPACE, clean_csv_line, split_csv_line
 from millrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -111,22 +105,21 @@ def read_zipped_blocks(
     return archives.mapInArrow(task, schema).repartition("file_path", "block_no")
 
 
-def split_records(blocks: DataFrame, columns: Mapping[str, str], *, delete_quotes: bool) -> DataFrame:
+def split_records(
+    blocks: DataFrame, columns: Mapping[str, str], *, delete_quotes: bool
+) -> DataFrame:
     """One row per non-empty line after the header, and one with a null `line` per block.
 
     `columns` maps output names to header names, and each file's own header says where they stand.
-    Values are text; an empty or absent field is null. `surplus_fields` is how many more fields the
-    line has than its header, negative if it is short.
+    Values are text, and null where a line is too short. `surplus_fields` is how many more fields
+    the line has than its header, negative if it is short.
     """
 
     def fields_of(line: Column) -> Column:
         return F.split(line, ",") if delete_quotes else split_csv_line(line)
 
-    def text_of(field: Column) -> Column:
-        return field if delete_quotes else unquote_csv_field(field)
-
     carried = blocks.drop("header", "block_no", "text").columns
-    names = F.transform(fields_of(clean_csv_line("header", delete_quotes=delete_quotes)), text_of)
+    names = fields_of(clean_csv_line("header", delete_quotes=delete_quotes))
     places = {
         f"_at_{name}": (F.array_position("names", header) - 1).cast("int")
         for name, header in columns.items()
@@ -140,9 +133,7 @@ def split_records(blocks: DataFrame, columns: Mapping[str, str], *, delete_quote
         "line",
         clean_csv_line("line", delete_quotes=delete_quotes),
     ).where(~F.col("line").eqNullSafe(""))
-    values = (
-        blank_to_null(text_of(F.get("fields", F.col(f"_at_{name}")))).alias(name) for name in columns
-    )
+    values = (F.get("fields", F.col(f"_at_{name}")).alias(name) for name in columns)
     return with_evaluated(lines, "fields", fields_of(F.col("line"))).select(
         *carried,
         "line",

@@ -112,7 +112,7 @@ def rejected_records(chunks: DataFrame) -> DataFrame:
 
 
 def typed_records(chunks: DataFrame, columns: Sequence[ExportColumn]) -> DataFrame:
-    """The records that fit their header, as `columns`. Empty, absent and unreadable values are null.
+    """The records that fit their header, as `columns`. Empty and unreadable values are null.
 
     Columns are found by header name, once per chunk, so files may order them differently.
     """

@@ -1,4 +1,4 @@
-"""Plain CSV and JSON-lines files. Writers never replace anything: an existing folder is an error."""
+"""Plain CSV and JSON-lines files. Writers replace nothing: an existing folder is an error."""
 
 from __future__ import annotations
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import salted_join
+from millrace.session import small_frame
 from millrace.sources import storage
+from millrace.sources.tables import read_table
 
 SUBSCRIPTION, RETAIL, ONTIME = "subscription", "retail", "ontime"
 # A subscription delivery is complete with exactly this many CSV exports.
@@ -19,8 +23,8 @@ _ARCHIVE_PATH = r"\A[^/]+/[^/]+/([0-9]+)-([0-9]+)\.zip\z"
 
 
 def _scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's file listing under `folder`, with `file_path` relative to it."""
-    root = storage.qualify(spark, folder).rstrip("/")
+    """The non-empty files under `folder`, with `file_path` relative to it."""
+    root = storage.qualify(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return files.withColumn("file_path", F.substr("path", F.lit(len(root) + 2)))
 
@@ -30,19 +34,43 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return _scan_files(spark, folder).select("file_path", F.col("length").alias("size_bytes"))
 
 
-def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files under a folder, of up to 2 GB each, in the form of `landing_files`."""
-    return _scan_files(spark, folder).select(
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under a folder, of up to 2 GB each, in the form of the `landing_files` table."""
+    scanned = _scan_files(spark, folder)
+    files = scanned.select(
         "file_path",
         F.col("modificationTime").alias("landed_at"),
         F.col("content").alias("file_bytes"),
     )
+    # Spark lists empty files but gives no rows for them, so they are added from its listing.
+    root = urlsplit(storage.qualify(spark, folder)).path
+    listed = [(unquote(urlsplit(uri).path)[len(root) + 1 :],) for uri in scanned.inputFiles()]
+    empty = small_frame(spark, listed, "file_path string").join(scanned, "file_path", "anti")
+    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's landed files: its subfolder `landing_files` if present, else that table."""
+    folder = f"{data_dir}/landing_files"
+    if storage.exists(spark, folder):
+        return read_folder(spark, folder)
+    return read_table(spark, data_dir, "landing_files")
+
+
+def stream_payload_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Each JSON file that lands in a folder, once, in the form of the `state_polls` table."""
+    options = {"wholetext": True, "pathGlobFilter": "*.json", "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.format("text").load(folder, **options).select(
+        F.xxhash64("_metadata.file_path").alias("poll_id"),
+        F.col("_metadata.file_modification_time").alias("query_time"),
+        F.col("value").alias("payload"),
+    )
 
 
 def file_inventory(files: DataFrame, expected: int = EXPORTS_PER_DELIVERY) -> DataFrame:
     """Every file with its size and the number of CSV files in its folder.
 
-    `count_ok` tells whether a subscription folder holds the `expected` number; elsewhere it is null.
+    `count_ok` tells whether a subscription folder holds the `expected` number, else it is null.
     """
     name = F.substring_index("file_path", "/", -1)
     folder = F.left("file_path", F.length("file_path") - F.length(name) - 1)

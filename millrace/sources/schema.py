@@ -46,7 +46,8 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def normalize_columns_query(table: str, names: Sequence[str]) -> str:
     """`normalize_columns` over a named table, as the text of a view."""
     pairs = zip(names, standard_names(names), strict=True)
-    return f"SELECT {', '.join(f'{quoted(old)} AS {quoted(new)}' for old, new in pairs)} FROM {table}"
+    renamed = ", ".join(f"{quoted(old)} AS {quoted(new)}" for old, new in pairs)
+    return f"SELECT {renamed} FROM {table}"
 
 
 def safe_identifier(name: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -21,6 +22,11 @@ def unique_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
+def is_unique_name(name: str) -> bool:
+    """Whether `name` came from `unique_name`."""
+    return re.fullmatch(r"\d{20}_[0-9a-f]{8}", name) is not None
+
+
 def _locate(spark: SparkSession, path: str):
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -2,20 +2,21 @@
 
 Nothing is overwritten in place. A table, batch, model or report is first written to a new folder
 and only then made current, so a job that stops halfway leaves the previous state readable and can
-simply be run again. Superseded folders stay until the storage's retention policy expires them.
+simply be run again. Nothing is deleted either: `superseded_folders` lists what may be expired.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from millrace.functions.columns import quoted
+from millrace.functions.json_text import to_json_object
 from millrace.session import collect_at_most
 from millrace.sources import storage
 
@@ -60,6 +61,24 @@ class Warehouse:
         """The folder of the newest complete version of what `parts` names."""
         return storage.newest_complete(self.spark, self.folder(*parts))
 
+    def superseded_folders(self) -> list[str]:
+        """The versions of tables, batches and models that a newer complete version has replaced."""
+
+        def below(folder: str) -> Iterator[str]:
+            names = storage.child_names(self.spark, folder)
+            if any(map(storage.is_unique_name, names)):
+                current = storage.newest_complete(self.spark, folder) or ""
+                yield from (f"{folder}/{name}" for name in names if f"{folder}/{name}" < current)
+            for batch in filter(str.isdigit, names):
+                yield from below(f"{folder}/{batch}")
+
+        return [
+            version
+            for kind in ("tables", "models")
+            for name in storage.child_names(self.spark, self.folder(kind))
+            for version in below(self.folder(kind, name))
+        ]
+
     def identifier(self, name: str) -> str:
         """The name by which SQL refers to one of the warehouse's tables or stored views."""
         return f"{quoted(self.database)}.{quoted(name)}"
@@ -200,8 +219,9 @@ class Warehouse:
     def report(self, name: str, figures: DataFrame | Mapping[str, Any]) -> Any:
         """Log a few figures about a run and keep them beside its tables. Returns them."""
         if isinstance(figures, DataFrame):
-            rows = collect_at_most(figures, MAX_REPORT_ROWS, f"rows in the report {name}")
-            figures = [row.asDict(recursive=True) for row in rows]
+            lines = figures.select(to_json_object("*"))
+            rows = collect_at_most(lines, MAX_REPORT_ROWS, f"rows in the report {name}")
+            figures = [json.loads(line) for (line,) in rows]
         log.info("%s: %s", name, figures)
         self.save_document(self.new_version("reports", name), figures)
         return figures

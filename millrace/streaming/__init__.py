@@ -1 +1 @@
-"""Structured Streaming: JSON messages, and running queries so that restarts lose and repeat nothing."""
+"""Structured Streaming: JSON messages, and queries whose restarts lose and repeat nothing."""

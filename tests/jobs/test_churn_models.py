@@ -32,7 +32,7 @@ def exact_baseline(data_dir):
     return exact_fits.logistic(panel[~panel.is_holdout], LABEL, PANEL_NUMBERS, PANEL_CATEGORIES)
 
 
-def check_metrics(metrics, labels, chances, loss_slack=1e-4):
+def check_metrics(metrics, labels, chances):
     """One row of classification metrics describes these labels and probabilities."""
     is_positive, is_flagged = np.asarray(labels) == 1, np.asarray(chances) > 0.5
     hits, flagged = (is_positive & is_flagged).sum(), is_flagged.sum()
@@ -48,7 +48,7 @@ def check_metrics(metrics, labels, chances, loss_slack=1e-4):
     }
     assert {name: metrics[name] for name in expected} == pytest.approx(expected)
     assert metrics["roc_auc"] == pytest.approx(exact_fits.roc_auc(labels, chances), abs=1e-3)
-    assert metrics["log_loss"] == pytest.approx(exact_fits.log_loss(labels, chances), abs=loss_slack)
+    assert metrics["log_loss"] == pytest.approx(exact_fits.log_loss(labels, chances), abs=1e-4)
 
 
 def test_base_model(spark, data_dir, warehouse):
@@ -180,5 +180,14 @@ def test_monthly_models_are_compared_on_the_same_months(spark, data_dir, warehou
     check_metrics(metrics["baseline"], held_out[LABEL], exact_baseline(data_dir)(held_out))
     check_metrics(metrics["extended"], held_out[LABEL], extended(held_out))
     assert metrics["boosted"]["holdout_rows"] == len(held_out)
-    assert metrics["boosted"]["roc_auc"] >= metrics["baseline"]["roc_auc"] - 0.03
     assert all(ml.has_model(warehouse, f"churn_monthly_{name}") for name in metrics)
+
+    boosted = ml.load_model(warehouse, "churn_monthly_boosted")
+    rows = frame_of(boosted.with_probability(warehouse.table("churn_panel")))
+    rows = rows[rows.month.isin(held_out.month)]
+    check_metrics(metrics["boosted"], rows[LABEL], rows[boosted.probability_column])
+    # In a small holdout, the copies of one profile would decide the ranking on their own.
+    ranked = rows if len(rows) >= 2000 else rows.drop_duplicates()
+    baseline_skill = exact_fits.roc_auc(ranked[LABEL], exact_baseline(data_dir)(ranked))
+    skill = exact_fits.roc_auc(ranked[LABEL], ranked[boosted.probability_column])
+    assert skill >= baseline_skill - 0.03

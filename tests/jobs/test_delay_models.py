@@ -37,8 +37,8 @@ def test_arrival_delay_regression(spark, data_dir, warehouse):
 def test_late_arrival_classifier(spark, data_dir, warehouse):
     result = delay_models.late_arrival_classifier(spark, data_dir, warehouse)
     copied = result.drop("is_holdout", "prob_delayed", "predicted_delayed")
-    columns = """try(make_date(flight_year, flight_month, day_of_month)) AS fl_date, carrier, origin,
-                 dest, dep_delay, distance, day_of_week::VARCHAR AS day_of_week,
+    columns = """try(make_date(flight_year, flight_month, day_of_month)) AS fl_date, carrier,
+                 origin, dest, dep_delay, distance, day_of_week::VARCHAR AS day_of_week,
                  coalesce(arr_delay > 15, false) AS is_arrival_delayed"""
     assert_matches_sql(copied, data_dir, f"SELECT {columns} {COMPLETED}")
 

@@ -24,6 +24,11 @@ def enriched_ticks(data_dir):
     return ticks.assign(is_usable=ticks.price_usd.notna() & (ticks.ingestion_time >= WEEK_START))
 
 
+def exact_price_fit(training):
+    ridge = tick_models.PRICE_RIDGE
+    return exact_fits.least_squares(training, "price_usd", ENRICHED_FEATURES, ridge=ridge)
+
+
 @pytest.fixture(scope="session")
 def predictions(spark, data_dir):
     result = tick_models.price_combined_model(spark, data_dir)
@@ -41,8 +46,8 @@ def test_combined_model(data_dir, predictions):
     smaller = exact_fits.least_squares(training, "price_usd", WITHOUT_TWINS)(training)
     fitted = predictions.predicted_price[training.index]
     least = exact_fits.squared_error(training.price_usd, smaller)
-    assert exact_fits.squared_error(training.price_usd, fitted) <= least * (1 + 1e-6)
-    assert predictions.predicted_price.notna().all()
+    assert exact_fits.squared_error(training.price_usd, fitted) <= least * 1.05
+    np.testing.assert_allclose(predictions.predicted_price, exact_price_fit(training)(ticks), 1e-7)
     error = (predictions.actual_price - predictions.predicted_price).abs()
     np.testing.assert_allclose(predictions.absolute_error, error)
     share = 100 * error / predictions.actual_price.replace(0, np.nan)
@@ -61,7 +66,7 @@ def test_as_of_moves_the_training_week_and_thin_assets_are_named(spark, roughene
 def test_model_metrics(spark, data_dir):
     ticks = enriched_ticks(data_dir).query("is_usable")
     training, held_out = ticks[ticks.index % 5 != 0], ticks[ticks.index % 5 == 0]
-    predicted = exact_fits.least_squares(training, "price_usd", ENRICHED_FEATURES)(held_out)
+    predicted = exact_price_fit(training)(held_out)
     error, variance = held_out.price_usd - predicted, held_out.price_usd.var(ddof=0)
     log_error = exact_fits.squared_error(np.log1p(held_out.price_usd), np.log1p(predicted))
     expected = {
@@ -74,7 +79,7 @@ def test_model_metrics(spark, data_dir):
         "explained_variance": 1 - error.var(ddof=0) / variance,
     }
     metrics = tick_models.price_model_metrics(spark, data_dir).first().asDict()
-    assert metrics == pytest.approx(expected, rel=0.01)
+    assert metrics == pytest.approx(expected, rel=0.001)
 
 
 def test_explanations(spark, data_dir, predictions):
@@ -83,6 +88,7 @@ def test_explanations(spark, data_dir, predictions):
     rows = rows.sort_values(["tick_id", "weakness", "feature"])
     assert list(rows.attribution_rank) == [1, 2, 3, 4, 5] * len(predictions)
     assert rows.notna().all(axis=None) and rows.baseline_price.nunique() == 1
+    assert rows.attribution.abs().max() < predictions.actual_price.max()
 
     per_tick = rows.groupby("tick_id")
     total = per_tick.attribution.sum() + per_tick.other_attribution.first() + rows.baseline_price[0]

@@ -21,8 +21,8 @@ def check_fences(figures, rows, minutes):
     assert is_near_quantile(q1, minutes, 0.25, SLACK) and is_near_quantile(q3, minutes, 0.75, SLACK)
     lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     outliers = sum(not lower <= value <= upper for value in minutes)
-    exact = [figures[n] for n in ("iqr", "lower_bound", "upper_bound", "total_rows", "outlier_count")]
-    assert exact == [q3 - q1, lower, upper, rows, outliers]
+    exact = "iqr", "lower_bound", "upper_bound", "total_rows", "outlier_count"
+    assert [figures[name] for name in exact] == [q3 - q1, lower, upper, rows, outliers]
     assert figures["pct_outliers"] == pytest.approx(100 * outliers / rows, abs=0.005)
 
 

@@ -28,7 +28,8 @@ GROUND = """SELECT on_ground, coalesce(altitude, 0) AS altitude, coalesce(veloci
 
 
 def with_exact_velocity(data_dir, messages, keys):
-    predict = exact_fits.least_squares(query_frame(data_dir, AIRBORNE), "velocity", VELOCITY_FEATURES)
+    airborne = query_frame(data_dir, AIRBORNE)
+    predict = exact_fits.least_squares(airborne, "velocity", VELOCITY_FEATURES)
     shown = (*keys, *VELOCITY_FEATURES, "velocity")
     rows = [{name: (m | {"altitude": m["geo_altitude"]})[name] for name in shown} for m in messages]
     predictions = predict(pd.DataFrame(rows, columns=shown)).tolist()
@@ -76,7 +77,7 @@ def test_area_relay(spark, data_dir):
     inside = [
         state
         for state in plain_telemetry.published_states(data_dir)
-        if 34.0 <= (state["latitude"] or 0) <= 34.5 and -118.5 <= (state["longitude"] or 0) <= -118.0
+        if 34 <= (state["latitude"] or 0) <= 34.5 and -118.5 <= (state["longitude"] or 0) <= -118
     ]
     keys = ["poll_id", "state_index", "icao24", "sensor_timestamp", "latitude", "longitude"]
     expected = with_exact_velocity(data_dir, inside, keys)

@@ -19,11 +19,14 @@ def _designer(training, numbers, categories):
     return design
 
 
-def least_squares(training, label, numbers, categories=()):
+def least_squares(training, label, numbers, categories=(), ridge=0.0):
     """Fit a linear regression, and return the function that predicts with it."""
     training = training.dropna(subset=[label])
     design = _designer(training, numbers, categories)
-    weights = np.linalg.lstsq(design(training), training[label].to_numpy(float), rcond=1e-9)[0]
+    inputs = design(training)
+    penalty = np.sqrt(ridge * (len(inputs) - 1)) * np.eye(inputs.shape[1])[1:]
+    target = np.append(training[label].to_numpy(float), np.zeros(len(penalty)))
+    weights = np.linalg.lstsq(np.vstack([inputs, penalty]), target, rcond=1e-9)[0]
     return lambda rows: design(rows) @ weights
 
 

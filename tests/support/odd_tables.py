@@ -62,7 +62,8 @@ def _odd_files():
         "ontime/odd/2023-12.zip": zipped({"r_2023_12.csv": b'"Year","Month",\n'}),
         "ontime/odd/nested/2024-1.zip": zipped({"r_2024_1.csv": report}),
         "subscription/odd/users.csv": (
-            f'{header},is_active,primary_device\r\n7,n/a,,"",A,1e2,+3,TRUE,"Pad, old"\r\n\r\n8,9\r\n'
+            f"{header},is_active,primary_device\r\n"
+            '7,n/a,,"",A,1e2,+3,TRUE,"Pad, old"\r\n\r\n8,9\r\n'
         ).encode(),
         "subscription/odd/movies.csv": b'movie_id,title,duration_minutes\n1,"A\r\n""B""",14.9,\n',
         "subscription/odd/watch_history.csv": b"",
@@ -76,7 +77,8 @@ def _odd_files():
         "subscription/short/users.csv": b"user_id,age\nguest,200\n",
         "subscription/short/refused_only.csv": b"x\n1\n",
         "retail/odd/order_lines.csv": (
-            b'Sales,Order Date,Order ID,Region\ninf,2016-2-3," A ",""\n-1.5,2016-02-30,B,West\n1,2\n'
+            b"Sales,Order Date,Order ID,Region\n"
+            b'inf,2016-2-3," A ",""\n-1.5,2016-02-30,B,West\n1,2\n'
         ),
         "loose.csv": b"x",
         "/rooted": b"",
@@ -161,7 +163,9 @@ _ODD_ROWS = {
     "store_lines": _odd_order_lines,
     "watch_history": lambda: [{"watch_date": dt.date(2023, 10, 31)}, {"user_id": -5}],
     "subscribers": lambda: [{"user_id": -5, "country": ""}, {"user_id": 1, "is_active": True}],
-    "flight_ops": lambda: [{"seats": 2**62, "passengers": -3, "distance_miles": 4, "revenue_usd": 1}],
+    "flight_ops": lambda: [
+        {"seats": 2**62, "passengers": -3, "distance_miles": 4, "revenue_usd": 1}
+    ],
 }
 
 
@@ -191,7 +195,8 @@ def write_roughened(source_dir, folder):
         (folder / f"{name}.parquet").mkdir()
         size = math.ceil(table.num_rows / FILES_PER_TABLE)
         for part in range(FILES_PER_TABLE):
-            pq.write_table(table.slice(part * size, size), folder / f"{name}.parquet/{part}.parquet")
+            file = folder / f"{name}.parquet" / f"{part}.parquet"
+            pq.write_table(table.slice(part * size, size), file)
     return str(folder)
 
 
