@@ -41,7 +41,7 @@ def with_evaluation(model: AnyModel, df: DataFrame) -> AnyModel:
     """The model with its one row of metrics on `df` and, for a classifier, its 101 curve points."""
     if not isinstance(model, Classifier):
         return replace(model, evaluation={"metrics": _as_document(evaluate(model, df))})
-    with cached(_score_counts(model, df)) as counts:
+    with cached(_score_counts(model, df).repartition(1)) as counts:
         summary, curve = concurrently(
             df.sparkSession,
             lambda: _as_document(metrics.classification_metrics(counts)),

@@ -54,7 +54,7 @@ def _softplus(x: np.ndarray) -> np.ndarray:
 def _partition_sums(
     batches: Iterator[pa.RecordBatch], widths: Sequence[int], start: np.ndarray, step: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The loss at every step length, then the gradient and Hessian at the full step."""
+    """One row: the loss at each step length, then the full step's gradient and upper Hessian."""
     size = len(start)
     losses, gradient, hessian = np.zeros(len(STEP_LENGTHS)), np.zeros(size), np.zeros((size, size))
     for batch in batches:
@@ -68,21 +68,26 @@ def _partition_sums(
         gradient += (weight * sign * miss) @ design
         design *= np.sqrt(weight * miss * (1.0 - miss))[:, None]
         hessian += design.T @ design
-    sums = np.concatenate([losses, gradient, hessian.ravel()])
-    cells = np.flatnonzero(sums)
-    yield pa.RecordBatch.from_pydict({"cell": cells, "amount": sums[cells]})
+    sums = np.concatenate([losses, gradient, hessian[np.triu_indices(size)]])
+    yield pa.RecordBatch.from_pydict({"sums": [sums]})
 
 
 def _measure(
     rows: DataFrame, partitions: int, widths: Sequence[int], start: np.ndarray, step: np.ndarray
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass over the rows: the summed losses, gradient and Hessian of `_partition_sums`."""
     task = partial(_partition_sums, widths=widths, start=start, step=step)
-    partials = rows.mapInArrow(task, "cell long, amount double")
+    partials = rows.mapInArrow(task, "sums array<double>")
     if partitions > DIRECT_SUM_PARTITIONS:
-        partials = partials.groupBy("cell").agg(F.sum("amount").alias("amount"))
-    table = partials.toArrow()
-    cells = len(STEP_LENGTHS) + len(start) * (1 + len(start))
-    return np.bincount(table["cell"].to_numpy(), table["amount"].to_numpy(), cells)
+        cells = partials.select(F.posexplode("sums")).groupBy("pos").sum("col")
+        sums = np.array([amount for _, amount in sorted(cells.collect())])
+    else:
+        sums = np.sum([row.sums for row in partials.collect()], axis=0)
+    size = len(start)
+    losses, gradient, upper = np.split(sums, [len(STEP_LENGTHS), len(STEP_LENGTHS) + size])
+    hessian = np.empty((size, size))
+    hessian[np.triu_indices(size)] = hessian.T[np.triu_indices(size)] = upper
+    return losses, gradient, hessian
 
 
 def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -127,8 +132,8 @@ def fit_logistic(
     coefficients[0] = np.log(positives / (total - positives))
     history: list[float] = []
     for _ in range(MAX_PASSES):
-        means = _measure(rows, partitions, widths, coefficients, step) / total
-        losses, gradient, hessian = np.split(means, [len(STEP_LENGTHS), len(STEP_LENGTHS) + size])
+        sums = _measure(rows, partitions, widths, coefficients, step)
+        losses, gradient, hessian = (part / total for part in sums)
         candidates = coefficients + np.outer(STEP_LENGTHS, step)
         losses += np.square(candidates) @ ridge / 2
         gradient += ridge * candidates[0]
@@ -141,7 +146,7 @@ def fit_logistic(
         else:
             coefficients = candidates[0]
             history.append(float(losses[0]))
-            step = -solve_symmetric(hessian.reshape(size, size) + np.diag(ridge), gradient)
+            step = -solve_symmetric(hessian + np.diag(ridge), gradient)
             if len(history) > 1 and -(gradient @ step) / 2 < TOLERANCE:
                 break
     else:

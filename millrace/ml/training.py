@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +19,7 @@ from millrace.ml.encoding import VECTOR, WEIGHT, Feature, Number, fit_features,
 from millrace.ml.models import BoostedModel, ClusterModel, LinearModel, LogisticModel
 from millrace.operators.quality import row_hash
 from millrace.session import cached, concurrently
+from millrace.sources.storage import materialize
 
 SEED = 17
 # Iterative fits gain nothing from tasks with fewer rows than this.
@@ -80,40 +80,37 @@ class _TrainingSet:
         return weights
 
 
-@contextmanager
 def _training_set(
     df: DataFrame, target: Column, names: Sequence[str], *, iterative: bool
-) -> Iterator[_TrainingSet]:
+) -> _TrainingSet:
     """The rows that have a target, with their encoding learnt.
 
-    For a fit of many passes, equal rows are merged into one weighted row, and those are cached.
-    That shuffle also evens out the partitions.
+    For a fit of many passes, equal rows are merged into one weighted row and stored. That evens
+    out the partitions, and a lost executor costs a reread instead of all the work upstream.
     """
     rows = df.select(*names, finite(target.cast("double")).alias(_TARGET)).dropna(subset=[_TARGET])
     if iterative:
-        rows = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias(WEIGHT))
+        rows = materialize(rows.groupBy(*rows.columns).agg(F.sum(F.lit(1.0)).alias(WEIGHT)))
     else:
         rows = rows.withColumn(WEIGHT, F.lit(1.0))
 
     def weight_of(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(WEIGHT)).otherwise(0)).cast("long")
 
-    figures = [
+    figures = rows.agg(
         F.count("*").alias("distinct_rows"),
         weight_of(F.lit(True)).alias("total"),
         weight_of(F.col(_TARGET) == 1).alias("positives"),
         weight_of(F.col(_TARGET) == 0).alias("negatives"),
         F.avg(_TARGET).alias("target_mean"),
         F.stddev_pop(_TARGET).alias("target_deviation"),
-    ]
-    with cached(rows) if iterative else nullcontext():
-        counts, features = concurrently(
-            df.sparkSession, rows.agg(*figures).first, lambda: fit_features(rows, names)
-        )
-        if not counts.distinct_rows:
-            raise TrainingError("there are no training rows")
-        partitions = math.ceil(counts.distinct_rows / ROWS_PER_TASK)
-        yield _TrainingSet(rows.coalesce(partitions), partitions, features, **counts.asDict())
+    )
+    spark = df.sparkSession
+    counts, features = concurrently(spark, figures.first, lambda: fit_features(rows, names))
+    if not counts.distinct_rows:
+        raise TrainingError("there are no training rows")
+    partitions = math.ceil(counts.distinct_rows / ROWS_PER_TASK)
+    return _TrainingSet(rows.coalesce(partitions), partitions, features, **counts.asDict())
 
 
 def _classifier_fields(df: DataFrame, label: str, data: _TrainingSet) -> dict[str, object]:
@@ -133,18 +130,18 @@ def train_linear(
 
     `ridge` is added to the diagonal of the inputs' correlation matrix.
     """
-    with _training_set(df, F.col(label), features, iterative=False) as data:
-        intercept, coefficients, loss = data.target_mean, [], data.target_deviation**2
-        if data.varying:
-            solver = LinearRegression(
-                **_COLUMNS,
-                regParam=ridge * data.target_deviation,
-                maxIter=MAX_ITERATIONS,
-                tol=COLLINEARITY_RIDGE,
-            )
-            fit = solver.fit(with_vector(data.rows, data.features, one_hot=True))
-            intercept, coefficients = fit.intercept, fit.coefficients.toArray()
-            loss = fit.summary.meanSquaredError
+    data = _training_set(df, F.col(label), features, iterative=False)
+    intercept, coefficients, loss = data.target_mean, [], data.target_deviation**2
+    if data.varying:
+        solver = LinearRegression(
+            **_COLUMNS,
+            regParam=ridge * data.target_deviation,
+            maxIter=MAX_ITERATIONS,
+            tol=COLLINEARITY_RIDGE,
+        )
+        fit = solver.fit(with_vector(data.rows, data.features, one_hot=True))
+        intercept, coefficients = fit.intercept, fit.coefficients.toArray()
+        loss = fit.summary.meanSquaredError
     return LinearModel(
         label=label,
         features=data.features,
@@ -163,23 +160,23 @@ def train_logistic(
     `level_penalty` is the precision of a normal prior on the weight of each category level. It
     holds back levels with few rows and fades as the rows grow.
     """
-    with _training_set(df, F.col(label), features, iterative=True) as data:
-        data.require_both_classes(label)
-        widths = [feature.width for feature in data.varying]
-        is_wide = sum(widths) > MAX_NEWTON_WEIGHTS
-        if is_wide:
-            ridge = {"regParam": level_penalty / data.total, "standardization": False}
-            solver = LogisticRegression(**_COLUMNS, **ridge, maxIter=MAX_ITERATIONS)
-            fit = solver.fit(with_vector(data.rows, data.features, one_hot=True))
-            coefficients = [fit.intercept, *fit.coefficients.toArray()]
-            history = fit.summary.objectiveHistory
-        else:
-            inputs = (feature.encoded().alias(feature.name) for feature in data.varying)
-            penalties = [0.0 if isinstance(f, Number) else level_penalty for f in data.varying]
-            with cached(data.rows.select(_TARGET, WEIGHT, *inputs)) as encoded:
-                coefficients, history = newton.fit_logistic(
-                    encoded, data.partitions, widths, penalties, data.total, data.positives
-                )
+    data = _training_set(df, F.col(label), features, iterative=True)
+    data.require_both_classes(label)
+    widths = [feature.width for feature in data.varying]
+    is_wide = sum(widths) > MAX_NEWTON_WEIGHTS
+    if is_wide:
+        ridge = {"regParam": level_penalty / data.total, "standardization": False}
+        solver = LogisticRegression(**_COLUMNS, **ridge, maxIter=MAX_ITERATIONS)
+        fit = solver.fit(with_vector(data.rows, data.features, one_hot=True))
+        coefficients = [fit.intercept, *fit.coefficients.toArray()]
+        history = fit.summary.objectiveHistory
+    else:
+        inputs = (feature.encoded().alias(feature.name) for feature in data.varying)
+        penalties = [0.0 if isinstance(f, Number) else level_penalty for f in data.varying]
+        with cached(data.rows.select(_TARGET, WEIGHT, *inputs)) as encoded:
+            coefficients, history = newton.fit_logistic(
+                encoded, data.partitions, widths, penalties, data.total, data.positives
+            )
     return LogisticModel(
         **_classifier_fields(df, label, data),
         loss_history=history,
@@ -202,21 +199,21 @@ def train_boosted(
 
     The trees are shallow by default: in panel data, deeper ones learn single users by their age.
     """
-    with _training_set(df, F.col(label), features, iterative=True) as data:
-        data.require_both_classes(label)
-        if not data.varying:
-            raise TrainingError("trees need at least one feature that varies")
-        booster = GBTClassifier(
-            **_COLUMNS,
-            predictionCol="",
-            maxIter=trees,
-            maxDepth=depth,
-            stepSize=learning_rate,
-            minWeightFractionPerNode=least_leaf_share,
-            maxBins=max(64, *(feature.width + 1 for feature in data.features)),
-            seed=SEED,
-        )
-        fit = booster.fit(with_vector(data.rows, data.features, one_hot=False))
+    data = _training_set(df, F.col(label), features, iterative=True)
+    data.require_both_classes(label)
+    if not data.varying:
+        raise TrainingError("trees need at least one feature that varies")
+    booster = GBTClassifier(
+        **_COLUMNS,
+        predictionCol="",
+        maxIter=trees,
+        maxDepth=depth,
+        stepSize=learning_rate,
+        minWeightFractionPerNode=least_leaf_share,
+        maxBins=max(64, *(feature.width + 1 for feature in data.features)),
+        seed=SEED,
+    )
+    fit = booster.fit(with_vector(data.rows, data.features, one_hot=False))
     fit.setRawPredictionCol("").setProbabilityCol("_chances")
     return BoostedModel(**_classifier_fields(df, label, data), loss_history=[], trees=fit)
 
@@ -254,10 +251,10 @@ def _standard_centres(data: _TrainingSet, k: int) -> tuple[list[np.ndarray], flo
 
 def train_kmeans(df: DataFrame, features: Sequence[str], k: int = 5) -> ClusterModel:
     """K-means on standardised numbers. Centres are numbered in ascending order."""
-    with _training_set(df, F.lit(0), features, iterative=True) as data:
-        if not all(isinstance(feature, Number) for feature in data.features):
-            raise TrainingError("k-means needs numeric features")
-        standard, cost = _standard_centres(data, k)
+    data = _training_set(df, F.lit(0), features, iterative=True)
+    if not all(isinstance(feature, Number) for feature in data.features):
+        raise TrainingError("k-means needs numeric features")
+    standard, cost = _standard_centres(data, k)
 
     def in_own_units(centre: np.ndarray) -> list[float]:
         offsets = dict(zip((f.name for f in data.varying), centre.tolist(), strict=True))

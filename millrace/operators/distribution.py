@@ -121,3 +121,20 @@ def share_in_range(column: str, low: float, high: float) -> tuple[Column, Column
 def joint_extent(columns: Sequence[str]) -> tuple[Column, Column]:
     """Aggregates: the least and the greatest value of several columns taken together."""
     return F.least(*map(F.min, columns)), F.greatest(*map(F.max, columns))
+
+
+def scatter_grid(df: DataFrame, x: str, y: str, bins: int, *figures: Column) -> DataFrame:
+    """A scatter plot of any number of rows, as `figures` per occupied cell of a square grid.
+
+    Both axes span the `joint_extent`, so the cells on the diagonal hold the line x = y. A cell is
+    given by its lower edges, `<x>_from` and `<y>_from`.
+    """
+    points = df.where(F.isnotnull(x) & F.isnotnull(y))
+    least, greatest = (float(end or 0) for end in points.agg(*joint_extent([x, y])).first())
+    width = (greatest - least) / bins or 1.0
+
+    def lower_edge(axis: str) -> Column:
+        place = F.least(F.floor((F.col(axis) - least) / width), F.lit(bins - 1))
+        return (least + place * width).alias(f"{axis}_from")
+
+    return points.groupBy(lower_edge(x), lower_edge(y)).agg(*figures)

@@ -120,3 +120,24 @@ def kpi_cards(flights: DataFrame, by: Sequence[ColumnLike]) -> DataFrame:
         _percent_of_flights(F.col("cancelled") == 1).alias("cancel_pct"),
         F.avg(load_factor()).alias("avg_load_factor"),
     )
+
+
+def economics(flights: DataFrame, by: Sequence[ColumnLike]) -> DataFrame:
+    """Per group: completion factor, revenue, yield, cost per seat mile and mean satisfaction.
+
+    Yield and unit cost are ratios of sums, over the flights that report both parts.
+    """
+
+    def per_mile(amount: str, units: str) -> Column:
+        miles = F.col(units).cast("double") * F.col("distance_miles")
+        dollars = F.sum(F.when(miles.isNotNull(), F.col(amount)))
+        return F.try_divide(dollars, F.sum(F.when(F.isnotnull(amount), miles)))
+
+    return flights.groupBy(*by).agg(
+        F.count("*").alias("flights"),
+        _percent_of_flights(F.expr(IS_COMPLETED)).alias("completion_pct"),
+        F.sum("revenue_usd").alias("total_revenue_usd"),
+        per_mile("revenue_usd", "passengers").alias("yield_usd_per_pax_mile"),
+        per_mile("cost_usd", "seats").alias("casm"),
+        F.avg("nps").alias("avg_nps"),
+    )

@@ -35,15 +35,27 @@ def latest_prices(ticks: DataFrame) -> DataFrame:
     return latest(quotes, ["asset"], TICK_ORDER)
 
 
+def latest_prices_query(ticks: str) -> str:
+    """`latest_prices` over a named table, as the text of a view."""
+    return f"""
+        SELECT asset, newest.tick_id, newest.ingestion_time, newest.price_usd
+        FROM (SELECT asset, max(struct({", ".join(TICK_ORDER)}, price_usd)) AS newest
+              FROM {ticks} GROUP BY asset)"""
+
+
 def recent_ticks(ticks: DataFrame, n: int) -> DataFrame:
     """Each asset's `n` newest ticks, numbered from 1 by `recency_rank`."""
     return most_recent(ticks, ["asset"], TICK_ORDER, n)
 
 
-def latest_bars(bars: DataFrame, *, priced_only: bool) -> Lookup:
-    """Each asset's newest bar, or with `priced_only` its newest bar that has a close."""
-    required = ["epoch_s", "close_price"] if priced_only else ["epoch_s"]
-    return Lookup(latest(bars.dropna(subset=required), ["asset"], ["epoch_s", "row_id"]), "asset")
+def latest_bars(bars: DataFrame) -> DataFrame:
+    """Each asset's newest bar, even if it has no close."""
+    return latest(bars.where(F.col("epoch_s").isNotNull()), ["asset"], ["epoch_s", "row_id"])
+
+
+def latest_priced_bars(bars: DataFrame) -> Lookup:
+    """Each asset's newest bar that has a close, ready to be joined to ticks."""
+    return Lookup(latest_bars(bars.where(F.col("close_price").isNotNull())), "asset")
 
 
 def enrich_with_latest(ticks: DataFrame, bars: Lookup) -> DataFrame:
@@ -60,10 +72,15 @@ def enrich_with_latest(ticks: DataFrame, bars: Lookup) -> DataFrame:
     )
 
 
-def live_vs_batch(ticks: DataFrame, bars: Lookup) -> DataFrame:
-    """Every tick's price beside the close of its asset's latest bar."""
-    last_close = F.col("close_price").alias("last_batch_close")
-    return bars.join(ticks).select("tick_id", "asset", "ingestion_time", "price_usd", last_close)
+def live_vs_batch_query(ticks: str, newest_bars: str, *, broadcast: bool) -> str:
+    """SQL that shows every tick's price beside the close in a table of `latest_bars`.
+
+    Both sides are plain scans, so without `broadcast` adaptive execution splits a hot asset.
+    """
+    return f"""
+        SELECT {"/*+ BROADCAST(bars) */" if broadcast else ""}
+               tick_id, asset, ingestion_time, price_usd, close_price AS last_batch_close
+        FROM {ticks} AS ticks JOIN {newest_bars} AS bars USING (asset)"""
 
 
 def prediction_errors(scored: DataFrame, actual: str, predicted: str) -> DataFrame:

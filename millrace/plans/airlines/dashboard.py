@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,11 +86,35 @@ def top_routes_by_load(spark: SparkSession, data_dir: str, *, n: int = 15) -> Da
     return flights.top_routes(_flights(spark, data_dir), n)
 
 
+def _by_carrier_and_month(figures: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+    by = ["carrier", F.trunc("flight_date", "month").alias("month")]
+    return figures(rows, by).withColumn("month", year_month("month"))
+
+
 @job
 def airline_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time share, mean delay, cancellations and load for every carrier and month."""
-    by = ["carrier", F.trunc("flight_date", "month").alias("month")]
-    return flights.kpi_cards(_flights(spark, data_dir), by).withColumn("month", year_month("month"))
+    return _by_carrier_and_month(flights.kpi_cards, _flights(spark, data_dir))
+
+
+@job
+def airline_economics_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion, revenue, yield, unit cost and satisfaction for every carrier and month."""
+    return _by_carrier_and_month(flights.economics, _flights(spark, data_dir))
+
+
+@job
+def cost_revenue_grid(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
+    """The scatter of cost against revenue as grid cells, with their losses and mean unit cost."""
+    return distribution.scatter_grid(
+        flights.flight_kpis(_flights(spark, data_dir)),
+        "revenue_usd",
+        "cost_usd",
+        bins,
+        F.count("*").alias("flights"),
+        F.count_if(F.col("cost_usd") > F.col("revenue_usd")).alias("loss_making_flights"),
+        F.avg("casm").alias("avg_casm"),
+    )
 
 
 @job

@@ -81,3 +81,32 @@ SELECT carrier, strftime(flight_date, '%Y-%m') AS month, count(*) AS flights,
        avg({_LOAD_FACTOR}) AS avg_load_factor
 FROM flight_ops
 GROUP BY carrier, month"""
+
+AIRLINE_ECONOMICS_TREND = """
+WITH miles AS (
+    SELECT *, passengers::DOUBLE * distance_miles AS flown,
+           seats::DOUBLE * distance_miles AS offered
+    FROM flight_ops)
+SELECT carrier, strftime(flight_date, '%Y-%m') AS month, count(*) AS flights,
+       100 * count(*) FILTER (cancelled = 0 AND diverted = 0) / count(*) AS completion_pct,
+       sum(revenue_usd) AS total_revenue_usd,
+       sum(revenue_usd) FILTER (flown IS NOT NULL)
+           / nullif(sum(flown) FILTER (revenue_usd IS NOT NULL), 0) AS yield_usd_per_pax_mile,
+       sum(cost_usd) FILTER (offered IS NOT NULL)
+           / nullif(sum(offered) FILTER (cost_usd IS NOT NULL), 0) AS casm,
+       avg(nps) AS avg_nps
+FROM miles
+GROUP BY carrier, month"""
+
+COST_REVENUE_GRID = f"""
+WITH points AS (
+    SELECT *, min(least(cost_usd, revenue_usd)) OVER () AS lo,
+           (max(greatest(cost_usd, revenue_usd)) OVER () - lo) / 50 AS width
+    FROM ({FLIGHT_KPIS})
+    WHERE cost_usd + revenue_usd IS NOT NULL)
+SELECT lo + least(floor((revenue_usd - lo) / width), 49) * width AS revenue_usd_from,
+       lo + least(floor((cost_usd - lo) / width), 49) * width AS cost_usd_from,
+       count(*) AS flights, count(*) FILTER (cost_usd > revenue_usd) AS loss_making_flights,
+       avg(casm) AS avg_casm
+FROM points
+GROUP BY ALL"""

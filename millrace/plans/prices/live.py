@@ -6,23 +6,26 @@ again on the same warehouse, it goes on where it stopped, and loses and repeats
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE, utc_date
 from millrace.operators import ticks
+from millrace.operators.joins import Lookup
 from millrace.plans.jobs import job
-from millrace.sources.tables import FILES_PER_BATCH, SCHEMAS, read_table, stream_table
+from millrace.sources.tables import FILES_PER_BATCH, SCHEMAS, read_table, stream_table, table_query
 from millrace.sources.warehouse import BATCH_ID, Warehouse
 from millrace.streaming.consumer import relay
 from millrace.streaming.messages import read_messages, to_messages
-from millrace.streaming.runner import append_stream, follow_table, for_each_batch
+from millrace.streaming.runner import append_batches, append_stream, follow_table, for_each_batch
 
 MESSAGES_TABLE, TICKS_TABLE = "tick_messages", "streamed_ticks"
 ENRICHED_TABLE = "enriched_ticks"
 LATEST_TABLE = "latest_prices"
 PARTIAL_CANDLES, CANDLES = "partial_candles", "candles"
-COMPARISON_VIEW = "live_vs_batch"
+NEWEST_BARS, COMPARISON_VIEW = "newest_bars", "live_vs_batch"
 
 CANDLE_SECONDS = 5 * MINUTE
 # How many of the newest ticks show that a feed is alive.
@@ -74,15 +77,10 @@ def tick_enrichment_stream(
     The bars are looked up once per run; the next run sees newer ones.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    bars = ticks.latest_bars(read_table(spark, data_dir, "price_bars"), priced_only=True)
-    no_ticks = read_table(spark, data_dir, "price_ticks").limit(0)
-    warehouse.ensure_batch_table(ENRICHED_TABLE, ticks.enrich_with_latest(no_ticks, bars).schema)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch(ENRICHED_TABLE, ticks.enrich_with_latest(batch, bars), batch_id)
-
+    bars = ticks.latest_priced_bars(read_table(spark, data_dir, "price_bars"))
     stream = stream_table(spark, data_dir, "price_ticks", files_per_batch)
-    for_each_batch(stream, warehouse, ENRICHED_TABLE, append, timeout=timeout)
+    enrich = partial(ticks.enrich_with_latest, bars=bars)
+    append_batches(stream, enrich, warehouse, ENRICHED_TABLE, timeout=timeout)
     return warehouse.table(ENRICHED_TABLE).drop(BATCH_ID)
 
 
@@ -125,17 +123,23 @@ def tick_candles_stream(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     stream = stream_table(spark, data_dir, "price_ticks", files_per_batch)
-    schema = ticks.partial_candles(stream, CANDLE_SECONDS).schema
-    warehouse.ensure_batch_table(PARTIAL_CANDLES, schema)
+    summarize = partial(ticks.partial_candles, seconds=CANDLE_SECONDS)
+    warehouse.ensure_batch_table(PARTIAL_CANDLES, summarize(stream).schema)
     merged = ticks.merge_candles_query(warehouse.identifier(PARTIAL_CANDLES))
     warehouse.replace_view(CANDLES, merged)
+    append_batches(stream, summarize, warehouse, PARTIAL_CANDLES, timeout=timeout)
+    return warehouse.table(CANDLES)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        candles = ticks.partial_candles(batch, CANDLE_SECONDS)
-        warehouse.append_batch(PARTIAL_CANDLES, candles, batch_id)
 
-    for_each_batch(stream, warehouse, PARTIAL_CANDLES, append, timeout=timeout)
-    return warehouse.table(CANDLES)
+def replace_comparison_view(warehouse: Warehouse, data_dir: str) -> Lookup:
+    """Store each asset's newest bar and the view that joins all ticks to it; return the bars."""
+    newest = ticks.latest_bars(read_table(warehouse.spark, data_dir, "price_bars"))
+    bars = Lookup(warehouse.replace_table(NEWEST_BARS, newest), "asset", is_stored=True)
+    quotes = table_query(warehouse.spark, data_dir, "price_ticks")
+    stored_bars = warehouse.identifier(NEWEST_BARS)
+    compared = ticks.live_vs_batch_query(quotes, stored_bars, broadcast=bars.is_small)
+    warehouse.replace_view(COMPARISON_VIEW, compared)
+    return bars
 
 
 @job
@@ -144,9 +148,8 @@ def live_vs_batch_view(
 ) -> DataFrame:
     """Replace the view that shows every live price beside its asset's last historical close."""
     warehouse = warehouse or Warehouse.trial(spark)
-    bars = ticks.latest_bars(read_table(spark, data_dir, "price_bars"), priced_only=False)
-    compared = ticks.live_vs_batch(read_table(spark, data_dir, "price_ticks"), bars)
-    return warehouse.replace_view(COMPARISON_VIEW, compared)
+    replace_comparison_view(warehouse, data_dir)
+    return warehouse.table(COMPARISON_VIEW)
 
 
 @job

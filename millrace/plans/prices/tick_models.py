@@ -14,13 +14,15 @@ from millrace.operators.joins import Lookup
 from millrace.operators.ticks import ENRICHED_FEATURES
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish
 from millrace.plans.prices import history
-from millrace.plans.prices.live import COMPARISON_VIEW
+from millrace.plans.prices.live import replace_comparison_view
 from millrace.session import concurrently
-from millrace.sources.tables import read_table
-from millrace.sources.warehouse import Warehouse
+from millrace.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_query
+from millrace.sources.warehouse import BATCH_ID, Warehouse
+from millrace.streaming.runner import append_batches
 
 PRICE_MODEL = "combined_price"
 LABEL = "price_usd"
+LIVE_PREDICTIONS, RECENT_PREDICTIONS = "live_price_predictions", "scored_recent_ticks"
 TRAINING_WINDOW = dt.timedelta(days=7)
 # Without an as-of time, training uses every priced tick from this moment on.
 DEFAULT_TRAINING_START = dt.datetime(2025, 11, 23, tzinfo=dt.timezone.utc)
@@ -37,7 +39,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _enriched_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes, bars = _inputs(spark, data_dir)
-    return ticks.enrich_with_latest(quotes, ticks.latest_bars(bars, priced_only=True))
+    return ticks.enrich_with_latest(quotes, ticks.latest_priced_bars(bars))
 
 
 def _is_usable(as_of: dt.datetime | None) -> Column:
@@ -69,7 +71,7 @@ def _saved_model(warehouse: Warehouse, enriched: DataFrame) -> ml.LinearModel:
 def _with_errors(model: ml.LinearModel, enriched: DataFrame) -> DataFrame:
     names = {LABEL: "actual_price", model.prediction_column: "predicted_price"}
     scored = model.predict(enriched).withColumnsRenamed(names)
-    return ticks.prediction_errors(scored, "actual_price", "predicted_price")
+    return ticks.prediction_errors(scored.drop(*ENRICHED_FEATURES), *names.values())
 
 
 def _mean_errors() -> list[Column]:
@@ -150,6 +152,43 @@ def price_explanations(
     )
 
 
+@job
+def tick_prediction_stream(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    timeout: float | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Append the saved price model's prediction and its error for each tick as it arrives."""
+    warehouse = warehouse or Warehouse.trial(spark)
+    quotes, bars = _inputs(spark, data_dir)
+    priced_bars = ticks.latest_priced_bars(bars)
+    model = _saved_model(warehouse, ticks.enrich_with_latest(quotes, priced_bars))
+    append_batches(
+        stream_table(spark, data_dir, "price_ticks", files_per_batch),
+        lambda batch: _with_errors(model, ticks.enrich_with_latest(batch, priced_bars)),
+        warehouse,
+        LIVE_PREDICTIONS,
+        timeout=timeout,
+    )
+    return warehouse.table(LIVE_PREDICTIONS).drop(BATCH_ID)
+
+
+@job
+def recent_prediction_errors(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, n: int = RECENT_TICKS
+) -> DataFrame:
+    """Replace the table of actual against predicted price for each asset's newest ticks."""
+    warehouse = warehouse or Warehouse.trial(spark)
+    quotes, bars = _inputs(spark, data_dir)
+    priced_bars = ticks.latest_priced_bars(bars)
+    model = _saved_model(warehouse, ticks.enrich_with_latest(quotes, priced_bars))
+    newest = ticks.enrich_with_latest(ticks.recent_ticks(quotes, n), priced_bars)
+    return warehouse.replace_table(RECENT_PREDICTIONS, _with_errors(model, newest))
+
+
 def _cards(recent: DataFrame, newest_bars: Lookup) -> DataFrame:
     def newest(name: str) -> Column:
         return F.min_by(name, "recency_rank")
@@ -175,24 +214,20 @@ def price_dashboard_kpis(
     """Replace the dashboard's four views, and return each asset's cards.
 
     The cards show the live price, the last close, the latest prediction and the recent error.
-    Only each asset's newest ticks are scored.
+    The two price views follow the ticks as they arrive; the two model views change with each run.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    quotes, bars = _inputs(spark, data_dir)
-    priced_bars, newest_bars = concurrently(
+    recent, newest_bars = concurrently(
         spark,
-        lambda: ticks.latest_bars(bars, priced_only=True),
-        lambda: ticks.latest_bars(bars, priced_only=False),
-    )
-    model = _saved_model(warehouse, ticks.enrich_with_latest(quotes, priced_bars))
-    newest_ticks = ticks.recent_ticks(quotes, RECENT_TICKS)
-    scored = _with_errors(model, ticks.enrich_with_latest(newest_ticks, priced_bars))
-
-    warehouse.replace_view("latest_live_price", ticks.latest_prices(quotes))
-    warehouse.replace_view(COMPARISON_VIEW, ticks.live_vs_batch(quotes, newest_bars))
-    recent = warehouse.replace_view("recent_price_predictions", scored)
-    latest_metrics = recent.where(F.col("recency_rank") == 1).select(
-        "asset", "ingestion_time", "predicted_price", "absolute_error", "error_percentage"
+        lambda: recent_prediction_errors(spark, data_dir, warehouse),
+        lambda: replace_comparison_view(warehouse, data_dir),
     )
-    warehouse.replace_view("latest_model_metrics", latest_metrics)
+    quotes = table_query(spark, data_dir, "price_ticks")
+    predictions = f"""
+        SELECT asset, ingestion_time AS prediction_time, actual_price, predicted_price,
+               absolute_error, error_percentage
+        FROM {warehouse.identifier(RECENT_PREDICTIONS)}"""
+    warehouse.replace_view("latest_live_price", ticks.latest_prices_query(quotes))
+    warehouse.replace_view("recent_price_predictions", predictions)
+    warehouse.replace_view("latest_model_metrics", f"{predictions} WHERE recency_rank = 1")
     return _cards(recent, newest_bars)

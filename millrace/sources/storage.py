@@ -44,6 +44,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def size_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under `path`, and their total bytes."""
+    file_system, located = _locate(spark, path)
+    summary = file_system.getContentSummary(located)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, located = _locate(spark, folder)

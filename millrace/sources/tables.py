@@ -9,13 +9,20 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from millrace.functions.columns import quoted
+from millrace.sources import storage
 
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
+# Tables of unparsed JSON. This much of one, compressed, is enough work for a task.
+RAW_TABLES = ("state_polls", "state_messages")
+RAW_BYTES_PER_TASK = 128 << 10
+# The size of the pieces into which Spark cuts a large file by itself.
+SPLIT_BYTES = 128 << 20
+
 SCHEMAS = {
     "watch_history": """
         user_id bigint, movie_id bigint, watch_date date, device_type string,
@@ -61,16 +68,29 @@ def column_types(name: str) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
 
 
-def null_non_finite(df: DataFrame) -> DataFrame:
-    """Replace NaN and infinite values by null in every double column."""
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
 
-    def expression(name: str, is_double: bool) -> str:
-        guarded = f"CASE WHEN abs({name}) < double('Infinity') THEN {name} END AS {name}"
-        return guarded if is_double else name
+def _guarded_columns(name: str) -> list[str]:
+    """The table's columns as SQL, with NaN and infinite values turned into null."""
+    guard = "CASE WHEN abs({0}) < double('Infinity') THEN {0} END AS {0}"
+    return [guard.format(c) if kind == "double" else c for c, kind in column_types(name).items()]
 
-    return df.selectExpr(
-        *(expression(quoted(f.name), isinstance(f.dataType, DoubleType)) for f in df.schema)
-    )
+
+def _spread_for_parsing(stored: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Give every core a share of a table of raw text that Spark would read with just a few.
+
+    Such rows cost far more to parse than to move. A table large enough to fill the cluster by
+    itself is left where it is.
+    """
+    if name not in RAW_TABLES:
+        return stored
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    files, size = storage.size_of(stored.sparkSession, _path(data_dir, name))
+    tasks = min(cores, size // RAW_BYTES_PER_TASK)
+    splits = max(files, size // SPLIT_BYTES)
+    return stored.repartition(tasks) if tasks > 2 * splits else stored
 
 
 def read_table(
@@ -78,13 +98,20 @@ def read_table(
 ) -> DataFrame:
     """Read an input table under its declared schema.
 
-    Pass conditions on double columns as `where`: they are then applied to the stored values,
-    where Parquet statistics can skip row groups, and not to their null-guarded copies.
+    Pass conditions on double columns as `where`: they are then also applied to the stored values,
+    where Parquet statistics can skip row groups, and not only to their null-guarded copies.
     """
-    stored = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    scan = spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+    stored = _spread_for_parsing(scan, data_dir, name)
     if where is None:
-        return null_non_finite(stored)
-    return null_non_finite(stored.where(where)).where(where)
+        return stored.selectExpr(*_guarded_columns(name))
+    return stored.where(where).selectExpr(*_guarded_columns(name)).where(where)
+
+
+def table_query(spark: SparkSession, data_dir: str, name: str) -> str:
+    """An input table as a SQL subquery, for views that must see its files as they arrive."""
+    location = quoted(storage.qualify(spark, _path(data_dir, name)))
+    return f"(SELECT {', '.join(_guarded_columns(name))} FROM parquet.{location})"
 
 
 def stream_table(
@@ -92,6 +119,7 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream that delivers each of its files once."""
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
-    literal_dir = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
+    pattern = _path(re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir)), f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return null_non_finite(reader.parquet(f"{literal_dir}/{{{name}.parquet}}"))
+    stored = _spread_for_parsing(reader.parquet(pattern), data_dir, name)
+    return stored.selectExpr(*_guarded_columns(name))

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.session import cached, concurrently
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.messages import BODY, invalid_messages, parse_messages, valid_rows
-from millrace.streaming.runner import for_each_batch
-
-Transform = Callable[[DataFrame], DataFrame]
+from millrace.streaming.runner import Transform, for_each_batch
 
 
 def consume_messages(

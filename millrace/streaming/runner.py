@@ -13,10 +13,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.session import small_frame
 from millrace.sources.tables import FILES_PER_BATCH
 from millrace.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
+Transform = Callable[[DataFrame], DataFrame]
 
 POLL_SECONDS = 0.25
 
@@ -105,3 +107,25 @@ def for_each_batch(
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     _run(writer, DataStreamWriter.start, warehouse.folder("checkpoints", name), timeout)
+
+
+def append_batches(
+    stream: DataFrame,
+    transform: Transform,
+    warehouse: Warehouse,
+    table: str,
+    *,
+    timeout: float | None = None,
+) -> None:
+    """Append `transform` of each micro-batch to a table, created if missing, exactly once.
+
+    The transform sees an ordinary DataFrame, so it may aggregate without keeping any state, or
+    measure its input to balance a join.
+    """
+    no_rows = small_frame(warehouse.spark, [], stream.schema)
+    warehouse.ensure_batch_table(table, transform(no_rows).schema)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append_batch(table, transform(batch), batch_id)
+
+    for_each_batch(stream, warehouse, table, append, timeout=timeout)

@@ -20,6 +20,8 @@ STATEMENTS = {
     "airline_chart_annotations": airlines.CHART_ANNOTATIONS,
     "top_routes_by_load": airlines.TOP_ROUTES_BY_LOAD,
     "airline_kpi_cards": airlines.KPI_CARDS,
+    "airline_economics_trend": airlines.AIRLINE_ECONOMICS_TREND,
+    "cost_revenue_grid": airlines.COST_REVENUE_GRID,
     "landing_inventory": landing.LANDING_INVENTORY,
     "price_input_completeness": prices.INPUT_COMPLETENESS,
     "bar_series_checks": prices.SERIES_CHECKS,

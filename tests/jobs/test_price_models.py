@@ -12,7 +12,7 @@ from millrace.operators.ticks import ENRICHED_FEATURES
 from millrace.operators.volatility import HORIZON
 from millrace.plans.prices import bar_models, sql, tick_models
 from tests.support import exact_fits
-from tests.support.tables import frame_of, query_frame
+from tests.support.tables import assert_matches_sql, frame_of, query_frame
 
 WEEK_START = pd.Timestamp("2025-11-23", tz="UTC")
 WITHOUT_TWINS = [n for n in ENRICHED_FEATURES if not n.endswith(("_open", "_high", "_low"))]
@@ -125,7 +125,21 @@ def test_dashboard_cards(spark, data_dir, predictions, warehouse):
     pd.testing.assert_frame_equal(cards.set_index("asset").sort_index(), expected, atol=1e-5)
     assert warehouse.table("latest_model_metrics").count() == len(expected)
     assert warehouse.table("recent_price_predictions").count() == expected.recent_ticks.sum()
-    assert warehouse.exists("latest_live_price") and warehouse.exists("live_vs_batch")
+    elsewhere = spark.newSession()
+    views = {"latest_live_price": sql.LATEST_PRICES, "live_vs_batch": sql.LIVE_VS_BATCH}
+    for name, statement in views.items():
+        assert_matches_sql(elsewhere.table(warehouse.identifier(name)), data_dir, statement)
+
+
+def test_streamed_and_recent_predictions_equal_the_batch_ones(spark, data_dir, predictions):
+    newest = predictions.sort_values(["ingestion_time", "tick_id"]).groupby("asset").tail(25)
+    results = (
+        (tick_models.tick_prediction_stream(spark, data_dir, files_per_batch=1), predictions),
+        (tick_models.recent_prediction_errors(spark, data_dir).drop("recency_rank"), newest),
+    )
+    for result, expected in results:
+        rows = frame_of(result).set_index("tick_id").sort_index()
+        pd.testing.assert_frame_equal(rows, expected.drop(columns="data_split").sort_index())
 
 
 def with_bar_inputs(data_dir, result, label):
