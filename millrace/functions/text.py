@@ -104,4 +104,8 @@ def _unquote(field: Column) -> Column:
 def split_csv_line(line: ColumnLike) -> Column:
     """The fields of one CSV line, however many. Quotes protect commas; doubled ones are halved."""
     field = rf',((?:"{_QUOTED_CONTENT}"?)?[^,]*+)'
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field), 1), _unquote)
+    led_by_commas = F.concat(F.lit(","), line)
+    fields = F.transform(F.regexp_extract_all(led_by_commas, F.lit(field), 1), _unquote)
+    # In most lines the quotes protect nothing, and deleting them is several times faster.
+    is_plain = led_by_commas.rlike(r'\A(?:,(?:"[^",]*+"|[^",]*+))*+\z')
+    return F.when(is_plain, F.split(F.replace(line, F.lit('"')), ",")).otherwise(fields)

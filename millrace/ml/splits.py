@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.quality import QUANTILE_ACCURACY, row_hash
+from millrace.functions.columns import row_hash
+from millrace.operators.quality import QUANTILE_ACCURACY
 
 # One part in this many is held out.
 HOLDOUT_PARTS = 5

@@ -8,60 +8,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegerType, StringType, StructType
 
+from millrace.functions.columns import row_hash
 from millrace.functions.numeric import or_zero
 from millrace.session import small_frame
 from millrace.sources.storage import materialize
 
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_SALT = 20_000
+HOT_ROWS = 20_000
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 16
 # The largest lookup, uncompressed, that is copied to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
+def _salt_counts(left: DataFrame, key: str, hot_rows: int) -> list[tuple[object, int]]:
+    """The hot keys, each with a number of salts in proportion to its rows.
+
+    No more keys than there are shuffle partitions can exceed a partition's fair share, so only
+    that many are looked for.
+    """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = left.groupBy(F.col(key).alias("key")).count().where(F.col("count") > hot_rows)
+    return [
+        (value, SALTS_PER_TASK * min(partitions, math.ceil(rows / hot_rows)))
+        for value, rows in sizes.orderBy(F.desc("count"), "key").limit(partitions).collect()
+    ]
+
+
 def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Join on `key` where `left` may have hot keys and `right` has few rows per key.
 
-    One pass over the key column finds the heaviest keys. Their left rows are spread over salts in
-    proportion to their number, and only their right rows are copied, once per salt. No more keys
-    than there are shuffle partitions can exceed a partition's fair share, so only that many are
-    looked for; all other keys join as usual. Adaptive execution cannot do this job, because it
-    does not split a join whose other side is the output of an aggregate or a window.
+    One pass over the key column finds the hot keys. Their left rows are dealt out over salts, and
+    only their right rows are copied, once per salt; all other keys join as usual. Adaptive
+    execution cannot do this when the other side is the output of an aggregate or a window.
     """
     if how not in _LEFT_DRIVEN_JOINS:
         raise ValueError(f"a salted join must be one of {_LEFT_DRIVEN_JOINS}, not {how!r}")
-    spark = left.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sizes = left.groupBy(F.col(key).alias("key")).count().where(F.col("count") > rows_per_salt)
-    heaviest = sizes.orderBy(F.desc("count")).limit(partitions).collect()
-    if not heaviest:
+    counts = _salt_counts(left, key, hot_rows)
+    if not counts:
         return left.join(right, key, how)
 
-    salts = small_frame(
-        spark,
-        [(value, min(partitions, math.ceil(rows / rows_per_salt))) for value, rows in heaviest],
-        StructType().add("_hot_key", left.schema[key].dataType).add("_salts", IntegerType()),
-    )
+    schema = StructType().add("_hot_key", left.schema[key].dataType).add("_salts", IntegerType())
+    salts = F.broadcast(small_frame(left.sparkSession, counts, schema))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        matched = side.join(F.broadcast(salts), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return matched.fillna(1, ["_salts"]).drop("_hot_key")
+    # Dealing by position spreads even exact copies. Sorting first makes the deal independent of
+    # the order of arrival, so a retried task sends the same rows to the same places.
+    dealt = F.pmod(F.hash(F.monotonically_increasing_id()), "_salts")
+    hot = left.join(salts, is_hot).sortWithinPartitions(row_hash(left.columns))
+    cold = left.join(salts, is_hot, "left_anti").withColumn("_salt", F.lit(0))
+    salted_left = cold.union(hot.select(*left.columns, dealt))
 
-    # The salt depends on a row's content and its partition but not on row order, so a retried
-    # task sends every row where it went before, and exact copies still spread.
-    spread = F.xxhash64(F.spark_partition_id(), *left.columns)
-    left = with_salt_count(left).withColumn("_salt", F.pmod(spread, "_salts").cast("int"))
-    right = with_salt_count(right).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    every_salt = F.sequence(F.lit(0), or_zero(F.col("_salts") - 1))
+    salted_right = right.join(salts, is_hot, "left").select(
+        *right.columns, F.explode(every_salt).alias("_salt")
     )
-    return left.drop("_salts").join(right.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
 
 
 def _uncompressed_bytes(df: DataFrame) -> int:

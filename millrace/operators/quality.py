@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import row_hash
 from millrace.functions.numeric import indicator, or_zero, percent
 from millrace.operators.ordering import latest
 
@@ -208,11 +209,6 @@ def label_check(df: DataFrame, label: str) -> DataFrame:
     return figures.select(figures_as_rows(named, "check_name", "check_value"))
 
 
-def row_hash(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of some columns. Spark's hash skips nulls, so their places are hashed too."""
-    return F.xxhash64(*columns, *(F.isnull(name) for name in columns))
-
-
 def table_fingerprint(df: DataFrame, label: str) -> DataFrame:
     """One row of counts and a checksum that depends on the rows but not on their order.
 

@@ -3,6 +3,7 @@
 import pytest
 
 from millrace.operators.joins import Lookup, salted_join
+from millrace.sources.storage import materialize
 from tests.support.plans import final_plan, largest_partition_share, settings
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -16,7 +17,7 @@ SHUFFLE_ONLY = {
 def facts(spark):
     """Half the rows are copies with the key "hot", and a tenth have no key."""
     key = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 5 != 0 THEN string(id % 50) END AS key"
-    return spark.range(0, 4000, 1, 32).selectExpr(key, "id * (id % 2) AS value")
+    return spark.range(0, 4000, 1, 1).selectExpr(key, "id * (id % 2) AS value")
 
 
 @pytest.fixture
@@ -27,14 +28,24 @@ def names(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(facts, names, how):
     twice = names.union(names)
-    salted = salted_join(facts, twice, "key", how, rows_per_salt=50)
+    salted = salted_join(facts, twice, "key", how, hot_rows=50)
     assert_same_rows(rows_of(salted), rows_of(facts.join(twice, "key", how)))
 
 
 def test_salting_spreads_even_exact_copies(spark, facts, names):
     with settings(spark, SHUFFLE_ONLY):
         assert largest_partition_share(facts.join(names, "key", "left")) >= 0.5
-        assert largest_partition_share(salted_join(facts, names, "key", "left", 50)) < 0.3
+        assert largest_partition_share(salted_join(facts, names, "key", "left", 50)) < 0.25
+
+
+def test_rows_get_the_same_tasks_in_whatever_order_they_arrive(spark, facts, names):
+    def placed(left):
+        joined = salted_join(left, names, "key", "left", 50)
+        return rows_of(joined.selectExpr("*", "spark_partition_id() AS task"))
+
+    backwards = materialize(facts.sortWithinPartitions("value", ascending=False))
+    with settings(spark, SHUFFLE_ONLY):
+        assert_same_rows(placed(backwards), placed(facts))
 
 
 def test_salted_join_refuses_joins_that_keep_right_rows(facts, names):
