@@ -96,8 +96,9 @@ def clean_csv_line(line: ColumnLike, *, delete_quotes: bool = False) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.regexp_replace(field, rf'\A"({_QUOTED_CONTENT})"?', "$1")
-    unescaped = F.replace(inside, F.lit('""'), F.lit('"'))
+    parts = rf'(?s)\A"({_QUOTED_CONTENT})"?(.*)'
+    inside, after = (F.regexp_extract(field, parts, group) for group in (1, 2))
+    unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 

@@ -223,6 +223,7 @@ def _standard_centres(data: _TrainingSet, k: int) -> tuple[list[np.ndarray], flo
     if not data.varying:
         return [np.zeros(0)], 0.0
     # Seeding samples by position, so the layout must depend on the rows and on nothing else.
+    # The number and the size of the partitions grow together, so that neither gets out of hand.
     place = row_hash([feature.name for feature in data.features])
     partitions = math.ceil(math.sqrt(8 * data.partitions))
     laid_out = data.rows.repartition(partitions, place).sortWithinPartitions(place)

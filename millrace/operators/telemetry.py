@@ -93,7 +93,8 @@ def explode_states(polls: DataFrame) -> DataFrame:
     """One typed row per entry of each payload's `states` list, numbered from 0 by `state_index`.
 
     Numbers may come as text, and a value that cannot be read is null, as is a missing position.
-    Malformed payloads and entries that are not lists give no rows. Text is left as it was sent.
+    Text is left as it was sent, and any other value in its place is kept as JSON text. Malformed
+    payloads and entries that are not lists give no rows.
     """
     parsed = with_json_object(polls, "parsed", "payload", "states array<string>", allow_nan=True)
     entries = parsed.select(

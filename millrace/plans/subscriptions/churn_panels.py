@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,13 @@ def panel_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "subscribers"), history, calendar
 
 
+def _check_labels(warehouse: Warehouse, rows: DataFrame) -> None:
+    counts = dict(quality.label_check(rows, panel.LABEL).collect())
+    warehouse.report("churn_panel_labels", counts)
+    if counts["null_labels"]:
+        raise RuntimeError(f"{counts['null_labels']} rows of the churn panel have no label")
+
+
 def _replace_in_stages(
     warehouse: Warehouse, users: DataFrame, history: DataFrame, calendar: Calendar
 ) -> DataFrame:
@@ -34,7 +43,8 @@ def _replace_in_stages(
     )
     filled = panel.fill_activity(users, activity, calendar)
     stored = warehouse.replace_table("activity_filled", filled)
-    return warehouse.replace_table(PANEL_TABLE, panel.staged_panel(users, stored))
+    staged = panel.staged_panel(users, stored)
+    return warehouse.replace_table(PANEL_TABLE, staged, check=partial(_check_labels, warehouse))
 
 
 @job
@@ -44,15 +54,10 @@ def churn_panel(
     """Replace the churn panel: rolling three-month activity and next-month churn, per month.
 
     The calendar, the monthly activity and the filled activity are kept as tables of their own.
-    The job reports the class counts, and fails if a row has no label.
+    The job reports the class counts, and keeps the old panel if a row has no label.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    table = _replace_in_stages(warehouse, *panel_inputs(spark, data_dir))
-    counts = dict(quality.label_check(table, panel.LABEL).collect())
-    warehouse.report("churn_panel_labels", counts)
-    if counts["null_labels"]:
-        raise RuntimeError(f"{counts['null_labels']} rows of the churn panel have no label")
-    return table
+    return _replace_in_stages(warehouse, *panel_inputs(spark, data_dir))
 
 
 @job

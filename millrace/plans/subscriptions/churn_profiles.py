@@ -62,16 +62,19 @@ def churn_feature_table(
 ) -> DataFrame:
     """Replace the labelled profile table and the table that adds viewing features to it.
 
-    The job fails if the two do not have the same number of rows.
+    The second is published only if it has as many rows as the first.
     """
     warehouse = warehouse or Warehouse.trial(spark)
     profiles = warehouse.replace_table(PROFILE_TABLE, _labelled_profiles(spark, data_dir))
-    enhanced = warehouse.replace_table(FEATURE_TABLE, _with_features(profiles, data_dir, as_of))
-    before, after = concurrently(spark, profiles.count, enhanced.count)
-    warehouse.report(FEATURE_TABLE, {"profile_rows": before, "feature_rows": after})
-    if before != after:
-        raise RuntimeError(f"adding features turned {before} profile rows into {after}")
-    return enhanced
+
+    def check_row_count(enhanced: DataFrame) -> None:
+        before, after = concurrently(spark, profiles.count, enhanced.count)
+        warehouse.report(FEATURE_TABLE, {"profile_rows": before, "feature_rows": after})
+        if before != after:
+            raise RuntimeError(f"adding features turned {before} profile rows into {after}")
+
+    rows = _with_features(profiles, data_dir, as_of)
+    return warehouse.replace_table(FEATURE_TABLE, rows, check=check_row_count)
 
 
 @job

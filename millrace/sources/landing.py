@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.operators.joins import salted_join
 from millrace.session import small_frame
 from millrace.sources import storage
-from millrace.sources.tables import read_table
+from millrace.sources.tables import file_stream_reader, read_table
 
 SUBSCRIPTION, RETAIL, ONTIME = "subscription", "retail", "ontime"
 # A subscription delivery is complete with exactly this many CSV exports.
@@ -59,8 +59,8 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payload_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Each JSON file that lands in a folder, once, in the form of the `state_polls` table."""
-    options = {"wholetext": True, "pathGlobFilter": "*.json", "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.format("text").load(folder, **options).select(
+    reader = file_stream_reader(spark, files_per_batch)
+    return reader.text(folder, wholetext=True, pathGlobFilter="*.json").select(
         F.xxhash64("_metadata.file_path").alias("poll_id"),
         F.col("_metadata.file_modification_time").alias("query_time"),
         F.col("value").alias("payload"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PUBLISHED = "_PUBLISHED"
 _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
 
@@ -65,10 +66,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
-def newest_complete(spark: SparkSession, folder: str) -> str | None:
-    """The newest subfolder of `folder` that was written to its end."""
+def mark_published(spark: SparkSession, folder: str) -> None:
+    """Record that a folder is complete and in use."""
+    write_text(spark, f"{folder}/{_PUBLISHED}", "")
+
+
+def newest_published(spark: SparkSession, folder: str) -> str | None:
+    """The newest subfolder of `folder` that has been marked as published."""
     versions = (f"{folder}/{name}" for name in reversed(child_names(spark, folder)))
-    return next((path for path in versions if exists(spark, f"{path}/_SUCCESS")), None)
+    return next((path for path in versions if exists(spark, f"{path}/{_PUBLISHED}")), None)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

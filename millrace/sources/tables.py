@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import quoted
@@ -114,12 +115,17 @@ def table_query(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"(SELECT {', '.join(_guarded_columns(name))} FROM parquet.{location})"
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for arriving files. By default Spark would skip those dated over a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream that delivers each of its files once."""
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
     pattern = _path(re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir)), f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     stored = _spread_for_parsing(reader.parquet(pattern), data_dir, name)
     return stored.selectExpr(*_guarded_columns(name))

@@ -58,16 +58,16 @@ class Warehouse:
         return self.folder(*parts, storage.unique_name())
 
     def current_version(self, *parts: str) -> str | None:
-        """The folder of the newest complete version of what `parts` names."""
-        return storage.newest_complete(self.spark, self.folder(*parts))
+        """The folder of the newest published version of what `parts` names."""
+        return storage.newest_published(self.spark, self.folder(*parts))
 
     def superseded_folders(self) -> list[str]:
-        """The versions of tables, batches and models that a newer complete version has replaced."""
+        """The versions of tables, batches and models that a newer version has replaced."""
 
         def below(folder: str) -> Iterator[str]:
             names = storage.child_names(self.spark, folder)
             if any(map(storage.is_unique_name, names)):
-                current = storage.newest_complete(self.spark, folder) or ""
+                current = storage.newest_published(self.spark, folder) or ""
                 yield from (f"{folder}/{name}" for name in names if f"{folder}/{name}" < current)
             for batch in filter(str.isdigit, names):
                 yield from below(f"{folder}/{batch}")
@@ -119,11 +119,16 @@ class Warehouse:
         )
 
     def replace_table(
-        self, name: str, df: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Make `df` the whole content of a table, whatever its schema was, and return the table.
 
-        `df` may read the table that it replaces.
+        `df` may read the table that it replaces. `check` is shown the written rows first; if it
+        raises, the old table stays.
         """
         identifier, catalog = self.identifier(name), self.spark.catalog
         # Dropping a managed table would take its files with it.
@@ -131,10 +136,13 @@ class Warehouse:
             raise ValueError(f"{identifier} exists and was not published by a warehouse")
         folder = self.new_version("tables", name)
         df.write.partitionBy(*partition_by).parquet(folder)
+        if check:
+            check(self.spark.read.schema(df.schema).parquet(folder))
         self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
         self._declare(name, df.schema, folder, partition_by)
         if partition_by:
             catalog.recoverPartitions(identifier)
+        storage.mark_published(self.spark, folder)
         return self.spark.table(identifier)
 
     def replace_and_count(self, name: str, df: DataFrame) -> DataFrame:
@@ -148,7 +156,7 @@ class Warehouse:
         folder = self.current_version("tables", name)
         if folder is None:
             folder = self.new_version("tables", name)
-            storage.write_text(self.spark, f"{folder}/_SUCCESS", "")
+            storage.mark_published(self.spark, folder)
         self._declare(name, _struct(schema), folder, ())
 
     def ensure_stream_table(
@@ -189,6 +197,7 @@ class Warehouse:
         if folder is None:
             folder = self.new_version("tables", name, str(batch_id))
             df.write.parquet(folder)
+            storage.mark_published(self.spark, folder)
         self._attach(name, batch_id, folder)
         return self.spark.read.schema(df.schema).parquet(folder)
 
@@ -205,9 +214,9 @@ class Warehouse:
         return self.table(name)
 
     def save_document(self, folder: str, content: Any) -> None:
-        """Complete a folder from `new_version` with one small JSON document."""
+        """Publish a folder from `new_version` with one small JSON document."""
         storage.write_text(self.spark, f"{folder}/document.json", json.dumps(content, default=str))
-        storage.write_text(self.spark, f"{folder}/_SUCCESS", "")
+        storage.mark_published(self.spark, folder)
 
     def load_document(self, *parts: str) -> tuple[str, Any]:
         """The folder and document of the current version of what `parts` names."""

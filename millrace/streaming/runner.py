@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.session import small_frame
-from millrace.sources.tables import FILES_PER_BATCH
+from millrace.sources.tables import FILES_PER_BATCH, file_stream_reader
 from millrace.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -87,8 +87,7 @@ def follow_table(
     warehouse: Warehouse, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """What `append_stream` commits to a table, as a stream."""
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.table(warehouse.identifier(table))
+    return file_stream_reader(warehouse.spark, files_per_batch).table(warehouse.identifier(table))
 
 
 def for_each_batch(

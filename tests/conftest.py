@@ -48,6 +48,11 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def roughened_dir(small_dir, tmp_path_factory):
     return odd_tables.write_roughened(small_dir, tmp_path_factory.mktemp(ROUGHENED))

@@ -199,9 +199,8 @@ def test_volatility_labels_and_split(spark, data_dir):
     assert rows[rows.data_split == "train"].is_spell.mean() == pytest.approx(0.25, abs=0.03)
 
 
-def test_volatility_forecast_finds_spells_in_later_bars(spark, small_dir):
-    largest = small_dir.replace("sf0.001", "sf0.1")
-    rows = frame_of(bar_models.volatility_cluster_forecast(spark, largest))
+def test_volatility_forecast_finds_spells_in_later_bars(spark, large_dir):
+    rows = frame_of(bar_models.volatility_cluster_forecast(spark, large_dir))
     held_out = rows[rows.data_split == "holdout"].dropna(subset=["is_spell"])
     persistence = held_out.recent_volatility / held_out.spell_threshold
     skill = exact_fits.roc_auc(held_out.is_spell, held_out.prob_spell)

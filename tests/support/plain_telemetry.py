@@ -32,6 +32,11 @@ def _number(value, kind=float):
     return kind(float(value)) if is_number else None
 
 
+def _text(value):
+    is_text = value is None or isinstance(value, str)
+    return value if is_text else json.dumps(value, separators=(",", ":"))
+
+
 def _timestamp(seconds):
     try:
         return EPOCH + dt.timedelta(seconds=seconds)
@@ -45,6 +50,7 @@ def _polled(data_dir):
         for index, entry in enumerate(entries if isinstance(entries, list) else []):
             if isinstance(entry, list):
                 state = dict.fromkeys(POSITIONS) | dict(zip(POSITIONS, entry, strict=False))
+                state |= {name: _text(state[name]) for name in TEXTS}
                 state |= {name: _number(state[name], int) for name in INTEGERS}
                 state |= {name: _number(state[name]) for name in NUMBERS}
                 state |= {name: None for name in BOOLEANS if not isinstance(state[name], bool)}

@@ -1,6 +1,7 @@
 """Streams give the same result however they are cut, stopped and resumed."""
 
 import json
+import os
 import shutil
 import threading
 from pathlib import Path
@@ -27,8 +28,11 @@ class Feed:
         self.target.mkdir()
 
     def deliver(self):
+        """Let one more file appear, whole, and dated a year before the last one."""
         file = self.waiting.pop()
-        (self.target / file.name).symlink_to(file)
+        copy = shutil.copy(file, self.target / f".{file.name}")
+        os.utime(copy, (0, 1_700_000_000 + len(self.waiting) * 365 * 86_400))
+        (self.target / file.name).symlink_to(copy)
 
 
 def reopened(warehouse):

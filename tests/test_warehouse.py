@@ -40,6 +40,17 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     assert warehouse.superseded_folders() == []
 
 
+def test_a_failed_check_leaves_the_old_table(spark, warehouse):
+    def refuse(rows):
+        raise RuntimeError(f"{rows.count()} rows are too many")
+
+    warehouse.replace_table("t", spark.range(2))
+    with pytest.raises(RuntimeError, match="3 rows"):
+        warehouse.replace_table("t", spark.range(3), check=refuse)
+    assert warehouse.table("t").count() == 2
+    assert warehouse.superseded_folders() == []
+
+
 def test_a_table_of_another_owner_is_not_replaced(spark, warehouse):
     spark.range(1).write.saveAsTable(warehouse.identifier("theirs"))
     with pytest.raises(ValueError, match="not published by a warehouse"):
