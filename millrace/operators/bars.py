@@ -179,8 +179,13 @@ def price_features(bars: DataFrame, block_seconds: int = DAY) -> DataFrame:
     )
 
 
-def clean_bars_with_quotes(raw: DataFrame, ticks: DataFrame, block_seconds: int = DAY) -> DataFrame:
-    """Clean bars, each with the last priced tick from strictly before its minute ended."""
+def clean_bars_with_quotes(
+    raw: DataFrame, ticks: DataFrame, block_seconds: int = DAY, *, keep_blocks: bool = False
+) -> DataFrame:
+    """Clean bars, each with the last priced tick from strictly before its minute ended.
+
+    Set `keep_blocks` if features along the series come next; it saves them a shuffle.
+    """
     # A tick is known to every bar that starts less than a minute before it, or later.
     first_bar = period_number("ingestion_time", 1) - (MINUTE - 1)
     return as_of_join(
@@ -196,6 +201,7 @@ def clean_bars_with_quotes(raw: DataFrame, ticks: DataFrame, block_seconds: int
         },
         block_size=block_seconds,
         left_cover=raw.where(F.col("epoch_s").isNotNull()),
+        keep_blocks=keep_blocks,
     )
 
 

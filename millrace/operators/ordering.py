@@ -73,7 +73,9 @@ def over_neighbours(
         earlier, later = F.lag(position, rows_back), F.lead(position, rows_ahead)
         return earlier.over(in_block).isNull() | later.over(in_block).isNull()
 
-    marked = df.withColumn("_block", floor_div(position, block_size)).withColumns(
+    if "_block" not in df.columns:
+        df = df.withColumn("_block", floor_div(position, block_size))
+    marked = df.withColumns(
         {"_on_seam": is_near_edge(before, after), "_by_seam": is_near_edge(reach, reach)}
     )
     inner = step(marked, in_block).where(~F.col("_on_seam"))
@@ -111,6 +113,7 @@ def as_of_join(
     columns: Mapping[str, str],
     block_size: int,
     left_cover: DataFrame | None = None,
+    keep_blocks: bool = False,
 ) -> DataFrame:
     """Add to each left row the last right row of its key at or before its integer `position`.
 
@@ -119,7 +122,8 @@ def as_of_join(
     with the last right row of all earlier blocks, found from one summary row per block.
 
     Seeding needs the blocks that `left` occupies. If `left` is costly, pass as `left_cover` a
-    cheaper frame that has at least the same keys and positions.
+    cheaper frame that has at least the same keys and positions. `keep_blocks` leaves the block
+    column in the result, so that `over_neighbours` can go on from it without another shuffle.
     """
     block = floor_div(position, block_size).alias("_block")
     fields = dict.fromkeys([position, *order, *columns.values()])
@@ -149,7 +153,8 @@ def as_of_join(
     )
     carried = merged.withColumn("_match", F.last("_match", ignorenulls=True).over(so_far))
     added = [F.col("_match")[source].alias(name) for name, source in columns.items()]
-    return carried.where("_is_left").select(*left.columns, *added)
+    kept = ["_block"] if keep_blocks else []
+    return carried.where("_is_left").select(*left.columns, *added, *kept)
 
 
 def number_rows(

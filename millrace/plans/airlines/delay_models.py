@@ -33,10 +33,10 @@ CLUSTER_FEATURES = ("dep_delay", "arr_delay", "distance")
 
 
 def _completed_flights(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Replace the cleaned view that all three models train on, and read it through the catalog."""
+    """Replace the cleaned view that all three models train on, and check that it can be found."""
     reports = read_table(warehouse.spark, data_dir, "ontime_flights", F.expr(IS_COMPLETED))
     warehouse.replace_view(CLEANED_VIEW, clean_flights(reports))
-    return warehouse.require(CLEANED_VIEW)
+    return warehouse.table(CLEANED_VIEW)
 
 
 def _split(flights: DataFrame, features: Sequence[str], label: str) -> DataFrame:

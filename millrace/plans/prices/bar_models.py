@@ -21,7 +21,7 @@ DIRECTION, NEXT_CLOSE = "up_next_min", "next_close"
 
 def _quoted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, ticks = (read_table(spark, data_dir, name) for name in ("price_bars", "price_ticks"))
-    return bars.clean_bars_with_quotes(raw, ticks)
+    return bars.clean_bars_with_quotes(raw, ticks, keep_blocks=True)
 
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:

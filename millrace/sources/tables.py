@@ -124,6 +124,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream that delivers each of its files once."""
+    if not storage.exists(spark, _path(data_dir, name)):
+        raise FileNotFoundError(_path(data_dir, name))
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
     pattern = _path(re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir)), f"{{{name}}}")
     reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])

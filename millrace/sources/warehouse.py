@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,10 @@ def _struct(schema: str | StructType) -> StructType:
 
 
 class Warehouse:
-    """A database of external Parquet tables under `root`, created if it is missing."""
+    """A database of external Parquet tables under `root`, created if it is missing.
+
+    Give each root a database of its own, and let one run at a time write any one table.
+    """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "millrace") -> None:
         self.spark = spark
@@ -86,23 +89,27 @@ class Warehouse:
     def _session_view(self, name: str) -> str:
         return quoted(f"{self.database}_{name}")
 
-    def exists(self, name: str) -> bool:
-        """Whether the table or view is known to this session."""
-        known = self.spark.catalog.tableExists
-        return known(self.identifier(name)) or known(self._session_view(name))
+    def _is_declared(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.identifier(name))
 
     def table(self, name: str) -> DataFrame:
-        """The present contents of a table or view."""
+        """The present contents of a table or view; a `LookupError` if it has not been published.
+
+        A table is found by its files even if a catalog that is not persistent has forgotten it.
+        """
         if self.spark.catalog.tableExists(self._session_view(name)):
             return self.spark.table(self._session_view(name))
-        self.spark.catalog.refreshTable(self.identifier(name))
-        return self.spark.table(self.identifier(name))
-
-    def require(self, name: str) -> DataFrame:
-        """Like `table`, with a plain error if the step that publishes it has not run."""
-        if not self.exists(name):
-            raise LookupError(f"{self.identifier(name)} does not exist; run the job that makes it")
-        return self.table(name)
+        if self._is_declared(name):
+            self.spark.catalog.refreshTable(self.identifier(name))
+            return self.spark.table(self.identifier(name))
+        if version := self.current_version("tables", name):
+            return self.spark.read.parquet(version)
+        if storage.exists(self.spark, self.folder("tables", name, "_spark_metadata")):
+            return self.spark.read.parquet(self.folder("tables", name))
+        if batches := self._stored_batches(name):
+            self.ensure_batch_table(name, self.spark.read.parquet(batches[max(batches)]).schema)
+            return self.spark.table(self.identifier(name))
+        raise LookupError(f"{self.identifier(name)} does not exist; run the job that makes it")
 
     def preview(self, name: str, rows: int = 5) -> DataFrame:
         """Any few rows of a table or view."""
@@ -132,7 +139,7 @@ class Warehouse:
         """
         identifier, catalog = self.identifier(name), self.spark.catalog
         # Dropping a managed table would take its files with it.
-        if catalog.tableExists(identifier) and catalog.getTable(identifier).tableType != "EXTERNAL":
+        if self._is_declared(name) and catalog.getTable(identifier).tableType != "EXTERNAL":
             raise ValueError(f"{identifier} exists and was not published by a warehouse")
         folder = self.new_version("tables", name)
         df.write.partitionBy(*partition_by).parquet(folder)
@@ -172,15 +179,19 @@ class Warehouse:
 
         A catalog that is not persistent has forgotten earlier batches; they are attached again.
         """
-        if self.exists(name):
+        if self._is_declared(name):
             return
         folder = self.folder("tables", name)
         columns = StructType([*_struct(schema), StructField(BATCH_ID, LongType())])
         storage.make_folder(self.spark, folder)
         self._declare(name, columns, folder, [BATCH_ID])
-        for batch in storage.child_names(self.spark, folder):
-            if written := self.current_version("tables", name, batch):
-                self._attach(name, int(batch), written)
+        for batch_id, written in self._stored_batches(name).items():
+            self._attach(name, batch_id, written)
+
+    def _stored_batches(self, name: str) -> dict[int, str]:
+        ids = filter(str.isdigit, storage.child_names(self.spark, self.folder("tables", name)))
+        folders = {int(batch): self.current_version("tables", name, batch) for batch in ids}
+        return {batch_id: folder for batch_id, folder in folders.items() if folder}
 
     def _attach(self, name: str, batch_id: int, folder: str) -> None:
         self.spark.sql(

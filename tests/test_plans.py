@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from millrace.operators import bars
 from millrace.plans.jobs import all_jobs
+from millrace.sources.tables import read_table
 from tests.support.plans import final_plan, settings
 
 
@@ -48,6 +50,16 @@ def test_blocks_and_seams_share_one_shuffle(plan_of, name):
     assert re.search(r"ReusedExchange .*_block", plan_of(name))
 
 
+def test_features_after_an_as_of_join_need_no_second_shuffle(spark, small_dir):
+    raw, ticks = (read_table(spark, small_dir, name) for name in ("price_bars", "price_ticks"))
+
+    def shuffles(keep_blocks):
+        quoted = bars.clean_bars_with_quotes(raw, ticks, keep_blocks=keep_blocks)
+        return final_plan(bars.price_features(quoted)).count("- Exchange")
+
+    assert shuffles(keep_blocks=True) == shuffles(keep_blocks=False) - 1
+
+
 def test_newest_ticks_are_limited_before_the_shuffle(plan_of):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of("tick_freshness"))
 

@@ -112,6 +112,11 @@ def test_a_run_that_times_out_early_is_finished_by_the_next(spark, roughened_dir
     assert_same_rows(rows_of(table), plain_telemetry.deliveries(roughened_dir)[0])
 
 
+def test_a_missing_source_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="price_ticks"):
+        prices.tick_candles_stream(spark, str(tmp_path))
+
+
 def test_json_files_in_a_landing_zone_are_each_loaded_once(spark, tmp_path, warehouse):
     def land_and_retrain(name, altitudes):
         states = [[*[None] * 8, False, 50 + up / 10, 0, 0, None, up] for up in altitudes]

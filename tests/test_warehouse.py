@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans.airlines.dashboard import airline_kpi_export
 from millrace.plans.prices.history import price_history_curation
+from millrace.plans.prices.live import tick_enrichment_stream, tick_stream_ingest
 from millrace.plans.retail.reports import retail_kpi_job
 from millrace.plans.subscriptions.churn_panels import churn_panel, churn_panel_extended
 from millrace.sources import storage
@@ -71,9 +72,20 @@ def test_batches_are_stored_once_and_found_again(spark, warehouse):
     assert sorted(tuples_of(reopened.table("t"))) == [(0, 0), (5, 1)]
 
 
+def test_tables_are_found_by_a_catalog_that_never_knew_them(spark, small_dir, warehouse):
+    published = {
+        "price_history": price_history_curation(spark, small_dir, warehouse),
+        "streamed_ticks": tick_stream_ingest(spark, small_dir, warehouse),
+        "enriched_ticks": tick_enrichment_stream(spark, small_dir, warehouse),
+    }
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.database}_again")
+    for name, rows in published.items():
+        assert_same_rows(rows_of(reopened.table(name).drop("batch_id")), rows_of(rows))
+
+
 def test_missing_things_give_plain_errors(warehouse):
     with pytest.raises(LookupError, match="run the job that makes it"):
-        warehouse.require("cleaned")
+        warehouse.table("cleaned")
     with pytest.raises(LookupError, match="nothing is saved"):
         warehouse.last_report("figures")
 
