@@ -10,6 +10,8 @@ from millrace.functions.columns import ColumnLike, as_column
 # Sums of doubles depend on the order of addition in their last bits. Money totals are compared
 # at this many decimals, so that ranks and ties do not change with the partitioning.
 MONEY_PLACES = 4
+# Quantile sketches of n values are off by at most n / QUANTILE_ACCURACY places.
+QUANTILE_ACCURACY = 5_000
 
 
 def finite(value: ColumnLike) -> Column:
@@ -48,6 +50,18 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * 10**places) / 10**places
 
 
+def stable_sum(value: ColumnLike) -> Column:
+    """Aggregate: a sum of doubles whose result does not wander with the order of the rows.
+
+    Whole parts and the first 20 bits of the fractions are summed apart, and both sums are exact.
+    Only the tiny remainders are rounded as they are added.
+    """
+    whole = F.rint(value)
+    fraction = as_column(value) - whole
+    coarse = F.rint(fraction * 2**20) / 2**20
+    return F.sum(whole) + (F.sum(coarse) + F.sum(fraction - coarse))
+
+
 def ratio_or_zero(dividend: ColumnLike, divisor: ColumnLike) -> Column:
     """A ratio that is 0 where it is undefined."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from millrace.functions.columns import array_literal
+from millrace.frames import collect_at_most
+from millrace.functions.columns import array_literal, figures_as_rows
 from millrace.functions.numeric import finite, or_zero
-from millrace.operators.quality import figures_as_rows
-from millrace.session import collect_at_most, concurrently
+from millrace.session import concurrently
 
 log = logging.getLogger(__name__)
 

@@ -9,10 +9,10 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.frames import cached, small_frame, stack
 from millrace.ml import metrics
 from millrace.ml.models import DEFAULT_THRESHOLD, Classifier, SupervisedModel
-from millrace.operators.quality import stack
-from millrace.session import cached, concurrently, small_frame
+from millrace.session import concurrently
 
 # Metrics are compared at this many decimals when the best threshold is chosen.
 METRIC_PLACES = 9

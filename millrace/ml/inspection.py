@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import quoted
+from millrace.frames import small_frame
+from millrace.functions.columns import figures_as_rows, quoted
 from millrace.ml.encoding import Number
 from millrace.ml.models import AdditiveModel, ClusterModel, Model
-from millrace.operators.quality import figures_as_rows
-from millrace.session import small_frame
 
 INTERCEPT = "(intercept)"
 

@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import or_zero, ratio_or_zero
-from millrace.operators.quality import QUANTILE_ACCURACY
+from millrace.functions.numeric import QUANTILE_ACCURACY, or_zero, ratio_or_zero
 
 # Scores in one bin count as tied for ROC AUC. Bins are equally wide in asinh(log odds), which
 # tells scores apart even next to 0 and 1, and spans all doubles in fewer than 300,000 bins.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import row_hash
-from millrace.operators.quality import QUANTILE_ACCURACY
+from millrace.functions.numeric import QUANTILE_ACCURACY
 
 # One part in this many is held out.
 HOLDOUT_PARTS = 5

@@ -13,13 +13,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import cached
 from millrace.functions.columns import row_hash
 from millrace.functions.numeric import finite
 from millrace.ml import newton
 from millrace.ml.encoding import VECTOR, WEIGHT, Feature, Number, fit_features, with_vector
 from millrace.ml.models import BoostedModel, ClusterModel, LinearModel, LogisticModel
-from millrace.session import cached, concurrently
-from millrace.sources.storage import materialize
+from millrace.session import concurrently
+from millrace.storage import materialize
 
 SEED = 17
 # Iterative fits gain nothing from tasks with fewer rows than this.

@@ -8,10 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnLike, as_column
+from millrace.functions.columns import ColumnLike, as_column, figures_as_rows
 from millrace.functions.numeric import indicator, rounded_share
 from millrace.operators.joins import salted_join
-from millrace.operators.quality import figures_as_rows
 
 # Total minutes above which a subscriber counts as a binge watcher.
 BINGE_TOTAL_MINUTES = 500

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegerType, StringType, StructType
 
+from millrace.frames import small_frame
 from millrace.functions.columns import row_hash
 from millrace.functions.numeric import or_zero
-from millrace.session import small_frame
-from millrace.sources.storage import materialize
+from millrace.storage import materialize
 
 # A key with more rows than this is spread over several tasks.
 HOT_ROWS = 20_000
@@ -23,23 +23,21 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def _salt_counts(left: DataFrame, key: str, hot_rows: int) -> list[tuple[object, int]]:
+def _salt_counts(left: DataFrame, key: str) -> list[tuple[object, int]]:
     """The hot keys, each with a number of salts in proportion to its rows.
 
     No more keys than there are shuffle partitions can exceed a partition's fair share, so only
     that many are looked for.
     """
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = left.groupBy(F.col(key).alias("key")).count().where(F.col("count") > hot_rows)
+    sizes = left.groupBy(F.col(key).alias("key")).count().where(F.col("count") > HOT_ROWS)
     return [
-        (value, SALTS_PER_TASK * min(partitions, math.ceil(rows / hot_rows)))
+        (value, SALTS_PER_TASK * min(partitions, math.ceil(rows / HOT_ROWS)))
         for value, rows in sizes.orderBy(F.desc("count"), "key").limit(partitions).collect()
     ]
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot_rows: int = HOT_ROWS
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on `key` where `left` may have hot keys and `right` has few rows per key.
 
     One pass over the key column finds the hot keys. Their left rows are dealt out over salts, and
@@ -48,7 +46,7 @@ def salted_join(
     """
     if how not in _LEFT_DRIVEN_JOINS:
         raise ValueError(f"a salted join must be one of {_LEFT_DRIVEN_JOINS}, not {how!r}")
-    counts = _salt_counts(left, key, hot_rows)
+    counts = _salt_counts(left, key)
     if not counts:
         return left.join(right, key, how)
 
@@ -87,17 +85,10 @@ class Lookup:
     Beyond that size the join is a salted shuffle. `is_stored` says that `df` is a written table.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        key: str,
-        *,
-        is_stored: bool = False,
-        broadcast_bytes: int = BROADCAST_BYTES,
-    ) -> None:
+    def __init__(self, df: DataFrame, key: str, *, is_stored: bool = False) -> None:
         self.rows = df if is_stored else materialize(df)
         self.key = key
-        self.is_small = _uncompressed_bytes(self.rows) <= broadcast_bytes
+        self.is_small = _uncompressed_bytes(self.rows) <= BROADCAST_BYTES
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join `facts`, as the left side, to the lookup."""

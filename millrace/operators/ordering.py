@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.numeric import floor_div, or_zero
-from millrace.sources.storage import materialize
+from millrace.storage import materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 

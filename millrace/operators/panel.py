@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numeric import or_zero
+from millrace.functions.numeric import or_zero, stable_sum
 from millrace.functions.times import month_number, month_start
 from millrace.operators.features import day_of_month_bit
 from millrace.operators.joins import salted_join
@@ -31,10 +31,7 @@ _USER_MONTHS = ("user_id", "month")
 
 @dataclass(frozen=True)
 class Calendar:
-    """Consecutive months, given by the `month_number` of the first and their count.
-
-    Build one by hand to keep a stray date in the history from stretching the panel.
-    """
+    """Consecutive months, given by the `month_number` of the first and their count."""
 
     first: int
     length: int
@@ -83,10 +80,11 @@ def _identified(users: DataFrame) -> DataFrame:
 def monthly_activity(history: DataFrame, *, detailed: bool = False) -> DataFrame:
     """Sessions and minutes per user and month with viewing. Repeated reports all count.
 
-    `detailed` adds the distinct days, the mean duration and the last date.
+    `detailed` adds the distinct days, the mean duration and the last date. Minutes are summed
+    stably, or two builds would disagree in the decimals of a very busy account.
     """
     minutes = "watch_duration_minutes"
-    figures = [F.count("*").alias("sessions"), or_zero(F.sum(minutes)).alias("minutes")]
+    figures = [F.count("*").alias("sessions"), or_zero(stable_sum(minutes)).alias("minutes")]
     if detailed:
         days = F.bit_count(F.bit_or(day_of_month_bit("watch_date"))).cast("long")
         figures += [

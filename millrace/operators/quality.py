@@ -3,29 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import row_hash
-from millrace.functions.numeric import indicator, or_zero, percent
+from millrace.frames import stack
+from millrace.functions.columns import figures_as_rows, row_hash
+from millrace.functions.numeric import QUANTILE_ACCURACY, indicator, or_zero, percent
 from millrace.operators.ordering import latest
 
-# Quantile sketches of n values are off by at most n / QUANTILE_ACCURACY places.
-QUANTILE_ACCURACY = 5_000
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several frames, matched by column name; a column that one lacks is null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def figures_as_rows(figures: Mapping[str, Column], name: str, value: str) -> Column:
-    """A generator that turns named figures of one row into one row per figure."""
-    pairs = (F.struct(F.lit(k).alias(name), v.alias(value)) for k, v in figures.items())
-    return F.inline(F.array(*pairs))
-
 
 def row_counts(
     tables: Mapping[str, DataFrame], label: str = "table_name", count: str = "row_count"

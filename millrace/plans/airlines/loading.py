@@ -7,10 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import cached
 from millrace.functions.text import parse_field
 from millrace.operators.flights import clean_flights_query
 from millrace.plans.jobs import job
-from millrace.session import cached, concurrently
+from millrace.session import concurrently
 from millrace.sources import archives, landing
 from millrace.sources.files import read_csv, write_csv
 from millrace.sources.landing import YearMonth

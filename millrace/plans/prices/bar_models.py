@@ -10,9 +10,9 @@ from millrace.ml.models import AdditiveModel
 from millrace.operators import bars, volatility
 from millrace.operators.bars import HISTORY_FEATURES, QUOTE_FEATURES
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish, training_rows
-from millrace.sources.storage import materialize
 from millrace.sources.tables import read_table
 from millrace.sources.warehouse import Warehouse
+from millrace.storage import materialize
 
 BAR_KEY = ("asset", "epoch_s")
 FEATURES = (*HISTORY_FEATURES, *QUOTE_FEATURES)

@@ -11,9 +11,9 @@ from millrace.functions.numeric import or_zero
 from millrace.operators import bars, quality
 from millrace.plans.jobs import job
 from millrace.sources.files import clustered
-from millrace.sources.storage import materialize
 from millrace.sources.tables import read_table
 from millrace.sources.warehouse import Warehouse
+from millrace.storage import materialize
 
 log = logging.getLogger(__name__)
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.frames import cached
 from millrace.plans.jobs import job
-from millrace.session import cached, concurrently
+from millrace.session import concurrently
 from millrace.sources import exports, landing
-from millrace.sources.schema import normalize_columns_query, standard_names
+from millrace.sources.schema import describe_schema, normalize_columns_query, standard_names
 from millrace.sources.tables import column_types
 from millrace.sources.warehouse import Warehouse
 
@@ -45,6 +46,7 @@ def retail_export_load(
             lambda: warehouse.replace_table(RAW_TABLE, exports.typed_records(chunks, columns)),
             lambda: warehouse.replace_and_count(REJECTS_TABLE, exports.rejected_records(chunks)),
         )
+    warehouse.report(f"{RAW_TABLE}_schema", describe_schema(raw))
     renamed = normalize_columns_query(warehouse.identifier(RAW_TABLE), raw.columns)
     view = warehouse.replace_view(STANDARD_VIEW, renamed)
     warehouse.report(f"{STANDARD_VIEW}_preview", warehouse.preview(STANDARD_VIEW))

@@ -14,8 +14,8 @@ from millrace.operators.panel import LABEL, PROFILE_COLUMNS, ROLLING_SUMS, Calen
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish, training_rows
 from millrace.plans.subscriptions.churn_panels import PANEL_TABLE, panel_inputs
 from millrace.session import concurrently
-from millrace.sources.storage import materialize
 from millrace.sources.warehouse import Warehouse
+from millrace.storage import materialize
 
 BASELINE_FEATURES = (*ROLLING_SUMS, *PROFILE_COLUMNS)
 EXTENDED_FEATURES = (

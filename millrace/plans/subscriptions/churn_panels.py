@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,19 @@ from millrace.sources.warehouse import Warehouse
 PANEL_TABLE = "churn_panel"
 
 
-def panel_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Calendar]:
-    """The profiles, the raw history, and the calendar that the history spans."""
+def panel_inputs(
+    spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
+) -> tuple[DataFrame, DataFrame, Calendar]:
+    """The profiles, the raw history, and the calendar that the history spans.
+
+    One stray date stretches the calendar for every user. `start`, inclusive, and `end`, exclusive,
+    leave such dates out.
+    """
     history = read_table(spark, data_dir, "watch_history")
+    if start:
+        history = history.where(F.col("watch_date") >= start)
+    if end:
+        history = history.where(F.col("watch_date") < end)
     calendar = Calendar.spanning(history, "watch_date")
     return read_table(spark, data_dir, "subscribers"), history, calendar
 
@@ -49,24 +60,35 @@ def _replace_in_stages(
 
 @job
 def churn_panel(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
     """Replace the churn panel: rolling three-month activity and next-month churn, per month.
 
     The calendar, the monthly activity and the filled activity are kept as tables of their own.
-    The job reports the class counts, and keeps the old panel if a row has no label.
+    The job reports the class counts, and keeps the old panel if a row has no label. `start` and
+    `end` restrict the history to a range of dates.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    return _replace_in_stages(warehouse, *panel_inputs(spark, data_dir))
+    return _replace_in_stages(warehouse, *panel_inputs(spark, data_dir, start, end))
 
 
 @job
 def churn_panel_extended(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    *,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
 ) -> DataFrame:
     """Replace the churn panel with one that also has viewing days, mean duration and recency."""
     warehouse = warehouse or Warehouse.trial(spark)
-    extended = panel.direct_panel(*panel_inputs(spark, data_dir), extended=True)
+    extended = panel.direct_panel(*panel_inputs(spark, data_dir, start, end), extended=True)
     return warehouse.replace_table(PANEL_TABLE, extended)
 
 

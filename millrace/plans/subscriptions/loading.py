@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.frames import stack
 from millrace.functions.numeric import indicator, or_zero
 from millrace.operators import quality
 from millrace.operators.joins import Lookup
@@ -15,9 +16,9 @@ from millrace.plans.subscriptions import rules
 from millrace.session import concurrently
 from millrace.sources import exports, landing
 from millrace.sources.schema import safe_identifier
-from millrace.sources.storage import materialize
 from millrace.sources.tables import column_types
 from millrace.sources.warehouse import Warehouse
+from millrace.storage import materialize
 
 # The exports that the audit reads, and the input table whose columns each of them has.
 AUDITED_EXPORTS = {"users": "subscribers", "movies": "movies", "watch_history": "watch_history"}
@@ -82,7 +83,7 @@ def subscription_export_load(
         indicator(~F.col("is_loaded")).alias("files_refused"),
         F.lit(0).alias("row_count"),
     )
-    tallies = quality.stack(
+    tallies = stack(
         [
             file_tally,
             rejects.select("table_name", F.lit(1).alias("rejected_rows")),

@@ -10,9 +10,9 @@ from millrace.plans.jobs import job
 from millrace.plans.subscriptions import rules
 from millrace.plans.subscriptions.rules import CAPPED_MINUTES, MINUTES
 from millrace.session import concurrently
-from millrace.sources.storage import materialize
 from millrace.sources.tables import read_table
 from millrace.sources.warehouse import Warehouse
+from millrace.storage import materialize
 
 DEDUP_TABLE = "watch_history_dedup"
 ROBUST_TABLE = "watch_history_robust"

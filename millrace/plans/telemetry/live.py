@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import ml
+from millrace.frames import small_frame
 from millrace.ml import incremental
 from millrace.ml.inspection import plain_intercept
 from millrace.operators import telemetry
@@ -19,7 +20,6 @@ from millrace.operators.telemetry import LIVE_SCHEMA, STATE_KEY, VELOCITY_FEATUR
 from millrace.plans.jobs import job
 from millrace.plans.telemetry.state_models import saved_live_velocity_model
 from millrace.plans.telemetry.states import DEFAULT_AREA, STATES_SCHEMA
-from millrace.session import small_frame
 from millrace.sources.landing import stream_payload_files
 from millrace.sources.tables import FILES_PER_BATCH, stream_table
 from millrace.sources.warehouse import BATCH_ID, Warehouse

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace import storage
 from millrace.operators import telemetry
 from millrace.operators.joins import Lookup
 from millrace.operators.telemetry import LIVE_SCHEMA, BoundingBox
 from millrace.plans.jobs import job
-from millrace.sources import storage
 from millrace.sources.files import load_jsonl, write_jsonl
 from millrace.sources.tables import SCHEMAS, read_table
 from millrace.sources.warehouse import BATCH_ID, Warehouse

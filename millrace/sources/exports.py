@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.frames import collect_at_most
 from millrace.functions import text
-from millrace.session import collect_at_most, ship_with_tasks
+from millrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 

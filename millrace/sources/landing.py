@@ -7,9 +7,9 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import storage
+from millrace.frames import small_frame
 from millrace.operators.joins import salted_join
-from millrace.session import small_frame
-from millrace.sources import storage
 from millrace.sources.tables import file_stream_reader, read_table
 
 SUBSCRIPTION, RETAIL, ONTIME = "subscription", "retail", "ontime"

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from millrace.frames import small_frame
 from millrace.functions.columns import quoted
-from millrace.session import small_frame
 
 
 def describe_schema(df: DataFrame) -> DataFrame:

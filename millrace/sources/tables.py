@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from millrace import storage
 from millrace.functions.columns import quoted
-from millrace.sources import storage
 
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 10_000

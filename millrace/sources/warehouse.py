@@ -15,10 +15,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from millrace import storage
+from millrace.frames import collect_at_most
 from millrace.functions.columns import quoted
 from millrace.functions.json_text import to_json_object
-from millrace.session import collect_at_most
-from millrace.sources import storage
 
 log = logging.getLogger(__name__)
 

@@ -7,7 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import cached, concurrently
+from millrace.frames import cached
+from millrace.session import concurrently
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.messages import BODY, invalid_messages, parse_messages, valid_rows
 from millrace.streaming.runner import Transform, for_each_batch

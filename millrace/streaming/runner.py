@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.session import small_frame
+from millrace.frames import small_frame
 from millrace.sources.tables import FILES_PER_BATCH, file_stream_reader
 from millrace.sources.warehouse import Warehouse
 

@@ -5,8 +5,8 @@ import os
 import pytest
 
 from millrace.session import build_session
-from millrace.sources.storage import SHARED_FOLDER_SETTING
 from millrace.sources.warehouse import Warehouse
+from millrace.storage import SHARED_FOLDER_SETTING
 from tests.support import odd_tables
 
 ROUGHENED = "roughened"

@@ -2,6 +2,7 @@
 
 import pytest
 
+from millrace.operators import joins
 from millrace.plans.airlines import sql as airlines
 from millrace.plans.jobs import all_jobs
 from millrace.plans.landing import sql as landing
@@ -9,6 +10,7 @@ from millrace.plans.prices import sql as prices
 from millrace.plans.retail import sql as retail
 from millrace.plans.subscriptions import sql as subscriptions
 from millrace.plans.telemetry import sql as telemetry
+from tests.support.plans import settings
 from tests.support.tables import assert_matches_sql
 
 STATEMENTS = {
@@ -79,3 +81,24 @@ def test_job_matches_its_statement(spark, data_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_statement_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(all_jobs()[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "churn_feature_table",
+        "churn_panel",
+        "churn_panel_extended",
+        "panel_equivalence_check",
+        "landing_inventory",
+        "live_vs_batch_view",
+        "tick_enrichment_stream",
+    ],
+)
+def test_job_matches_its_statement_with_joins_for_large_data(
+    spark, roughened_dir, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "HOT_ROWS", 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(all_jobs()[name](spark, roughened_dir), roughened_dir, STATEMENTS[name])

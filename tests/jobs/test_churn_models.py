@@ -174,20 +174,22 @@ def test_boosted_scores(spark, data_dir, warehouse):
 
 def test_monthly_models_are_compared_on_the_same_months(spark, data_dir, warehouse):
     compared = rows_of(churn_forecasts.panel_model_comparison(spark, data_dir, warehouse))
-    metrics = {row["model_name"]: row for row in compared}
     training, held_out = (part for _, part in panel_of(data_dir).groupby("is_holdout"))
+    scored = {}
+    for metrics in compared:
+        model = ml.load_model(warehouse, f"churn_monthly_{metrics['model_name']}")
+        rows = frame_of(model.with_probability(warehouse.table("churn_panel")))
+        rows = rows[rows.month.isin(held_out.month)].rename(columns={model.probability_column: "p"})
+        assert len(rows) == len(held_out)
+        check_metrics(metrics, rows[LABEL], rows.p)
+        scored[metrics["model_name"]] = rows
+
+    # Probabilities are compared, not losses: a level with a single class has no finite optimum.
     extended = exact_fits.logistic(training, LABEL, PANEL_NUMBERS + EXTRA_NUMBERS, PANEL_CATEGORIES)
-    check_metrics(metrics["baseline"], held_out[LABEL], exact_baseline(data_dir)(held_out))
-    check_metrics(metrics["extended"], held_out[LABEL], extended(held_out))
-    assert metrics["boosted"]["holdout_rows"] == len(held_out)
-    assert all(ml.has_model(warehouse, f"churn_monthly_{name}") for name in metrics)
-
-    boosted = ml.load_model(warehouse, "churn_monthly_boosted")
-    rows = frame_of(boosted.with_probability(warehouse.table("churn_panel")))
-    rows = rows[rows.month.isin(held_out.month)]
-    check_metrics(metrics["boosted"], rows[LABEL], rows[boosted.probability_column])
+    for name, exact in ("baseline", exact_baseline(data_dir)), ("extended", extended):
+        np.testing.assert_allclose(scored[name].p, exact(scored[name]), atol=1e-3)
+
     # In a small holdout, the copies of one profile would decide the ranking on their own.
-    ranked = rows if len(rows) >= 2000 else rows.drop_duplicates()
+    ranked = scored["boosted"] if len(held_out) >= 2000 else scored["boosted"].drop_duplicates()
     baseline_skill = exact_fits.roc_auc(ranked[LABEL], exact_baseline(data_dir)(ranked))
-    skill = exact_fits.roc_auc(ranked[LABEL], ranked[boosted.probability_column])
-    assert skill >= baseline_skill - 0.03
+    assert exact_fits.roc_auc(ranked[LABEL], ranked.p) >= baseline_skill - 0.03

@@ -6,10 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from millrace import ml
+from millrace import ml, storage
 from millrace.operators.telemetry import TRACK_FIELDS, VELOCITY_FEATURES
 from millrace.plans.telemetry import live, state_models, states
-from millrace.sources import storage
 from tests.support import exact_fits, plain_telemetry
 from tests.support.tables import (
     assert_matches_sql,

@@ -6,8 +6,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.frames import small_frame
 from millrace.functions import json_text, numeric, text, times
-from millrace.session import small_frame
 from tests.support.tables import tuples_of
 
 UTC = dt.timezone.utc
@@ -36,6 +36,13 @@ def test_half_even_rounding_works_on_the_scaled_double(evaluate):
     assert evaluate(lambda x: numeric.round_half_even(x, 3), ["double"], cases) == cases
 
 
+def test_stable_sums_are_exact_in_any_order(spark):
+    df = spark.range(200_000).select((F.rand(1) * 900).alias("x"))
+    exact = math.fsum(x for (x,) in tuples_of(df))
+    for rows in df, df.orderBy("x").limit(10**6), df.repartition(7):
+        assert rows.agg(numeric.stable_sum("x")).first()[0] == exact
+
+
 def test_floor_division_is_exact_at_both_ends(evaluate):
     cases = {value: value // 60 for value in (-(2**63), -61, -60, -1, 0, 59, 2**63 - 1)}
     assert evaluate(lambda x: numeric.floor_div(x, 60), ["long"], cases) == cases

@@ -6,9 +6,9 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from millrace.frames import small_frame
 from millrace.functions.text import split_csv_line
 from millrace.operators import telemetry
-from millrace.session import small_frame
 from millrace.sources.tables import read_table
 from millrace.streaming.messages import read_messages
 from tests.support import plain_telemetry

@@ -2,8 +2,9 @@
 
 import pytest
 
+from millrace.operators import joins
 from millrace.operators.joins import Lookup, salted_join
-from millrace.sources.storage import materialize
+from millrace.storage import materialize
 from tests.support.plans import final_plan, largest_partition_share, settings
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -13,6 +14,11 @@ SHUFFLE_ONLY = {
 }
 
 
+@pytest.fixture
+def few_rows_are_hot(monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 50)
+
+
 @pytest.fixture
 def facts(spark):
     """Half the rows are copies with the key "hot", and a tenth have no key."""
@@ -25,22 +31,25 @@ def names(spark):
     return spark.range(30).selectExpr("if(id = 0, 'hot', string(id)) AS key", "array(id) AS name")
 
 
+@pytest.mark.usefixtures("few_rows_are_hot")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(facts, names, how):
     twice = names.union(names)
-    salted = salted_join(facts, twice, "key", how, hot_rows=50)
+    salted = salted_join(facts, twice, "key", how)
     assert_same_rows(rows_of(salted), rows_of(facts.join(twice, "key", how)))
 
 
+@pytest.mark.usefixtures("few_rows_are_hot")
 def test_salting_spreads_even_exact_copies(spark, facts, names):
     with settings(spark, SHUFFLE_ONLY):
         assert largest_partition_share(facts.join(names, "key", "left")) >= 0.5
-        assert largest_partition_share(salted_join(facts, names, "key", "left", 50)) < 0.25
+        assert largest_partition_share(salted_join(facts, names, "key", "left")) < 0.25
 
 
+@pytest.mark.usefixtures("few_rows_are_hot")
 def test_rows_get_the_same_tasks_in_whatever_order_they_arrive(spark, facts, names):
     def placed(left):
-        joined = salted_join(left, names, "key", "left", 50)
+        joined = salted_join(left, names, "key", "left")
         return rows_of(joined.selectExpr("*", "spark_partition_id() AS task"))
 
     backwards = materialize(facts.sortWithinPartitions("value", ascending=False))
@@ -54,8 +63,9 @@ def test_salted_join_refuses_joins_that_keep_right_rows(facts, names):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (100, False)])
-def test_lookup_is_broadcast_only_within_its_size_limit(spark, facts, names, limit, is_broadcast):
+def test_only_a_small_lookup_is_broadcast(spark, facts, names, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
     with settings(spark, SHUFFLE_ONLY):
-        joined = Lookup(names, "key", broadcast_bytes=limit).join(facts)
+        joined = Lookup(names, "key").join(facts)
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
         assert_same_rows(rows_of(joined), rows_of(facts.join(names, "key")))

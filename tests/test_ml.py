@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace import ml
+from millrace.frames import small_frame
 from millrace.ml import incremental, metrics, newton, training
-from millrace.session import small_frame
 from tests.support import exact_fits
 from tests.support.plans import settings
 from tests.support.tables import assert_same_rows, frame_of, rows_of, tuples_of

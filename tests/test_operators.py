@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.frames import small_frame
 from millrace.operators import bars, distribution, features, flights, panel, quality, sales, ticks
 from millrace.operators.telemetry import BoundingBox, ground_training_set, state_filter
 from millrace.plans.prices import sql as price_sql
-from millrace.session import small_frame
 from millrace.sources.tables import SCHEMAS, column_types, read_table
 from tests.support.tables import assert_matches_sql, tuples_of
 

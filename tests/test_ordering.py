@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millrace.frames import small_frame
 from millrace.operators import ordering
-from millrace.session import small_frame
 from tests.support.plans import largest_partition_share, settings
 from tests.support.tables import assert_same_rows, rows_of, tuples_of
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from millrace.frames import collect_at_most, small_frame
 from millrace.plans.landing.audits import landing_inventory
-from millrace.session import collect_at_most, small_frame
 from millrace.sources import archives, exports, files, schema
 from tests.support.odd_tables import zipped
 from tests.support.plans import largest_partition_share, settings

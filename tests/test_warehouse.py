@@ -1,5 +1,6 @@
 """Publishing tables, batches and reports, and the scratch space."""
 
+import datetime as dt
 import os
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -9,12 +10,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from millrace import storage
 from millrace.plans.airlines.dashboard import airline_kpi_export
 from millrace.plans.prices.history import price_history_curation
 from millrace.plans.prices.live import tick_enrichment_stream, tick_stream_ingest
 from millrace.plans.retail.reports import retail_kpi_job
 from millrace.plans.subscriptions.churn_panels import churn_panel, churn_panel_extended
-from millrace.sources import storage
 from millrace.sources.files import read_csv
 from millrace.sources.warehouse import Warehouse
 from tests.support.plans import final_plan
@@ -109,6 +110,11 @@ def test_the_panel_keeps_its_stages_and_can_be_widened(spark, small_dir, warehou
     assert warehouse.table("churn_panel").select("unique_days_watched").count() == rows
 
 
+def test_a_date_range_bounds_the_panel(spark, small_dir):
+    panel = churn_panel(spark, small_dir, start=dt.date(2025, 1, 1), end=dt.date(2025, 4, 1))
+    assert set(frame_of(panel).month) == {dt.date(2025, 1, 1), dt.date(2025, 2, 1)}
+
+
 def test_the_csv_export_holds_the_rows_of_the_table(spark, roughened_dir, warehouse):
     table = airline_kpi_export(spark, roughened_dir, warehouse)
     folder = warehouse.last_report("airline_kpi_export")["csv_folder"]
