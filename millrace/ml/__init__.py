@@ -18,6 +18,7 @@ from millrace.ml.inspection import (
 )
 from millrace.ml.models import BoostedModel, ClusterModel, LinearModel, LogisticModel, Model
 from millrace.ml.registry import has_model, load_model, publish_model, save_model
+from millrace.ml.scoring import score_latest
 from millrace.ml.splits import hash_holdout, holdout_periods, id_holdout, sequential_holdout
 from millrace.ml.training import (
     TrainingError,
@@ -49,6 +50,7 @@ __all__ = [
     "publish_model",
     "roc_curve",
     "save_model",
+    "score_latest",
     "sequential_holdout",
     "train_boosted",
     "train_kmeans",

@@ -9,14 +9,16 @@ and with a line search they reach the optimum in about ten passes.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import cached
 from millrace.session import ship_with_tasks
 
 log = logging.getLogger(__name__)
@@ -31,6 +33,8 @@ STEP_LENGTHS = (1.0, 1 / 32, 1 / 4, 4.0, 32.0)
 DIRECT_SUM_PARTITIONS = 32
 CENTRING_ROWS = 101
 
+Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _design_matrix(columns: Sequence[np.ndarray], widths: Sequence[int], rows: int) -> np.ndarray:
     """A column of ones, then each input: a number as it is, a level index as indicator columns."""
@@ -51,13 +55,24 @@ def _softplus(x: np.ndarray) -> np.ndarray:
     return np.maximum(x, 0.0) + np.log1p(np.exp(-np.abs(x)))
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch as one binary value. Converting rows to Arrow again would dominate every pass."""
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"block": [batch.serialize().to_pybytes()]})
+
+
 def _partition_sums(
-    batches: Iterator[pa.RecordBatch], widths: Sequence[int], start: np.ndarray, step: np.ndarray
+    packed: Iterator[pa.RecordBatch],
+    schema: pa.Schema,
+    widths: Sequence[int],
+    start: np.ndarray,
+    step: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
     """One row: the loss at each step length, then the full step's gradient and upper Hessian."""
     size = len(start)
     losses, gradient, hessian = np.zeros(len(STEP_LENGTHS)), np.zeros(size), np.zeros((size, size))
-    for batch in batches:
+    for block in chain.from_iterable(blocks["block"] for blocks in packed):
+        batch = pa.ipc.read_record_batch(pa.py_buffer(block.as_py()), schema)
         label, weight, *inputs = (column.to_numpy() for column in batch.columns)
         design = _design_matrix(inputs, widths, batch.num_rows)
         # Margins are signed so that a positive one speaks for the wrong class.
@@ -73,11 +88,16 @@ def _partition_sums(
 
 
 def _measure(
-    rows: DataFrame, partitions: int, widths: Sequence[int], start: np.ndarray, step: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    blocks: DataFrame,
+    partitions: int,
+    schema: pa.Schema,
+    widths: Sequence[int],
+    start: np.ndarray,
+    step: np.ndarray,
+) -> Sums:
     """One pass over the rows: the summed losses, gradient and Hessian of `_partition_sums`."""
-    task = partial(_partition_sums, widths=widths, start=start, step=step)
-    partials = rows.mapInArrow(task, "sums array<double>")
+    task = partial(_partition_sums, schema=schema, widths=widths, start=start, step=step)
+    partials = blocks.mapInArrow(task, "sums array<double>")
     if partitions > DIRECT_SUM_PARTITIONS:
         cells = partials.select(F.posexplode("sums")).groupBy("pos").sum("col")
         sums = np.array([amount for _, amount in sorted(cells.collect())])
@@ -98,22 +118,38 @@ def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
     return scale * (np.linalg.pinv(balanced, 1e-13, hermitian=True) @ (scale * target))
 
 
-def _centred_on_typical_values(rows: DataFrame) -> tuple[DataFrame, list[float]]:
-    """Shift each number so that ordinary rows lie near 0, and return the shifts too.
-
-    One huge value can drag a mean so far away that the other rows look constant. Any shift leads
-    to the same model, so the median of a few rows is good enough.
-    """
-    few = rows.limit(CENTRING_ROWS).toArrow()
-    inputs = few.column_names[2:]
-    medians = {n: float(np.median(few[n])) for n in inputs if pa.types.is_floating(few[n].type)}
-    shifted = rows.withColumns({name: F.col(name) - median for name, median in medians.items()})
-    return shifted, [medians.get(name, 0.0) for name in inputs]
+def _minimize(
+    measure: Callable[[np.ndarray, np.ndarray], Sums],
+    start: np.ndarray,
+    ridge: np.ndarray,
+    total: float,
+) -> tuple[np.ndarray, list[float]]:
+    """Take Newton steps from `start` until the mean penalised loss stops falling."""
+    point, step = start, np.zeros_like(start)
+    history: list[float] = []
+    for _ in range(MAX_PASSES):
+        losses, gradient, hessian = measure(point, step)
+        candidates = point + np.outer(STEP_LENGTHS, step)
+        losses = (losses + np.square(candidates) @ ridge / 2) / total
+        best = int(np.argmin(losses))
+        if step.any() and losses[best] > history[-1] + TOLERANCE:
+            step = step * min(STEP_LENGTHS) ** 2
+        elif losses[best] < losses[0] - TOLERANCE:
+            # The derivatives were taken at the full step; the next pass takes them at this point.
+            point, step = candidates[best], np.zeros_like(start)
+        else:
+            point = candidates[0]
+            history.append(float(losses[0]))
+            slope = (gradient + ridge * point) / total
+            step = -solve_symmetric((hessian + np.diag(ridge)) / total, slope)
+            if len(history) > 1 and -(slope @ step) / 2 < TOLERANCE:
+                return point, history
+    log.warning("logistic regression stopped after %d passes without converging", MAX_PASSES)
+    return point, history
 
 
 def fit_logistic(
     rows: DataFrame,
-    partitions: int,
     widths: Sequence[int],
     penalties: Sequence[float],
     total: float,
@@ -125,31 +161,18 @@ def fit_logistic(
     for a number, an integer level index for a category. Each column has a ridge penalty, which is
     part of the loss. `total` and `positives` sum the weights of all rows and of the positive ones.
     """
-    rows, shifts = _centred_on_typical_values(rows)
-    size = 1 + sum(widths)
-    ridge = np.repeat([0.0, *penalties], [1, *widths]) / total
-    coefficients, step = np.zeros(size), np.zeros(size)
-    coefficients[0] = np.log(positives / (total - positives))
-    history: list[float] = []
-    for _ in range(MAX_PASSES):
-        sums = _measure(rows, partitions, widths, coefficients, step)
-        losses, gradient, hessian = (part / total for part in sums)
-        candidates = coefficients + np.outer(STEP_LENGTHS, step)
-        losses += np.square(candidates) @ ridge / 2
-        gradient += ridge * candidates[0]
-        best = int(np.argmin(losses))
-        if step.any() and losses[best] > history[-1] + TOLERANCE:
-            step = step * min(STEP_LENGTHS) ** 2
-        elif losses[best] < losses[0] - TOLERANCE:
-            # The derivatives were taken at the full step; the next pass takes them at this point.
-            coefficients, step = candidates[best], np.zeros(size)
-        else:
-            coefficients = candidates[0]
-            history.append(float(losses[0]))
-            step = -solve_symmetric(hessian + np.diag(ridge), gradient)
-            if len(history) > 1 and -(gradient @ step) / 2 < TOLERANCE:
-                break
-    else:
-        log.warning("logistic regression stopped after %d passes without converging", MAX_PASSES)
-    coefficients[0] -= coefficients[1:] @ np.repeat(shifts, np.array(widths, dtype=int))
+    # One huge value can drag a mean so far away that all other rows look constant, so numbers are
+    # shifted by a typical value. Any shift leads to the same model; a few rows' median will do.
+    few, inputs = rows.limit(CENTRING_ROWS).toArrow(), rows.columns[2:]
+    shifts = {n: float(np.median(few[n])) for n in inputs if pa.types.is_floating(few[n].type)}
+    centred = rows.withColumns({name: F.col(name) - shift for name, shift in shifts.items()})
+
+    def per_coefficient(intercept: float, per_input: Sequence[float]) -> np.ndarray:
+        return np.repeat([intercept, *per_input], [1, *widths])
+
+    start = per_coefficient(np.log(positives / (total - positives)), [0.0] * len(inputs))
+    with cached(centred.mapInArrow(_pack, "block binary")) as blocks:
+        measure = partial(_measure, blocks, rows.rdd.getNumPartitions(), few.schema, widths)
+        coefficients, history = _minimize(measure, start, per_coefficient(0.0, penalties), total)
+    coefficients[0] -= coefficients @ per_coefficient(0.0, [shifts.get(n, 0.0) for n in inputs])
     return coefficients, history

@@ -13,7 +13,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import cached
 from millrace.functions.columns import row_hash
 from millrace.functions.numeric import finite
 from millrace.ml import newton
@@ -132,6 +131,8 @@ def train_linear(
     `ridge` is added to the diagonal of the inputs' correlation matrix.
     """
     data = _training_set(df, F.col(label), features, iterative=False)
+    if not math.isfinite(data.target_deviation):
+        raise TrainingError(f"{label} holds values too large to square")
     intercept, coefficients, loss = data.target_mean, [], data.target_deviation**2
     if data.varying:
         solver = LinearRegression(
@@ -174,10 +175,10 @@ def train_logistic(
     else:
         inputs = (feature.encoded().alias(feature.name) for feature in data.varying)
         penalties = [0.0 if isinstance(f, Number) else level_penalty for f in data.varying]
-        with cached(data.rows.select(_TARGET, WEIGHT, *inputs)) as encoded:
-            coefficients, history = newton.fit_logistic(
-                encoded, data.partitions, widths, penalties, data.total, data.positives
-            )
+        encoded = data.rows.select(_TARGET, WEIGHT, *inputs)
+        coefficients, history = newton.fit_logistic(
+            encoded, widths, penalties, data.total, data.positives
+        )
     return LogisticModel(
         **_classifier_fields(df, label, data),
         loss_history=history,

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import ml
 from millrace.ml.models import Classifier
-from millrace.operators.ordering import top_ranked
 from millrace.operators.panel import LABEL, PROFILE_COLUMNS, ROLLING_SUMS, Calendar, direct_panel
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish, training_rows
 from millrace.plans.subscriptions.churn_panels import PANEL_TABLE, panel_inputs
@@ -40,10 +39,6 @@ def _mark_holdout(panel: DataFrame, calendar: Calendar) -> DataFrame:
     return panel.withColumn(IS_HOLDOUT, F.col("month") >= held_out.start_date())
 
 
-def _in_last_month(calendar: Calendar) -> Column:
-    return F.col("month") == calendar.tail(1).start_date()
-
-
 def _published_panel(
     warehouse: Warehouse, data_dir: str, *, extended: bool
 ) -> tuple[DataFrame, Calendar]:
@@ -57,12 +52,12 @@ def _published_model(warehouse: Warehouse, rows: DataFrame, name: str) -> Classi
     return train_and_publish(warehouse, f"churn_monthly_{name}", train, rows, LABEL, features)
 
 
-def _baseline(spark: SparkSession, data_dir: str) -> tuple[Classifier, DataFrame, Calendar]:
+def _baseline(spark: SparkSession, data_dir: str) -> tuple[Classifier, DataFrame]:
     """The baseline model and its panel, last month included, with nothing published."""
     users, history, calendar = panel_inputs(spark, data_dir)
     panel = materialize(direct_panel(users, history, calendar, keep_unlabelled=True))
     rows = _mark_holdout(panel, calendar)
-    return ml.train_logistic(training_rows(rows), LABEL, BASELINE_FEATURES), rows, calendar
+    return ml.train_logistic(training_rows(rows), LABEL, BASELINE_FEATURES), rows
 
 
 def _scored(model: Classifier, rows: DataFrame) -> DataFrame:
@@ -81,7 +76,8 @@ def churn_latest_scores(
     warehouse = warehouse or Warehouse.trial(spark)
     rows, calendar = _published_panel(warehouse, data_dir, extended=False)
     model = _published_model(warehouse, rows, "baseline")
-    scores = _scored(model, rows.where(_in_last_month(calendar.labelled()))).select(
+    last_month = calendar.labelled().tail(1).start_date()
+    scores = _scored(model, rows.where(F.col("month") == last_month)).select(
         "user_id", F.col("month").alias("score_month"), "prob_churn", "yhat"
     )
     table = warehouse.replace_table("churn_predictions", scores)
@@ -96,20 +92,15 @@ def churn_top_risk_users(spark: SparkSession, data_dir: str, *, n: int = TOP_RIS
 
     A user with several profiles is listed once, at the highest of their probabilities.
     """
-    model, rows, calendar = _baseline(spark, data_dir)
-    risks = (
-        _scored(model, rows.where(_in_last_month(calendar)))
-        .groupBy("user_id", F.col("month").alias("score_month"))
-        .agg(F.max("prob_churn").alias("prob_churn"))
-    )
-    ranked = top_ranked(risks, [F.desc("prob_churn"), F.asc("user_id")], n, "risk_rank")
-    return ranked.select("risk_rank", *risks.columns)
+    model, rows = _baseline(spark, data_dir)
+    names = {"month": "score_month", model.probability_column: "prob_churn"}
+    return ml.score_latest(model, rows, "user_id", "month", n).withColumnsRenamed(names)
 
 
 @job
 def panel_roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC and precision-recall points of the baseline model on its held-out months."""
-    model, rows, _ = _baseline(spark, data_dir)
+    model, rows = _baseline(spark, data_dir)
     return ml.roc_curve(model, rows.where(IS_HOLDOUT))
 
 
@@ -118,7 +109,7 @@ def panel_confusion_matrix(
     spark: SparkSession, data_dir: str, *, threshold: float = 0.5
 ) -> DataFrame:
     """Actual against predicted churn of the baseline model over the whole panel."""
-    model, rows, _ = _baseline(spark, data_dir)
+    model, rows = _baseline(spark, data_dir)
     return ml.confusion_matrix(model, rows, threshold)
 
 

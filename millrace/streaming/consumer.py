@@ -39,8 +39,10 @@ def consume_messages(
     def append(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
             tables = outputs(parsed).items()
-            writes = (partial(warehouse.append_batch, name, df, batch_id) for name, df in tables)
-            concurrently(parsed.sparkSession, *writes)
+            first, *rest = (partial(warehouse.append_batch, *each, batch_id) for each in tables)
+            # The first write fills the cache; run beside it, the others would parse the batch too.
+            first()
+            concurrently(parsed.sparkSession, *rest)
 
     stream = parse_messages(messages, schema)
     for name, rows in outputs(stream).items():

@@ -127,6 +127,13 @@ def test_one_giant_row_does_not_derail_the_logistic_fit(planted, size):
     assert len(model.loss_history) < 20
 
 
+def test_an_enormous_feature_is_tolerated_and_an_enormous_label_is_named(planted):
+    spoilt = planted.withColumn("huge", F.when(F.col("id") == 0, 1e300).otherwise(F.col("x")))
+    assert ml.train_linear(spoilt, "value", ["x", "group", "huge"]).loss_history[0] < 1e-12
+    with pytest.raises(ml.TrainingError, match="huge holds values too large"):
+        ml.train_linear(spoilt, "huge", ["x"])
+
+
 def test_separable_classes_are_separated(planted):
     rows = planted.withColumn("is_positive", F.col("x") > 0)
     model = ml.train_logistic(rows, "is_positive", ["x"])
