@@ -18,9 +18,8 @@ from millrace.functions.columns import quoted
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
-# Tables of unparsed JSON. This much of one, compressed, is enough work for a task.
-RAW_TABLES = ("state_polls", "state_messages")
-RAW_BYTES_PER_TASK = 128 << 10
+# Tables of unparsed content, each with the compressed bytes that are enough work for one task.
+RAW_BYTES_PER_TASK = {"state_polls": 1 << 17, "state_messages": 1 << 17, "landing_files": 1 << 20}
 # The size of the pieces into which Spark cuts a large file by itself.
 SPLIT_BYTES = 128 << 20
 
@@ -80,16 +79,16 @@ def _guarded_columns(name: str) -> list[str]:
 
 
 def _spread_for_parsing(stored: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Give every core a share of a table of raw text that Spark would read with just a few.
+    """Give every core a share of a raw table that Spark would read with just a few.
 
     Such rows cost far more to parse than to move. A table large enough to fill the cluster by
     itself is left where it is.
     """
-    if name not in RAW_TABLES:
+    if name not in RAW_BYTES_PER_TASK:
         return stored
     cores = stored.sparkSession.sparkContext.defaultParallelism
     files, size = storage.size_of(stored.sparkSession, _path(data_dir, name))
-    tasks = min(cores, size // RAW_BYTES_PER_TASK)
+    tasks = min(cores, size // RAW_BYTES_PER_TASK[name])
     splits = max(files, size // SPLIT_BYTES)
     return stored.repartition(tasks) if tasks > 2 * splits else stored
 

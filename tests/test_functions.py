@@ -1,4 +1,4 @@
-"""Column expressions."""
+"""Column expressions. The malformed text here is made up for the tests."""
 
 import datetime as dt
 import math

@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from millrace.frames import collect_at_most, small_frame
-from millrace.plans.landing.audits import landing_inventory
-from millrace.sources import archives, exports, files, schema
+from millrace.plans.landing.audits import landing_inventory, ontime_archive_audit
+from millrace.plans.telemetry.live import state_live_publish
+from millrace.sources import archives, exports, files, schema, tables
 from tests.support.odd_tables import zipped
 from tests.support.plans import largest_partition_share, settings
 from tests.support.tables import assert_same_rows, rows_of, table_rows, tuples_of
@@ -105,6 +106,18 @@ def test_one_large_export_is_typed_by_many_tasks(spark):
     assert tuples_of(exports.rejected_records(chunks).select("record_no")) == [(1000,)]
 
 
+@pytest.mark.parametrize(
+    ("name", "job"), [("landing_files", ontime_archive_audit), ("state_polls", state_live_publish)]
+)
+def test_a_raw_table_in_one_file_is_shared_among_cores(spark, small_dir, monkeypatch, name, job):
+    expected = rows_of(job(spark, small_dir))
+    monkeypatch.setitem(tables.RAW_BYTES_PER_TASK, name, 1)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = tables.read_table(spark, small_dir, name).rdd.getNumPartitions()
+    assert tasks == (cores if cores > 2 else 1)
+    assert_same_rows(rows_of(job(spark, small_dir)), expected)
+
+
 def test_columns_are_described_and_renamed(spark):
     df = spark.range(1).select(
         F.col("id").alias("Order ID", metadata={"comment": "the order"}),
