@@ -124,7 +124,7 @@ def _classifier_fields(df: DataFrame, label: str, data: _TrainingSet) -> dict[st
 
 
 def train_linear(
-    df: DataFrame, label: str, features: Sequence[str], *, ridge: float = COLLINEARITY_RIDGE
+    df: DataFrame, label: str, features: Sequence[str], *, ridge: float = 0.0
 ) -> LinearModel:
     """Least-squares regression with an intercept. Its loss is the mean squared training error.
 
@@ -137,7 +137,7 @@ def train_linear(
     if data.varying:
         solver = LinearRegression(
             **_COLUMNS,
-            regParam=ridge * data.target_deviation,
+            regParam=max(ridge, COLLINEARITY_RIDGE) * data.target_deviation,
             maxIter=MAX_ITERATIONS,
             tol=COLLINEARITY_RIDGE,
         )

@@ -26,9 +26,6 @@ LIVE_PREDICTIONS, RECENT_PREDICTIONS = "live_price_predictions", "scored_recent_
 TRAINING_WINDOW = dt.timedelta(days=7)
 # Without an as-of time, training uses every priced tick from this moment on.
 DEFAULT_TRAINING_START = dt.datetime(2025, 11, 23, tzinfo=dt.timezone.utc)
-# A bar's four prices are nearly equal. Plain least squares gives them huge opposite weights, which
-# explain nothing and fail on the next bar; this much ridge makes them share one weight instead.
-PRICE_RIDGE = 1e-5
 # The dashboard's error figures cover this many of each asset's newest ticks.
 RECENT_TICKS = 25
 
@@ -54,17 +51,22 @@ def _is_held_out() -> Column:
 
 
 def _replace_model(
-    warehouse: Warehouse, name: str, enriched: DataFrame, holdout: Column, as_of: dt.datetime | None
+    warehouse: Warehouse,
+    name: str,
+    enriched: DataFrame,
+    holdout: Column,
+    as_of: dt.datetime | None = None,
+    ridge: float = 0.0,
 ) -> ml.LinearModel:
     rows = enriched.where(_is_usable(as_of)).withColumn(IS_HOLDOUT, holdout)
-    train = partial(ml.train_linear, ridge=PRICE_RIDGE)
+    train = partial(ml.train_linear, ridge=ridge)
     return train_and_publish(warehouse, name, train, rows, LABEL, ENRICHED_FEATURES)
 
 
 def _saved_model(warehouse: Warehouse, enriched: DataFrame) -> ml.LinearModel:
     """Load the model of `price_combined_model`, training it first if none is saved."""
     if not ml.has_model(warehouse, PRICE_MODEL):
-        _replace_model(warehouse, PRICE_MODEL, enriched, _is_held_out(), None)
+        _replace_model(warehouse, PRICE_MODEL, enriched, _is_held_out())
     return ml.load_model(warehouse, PRICE_MODEL)
 
 
@@ -85,11 +87,16 @@ def price_combined_model(
     warehouse: Warehouse | None = None,
     *,
     as_of: dt.datetime | None = None,
+    ridge: float = 0.0,
 ) -> DataFrame:
     """Train and save one price model for all assets, and predict every tick with its error.
 
     The model learns from the priced ticks of the seven days before `as_of`. The job reports the
     completeness of its inputs, the holdout metrics, and the mean error over all ticks.
+
+    A bar's four prices are nearly equal, so with few assets least squares gives them huge opposite
+    weights. A `ridge` of about 1e-5 makes them share one weight, at some cost in fit. Use it if
+    the saved model is to be explained, or applied to newer bars.
     """
     warehouse = warehouse or Warehouse.trial(spark)
     quotes, bars = _inputs(spark, data_dir)
@@ -99,7 +106,7 @@ def price_combined_model(
         lambda: _enriched_ticks(spark, data_dir),
     )
     history.warn_about_thin_assets(warehouse.report("price_inputs", totals))
-    model = _replace_model(warehouse, PRICE_MODEL, enriched, _is_held_out(), as_of)
+    model = _replace_model(warehouse, PRICE_MODEL, enriched, _is_held_out(), as_of, ridge)
 
     split = F.when(~_is_usable(as_of), "unused").when(_is_held_out(), "holdout").otherwise("train")
     predictions = _with_errors(model, enriched.withColumn("data_split", split)).select(
@@ -125,11 +132,12 @@ def price_model_metrics(
     warehouse: Warehouse | None = None,
     *,
     as_of: dt.datetime | None = None,
+    ridge: float = 0.0,
 ) -> DataFrame:
     """Six regression metrics of the price model, refitted with every fifth tick id held out."""
     warehouse, name = warehouse or Warehouse.trial(spark), f"{PRICE_MODEL}_validation"
     enriched = _enriched_ticks(spark, data_dir)
-    _replace_model(warehouse, name, enriched, ml.id_holdout("tick_id"), as_of)
+    _replace_model(warehouse, name, enriched, ml.id_holdout("tick_id"), as_of, ridge)
     return ml.evaluate(ml.load_model(warehouse, name))
 
 

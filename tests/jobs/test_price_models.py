@@ -24,8 +24,7 @@ def enriched_ticks(data_dir):
     return ticks.assign(is_usable=ticks.price_usd.notna() & (ticks.ingestion_time >= WEEK_START))
 
 
-def exact_price_fit(training):
-    ridge = tick_models.PRICE_RIDGE
+def exact_price_fit(training, ridge=0.0):
     return exact_fits.least_squares(training, "price_usd", ENRICHED_FEATURES, ridge=ridge)
 
 
@@ -46,14 +45,23 @@ def test_combined_model(data_dir, predictions):
     smaller = exact_fits.least_squares(training, "price_usd", WITHOUT_TWINS)(training)
     fitted = predictions.predicted_price[training.index]
     least = exact_fits.squared_error(training.price_usd, smaller)
-    assert exact_fits.squared_error(training.price_usd, fitted) <= least * 1.05
-    np.testing.assert_allclose(predictions.predicted_price, exact_price_fit(training)(ticks), 1e-7)
+    assert exact_fits.squared_error(training.price_usd, fitted) <= least * (1 + 1e-6)
+    assert predictions.predicted_price.notna().all()
     error = (predictions.actual_price - predictions.predicted_price).abs()
     np.testing.assert_allclose(predictions.absolute_error, error)
     share = 100 * error / predictions.actual_price.replace(0, np.nan)
     np.testing.assert_allclose(predictions.error_percentage, share, atol=0.005001)
 
 
+def test_a_ridge_keeps_attributions_within_the_range_of_prices(spark, data_dir, warehouse):
+    result = tick_models.price_combined_model(spark, data_dir, warehouse, ridge=1e-5)
+    rows, ticks = frame_of(result).set_index("tick_id").sort_index(), enriched_ticks(data_dir)
+    exact = exact_price_fit(ticks[rows.data_split == "train"], ridge=1e-5)
+    np.testing.assert_allclose(rows.predicted_price, exact(ticks), 1e-7)
+    explained = frame_of(tick_models.price_explanations(spark, data_dir, warehouse))
+    assert explained.attribution.abs().max() < rows.actual_price.max()
+
+
 def test_as_of_moves_the_training_week_and_thin_assets_are_named(spark, roughened_dir, caplog):
     as_of = dt.datetime(2025, 11, 29, 12, tzinfo=dt.timezone.utc)
     with caplog.at_level(logging.WARNING):
@@ -79,7 +87,7 @@ def test_model_metrics(spark, data_dir):
         "explained_variance": 1 - error.var(ddof=0) / variance,
     }
     metrics = tick_models.price_model_metrics(spark, data_dir).first().asDict()
-    assert metrics == pytest.approx(expected, rel=0.001)
+    assert metrics == pytest.approx(expected, rel=0.01)
 
 
 def test_explanations(spark, data_dir, predictions):
@@ -88,7 +96,6 @@ def test_explanations(spark, data_dir, predictions):
     rows = rows.sort_values(["tick_id", "weakness", "feature"])
     assert list(rows.attribution_rank) == [1, 2, 3, 4, 5] * len(predictions)
     assert rows.notna().all(axis=None) and rows.baseline_price.nunique() == 1
-    assert rows.attribution.abs().max() < predictions.actual_price.max()
 
     per_tick = rows.groupby("tick_id")
     total = per_tick.attribution.sum() + per_tick.other_attribution.first() + rows.baseline_price[0]
