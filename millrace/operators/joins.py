@@ -23,30 +23,34 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _LEFT_DRIVEN_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def _salt_counts(left: DataFrame, key: str) -> list[tuple[object, int]]:
-    """The hot keys, each with a number of salts in proportion to its rows.
+def _salt_counts(key_counts: DataFrame) -> list[tuple[object, int]]:
+    """The hot keys of a table of keys and row counts, each with salts in proportion to its rows.
 
     No more keys than there are shuffle partitions can exceed a partition's fair share, so only
     that many are looked for.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = left.groupBy(F.col(key).alias("key")).count().where(F.col("count") > HOT_ROWS)
+    partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = key_counts.toDF("key", "count").where(F.col("count") > HOT_ROWS)
     return [
         (value, SALTS_PER_TASK * min(partitions, math.ceil(rows / HOT_ROWS)))
         for value, rows in sizes.orderBy(F.desc("count"), "key").limit(partitions).collect()
     ]
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", sizes: str | None = None
+) -> DataFrame:
     """Join on `key` where `left` may have hot keys and `right` has few rows per key.
 
     One pass over the key column finds the hot keys. Their left rows are dealt out over salts, and
     only their right rows are copied, once per salt; all other keys join as usual. Adaptive
     execution cannot do this when the other side is the output of an aggregate or a window.
+
+    If a column of `right` already counts each key's left rows, name it as `sizes` to save the pass.
     """
     if how not in _LEFT_DRIVEN_JOINS:
         raise ValueError(f"a salted join must be one of {_LEFT_DRIVEN_JOINS}, not {how!r}")
-    counts = _salt_counts(left, key)
+    counts = _salt_counts(right.select(key, sizes) if sizes else left.groupBy(key).count())
     if not counts:
         return left.join(right, key, how)
 

@@ -78,17 +78,17 @@ def _guarded_columns(name: str) -> list[str]:
     return [guard.format(c) if kind == "double" else c for c, kind in column_types(name).items()]
 
 
-def _spread_for_parsing(stored: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Give every core a share of a raw table that Spark would read with just a few.
+def spread_for_parsing(stored: DataFrame, path: str, bytes_per_task: int | None) -> DataFrame:
+    """Give every core a share of the raw table at `path`, if Spark would read it with just a few.
 
     Such rows cost far more to parse than to move. A table large enough to fill the cluster by
-    itself is left where it is.
+    itself is left where it is, and so is any table without a figure for `bytes_per_task`.
     """
-    if name not in RAW_BYTES_PER_TASK:
+    if bytes_per_task is None:
         return stored
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    files, size = storage.size_of(stored.sparkSession, _path(data_dir, name))
-    tasks = min(cores, size // RAW_BYTES_PER_TASK[name])
+    files, size = storage.size_of(stored.sparkSession, path)
+    tasks = min(cores, size // bytes_per_task)
     splits = max(files, size // SPLIT_BYTES)
     return stored.repartition(tasks) if tasks > 2 * splits else stored
 
@@ -102,7 +102,7 @@ def read_table(
     where Parquet statistics can skip row groups, and not only to their null-guarded copies.
     """
     scan = spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
-    stored = _spread_for_parsing(scan, data_dir, name)
+    stored = spread_for_parsing(scan, _path(data_dir, name), RAW_BYTES_PER_TASK.get(name))
     if where is None:
         return stored.selectExpr(*_guarded_columns(name))
     return stored.where(where).selectExpr(*_guarded_columns(name)).where(where)
@@ -128,5 +128,6 @@ def stream_table(
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
     pattern = _path(re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir)), f"{{{name}}}")
     reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
-    stored = _spread_for_parsing(reader.parquet(pattern), data_dir, name)
+    scan = reader.parquet(pattern)
+    stored = spread_for_parsing(scan, _path(data_dir, name), RAW_BYTES_PER_TASK.get(name))
     return stored.selectExpr(*_guarded_columns(name))
