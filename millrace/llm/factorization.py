@@ -20,15 +20,17 @@ class FitSettings:
 
     Both penalties are sparse: on each weight's size, and on the length of each feature's factors.
     They grow with the root of the feature's count, as chance does. So features that explain nothing
-    add nothing, however many of them a long text has.
+    add nothing, however many of them a long text has. Hiding a `dropout` share of the features in
+    each step keeps the model from needing several signs at once where one is enough.
     """
 
     rank: int = 4
     steps: int = 1500
     batch_rows: int = 128
     step_size: float = 0.1
-    weight_penalty: float = 0.3
-    factor_penalty: float = 3.0
+    weight_penalty: float = 0.08
+    factor_penalty: float = 0.3
+    dropout: float = 0.25
     seed: int = 0
 
 
@@ -64,7 +66,8 @@ def fit_machine(
         chosen = random.integers(len(labels), size=settings.batch_rows)
         batch = examples.take(chosen)
         x = np.zeros((len(chosen), n_features), np.float32)
-        x[batch.value_parent_indices().to_numpy(), batch.values.to_numpy()] = 1
+        is_shown = random.random(len(batch.values)) >= settings.dropout
+        x[batch.value_parent_indices().to_numpy(), batch.values.to_numpy()] = is_shown
 
         sums, lengths = x @ factors, np.linalg.norm(factors, axis=1)
         margins = table[-1, 0] + x @ (weights - lengths**2 / 2) + (sums**2).sum(axis=1) / 2
