@@ -18,6 +18,7 @@ _FURNITURE = set(
     """aside audio button canvas dialog footer form header menu nav object select svg template
     video""".split()
 )
+_FRAMES = {"html", "body", "main"}
 PROSE = set(
     """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td
     tfoot th thead tr ul""".split()
@@ -60,7 +61,7 @@ class TagPath:
 
     parent: TagPath | None
     tag: str
-    is_furniture: bool = False
+    looks_like_furniture: bool = False
     in_article: bool = False
     blocks: int = 0
     characters: int = 0
@@ -69,7 +70,7 @@ class TagPath:
 
 
 def _hints(attribute_text: str) -> tuple[str, bool]:
-    """An element's classes without their numbers, and whether its attributes mark furniture."""
+    """An element's class and id without serial numbers, and whether it is marked as furniture."""
     values = {
         name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())
     }
@@ -81,7 +82,7 @@ def _hints(attribute_text: str) -> tuple[str, bool]:
         or "display:none" in values.get("style", "").replace(" ", "")
     )
     is_named = any(words & _FURNITURE_WORDS and not words & _LAYOUT_WORDS for words in worded)
-    return re.sub(r"\d+", "", values.get("class", "")), is_hidden or is_named
+    return re.sub(r"\d\d+", "", " ".join(names)), is_hidden or is_named
 
 
 class Page:
@@ -149,10 +150,8 @@ class Page:
         parent = self._open[-1][1]
         key = (parent, tag, classes, is_marked)
         if key not in self._known:
-            is_title = tag == "h1" and parent.in_article and not parent.parent.is_furniture
-            is_furniture = parent.is_furniture or is_marked or tag in _FURNITURE
-            is_exempt = is_title or tag in ("html", "body", "main")
+            looks_like_furniture = (is_marked or tag in _FURNITURE) and tag not in _FRAMES
             in_article = parent.in_article or tag in ("article", "main")
-            self._known[key] = TagPath(parent, tag, is_furniture and not is_exempt, in_article)
+            self._known[key] = TagPath(parent, tag, looks_like_furniture, in_article)
             self.paths.append(self._known[key])
         return self._known[key]

@@ -30,16 +30,39 @@ OUTSIDE_WEIGHT = 0.1
 _PUNCTUATION = re.compile("[.,;:!?¡¿…。、，；：！？،؟।]")
 
 
-def _prose_share(path: TagPath) -> float:
-    """The share of a path's text that could be content: none of furniture, and no link text."""
-    return 0.0 if path.is_furniture else 1 - path.link_characters / path.characters
+def _furniture(page: Page) -> set[TagPath]:
+    """The paths that look like page furniture, or lie inside one that does.
 
+    An element with a title and most of the page's text only wraps the page, whatever it is called.
+    The title in an article's own header is part of the article.
+    """
+    held = {path: path.characters for path in page.paths}
+    titled = {path for path in page.paths if path.tag in ("h1", "main")}
+    for path in reversed(page.paths[1:]):
+        held[path.parent] += held[path]
+        if path in titled:
+            titled.add(path.parent)
 
-def _weights(paths: list[TagPath]) -> dict[TagPath, float]:
-    """How far each path with text can be content, given what the page says of itself."""
-    marked = [path for path in paths if path.in_article and _prose_share(path) > 0]
+    furniture = set()
+    for path in page.paths[1:]:
+        wraps = path in titled and path.tag != "header" and 2 * held[path] > held[page.paths[0]]
+        is_title = path.tag == "h1" and path.in_article and path.parent.parent not in furniture
+        if (path.looks_like_furniture and not wraps) or (path.parent in furniture and not is_title):
+            furniture.add(path)
+    return furniture
+
+
+def _weights(page: Page) -> dict[TagPath, float]:
+    """How far each path with text can be content, given its links and what the page says of it."""
+    furniture = _furniture(page)
+    prose = {
+        path: 0.0 if path in furniture else 1 - path.link_characters / path.characters
+        for path in page.paths
+        if path.blocks
+    }
+    marked = [path for path, share in prose.items() if path.in_article and share > 0]
     outside = 0.0 if any(p.tag == "h1" for p in marked) else OUTSIDE_WEIGHT if marked else 1.0
-    return {p: math.sqrt(_prose_share(p)) * (1.0 if p.in_article else outside) for p in paths}
+    return {p: math.sqrt(share) * (1.0 if p.in_article else outside) for p, share in prose.items()}
 
 
 def _smooth(page: Page, ratios: Mapping[TagPath, float]) -> dict[TagPath, float]:
@@ -50,7 +73,9 @@ def _smooth(page: Page, ratios: Mapping[TagPath, float]) -> dict[TagPath, float]
     """
     nearby = {path: ratios.get(path, 0.0) for path in page.paths}
     for path in reversed(page.paths[1:]):
-        is_free = path.tag in PROSE or (path.parent.in_article and path.tag != "article")
+        is_layout_cell = path.tag == "td" and path not in ratios
+        is_inner = path.parent.in_article and path.tag != "article"
+        is_free = is_inner or (path.tag in PROSE and not is_layout_cell)
         spread = nearby[path] * (1.0 if is_free else OUTWARD_DECAY)
         nearby[path.parent] = max(nearby[path.parent], spread)
     for path in page.paths[1:]:
@@ -63,13 +88,13 @@ def _smooth(page: Page, ratios: Mapping[TagPath, float]) -> dict[TagPath, float]
 
 
 def main_text(markup: str, threshold: float = THRESHOLD) -> str:
-    """The blocks of one page whose paths reach `threshold` of the best fused ratio."""
+    """The blocks of one page whose paths reach `threshold` of the best ratio, and its title."""
     page = Page(markup)
     for path, text in page.blocks:
         path.blocks += 1
         path.characters += len(text)
         path.punctuation += len(_PUNCTUATION.findall(text))
-    weights = _weights([path for path in page.paths if path.blocks])
+    weights = _weights(page)
 
     # Dividing by the root of the block count sets a path's total against its mean per block.
     scale = {path: weight / math.sqrt(path.blocks) for path, weight in weights.items()}
@@ -77,7 +102,13 @@ def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     marks = _smooth(page, {path: share * (1 + path.punctuation) for path, share in scale.items()})
     fused = {path: share * math.sqrt(length[path] * marks[path]) for path, share in weights.items()}
     cut = threshold * max(fused.values(), default=0.0)
-    return " ".join(text for path, text in page.blocks if fused[path] > cut)
+    chosen = [i for i, (path, _) in enumerate(page.blocks) if fused[path] > cut]
+
+    # A title is short and often stands outside the container of its text.
+    titles = [i for i, (path, _) in enumerate(page.blocks) if path.tag == "h1" and weights[path]]
+    if chosen and not set(titles) & set(chosen):
+        chosen = [i for i in titles if i < chosen[0]][-1:] + chosen
+    return " ".join(page.blocks[i][1] for i in chosen)
 
 
 def extract_main_text(
