@@ -1,8 +1,9 @@
 """From raw documents to token ids: a corpus pipeline built from `millrace.llm`.
 
 A stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the corpus
-tables. It works on all that the stage before kept, and all but the last return the columns they got,
-whatever their names. A null text counts as an empty one, and an empty table gives an empty table.
+tables. It works on all that the stage before kept, and all but the last return the columns they
+got, whatever their names. A null text counts as an empty one, a row without an id is judged by its
+text, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
