@@ -1,4 +1,7 @@
-"""Cutting a page into blocks of text, each with the tag path that leads to it."""
+"""Cutting a page into blocks of text, each with the tag path that leads to it.
+
+Inline elements do not lengthen a path, except that a block which is mostly link text ends in `a`.
+"""
 
 from __future__ import annotations
 
@@ -116,7 +119,10 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             path = self._open[-1][1]
-            path.link_characters += self._link_characters
+            is_title = path.tag == "h1" and path.in_article
+            if 2 * self._link_characters > len(text) and not is_title:
+                path = self._path_to("a", "", False)
+                path.link_characters += self._link_characters
             self.blocks.append((path, text))
         self._pieces, self._link_characters = [], 0
 
