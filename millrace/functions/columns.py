@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -22,9 +23,24 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_string(text: str) -> str:
+    """Text as a SQL literal, in which nothing can be taken for a quote or a placeholder."""
+    return "'" + re.sub(r"[\\'${}]", lambda sign: f"\\u{ord(sign[0]):04x}", text) + "'"
+
+
+def sql_double(value: float | None) -> str:
+    """A double as SQL, to the last bit."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def sql_array(values: Sequence[Any], element_type: str) -> str:
+    """A constant array as SQL that is one expression, however long the array is."""
+    return f"from_json({sql_string(json.dumps(list(values)))}, 'array<{element_type}>')"
+
+
 def array_literal(values: Sequence[Any], element_type: str) -> Column:
-    """A constant array sent as one expression, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+    """`sql_array` as a column."""
+    return F.expr(sql_array(values, element_type))
 
 
 def figures_as_rows(figures: Mapping[str, Column], name: str, value: str) -> Column:

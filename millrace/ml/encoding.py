@@ -1,54 +1,61 @@
 """How raw columns become model inputs. Everything is learnt from the training rows alone.
 
-A null number takes the training mean. Any other column is a category, with null as a level of its
-own; a level that training never saw is read as the most frequent one. The learnt state is a few
-constants, so scoring is plain column arithmetic that runs unchanged on a stream.
+Numbers and dates are quantities, and a null one takes the training mean. Any other column is a
+category, with null as a level of its own; a level that training never saw is read as the most
+frequent one. The learnt state is a few constants, so scoring is plain SQL arithmetic that runs
+unchanged on a stream or in a stored view.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DateType, NumericType
 
-from millrace.frames import collect_at_most
-from millrace.functions.columns import array_literal, figures_as_rows
-from millrace.functions.numeric import finite, or_zero
-from millrace.session import concurrently
+from millrace.functions.columns import figures_as_rows, quoted, sql_double, sql_string
+from millrace.ml.errors import TrainingError
 
 log = logging.getLogger(__name__)
 
 WEIGHT = "_weight"
 VECTOR = "_features"
-# A model has a weight for every level, so a column of identifiers cannot be a category.
+# The default for the most levels in all of a model's categories together. A model has a weight for
+# every level, so a column of identifiers cannot be a category.
 MAX_LEVELS = 100_000
 
 
+def _quantity_sql(name: str, is_date: bool) -> str:
+    value = f"double(unix_date({quoted(name)}))" if is_date else f"double({quoted(name)})"
+    return f"CASE WHEN abs({value}) < double('Infinity') THEN {value} END"
+
+
 @dataclass(frozen=True)
 class Number:
-    """A numeric input. `scale` is its standard deviation, and 0 if it was constant."""
+    """A quantity; a date counts in days. `scale` is its standard deviation, 0 if constant."""
 
     name: str
     mean: float
     scale: float
+    is_date: bool = False
 
     @property
     def width(self) -> int:
         """The number of weights that a linear model needs for this input."""
         return 1 if self.scale else 0
 
-    def centred(self) -> Column:
-        return or_zero(finite(F.col(self.name).cast("double")) - self.mean)
+    def centred_sql(self) -> str:
+        """The distance from the mean."""
+        return f"coalesce({_quantity_sql(self.name, self.is_date)} - {sql_double(self.mean)}, 0)"
 
     def encoded(self) -> Column:
         """The value in standard deviations from the mean."""
-        return self.centred() / self.scale
+        return F.expr(self.centred_sql()) / self.scale
 
 
 @dataclass(frozen=True)
@@ -64,76 +71,91 @@ class Category:
         """The number of weights that a linear model needs; the first level is the baseline."""
         return len(self.levels) - 1
 
-    def encoded(self) -> Column:
-        """The place of the value among the levels, from 0."""
-        value = F.col(self.name).cast("string")
-        place = F.array_position(array_literal(self.levels, "string"), value)
+    def place_sql(self) -> str:
+        """The place of the value among the levels, from 0.
+
+        Spark searches constant arrays and maps from end to end, but hashes a long `IN` list. So
+        each bit of the place is looked up in the list of the levels that have it set.
+        """
+        value, terms = f"string({quoted(self.name)})", ["0"]
+        for bit in (1 << power for power in range(self.width.bit_length())):
+            levels = [level for place, level in enumerate(self.levels) if place & bit]
+            if listed := ", ".join(sql_string(level) for level in levels if level is not None):
+                terms.append(f"if({value} IN ({listed}), {bit}, 0)")
         null_place = self.levels.index(None) if None in self.levels else 0
-        known = F.greatest(place - 1, F.lit(0))
-        return F.when(value.isNull(), null_place).otherwise(known).cast("int")
+        return f"if({value} IS NULL, {null_place}, {' + '.join(terms)})"
+
+    def encoded(self) -> Column:
+        """`place_sql` as a column."""
+        return F.expr(self.place_sql())
 
 
 Feature = Number | Category
 
 
-def _fit_numbers(rows: DataFrame, names: Sequence[str]) -> list[Number]:
-    if not names:
-        return []
-    weight = F.col(WEIGHT)
-    figures = []
-    for name in names:
-        value = finite(F.col(name).cast("double"))
-        sums = F.when(value.isNotNull(), weight), weight * value, weight * value * value
-        figures.append(F.array(F.min(value), F.max(value), *map(F.sum, sums)))
-    total, *columns = rows.agg(F.sum(weight), *figures).first()
-
-    numbers = []
-    for name, (least, greatest, present, value_sum, square_sum) in zip(names, columns, strict=True):
-        if least == greatest:
-            log.info("%s is constant or null in all training rows and gets no weight", name)
-            numbers.append(Number(name, least or 0.0, 0.0))
-            continue
-        mean = value_sum / present
-        # The two extremes alone account for this much, which guards against cancellation.
-        least_squares = (greatest - least) * (greatest - least) / 2
-        scale = math.sqrt(max(square_sum - value_sum * mean, least_squares) / total)
-        if not math.isfinite(scale):
-            log.warning("%s is too large to square and is scaled by its extremes instead", name)
-            mean, scale = mean if math.isfinite(mean) else 0.0, max(-least, greatest)
-        numbers.append(Number(name, mean, scale))
-    return numbers
-
-
-def _fit_categories(rows: DataFrame, names: Sequence[str]) -> list[Category]:
-    if not names:
-        return []
-    values = figures_as_rows({name: F.col(name).cast("string") for name in names}, "name", "level")
-    counts = rows.select(values, WEIGHT).groupBy("name", "level").agg(F.sum(WEIGHT))
-    seen = {name: {} for name in names}
-    for name, level, weight in collect_at_most(counts, MAX_LEVELS, f"levels in {list(names)}"):
-        seen[name][level] = weight
-
-    categories = []
-    for name, weights in seen.items():
-        ranked = sorted(weights.items(), key=lambda item: (-item[1], item[0] is None, item[0]))
-        total = sum(weights.values())
-        shares = [weight / total for _, weight in ranked]
-        categories.append(Category(name, [level for level, _ in ranked], shares))
-    return categories
-
-
-def fit_features(rows: DataFrame, names: Sequence[str]) -> list[Feature]:
-    """Learn the encoding of each named column from training rows that carry a `WEIGHT`."""
-    schema = rows.schema
-    numeric = [name for name in names if isinstance(schema[name].dataType, NumericType)]
-    others = [name for name in names if name not in numeric]
-    numbers, categories = concurrently(
-        rows.sparkSession,
-        lambda: _fit_numbers(rows, numeric),
-        lambda: _fit_categories(rows, others),
+def _number_sums(name: str, is_date: bool) -> Column:
+    value, weight = F.expr(_quantity_sql(name, is_date)), F.col(WEIGHT)
+    sums = F.when(value.isNotNull(), weight), weight * value, weight * value * value
+    return F.array(F.min(value), F.max(value), *map(F.sum, sums))
+
+
+def _number(name: str, is_date: bool, sums: Sequence[float], total: float) -> Number:
+    least, greatest, present, value_sum, square_sum = sums
+    if least == greatest:
+        log.info("%s is constant or null in all training rows and gets no weight", name)
+        return Number(name, least or 0.0, 0.0, is_date)
+    mean = value_sum / present
+    # The two extremes alone account for this much, which guards against cancellation.
+    least_squares = (greatest - least) * (greatest - least) / 2
+    scale = math.sqrt(max(square_sum - value_sum * mean, least_squares) / total)
+    if not math.isfinite(scale):
+        log.warning("%s is too large to square and is scaled by its extremes instead", name)
+        mean, scale = mean if math.isfinite(mean) else 0.0, max(-least, greatest)
+    return Number(name, mean, scale, is_date)
+
+
+def _category(name: str, weights: Mapping[str | None, float], total: float) -> Category:
+    ranked = sorted(weights.items(), key=lambda item: (-item[1], item[0] is None, item[0]))
+    return Category(name, [level for level, _ in ranked], [weight / total for _, weight in ranked])
+
+
+def fit_features(
+    rows: DataFrame, names: Sequence[str], figures: Sequence[Column], max_levels: int = MAX_LEVELS
+) -> tuple[list[Feature], Row | None]:
+    """Learn the encoding of each named column from training rows that carry a `WEIGHT`.
+
+    The same single pass aggregates `figures`. Without rows those are None, and no feature varies.
+    """
+    types = {name: rows.schema[name].dataType for name in names}
+    is_date = {
+        n: t == DateType() for n, t in types.items() if isinstance(t, (NumericType, DateType))
+    }
+    categories = {name: F.col(name).cast("string") for name in names if name not in is_date}
+    # Every row counts once under each category, and once under the nameless group of all rows.
+    groups = (
+        rows.select("*", figures_as_rows({"": F.lit(""), **categories}, "_name", "_level"))
+        .groupBy("_name", "_level")
+        .agg(F.sum(WEIGHT), F.struct(*figures), *(_number_sums(*each) for each in is_date.items()))
+        .limit(max_levels + 2)
+        .collect()
     )
-    fitted = {feature.name: feature for feature in (*numbers, *categories)}
-    return [fitted[name] for name in names]
+    if len(groups) > max_levels + 1:
+        raise TrainingError(f"{list(categories)} have more than max_levels={max_levels} levels")
+    if not groups:
+        return [
+            Number(n, 0.0, 0.0, is_date[n]) if n in is_date else Category(n, [None], [1.0])
+            for n in names
+        ], None
+
+    total, totals, *sums = next(group[2:] for group in groups if not group[0])
+    number_sums = dict(zip(is_date, sums, strict=True))
+
+    def fitted(name: str) -> Feature:
+        if name in is_date:
+            return _number(name, is_date[name], number_sums[name], total)
+        return _category(name, {group[1]: group[2] for group in groups if group[0] == name}, total)
+
+    return [fitted(name) for name in names], totals
 
 
 def with_vector(df: DataFrame, features: Sequence[Feature], *, one_hot: bool) -> DataFrame:

@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.ml.curvature import symmetric_solver
 from millrace.ml.encoding import Number
 from millrace.ml.models import LinearModel
-from millrace.ml.newton import solve_symmetric
 
 MOMENTS_SCHEMA = "row_count bigint, means array<double>, covariances array<double>"
 # A variance this small beside the squared mean is rounding error: the input is constant.
@@ -52,7 +52,7 @@ def refit_linear(moments: DataFrame, label: str, features: Sequence[str]) -> Lin
     varies = np.diag(covariance) > _NEGLIGIBLE_VARIANCE * np.square(means)
     covariance *= np.outer(varies, varies)
 
-    weights = solve_symmetric(covariance[:-1, :-1], covariance[:-1, -1])
+    weights = symmetric_solver(covariance[:-1, :-1])(covariance[:-1, -1])
     residual = np.append(-weights, 1.0)
     scales = np.sqrt(np.diag(covariance)).tolist()
     return LinearModel(

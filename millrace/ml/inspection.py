@@ -2,56 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import small_frame
-from millrace.functions.columns import figures_as_rows, quoted
-from millrace.ml.encoding import Number
+from millrace.functions.columns import figures_as_rows, quoted, sql_double, sql_string
+from millrace.ml.encoding import Feature, Number
 from millrace.ml.models import AdditiveModel, ClusterModel, Model
 
 INTERCEPT = "(intercept)"
 
 
+def _explained_query(model: AdditiveModel, predicted: str, top_k: int) -> str:
+    def entry(feature: Feature) -> str:
+        attribution = model.attribution_sql(feature)
+        is_plain_number = isinstance(feature, Number) and not feature.is_date
+        return f"""named_struct(
+            'weakness', -abs({attribution}), 'feature', {sql_string(feature.name)},
+            'feature_value', double({quoted(feature.name) if is_plain_number else "NULL"}),
+            'attribution', {attribution})"""
+
+    unlisted = (f"_ranked[{place}].attribution" for place in range(top_k, len(model.features)))
+    return f"""
+        SELECT * EXCEPT (_ranked, _place, _entry), bigint(_place + 1) AS attribution_rank,
+               _entry.feature AS feature, _entry.feature_value AS feature_value,
+               _entry.attribution AS attribution,
+               {" + ".join([sql_double(0.0), *unlisted])} AS other_attribution,
+               {sql_double(model.baseline)} AS baseline
+        FROM (SELECT *, sort_array(array({", ".join(map(entry, model.features))})) AS _ranked
+              FROM {predicted})
+        LATERAL VIEW posexplode(slice(_ranked, 1, {top_k})) strongest AS _place, _entry"""
+
+
 def explain_predict(model: AdditiveModel, df: DataFrame, top_k: int = 5) -> DataFrame:
     """Predict, and repeat each row for its `top_k` strongest signed attributions.
 
     Ties go by feature name. `baseline`, a row's listed attributions and `other_attribution` add up
-    to its prediction, or for a classifier to its log odds. `feature_value` is null for categories.
+    to its prediction, or for a classifier to its log odds. Only numbers have a `feature_value`.
     """
-    entries = []
-    for feature in model.features:
-        attribution = model.attribution(feature)
-        value = F.col(feature.name) if isinstance(feature, Number) else F.lit(None)
-        entries.append(
-            F.struct(
-                (-F.abs(attribution)).alias("weakness"),
-                F.lit(feature.name).alias("feature"),
-                value.cast("double").alias("feature_value"),
-                attribution.alias("attribution"),
-            )
-        )
-    unlisted = (F.get("_ranked", place)["attribution"] for place in range(top_k, len(entries)))
-    predicted = model.predict(df)
-    return (
-        predicted.withColumn("_ranked", F.sort_array(F.array(*entries)))
-        .withColumn("other_attribution", sum(unlisted, F.lit(0.0)))
-        .select("*", F.posexplode(F.slice("_ranked", 1, top_k)).alias("_place", "_entry"))
-        .select(
-            *predicted.columns,
-            (F.col("_place") + 1).cast("long").alias("attribution_rank"),
-            "_entry.feature",
-            "_entry.feature_value",
-            "_entry.attribution",
-            "other_attribution",
-            F.lit(model.baseline).alias("baseline"),
-        )
-    )
+    return df.sparkSession.sql(_explained_query(model, "{rows}", top_k), rows=model.predict(df))
+
+
+def explain_predict_query(
+    model: AdditiveModel, table: str, keys: Sequence[str], top_k: int = 5
+) -> str:
+    """`explain_predict` over the keys and features of a named table, as the text of a view."""
+    shown = ", ".join(map(quoted, [*keys, *(feature.name for feature in model.features)]))
+    return _explained_query(model, f"(SELECT {shown}, {model.output_sql()} FROM {table})", top_k)
 
 
 def feature_importance(model: AdditiveModel, df: DataFrame) -> DataFrame:
     """Each feature's mean absolute attribution over the rows of `df`, strongest first."""
-    means = df.agg(*(F.avg(F.abs(model.attribution(f))).alias(f.name) for f in model.features))
+    sizes = (F.expr(f"avg(abs({model.attribution_sql(f)}))").alias(f.name) for f in model.features)
+    means = df.agg(*sizes)
     named = {name: F.col(name) for name in means.columns}
     rows = means.select(figures_as_rows(named, "feature", "mean_absolute_attribution"))
     return rows.orderBy(F.desc("mean_absolute_attribution"), "feature")

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import array_literal
+from millrace.functions.columns import array_literal, quoted, sql_array, sql_double
 from millrace.ml.encoding import Category, Feature, Number, with_vector
 
 DEFAULT_THRESHOLD = 0.5
@@ -19,11 +19,12 @@ DEFAULT_THRESHOLD = 0.5
 
 @dataclass(frozen=True, kw_only=True)
 class Model(ABC):
-    """What every model knows: its inputs, and how its training went."""
+    """What every model knows: its inputs, how its training went and, once saved, its version."""
 
     features: list[Feature]
     training_rows: int
     loss_history: list[float]
+    version: int = 0
 
     @abstractmethod
     def predict(self, df: DataFrame) -> DataFrame:
@@ -76,10 +77,11 @@ class Classifier(SupervisedModel):
 class AdditiveModel(SupervisedModel):
     """An intercept plus one term per feature.
 
-    A number has one weight, per unit of distance from its mean; a category has one per level.
+    A number has one weight, per unit of distance from its mean; a category has one per level. A
+    model without training rows has no intercept, and predicts null.
     """
 
-    intercept: float
+    intercept: float | None
     weights: dict[str, list[float]]
 
     def _mean_term(self, feature: Category) -> float:
@@ -87,44 +89,60 @@ class AdditiveModel(SupervisedModel):
         return sum(share * weight for share, weight in pairs)
 
     @property
-    def baseline(self) -> float:
+    def baseline(self) -> float | None:
         """The margin at the training means."""
+        if self.intercept is None:
+            return None
         categories = (f for f in self.features if isinstance(f, Category))
         return self.intercept + sum(map(self._mean_term, categories))
 
-    def attribution(self, feature: Feature) -> Column:
+    def attribution_sql(self, feature: Feature) -> str:
         """How far one feature moves a row's margin from the `baseline`."""
         weights = self.weights[feature.name]
+        if not feature.width:
+            return sql_double(0.0)
         if isinstance(feature, Number):
-            return weights[0] * feature.centred() if feature.width else F.lit(0.0)
-        return F.get(array_literal(weights, "double"), feature.encoded()) - self._mean_term(feature)
+            return f"({sql_double(weights[0])} * {feature.centred_sql()})"
+        term = f"get({sql_array(weights, 'double')}, {feature.place_sql()})"
+        return f"({term} - {sql_double(self._mean_term(feature))})"
 
-    def margin(self) -> Column:
+    def margin_sql(self) -> str:
         """The baseline plus all attributions: a regression's value, a classifier's log odds."""
-        return sum(map(self.attribution, self.features), F.lit(self.baseline))
+        return " + ".join([sql_double(self.baseline), *map(self.attribution_sql, self.features)])
+
+    @abstractmethod
+    def output_sql(self) -> str:
+        """The model's main output as a named SQL column, with the weights as literals."""
 
 
 @dataclass(frozen=True, kw_only=True)
 class LinearModel(AdditiveModel):
     """Least-squares linear regression."""
 
+    def output_sql(self) -> str:
+        return f"{self.margin_sql()} AS {quoted(self.prediction_column)}"
+
     def predict(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.prediction_column, self.margin())
+        return df.withColumn(self.prediction_column, F.expr(self.output_sql()))
 
 
 @dataclass(frozen=True, kw_only=True)
 class LogisticModel(AdditiveModel, Classifier):
     """Logistic regression."""
 
+    def output_sql(self) -> str:
+        return f"1 / (1 + exp(-({self.margin_sql()}))) AS {quoted(self.probability_column)}"
+
     def with_probability(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.probability_column, 1 / (1 + F.exp(-self.margin())))
+        return df.withColumn(self.probability_column, F.expr(self.output_sql()))
 
 
 @dataclass(frozen=True, kw_only=True)
 class BoostedModel(Classifier):
-    """Gradient-boosted trees."""
+    """Gradient-boosted trees, and the settings that they were grown with."""
 
     trees: GBTClassificationModel
+    settings: dict[str, float]
 
     def with_probability(self, df: DataFrame) -> DataFrame:
         scored = self.trees.transform(with_vector(df, self.features, one_hot=False))
@@ -148,7 +166,7 @@ class ClusterModel(Model):
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the nearest centre's `centroid_id`, from 1, and its `centroid_<feature>` values."""
-        distances = F.array(*map(self._squared_distance, self.centres))
+        distances = F.array(*map(self._squared_distance, self.centres)).cast("array<double>")
         assigned = df.withColumn("centroid_id", F.array_position(distances, F.array_min(distances)))
         place = (F.col("centroid_id") - 1).cast("int")
         return assigned.withColumns(

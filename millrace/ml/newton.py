@@ -1,60 +1,67 @@
 """Logistic regression by Newton's method, with one Spark aggregation per step.
 
 A single shared account can have features a million times those of anyone else. That wrecks the
-standardisation which MLlib's L-BFGS relies on, so it needs hundreds of passes, while MLlib's
+standardisation which MLlib's L-BFGS relies on, so it stops far from the optimum, while MLlib's
 reweighted least squares has no step control and diverges. Newton steps are indifferent to scale,
 and with a line search they reach the optimum in about ten passes.
+
+Categories are summed by level index and never spread into indicator columns. A row's cost depends
+on its number of features, not on their levels, so one method serves models of every width.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.frames import cached
+from millrace.ml.curvature import Curvature
+from millrace.ml.errors import TrainingError
 from millrace.session import ship_with_tasks
 
-log = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
-MAX_PASSES = 100
+MAX_PASSES = 200
 # The fit ends when a further step promises less than this gain in mean log loss.
 TOLERANCE = 1e-11
 # Multiples of the Newton step whose loss is measured in the same pass; the full step comes first.
 STEP_LENGTHS = (1.0, 1 / 32, 1 / 4, 4.0, 32.0)
+# A row whose log odds a step moves by more than this is still drifting towards certainty.
+DRIFT = 0.5
+# A fit that seems done while rows drift tries one step this many times as long, and tries again
+# only after it has gained this much.
+LEAP, LEAP_GAIN = 48.0, 1e-7
 # With more partitions than this, their partial sums are added up by a shuffle.
 DIRECT_SUM_PARTITIONS = 32
-CENTRING_ROWS = 101
-
-Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-
-def _design_matrix(columns: Sequence[np.ndarray], widths: Sequence[int], rows: int) -> np.ndarray:
-    """A column of ones, then each input: a number as it is, a level index as indicator columns."""
-    design = np.zeros((rows, 1 + sum(widths)))
-    design[:, 0] = 1.0
-    start = 1
-    for values, width in zip(columns, widths, strict=True):
-        if values.dtype.kind == "f":
-            design[:, start] = values
-        else:
-            others = np.flatnonzero(values)
-            design[others, start + values[others] - 1] = 1.0
-        start += width
-    return design
+Sums = tuple[np.ndarray, bool, np.ndarray, Curvature]
 
 
 def _softplus(x: np.ndarray) -> np.ndarray:
     return np.maximum(x, 0.0) + np.log1p(np.exp(-np.abs(x)))
 
 
+def _sum_by_cell(
+    cells: Sequence[np.ndarray], amounts: Sequence[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(np.concatenate(cells), return_inverse=True)
+    return distinct, np.bincount(places, np.concatenate(amounts))
+
+
+def _places(schema: pa.Schema, widths: Sequence[int]) -> tuple[dict[str, int], dict[str, int]]:
+    """The place of each number's weight among the coefficients, and of each category's first."""
+    firsts = dict(zip(schema.names[2:], np.cumsum([1, *widths]), strict=False))
+    numbers = {name: at for name, at in firsts.items() if schema.field(name).type == pa.float64()}
+    return numbers, {name: at for name, at in firsts.items() if name not in numbers}
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch as one binary value. Converting rows to Arrow again would dominate every pass."""
     for batch in batches:
@@ -68,23 +75,45 @@ def _partition_sums(
     start: np.ndarray,
     step: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """One row: the loss at each step length, then the full step's gradient and upper Hessian."""
-    size = len(start)
-    losses, gradient, hessian = np.zeros(len(STEP_LENGTHS)), np.zeros(size), np.zeros((size, size))
+    """The loss at each step length and the full step's derivatives, as numbered cells.
+
+    Negative cells hold the losses, the drifting rows, the gradient, and the Hessian's rows for the
+    intercept and the numbers. The others hold its entries for pairs of levels that occur together.
+    """
+    size, (number_at, category_at) = len(start), _places(schema, widths)
+    dense = [0, *number_at.values()]
+    # Baseline levels have no weight, and are sent to one spare place.
+    points = np.append([start, step], [[0.0], [0.0]], axis=1)
+    losses, rows = np.zeros(len(STEP_LENGTHS)), np.zeros((1 + len(dense), size + 1))
+    pairs, pair_sums, drifting = np.zeros(0, np.int64), np.zeros(0), 0
+
     for block in chain.from_iterable(blocks["block"] for blocks in packed):
         batch = pa.ipc.read_record_batch(pa.py_buffer(block.as_py()), schema)
-        label, weight, *inputs = (column.to_numpy() for column in batch.columns)
-        design = _design_matrix(inputs, widths, batch.num_rows)
+        label, weight = batch[0].to_numpy(), batch[1].to_numpy()
+        numbers = np.array([np.ones(len(batch)), *(batch[name].to_numpy() for name in number_at)])
+        indexes = ((batch[name].to_numpy(), at) for name, at in category_at.items())
+        levels = [
+            np.where(index > 0, index.astype(np.int64) + at - 1, size) for index, at in indexes
+        ]
+
         # Margins are signed so that a positive one speaks for the wrong class.
         sign = 1.0 - 2.0 * label
-        margin, change = sign * (design @ start), sign * (design @ step)
+        margin, change = sign * (points[:, dense] @ numbers + sum(points[:, at] for at in levels))
         losses += [weight @ _softplus(margin + length * change) for length in STEP_LENGTHS]
+        drifting += np.count_nonzero(np.abs(change) > DRIFT)
         miss = np.exp(-_softplus(-(margin + change)))
-        gradient += (weight * sign * miss) @ design
-        design *= np.sqrt(weight * miss * (1.0 - miss))[:, None]
-        hessian += design.T @ design
-    sums = np.concatenate([losses, gradient, hessian[np.triu_indices(size)]])
-    yield pa.RecordBatch.from_pydict({"sums": [sums]})
+        bend = weight * miss * (1.0 - miss)
+
+        amounts = np.vstack([weight * sign * miss, bend * numbers])
+        rows[:, dense] += amounts @ numbers.T
+        for at in levels:
+            rows += [np.bincount(at, amount, size + 1) for amount in amounts]
+        met = [first * (size + 1) + second for first, second in combinations(levels, 2)]
+        pairs, pair_sums = _sum_by_cell([pairs, *met], [pair_sums, *[bend] * len(met)])
+
+    fixed = np.concatenate([losses, [drifting], rows[:, :size].ravel()])
+    cells = np.append(np.arange(-len(fixed), 0), pairs)
+    yield pa.RecordBatch.from_pydict({"cell": cells, "amount": np.append(fixed, pair_sums)})
 
 
 def _measure(
@@ -95,27 +124,21 @@ def _measure(
     start: np.ndarray,
     step: np.ndarray,
 ) -> Sums:
-    """One pass over the rows: the summed losses, gradient and Hessian of `_partition_sums`."""
+    """One pass over the rows: the losses, whether rows drift, the gradient and the Hessian."""
     task = partial(_partition_sums, schema=schema, widths=widths, start=start, step=step)
-    partials = blocks.mapInArrow(task, "sums array<double>")
+    partials = blocks.mapInArrow(task, "cell bigint, amount double")
     if partitions > DIRECT_SUM_PARTITIONS:
-        cells = partials.select(F.posexplode("sums")).groupBy("pos").sum("col")
-        sums = np.array([amount for _, amount in sorted(cells.collect())])
-    else:
-        sums = np.sum([row.sums for row in partials.collect()], axis=0)
-    size = len(start)
-    losses, gradient, upper = np.split(sums, [len(STEP_LENGTHS), len(STEP_LENGTHS) + size])
-    hessian = np.empty((size, size))
-    hessian[np.triu_indices(size)] = hessian.T[np.triu_indices(size)] = upper
-    return losses, gradient, hessian
-
+        partials = partials.groupBy("cell").sum("amount")
+    cells, sums = _sum_by_cell(*([column.to_numpy()] for column in partials.toArrow().columns))
 
-def solve_symmetric(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve a positive semi-definite system; directions that it leaves open get 0."""
-    diagonal = np.diag(matrix)
-    scale = np.divide(1.0, np.sqrt(diagonal), out=np.zeros_like(target), where=diagonal > 1e-30)
-    balanced = matrix * np.outer(scale, scale)
-    return scale * (np.linalg.pinv(balanced, 1e-13, hermitian=True) @ (scale * target))
+    size = len(start)
+    losses, drifting, rows = np.split(sums[cells < 0], np.cumsum([len(STEP_LENGTHS), 1]))
+    rows = rows.reshape(-1, size)
+    first, second = np.divmod(cells, size + 1)
+    is_pair = (cells >= 0) & (first < size) & (second < size)
+    dense = [0, *_places(schema, widths)[0].values()]
+    curvature = Curvature(dense, rows[1:], first[is_pair], second[is_pair], sums[is_pair])
+    return losses, bool(drifting[0]), rows[0], curvature
 
 
 def _minimize(
@@ -124,11 +147,17 @@ def _minimize(
     ridge: np.ndarray,
     total: float,
 ) -> tuple[np.ndarray, list[float]]:
-    """Take Newton steps from `start` until the mean penalised loss stops falling."""
+    """Take Newton steps from `start` until the mean penalised loss stops falling.
+
+    A giant row adds nothing to the loss long before it stops dominating the Hessian, and meanwhile
+    makes every step look useless. A leap along the last step takes it out of the way.
+    """
     point, step = start, np.zeros_like(start)
+    is_drifting, leapt_at = False, np.inf
     history: list[float] = []
     for _ in range(MAX_PASSES):
-        losses, gradient, hessian = measure(point, step)
+        losses, drifts, gradient, curvature = measure(point, step)
+        is_drifting = drifts if step.any() else is_drifting
         candidates = point + np.outer(STEP_LENGTHS, step)
         losses = (losses + np.square(candidates) @ ridge / 2) / total
         best = int(np.argmin(losses))
@@ -140,18 +169,20 @@ def _minimize(
         else:
             point = candidates[0]
             history.append(float(losses[0]))
-            slope = (gradient + ridge * point) / total
-            step = -solve_symmetric((hessian + np.diag(ridge)) / total, slope)
-            if len(history) > 1 and -(slope @ step) / 2 < TOLERANCE:
-                return point, history
-    log.warning("logistic regression stopped after %d passes without converging", MAX_PASSES)
-    return point, history
+            slope = gradient + ridge * point
+            step = -curvature.solve(slope, ridge)
+            if len(history) > 1 and -(slope @ step) / total / 2 < TOLERANCE:
+                if not is_drifting or history[-1] > leapt_at - LEAP_GAIN:
+                    return point, history
+                step, leapt_at = LEAP * step, history[-1]
+    raise TrainingError(f"the logistic regression did not converge in {MAX_PASSES} passes")
 
 
 def fit_logistic(
     rows: DataFrame,
     widths: Sequence[int],
     penalties: Sequence[float],
+    centres: Mapping[str, float],
     total: float,
     positives: float,
 ) -> tuple[np.ndarray, list[float]]:
@@ -159,20 +190,19 @@ def fit_logistic(
 
     `rows` holds the label, the row's weight, and then one column per entry of `widths`: a double
     for a number, an integer level index for a category. Each column has a ridge penalty, which is
-    part of the loss. `total` and `positives` sum the weights of all rows and of the positive ones.
+    part of the loss. Numbers are worked on as distances from their `centres`, which does not change
+    the model. `total` and `positives` sum the weights of all rows and of the positive ones.
     """
-    # One huge value can drag a mean so far away that all other rows look constant, so numbers are
-    # shifted by a typical value. Any shift leads to the same model; a few rows' median will do.
-    few, inputs = rows.limit(CENTRING_ROWS).toArrow(), rows.columns[2:]
-    shifts = {n: float(np.median(few[n])) for n in inputs if pa.types.is_floating(few[n].type)}
-    centred = rows.withColumns({name: F.col(name) - shift for name, shift in shifts.items()})
+    inputs = rows.columns[2:]
+    centred = rows.withColumns({name: F.col(name) - centre for name, centre in centres.items()})
 
     def per_coefficient(intercept: float, per_input: Sequence[float]) -> np.ndarray:
         return np.repeat([intercept, *per_input], [1, *widths])
 
     start = per_coefficient(np.log(positives / (total - positives)), [0.0] * len(inputs))
     with cached(centred.mapInArrow(_pack, "block binary")) as blocks:
-        measure = partial(_measure, blocks, rows.rdd.getNumPartitions(), few.schema, widths)
+        schema = to_arrow_schema(centred.schema)
+        measure = partial(_measure, blocks, rows.rdd.getNumPartitions(), schema, widths)
         coefficients, history = _minimize(measure, start, per_coefficient(0.0, penalties), total)
-    coefficients[0] -= coefficients @ per_coefficient(0.0, [shifts.get(n, 0.0) for n in inputs])
+    coefficients[0] -= coefficients @ per_coefficient(0.0, [centres.get(n, 0.0) for n in inputs])
     return coefficients, history

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import asdict, fields
+from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 
 from millrace.ml.encoding import Category, Number
+from millrace.ml.errors import TrainingError
 from millrace.ml.evaluation import AnyModel, with_evaluation
 from millrace.ml.models import BoostedModel, ClusterModel, LinearModel, LogisticModel, Model
 from millrace.sources.warehouse import Warehouse
@@ -16,10 +18,26 @@ _MODELS = "models"
 _KINDS = {kind.__name__: kind for kind in (LinearModel, LogisticModel, BoostedModel, ClusterModel)}
 
 
+def _saved_state(warehouse: Warehouse, name: str) -> dict[str, Any]:
+    is_saved = warehouse.current_version(_MODELS, name) is not None
+    return warehouse.load_document(_MODELS, name)[1] if is_saved else {}
+
+
+def saved_version(warehouse: Warehouse, name: str) -> int:
+    """How many models have been saved under `name`."""
+    return _saved_state(warehouse, name).get("version", 0)
+
+
 def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
-    """Save a model. It takes the place of an older one of that name once it is written whole."""
+    """Save a model as the next version of its name, which is in use once it is written whole.
+
+    A model without training rows never takes the place of a trained one.
+    """
+    if not model.training_rows and has_model(warehouse, name):
+        raise TrainingError(f"there are no training rows, so the saved model {name} stays")
     folder = warehouse.new_version(_MODELS, name)
     state = {field.name: getattr(model, field.name) for field in fields(model)}
+    state["version"] = saved_version(warehouse, name) + 1
     state["features"] = [asdict(feature) for feature in model.features]
     if isinstance(model, BoostedModel):
         state.pop("trees").save(f"{folder}/trees")
@@ -27,8 +45,8 @@ def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
 
 
 def has_model(warehouse: Warehouse, name: str) -> bool:
-    """Whether a model is saved under `name`."""
-    return warehouse.current_version(_MODELS, name) is not None
+    """Whether a model that had training rows is saved under `name`."""
+    return _saved_state(warehouse, name).get("training_rows", 0) > 0
 
 
 def load_model(warehouse: Warehouse, name: str) -> Model:

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import row_hash
-from millrace.functions.numeric import QUANTILE_ACCURACY
 
 # One part in this many is held out.
 HOLDOUT_PARTS = 5
@@ -32,11 +31,6 @@ def holdout_periods(periods: int) -> int:
     return max(1, periods // HOLDOUT_PARTS)
 
 
-def sequential_holdout(df: DataFrame, column: str) -> Column:
-    """About the last fifth of the rows by `column`. Rows with one value stay together."""
-    cut = F.percentile_approx(column, 1 - 1 / HOLDOUT_PARTS, QUANTILE_ACCURACY)
-    last_trained, last = df.agg(cut, F.max(column)).first()
-    if last_trained == last:
-        raise ValueError(f"too few distinct values of {column} to hold out the latest ones")
-    boundary = F.lit(last_trained).cast(df.schema[column].dataType)
-    return (F.col(column) > boundary).eqNullSafe(True)
+def sequential_holdout(period: Column, first: int, periods: int) -> Column:
+    """The rows from the last fifth of some consecutive periods on. A period is never cut."""
+    return (period >= first + periods - holdout_periods(periods)).eqNullSafe(True)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -16,29 +18,47 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import row_hash
 from millrace.functions.numeric import finite
 from millrace.ml import newton
-from millrace.ml.encoding import VECTOR, WEIGHT, Feature, Number, fit_features, with_vector
+from millrace.ml.encoding import (
+    MAX_LEVELS,
+    VECTOR,
+    WEIGHT,
+    Feature,
+    Number,
+    fit_features,
+    with_vector,
+)
+from millrace.ml.errors import TrainingError
 from millrace.ml.models import BoostedModel, ClusterModel, LinearModel, LogisticModel
 from millrace.session import concurrently
 from millrace.storage import materialize
 
+log = logging.getLogger(__name__)
+
 SEED = 17
 # Iterative fits gain nothing from tasks with fewer rows than this.
 ROWS_PER_TASK = 25_000
-# A Hessian grows with the square of the number of weights; wider models are fitted by L-BFGS.
-MAX_NEWTON_WEIGHTS = 512
+# The most weights for which MLlib solves the normal equations.
+MAX_LINEAR_WEIGHTS = 4096
 # Just enough ridge to settle exactly collinear inputs without moving any other fit.
 COLLINEARITY_RIDGE = 1e-12
 # K-means ends when no centre moves by more than this many standard deviations.
 KMEANS_TOLERANCE = 0.005
-KMEANS_ATTEMPTS = 5
+KMEANS_ATTEMPTS = 10
+# A fit that has not converged by then is an error.
 MAX_ITERATIONS = 500
 
 _TARGET = "_target"
 _COLUMNS = {"featuresCol": VECTOR, "labelCol": _TARGET, "weightCol": WEIGHT}
+_MEDIAN_ACCURACY = 100
+
 
+@dataclass(frozen=True)
+class BoostSettings:
+    """The shape of a boosted model. In panel data, deep trees learn single users by their age."""
 
-class TrainingError(ValueError):
-    """The training rows cannot support the model."""
+    max_depth: int = 3
+    trees: int = 8
+    learning_rate: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -46,18 +66,22 @@ class _TrainingSet:
     rows: DataFrame
     partitions: int
     features: list[Feature]
-    distinct_rows: int
-    total: int
-    positives: int
-    negatives: int
-    target_mean: float
-    target_deviation: float
+    distinct_rows: int = 0
+    total: int = 0
+    positives: int = 0
+    negatives: int = 0
+    target_mean: float | None = None
+    target_deviation: float = 0.0
 
     @property
     def varying(self) -> list[Feature]:
         return [feature for feature in self.features if feature.width]
 
     def require_both_classes(self, label: str) -> None:
+        if not self.total:
+            raise TrainingError(
+                f"there are no training rows, so neither class of {label} is present"
+            )
         if self.positives + self.negatives < self.total:
             raise TrainingError(f"{label} must be boolean, or 0 and 1")
         if not (self.positives and self.negatives):
@@ -81,7 +105,7 @@ class _TrainingSet:
 
 
 def _training_set(
-    df: DataFrame, target: Column, names: Sequence[str], *, iterative: bool
+    df: DataFrame, target: Column, names: Sequence[str], *, iterative: bool, max_levels: int
 ) -> _TrainingSet:
     """The rows that have a target, with their encoding learnt.
 
@@ -97,22 +121,30 @@ def _training_set(
     def weight_of(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col(WEIGHT)).otherwise(0)).cast("long")
 
-    figures = rows.agg(
+    figures = [
         F.count("*").alias("distinct_rows"),
         weight_of(F.lit(True)).alias("total"),
         weight_of(F.col(_TARGET) == 1).alias("positives"),
         weight_of(F.col(_TARGET) == 0).alias("negatives"),
         F.avg(_TARGET).alias("target_mean"),
         F.stddev_pop(_TARGET).alias("target_deviation"),
-    )
-    spark = df.sparkSession
-    counts, features = concurrently(spark, figures.first, lambda: fit_features(rows, names))
-    if not counts.distinct_rows:
-        raise TrainingError("there are no training rows")
+    ]
+    features, counts = fit_features(rows, names, figures, max_levels)
+    if counts is None:
+        log.warning("there are no training rows")
+        return _TrainingSet(rows, 0, features)
     partitions = math.ceil(counts.distinct_rows / ROWS_PER_TASK)
     return _TrainingSet(rows.coalesce(partitions), partitions, features, **counts.asDict())
 
 
+def _two_class_set(
+    df: DataFrame, label: str, names: Sequence[str], max_levels: int
+) -> _TrainingSet:
+    data = _training_set(df, F.col(label), names, iterative=True, max_levels=max_levels)
+    data.require_both_classes(label)
+    return data
+
+
 def _classifier_fields(df: DataFrame, label: str, data: _TrainingSet) -> dict[str, object]:
     return {
         "label": label,
@@ -124,106 +156,162 @@ def _classifier_fields(df: DataFrame, label: str, data: _TrainingSet) -> dict[st
 
 
 def train_linear(
-    df: DataFrame, label: str, features: Sequence[str], *, ridge: float = 0.0
+    df: DataFrame,
+    label: str,
+    features: Sequence[str],
+    *,
+    ridge: float = 0.0,
+    max_levels: int = MAX_LEVELS,
 ) -> LinearModel:
     """Least-squares regression with an intercept. Its loss is the mean squared training error.
 
-    `ridge` is added to the diagonal of the inputs' correlation matrix.
+    `ridge` is added to the diagonal of the inputs' correlation matrix. The rows are read three
+    times. Without any, the model predicts null.
     """
-    data = _training_set(df, F.col(label), features, iterative=False)
+    data = _training_set(df, F.col(label), features, iterative=False, max_levels=max_levels)
     if not math.isfinite(data.target_deviation):
         raise TrainingError(f"{label} holds values too large to square")
+    if (width := sum(feature.width for feature in data.features)) > MAX_LINEAR_WEIGHTS:
+        raise TrainingError(
+            f"{width} weights are more than the {MAX_LINEAR_WEIGHTS} of an exact fit"
+        )
     intercept, coefficients, loss = data.target_mean, [], data.target_deviation**2
     if data.varying:
         solver = LinearRegression(
             **_COLUMNS,
+            solver="normal",
             regParam=max(ridge, COLLINEARITY_RIDGE) * data.target_deviation,
             maxIter=MAX_ITERATIONS,
             tol=COLLINEARITY_RIDGE,
         )
         fit = solver.fit(with_vector(data.rows, data.features, one_hot=True))
+        if fit.summary.totalIterations >= MAX_ITERATIONS:
+            raise TrainingError(f"the regression did not converge in {MAX_ITERATIONS} iterations")
         intercept, coefficients = fit.intercept, fit.coefficients.toArray()
         loss = fit.summary.meanSquaredError
     return LinearModel(
         label=label,
         features=data.features,
         training_rows=data.total,
-        loss_history=[loss],
+        loss_history=[loss] if data.total else [],
         intercept=intercept,
         weights=data.weights_by_feature(coefficients, last_level_first=True),
     )
 
 
+def _medians(data: _TrainingSet) -> dict[str, float]:
+    """A typical encoded value of each number.
+
+    One huge value can drag a mean so far away that all other rows look constant beside it.
+    """
+    numbers = [feature for feature in data.varying if isinstance(feature, Number)]
+    medians = [
+        F.percentile_approx(f.encoded(), 0.5, _MEDIAN_ACCURACY).alias(f.name) for f in numbers
+    ]
+    return data.rows.agg(*medians).first().asDict() if medians else {}
+
+
+def _fit_logistic(
+    data: _TrainingSet, medians: dict[str, float], level_penalty: float
+) -> tuple[np.ndarray, list[float]]:
+    features = data.varying
+    return newton.fit_logistic(
+        data.rows.select(_TARGET, WEIGHT, *(f.encoded().alias(f.name) for f in features)),
+        [f.width for f in features],
+        [0.0 if isinstance(f, Number) else level_penalty for f in features],
+        {f.name: medians[f.name] for f in features if isinstance(f, Number)},
+        data.total,
+        data.positives,
+    )
+
+
 def train_logistic(
-    df: DataFrame, label: str, features: Sequence[str], *, level_penalty: float = 0.0
+    df: DataFrame,
+    label: str,
+    features: Sequence[str],
+    *,
+    level_penalty: float = 0.0,
+    max_levels: int = MAX_LEVELS,
 ) -> LogisticModel:
     """Logistic regression with an intercept, unpenalised by default. It needs both classes.
 
     `level_penalty` is the precision of a normal prior on the weight of each category level. It
-    holds back levels with few rows and fades as the rows grow.
+    holds back levels with few rows and fades as the rows grow. More than `max_levels` levels in all
+    categories together are an error.
     """
-    data = _training_set(df, F.col(label), features, iterative=True)
-    data.require_both_classes(label)
-    widths = [feature.width for feature in data.varying]
-    is_wide = sum(widths) > MAX_NEWTON_WEIGHTS
-    if is_wide:
-        ridge = {"regParam": level_penalty / data.total, "standardization": False}
-        solver = LogisticRegression(**_COLUMNS, **ridge, maxIter=MAX_ITERATIONS)
-        fit = solver.fit(with_vector(data.rows, data.features, one_hot=True))
-        coefficients = [fit.intercept, *fit.coefficients.toArray()]
-        history = fit.summary.objectiveHistory
-    else:
-        inputs = (feature.encoded().alias(feature.name) for feature in data.varying)
-        penalties = [0.0 if isinstance(f, Number) else level_penalty for f in data.varying]
-        encoded = data.rows.select(_TARGET, WEIGHT, *inputs)
-        coefficients, history = newton.fit_logistic(
-            encoded, widths, penalties, data.total, data.positives
-        )
+    data = _two_class_set(df, label, features, max_levels)
+    coefficients, history = _fit_logistic(data, _medians(data), level_penalty)
     return LogisticModel(
         **_classifier_fields(df, label, data),
         loss_history=history,
         intercept=float(coefficients[0]),
-        weights=data.weights_by_feature(coefficients[1:], last_level_first=is_wide),
+        weights=data.weights_by_feature(coefficients[1:], last_level_first=False),
     )
 
 
-def train_boosted(
+def losses_without_each(
+    df: DataFrame, label: str, features: Sequence[str], *, max_levels: int = MAX_LEVELS
+) -> tuple[int, float, dict[str, float]]:
+    """The training rows, and a logistic fit's log loss with all features and without each one."""
+    data = _two_class_set(df, label, features, max_levels)
+    medians = _medians(data)
+
+    def loss_without(name: str | None) -> float:
+        fewer = replace(data, features=[f for f in data.features if f.name != name])
+        return _fit_logistic(fewer, medians, 0.0)[1][-1]
+
+    full, *rest = concurrently(
+        df.sparkSession, *(partial(loss_without, n) for n in (None, *features))
+    )
+    return data.total, full, dict(zip(features, rest, strict=True))
+
+
+def train_boosted_models(
     df: DataFrame,
     label: str,
     features: Sequence[str],
+    trials: Sequence[BoostSettings],
     *,
-    trees: int = 8,
-    depth: int = 3,
-    learning_rate: float = 0.3,
     least_leaf_share: float = 0.01,
-) -> BoostedModel:
-    """A gradient-boosted tree classifier. It needs both classes.
-
-    The trees are shallow by default: in panel data, deeper ones learn single users by their age.
-    """
-    data = _training_set(df, F.col(label), features, iterative=True)
-    data.require_both_classes(label)
+    max_levels: int = MAX_LEVELS,
+) -> list[BoostedModel]:
+    """A gradient-boosted tree classifier for each of several settings. They need both classes."""
+    data = _two_class_set(df, label, features, max_levels)
     if not data.varying:
         raise TrainingError("trees need at least one feature that varies")
-    booster = GBTClassifier(
-        **_COLUMNS,
-        predictionCol="",
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=learning_rate,
-        minWeightFractionPerNode=least_leaf_share,
-        maxBins=max(64, *(feature.width + 1 for feature in data.features)),
-        seed=SEED,
-    )
-    fit = booster.fit(with_vector(data.rows, data.features, one_hot=False))
-    fit.setRawPredictionCol("").setProbabilityCol("_chances")
-    return BoostedModel(**_classifier_fields(df, label, data), loss_history=[], trees=fit)
+    points = with_vector(data.rows, data.features, one_hot=False)
+
+    def boost(settings: BoostSettings) -> BoostedModel:
+        fit = GBTClassifier(
+            **_COLUMNS,
+            predictionCol="",
+            maxIter=settings.trees,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            minWeightFractionPerNode=least_leaf_share,
+            maxBins=max(64, *(feature.width + 1 for feature in data.features)),
+            seed=SEED,
+        ).fit(points)
+        # MLlib reports the deviance, which is twice the log loss.
+        history = [deviance / 2 for deviance in fit.evaluateEachIteration(points)]
+        fit.setRawPredictionCol("").setProbabilityCol("_chances")
+        fields = _classifier_fields(df, label, data)
+        return BoostedModel(**fields, loss_history=history, trees=fit, settings=asdict(settings))
+
+    return concurrently(df.sparkSession, *(partial(boost, settings) for settings in trials))
+
+
+def train_boosted(
+    df: DataFrame, label: str, features: Sequence[str], settings: BoostSettings = BoostSettings()
+) -> BoostedModel:
+    """One gradient-boosted tree classifier, with its training loss after each tree."""
+    return train_boosted_models(df, label, features, [settings])[0]
 
 
 def _standard_centres(data: _TrainingSet, k: int) -> tuple[list[np.ndarray], float]:
     """K-means centres in standard deviations, and the summed squared distance to them."""
     if not data.varying:
-        return [np.zeros(0)], 0.0
+        return [np.zeros(0)] * min(data.distinct_rows, 1), 0.0
     # Seeding samples by position, so the layout must depend on the rows and on nothing else.
     # The number and the size of the partitions grow together, so that neither gets out of hand.
     place = row_hash([feature.name for feature in data.features])
@@ -231,7 +319,6 @@ def _standard_centres(data: _TrainingSet, k: int) -> tuple[list[np.ndarray], flo
     laid_out = data.rows.repartition(partitions, place).sortWithinPartitions(place)
     points = with_vector(laid_out, data.features, one_hot=False).select(VECTOR, WEIGHT)
     wanted = min(k, data.distinct_rows)
-    best, most_filled = None, 0
     for attempt in range(KMEANS_ATTEMPTS):
         # A few far outliers can starve the parallel seeding of candidates; random seeding cannot.
         fit = KMeans(
@@ -243,18 +330,21 @@ def _standard_centres(data: _TrainingSet, k: int) -> tuple[list[np.ndarray], flo
             maxIter=MAX_ITERATIONS,
             seed=SEED + attempt,
         ).fit(points)
-        filled = sum(size > 0 for size in fit.summary.clusterSizes)
-        if filled > most_filled:
-            best, most_filled = fit, filled
-        if filled >= wanted:
-            break
-    sized = zip(best.clusterCenters(), best.summary.clusterSizes, strict=False)
-    return [centre for centre, size in sized if size], best.summary.trainingCost
+        sized = zip(fit.clusterCenters(), fit.summary.clusterSizes, strict=False)
+        centres = [centre for centre, size in sized if size]
+        if len(centres) < wanted:
+            # Rows that differ only in that one has a null and the other the mean are one point.
+            wanted = len(points.select(VECTOR).distinct().take(wanted))
+        if len(centres) >= wanted and fit.summary.numIter < MAX_ITERATIONS:
+            return centres, fit.summary.trainingCost
+    raise TrainingError(
+        f"k-means did not converge to {wanted} clusters from {KMEANS_ATTEMPTS} starts"
+    )
 
 
 def train_kmeans(df: DataFrame, features: Sequence[str], k: int = 5) -> ClusterModel:
-    """K-means on standardised numbers. Centres are numbered in ascending order."""
-    data = _training_set(df, F.lit(0), features, iterative=True)
+    """K-means on standardised numbers. Centres are numbered in ascending order; no rows, none."""
+    data = _training_set(df, F.lit(0), features, iterative=True, max_levels=MAX_LEVELS)
     if not all(isinstance(feature, Number) for feature in data.features):
         raise TrainingError("k-means needs numeric features")
     standard, cost = _standard_centres(data, k)
@@ -266,6 +356,6 @@ def train_kmeans(df: DataFrame, features: Sequence[str], k: int = 5) -> ClusterM
     return ClusterModel(
         features=data.features,
         training_rows=data.total,
-        loss_history=[cost / data.total],
+        loss_history=[cost / data.total] if data.total else [],
         centres=sorted(map(in_own_units, standard)),
     )

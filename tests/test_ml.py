@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace import ml
 from millrace.frames import small_frame
 from millrace.ml import incremental, metrics, newton, training
+from millrace.storage import materialize
 from tests.support import exact_fits
 from tests.support.plans import settings
 from tests.support.tables import assert_same_rows, frame_of, rows_of, tuples_of
@@ -103,11 +104,9 @@ def test_models_without_a_varying_feature_predict_the_mean(planted):
     assert len(logistic.loss_history) == 2
 
 
-@pytest.mark.parametrize(
-    ("module", "limit"), [(newton, "DIRECT_SUM_PARTITIONS"), (training, "MAX_NEWTON_WEIGHTS")]
-)
-def test_large_scale_logistic_paths_find_the_exact_fit(planted, monkeypatch, module, limit):
-    monkeypatch.setattr(module, limit, 0)
+@pytest.mark.parametrize("partitions", [0, 32])
+def test_direct_and_shuffled_sums_find_the_exact_fit(planted, monkeypatch, partitions):
+    monkeypatch.setattr(newton, "DIRECT_SUM_PARTITIONS", partitions)
     rows = frame_of(ml.train_logistic(planted, "flag", ["x", "group"]).predict(planted))
     exact = exact_fits.logistic(rows, "flag", ["x"], ["group"])(rows)
     np.testing.assert_allclose(rows.flag_probability, exact, atol=1e-4)
@@ -127,6 +126,84 @@ def test_one_giant_row_does_not_derail_the_logistic_fit(planted, size):
     assert len(model.loss_history) < 20
 
 
+def test_one_giant_row_does_not_derail_a_fit_with_thousands_of_levels(spark):
+    chance, size = np.random.default_rng(2), 30_000
+    x, value, shop = chance.normal(size=size), chance.normal(size=size), np.arange(size) % 2000
+    flag = chance.logistic(size=size) < x - value / 2 + chance.normal(size=2000)[shop]
+    columns = {"x": x, "value": value, "shop": shop.astype(str), "till": (shop % 7).astype(str)}
+    ordinary = spark.createDataFrame(pa.table({**columns, "flag": flag}))
+    giant = small_frame(spark, [(1e11, 2.5e11, "0", "0", False)], ordinary.schema)
+    ordinary = materialize(ordinary)
+    model = ml.train_logistic(ordinary.union(giant), "flag", list(columns))
+
+    # At the optimum the errors are uncorrelated with every number and cancel in every level.
+    rows = frame_of(model.predict(ordinary))
+    errors = rows.flag_probability - rows.flag
+    assert max(abs(errors @ rows.x), abs(errors @ rows.value)) < 0.1
+    assert errors.groupby(rows.shop).sum().abs().max() < 1e-2
+
+
+def test_odd_levels_are_told_apart(spark):
+    levels = ["it's", "a\\b", "${x}", "{rows}", "", " ", "é\n", "NULL", None, *"ABCDEFGHIJKLMNOP"]
+    df = small_frame(spark, list(enumerate(levels)), "value double, level string")
+    rows = frame_of(ml.explain_predict(ml.train_linear(df, "value", ["level"]), df))
+    np.testing.assert_allclose(rows.predicted_value, rows.value, atol=1e-6)
+
+
+def test_a_date_is_a_trend_and_not_a_category(spark):
+    days = pd.date_range("2023-01-01", periods=730).date
+    df = small_frame(
+        spark, [(day, 2.0 * n) for n, day in enumerate(days)], "day date, value double"
+    )
+    model = ml.train_linear(df, "value", ["day"])
+    assert model.weights == {"day": [pytest.approx(2)]}
+
+
+def test_unfinished_and_oversized_fits_are_errors(planted, monkeypatch):
+    named = planted.withColumn("name", F.col("id").cast("string"))
+    with pytest.raises(ml.TrainingError, match="max_levels=1499"):
+        ml.train_logistic(named, "flag", ["name"], max_levels=1499)
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(ml.TrainingError, match="did not converge"):
+        ml.train_logistic(planted, "flag", ["x"])
+    monkeypatch.setattr(training, "MAX_LINEAR_WEIGHTS", 100)
+    with pytest.raises(ml.TrainingError, match="1499 weights"):
+        ml.train_linear(named, "value", ["name"])
+    monkeypatch.setattr(training, "MAX_ITERATIONS", 1)
+    monkeypatch.setattr(training, "KMEANS_ATTEMPTS", 2)
+    with pytest.raises(ml.TrainingError, match="did not converge"):
+        ml.train_kmeans(planted, ["x", "value"])
+
+
+def test_a_linear_fit_reads_its_rows_three_times(spark, planted):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    ml.train_linear(planted.mapInArrow(counting, planted.schema), "value", ["x", "group"])
+    assert rows_read.value <= 3 * 1500
+
+
+def test_a_model_without_rows_predicts_null_and_replaces_no_trained_one(planted, warehouse):
+    untrained = ml.train_linear(planted.limit(0), "value", ["x", "group"])
+    assert untrained.predict(planted).where("predicted_value IS NOT NULL").isEmpty()
+    ml.save_model(warehouse, "m", untrained)
+    assert not ml.has_model(warehouse, "m")
+    ml.save_model(warehouse, "m", ml.train_linear(planted, "value", ["x"]))
+    with pytest.raises(ml.TrainingError, match="stays"):
+        ml.save_model(warehouse, "m", untrained)
+    assert ml.load_model(warehouse, "m").version == 2
+
+
+def test_boosting_keeps_its_loss_after_each_tree(planted):
+    model = ml.train_boosted(planted, "flag", ["x", "group"], ml.BoostSettings(trees=3))
+    assert len(model.loss_history) == 3 and model.loss_history == sorted(model.loss_history)[::-1]
+    assert model.loss_history[-1] == pytest.approx(ml.evaluate(model, planted).first().log_loss)
+
+
 def test_an_enormous_feature_is_tolerated_and_an_enormous_label_is_named(planted):
     spoilt = planted.withColumn("huge", F.when(F.col("id") == 0, 1e300).otherwise(F.col("x")))
     assert ml.train_linear(spoilt, "value", ["x", "group", "huge"]).loss_history[0] < 1e-12
@@ -206,7 +283,6 @@ def test_hash_holdout_is_a_fifth(planted):
 def test_sequential_holdout_keeps_periods_whole(spark):
     days = pd.date_range("2024-01-01", periods=10).date.repeat(3)
     df = small_frame(spark, [(d,) for d in (*days, None)], "day date")
-    held_out = df.where(ml.sequential_holdout(df, "day"))
+    held_out = df.where(ml.sequential_holdout(F.dayofmonth("day"), 1, 10))
     assert tuples_of(held_out.agg(F.min("day"), F.count("*"))) == [(dt.date(2024, 1, 9), 6)]
-    with pytest.raises(ValueError, match="too few distinct values"):
-        ml.sequential_holdout(df.limit(3), "day")
+    assert df.where(~ml.sequential_holdout(F.dayofmonth("day"), 1, 3)).count() == 7
