@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +36,20 @@ def with_json_object(
     """Add `name`, the struct of `fields` read from `text`, or null unless it is one JSON object.
 
     A field of the wrong type makes the whole struct null; absent keys are null and unknown keys
-    are ignored. `from_json` alone stops after the first value and keeps partial results, so the
-    text is parsed as the only item of a list that must be closed properly.
+    are ignored. `from_json` alone stops after the first value and keeps partial results. So the
+    text is parsed as the first item of a list, and the second must be an end mark. The keys of both
+    are drawn at random, so no text can close the list and forge the mark.
     """
     options = {
         "columnNameOfCorruptRecord": "corrupt",
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": str(allow_nan).lower(),
     }
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    schema = f"items array<struct<{fields}>>, closed boolean, corrupt string"
-    parsed = F.col(name)
-    is_object = parsed["corrupt"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
+    key = f"end_{secrets.token_hex(8)}"
+    wrapped = F.concat(F.lit(f'{{"{key}":['), text, F.lit(f',{{"{key}":true}}]}}'))
+    schema = f"{key} array<struct<{fields}, {key} boolean>>, corrupt string"
+    items = F.col(name)[key]
+    is_object = F.col(name)["corrupt"].isNull() & F.get(items, 1)[key]
     return with_evaluated(df, name, F.from_json(wrapped, schema, options)).withColumn(
-        name, F.when(is_object, F.get(parsed["items"], 0))
+        name, F.when(is_object, F.get(items, 0))
     )

@@ -52,8 +52,11 @@ def parse_double(text: Column) -> Column:
 
 
 def parse_truncated_long(text: Column) -> Column:
-    """Any decimal number, with its fraction cut off."""
-    return F.coalesce(parse_long(text), parse_double(text).try_cast("long"))
+    """Any decimal number, with its fraction cut off; null beyond 64 bits."""
+    whole_digits = F.substring_index(text, ".", 1).try_cast("long")
+    number = parse_double(text)
+    scaled = F.when(F.abs(number) < 2.0**63, number.try_cast("long"))
+    return F.when(_has_form(text, rf"{INTEGER_FORM}(?:\.[0-9]*+)?"), whole_digits).otherwise(scaled)
 
 
 def parse_boolean(text: Column) -> Column:

@@ -89,6 +89,22 @@ def _state_value(position: int, type_name: str) -> Column:
     return readers[type_name](cell) if type_name in readers else cell
 
 
+def _entries() -> Column:
+    """A parsed payload's entries as JSON text, with null for strings that could pass for lists.
+
+    Read as text, a list and a string that holds one look alike. Only a payload in which some string
+    opens with a bracket or an escape is read again to tell them apart.
+    """
+    entries = F.col("parsed.states")
+    typed = F.from_json("payload", "states array<variant>")["states"]
+
+    def unless_string(entry: Column, value: Column) -> Column:
+        return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), entry)
+
+    checked = F.zip_with(entries, F.coalesce(typed, F.array()), unless_string)
+    return F.when(F.col("payload").rlike(r'" *+[\[\\]'), checked).otherwise(entries)
+
+
 def explode_states(polls: DataFrame) -> DataFrame:
     """One typed row per entry of each payload's `states` list, numbered from 0 by `state_index`.
 
@@ -98,7 +114,7 @@ def explode_states(polls: DataFrame) -> DataFrame:
     """
     parsed = with_json_object(polls, "parsed", "payload", "states array<string>", allow_nan=True)
     entries = parsed.select(
-        "poll_id", "query_time", F.posexplode("parsed.states").alias("state_index", "entry")
+        "poll_id", "query_time", F.posexplode(_entries()).alias("state_index", "entry")
     )
     states = with_evaluated(entries, "cells", F.from_json("entry", "array<string>"))
     values = (

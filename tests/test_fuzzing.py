@@ -1,7 +1,9 @@
 """Parsers agree with Python's own on randomly damaged text, all of it made up for the tests."""
 
 import csv
+import json
 import random
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -28,6 +30,12 @@ def damaged_copies(text, count):
         yield copy
 
 
+def with_tails(text):
+    """The text followed by every short run of pieces that could close and reopen a wrapper."""
+    pieces = ["]", "}", ",", '"x":[', '"closed":true', '"items":[', "1", "{}"]
+    return [text + "".join(tail) for n in range(1, 5) for tail in product(pieces, repeat=n)]
+
+
 def write_table(folder, name, columns, texts):
     rows = [dict(zip(columns, (i, MOMENT, text), strict=True)) for i, text in enumerate(texts)]
     pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")
@@ -44,6 +52,7 @@ def test_csv_lines(spark):
 def test_message_bodies(spark, tmp_path):
     body = '{"velocity": 12.5, "spi": true, "extra": [1, {"a": "b"}], "last_contact": 1700}'
     bodies = [*damaged_copies(body, 8000), *(body[:cut] for cut in range(len(body)))]
+    bodies += with_tails(body)
     write_table(tmp_path, "state_messages", ["message_id", "publish_time", "body"], bodies)
     live = read_messages(read_table(spark, tmp_path, "state_messages"), telemetry.LIVE_SCHEMA)
     assert_same_rows(rows_of(live), plain_telemetry.deliveries(tmp_path)[0])
@@ -53,6 +62,8 @@ def test_payloads(spark, tmp_path):
     values = damaged_copies('17,"18.5",1.5,"2",3,true,4],[]],"time":{"s":[1]}}', 8000)
     payloads = ['{"states":[["a","b","c",' + tail for tail in values]
     payloads += [payloads[0][:cut] for cut in range(len(payloads[0]))]
+    payloads += with_tails('{"states":[["a"]]}')
+    payloads += [json.dumps({"states": [["a"], text]}) for text in damaged_copies('["b",1]', 500)]
     write_table(tmp_path, "state_polls", ["poll_id", "query_time", "payload"], payloads)
     states = telemetry.explode_states(read_table(spark, tmp_path, "state_polls"))
     loaded = telemetry.normalize_batch(states)
