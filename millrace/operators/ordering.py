@@ -17,6 +17,9 @@ from millrace.storage import materialize
 
 WindowStep = Callable[[DataFrame, WindowSpec], DataFrame]
 
+# Wide seams are repaired in stretches of this many rows.
+SEAM_ROWS = 20_000
+
 
 def latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is greatest by the `order` columns; nulls rank lowest.
@@ -49,6 +52,29 @@ def top_ranked(df: DataFrame, order: Sequence[Column], n: int, rank: str) -> Dat
     return df.orderBy(*order).limit(n).withColumn(rank, position)
 
 
+def _in_stretches(
+    rows: DataFrame, key: str, position: str, step: WindowStep, before: int, after: int
+) -> DataFrame:
+    """Apply `step` to stretches of `SEAM_ROWS` rows, each with the rows around it on loan.
+
+    A row's number is its place in its block plus the sizes of the earlier blocks, so only one row
+    per block meets the rest of its series.
+    """
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(key, "_block").count().select(
+        key, "_block", or_zero(F.sum("count").over(earlier)).alias("_offset")
+    )
+    place = F.row_number().over(Window.partitionBy(key, "_block").orderBy(position))
+    numbered = rows.join(offsets, [key, "_block"]).withColumn("_number", F.col("_offset") + place)
+
+    def stretch(shift: int) -> Column:
+        return floor_div(F.col("_number") + shift, SEAM_ROWS)
+
+    lent = numbered.withColumn("_stretch", F.explode(F.sequence(stretch(-after), stretch(before))))
+    worked = step(lent, Window.partitionBy(key, "_stretch").orderBy(position))
+    return worked.where(F.col("_stretch") == stretch(0)).drop("_offset", "_number", "_stretch")
+
+
 def over_neighbours(
     df: DataFrame,
     key: str,
@@ -58,6 +84,7 @@ def over_neighbours(
     before: int,
     after: int,
     block_size: int,
+    wide_seams: bool = False,
 ) -> DataFrame:
     """Apply `step`, which looks at most `before` rows back and `after` rows ahead in a series.
 
@@ -65,6 +92,9 @@ def over_neighbours(
     rows. Rows whose neighbours all lie in their own block are finished there. The others are
     computed again among the first and last few rows of every block, where they meet their true
     neighbours however long the gap is. Both halves read the same shuffle.
+
+    Set `wide_seams` if the step looks so far that those rows are a good part of a series. They are
+    then cut into stretches themselves, and the result is stored.
     """
     reach = before + after
     in_block = Window.partitionBy(key, "_block").orderBy(position)
@@ -78,9 +108,17 @@ def over_neighbours(
     marked = df.withColumns(
         {"_on_seam": is_near_edge(before, after), "_by_seam": is_near_edge(reach, reach)}
     )
-    inner = step(marked, in_block).where(~F.col("_on_seam"))
-    along_seams = Window.partitionBy(key).orderBy(position)
-    seams = step(marked.where("_by_seam"), along_seams).where("_on_seam")
+    worked = step(marked, in_block)
+    if wide_seams:
+        worked = materialize(worked)
+        edges = worked.where("_by_seam").select(*marked.columns)
+        seams = materialize(
+            _in_stretches(edges, key, position, step, before, after).where("_on_seam")
+        )
+    else:
+        along_seams = Window.partitionBy(key).orderBy(position)
+        seams = step(marked.where("_by_seam"), along_seams).where("_on_seam")
+    inner = worked.where(~F.col("_on_seam"))
     return inner.unionByName(seams).drop("_block", "_on_seam", "_by_seam")
 
 

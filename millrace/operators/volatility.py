@@ -65,6 +65,7 @@ def realized_volatility(bars: DataFrame, block_seconds: int = DAY) -> DataFrame:
         before=max(LOOKBACKS),
         after=HORIZON,
         block_size=block_seconds,
+        wide_seams=True,
     ).dropna(subset=[f"volatility_{min(LOOKBACKS)}"])
 
 

@@ -42,6 +42,18 @@ def test_neighbours_across_blocks(spark, block_size, before, after):
     assert_same_rows(rows_of(blockwise), rows_of(step(df, whole_series())))
 
 
+@pytest.mark.parametrize(("block_size", "seam_rows"), [(1, 2), (13, 7), (40, 1000)])
+def test_wide_seams_are_repaired_in_stretches(spark, monkeypatch, block_size, seam_rows):
+    def step(df, window):
+        return df.withColumn("near", F.collect_list("at").over(window.rowsBetween(-5, 3)))
+
+    monkeypatch.setattr(ordering, "SEAM_ROWS", seam_rows)
+    df = series(spark, series_rows(block_size))
+    reach = {"before": 5, "after": 3, "block_size": block_size, "wide_seams": True}
+    blockwise = ordering.over_neighbours(df, "key", "at", step, **reach)
+    assert_same_rows(rows_of(blockwise), rows_of(step(df, whole_series())))
+
+
 @pytest.mark.parametrize("block_size", [7, 10, 1000])
 def test_trailing_range_across_blocks(spark, block_size):
     def step(df, window):
