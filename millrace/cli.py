@@ -9,9 +9,12 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from millrace.ml import BoostSettings
+from millrace.operators.flights import FlightFilter
 from millrace.operators.telemetry import BoundingBox
 from millrace.plans.jobs import Job, all_jobs
 from millrace.session import build_session
+from millrace.sources.tables import LOADED_AS, LoadedTables
 from millrace.sources.warehouse import Warehouse
 
 
@@ -33,6 +36,11 @@ def _names(text: str) -> list[str]:
     return text.split(",")
 
 
+def _trials(text: str) -> list[BoostSettings]:
+    parts = (trial.split(":") for trial in _names(text))
+    return [BoostSettings(int(depth), int(trees), float(rate)) for depth, trees, rate in parts]
+
+
 # How a job's option is read and shown, by the type that the job declares for it.
 _OPTION_TYPES: dict[str, tuple[Callable[[str], Any], str]] = {
     "str": (str, "TEXT"),
@@ -43,26 +51,45 @@ _OPTION_TYPES: dict[str, tuple[Callable[[str], Any], str]] = {
     "YearMonth": (_month, "YYYY-MM"),
     "BoundingBox": (_area, "SOUTH,NORTH,WEST,EAST"),
     "Sequence[str]": (_names, "A,B,..."),
+    "Sequence[BoostSettings]": (_trials, "DEPTH:TREES:RATE,..."),
 }
 
 
+def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    read, shape = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
+    parser.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=read,
+        metavar=shape,
+        default=parameter.default,
+        help="default: %(default)s",
+    )
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
-    parser.add_argument("--data", required=True, help="the folder with the input tables")
+    publishes = parameters.get("warehouse")
+    parser.add_argument("--data", help="the folder with the input tables")
+    parser.add_argument(
+        "--loaded",
+        type=_names,
+        default=[],
+        metavar="A,B,...",
+        help=f"input tables to read as loaded into the warehouse: {', '.join(LOADED_AS)}",
+    )
     parser.add_argument("--output", help="a new folder for the result; without it, show some rows")
-    if "warehouse" in parameters:
-        parser.add_argument("--warehouse", help="where to publish; without it, make a trial run")
-        parser.add_argument("--database", default="millrace", help="default: %(default)s")
-    for name, parameter in parameters.items():
-        if parameter.kind is parameter.KEYWORD_ONLY:
-            read, shape = _OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
-            parser.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=read,
-                metavar=shape,
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+    parser.add_argument(
+        "--warehouse",
+        required=publishes is not None and publishes.default is publishes.empty,
+        help="where tables are published; without it, make a trial run",
+    )
+    parser.add_argument("--database", default="millrace", help="default: %(default)s")
+    for parameter in parameters.values():
+        if parameter.annotation == "FlightFilter":
+            for field in inspect.signature(FlightFilter).parameters.values():
+                _add_option(parser, field)
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            _add_option(parser, parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -79,16 +106,25 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
-    job, data_dir, output = (options.pop(name) for name in ("job", "data", "output"))
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
+    job, inputs, loaded, output, root, database = map(
+        options.pop, ("job", "data", "loaded", "output", "warehouse", "database")
+    )
+    if not (root if loaded else inputs):
+        parser.error("give --data, or --loaded together with --warehouse")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
 
-    spark = build_session()
-    database = options.pop("database", None)
-    if options.get("warehouse"):
-        options["warehouse"] = Warehouse(spark, options["warehouse"], database)
-    result = job(spark, data_dir, **options)
+    spark, parameters = build_session(), inspect.signature(job).parameters
+    warehouse = Warehouse(spark, root, database) if root else None
+    if "warehouse" in parameters:
+        options["warehouse"] = warehouse
+    if "only" in parameters:
+        options["only"] = FlightFilter(
+            *map(options.pop, inspect.signature(FlightFilter).parameters)
+        )
+    result = job(spark, LoadedTables(warehouse, loaded, inputs) if loaded else inputs, **options)
     if output:
         result.write.parquet(output)
     else:

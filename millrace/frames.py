@@ -37,6 +37,11 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def no_rows(df: DataFrame) -> DataFrame:
+    """An empty batch DataFrame with the columns of `df`, which may be a stream."""
+    return small_frame(df.sparkSession, [], df.schema)
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that must be small, and fail instead of truncating it if it is not."""
     rows = df.limit(limit + 1).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnLike, as_column, figures_as_rows
 from millrace.functions.numeric import indicator, rounded_share
-from millrace.operators.joins import salted_join
+from millrace.operators.joins import Lookup, salted_join
 
 # Total minutes above which a subscriber counts as a binge watcher.
 BINGE_TOTAL_MINUTES = 500
@@ -136,3 +136,30 @@ def engagement_features(history: DataFrame) -> DataFrame:
         F.try_divide(F.length(span) - 1, active_days - 1).alias("mean_days_between"),
         "devices_used",
     )
+
+
+def completion_share(viewings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user and month: the titles watched, those of known length, and those watched to the end.
+
+    A title is complete once the month's positive minutes on all devices reach its length, which is
+    the greatest positive one in the catalogue.
+    """
+    minutes, length = F.col("watch_duration_minutes"), F.col("duration_minutes")
+    lengths = movies.where(length > 0).groupBy("movie_id").agg(F.max(length).alias("length"))
+    titles = (
+        viewings.dropna(subset=["user_id", "movie_id", "watch_date"])
+        .groupBy("user_id", F.trunc("watch_date", "month").alias("month"), "movie_id")
+        .agg(F.sum(F.when(minutes > 0, minutes)).alias("minutes"))
+    )
+    completed = F.count_if(F.round("minutes", MINUTE_PLACES) >= F.round("length", MINUTE_PLACES))
+    return (
+        Lookup(lengths, "movie_id")
+        .join(titles, "left")
+        .groupBy("user_id", "month")
+        .agg(
+            F.count("*").alias("titles_watched"),
+            F.count("length").alias("titles_measured"),
+            completed.alias("titles_completed"),
+            F.try_divide(completed, F.count("length")).alias("completion_share"),
+        )
+    )

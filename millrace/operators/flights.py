@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnLike
+from millrace.functions.columns import ColumnLike, figures_as_rows
 from millrace.functions.numeric import finite, indicator, round_half_even
 from millrace.functions.times import year_month
 
@@ -15,8 +19,9 @@ from millrace.functions.times import year_month
 ON_TIME_MINUTES = 15
 # Means of load factors are compared at this many decimals when routes are ranked.
 LOAD_PLACES = 9
+ROUTE_SEPARATOR = " - "
 
-# The cleaned flight view is kept as SQL, so that it can also be stored in the catalog.
+# The cleaned flight view is kept as SQL, so that it can be stored in the catalog.
 IS_COMPLETED = "cancelled = 0 AND diverted = 0"
 CLEAN_FLIGHT_COLUMNS = (
     """CASE WHEN flight_year BETWEEN 1 AND 9999 AND flight_month BETWEEN 1 AND 12 THEN
@@ -34,16 +39,43 @@ CLEAN_FLIGHT_COLUMNS = (
 )
 
 
-def clean_flights(raw: DataFrame) -> DataFrame:
-    """Completed flights with their date, null if impossible, and a label for late arrival."""
-    return raw.where(IS_COMPLETED).selectExpr(*CLEAN_FLIGHT_COLUMNS)
+@dataclass(frozen=True)
+class FlightFilter:
+    """The dashboard's filters: inclusive dates, carriers, and routes such as "AAA - BBB"."""
+
+    first_date: dt.date | None = None
+    last_date: dt.date | None = None
+    carriers: Sequence[str] | None = None
+    routes: Sequence[str] | None = None
+
+    def condition(self) -> Column:
+        """The filters that are set, as tests of stored columns that can reach the scan."""
+
+        def flies(route: str) -> Column:
+            origin, _, dest = route.partition(ROUTE_SEPARATOR)
+            return (F.col("origin") == origin) & (F.col("dest") == dest)
+
+        wanted = F.lit(True)
+        if self.first_date:
+            wanted &= F.col("flight_date") >= self.first_date
+        if self.last_date:
+            wanted &= F.col("flight_date") <= self.last_date
+        if self.carriers is not None:
+            wanted &= F.col("carrier").isin(list(self.carriers))
+        if self.routes is not None:
+            wanted &= reduce(operator.or_, map(flies, self.routes), F.lit(False))
+        return wanted
 
 
 def clean_flights_query(table: str) -> str:
-    """`clean_flights` over a named table, as the text of a view."""
+    """SQL for a table's completed flights, with their date (null if impossible) and late label."""
     return f"SELECT {', '.join(CLEAN_FLIGHT_COLUMNS)} FROM {table} WHERE {IS_COMPLETED}"
 
 
+def _route() -> Column:
+    return F.concat("origin", F.lit(ROUTE_SEPARATOR), "dest").alias("route")
+
+
 def is_on_time() -> Column:
     """Whether a flight arrived on time; null without a delay, which counts as not on time."""
     return F.col("arr_delay_min") <= ON_TIME_MINUTES
@@ -101,25 +133,76 @@ def daily_rolling_mean(
 
 def top_routes(flights: DataFrame, n: int = 15) -> DataFrame:
     """The `n` routes with the highest unweighted mean load factor. Direction matters."""
-    route = F.concat("origin", F.lit(" - "), "dest").alias("route")
     return (
         flights.where(F.col("origin").isNotNull() & F.col("dest").isNotNull())
-        .groupBy(route)
+        .groupBy(_route())
         .agg(F.avg(load_factor()).alias("mean_load_factor"))
         .orderBy(F.round("mean_load_factor", LOAD_PLACES).desc_nulls_last(), "route")
         .limit(n)
     )
 
 
+def _card_sums() -> dict[str, Column]:
+    """What the cards are ratios of. Unlike the cards, these add up from small groups to large."""
+    return {
+        "flights": F.count("*"),
+        "on_time": F.count_if(is_on_time()),
+        "delay": F.sum(F.col("arr_delay_min").cast("double")),
+        "delays": F.count("arr_delay_min"),
+        "cancellations": F.count_if(F.col("cancelled") == 1),
+        "load": F.sum(load_factor()),
+        "loads": F.count(load_factor()),
+    }
+
+
+def _cards(sums: Mapping[str, Column]) -> list[Column]:
+    return [
+        sums["flights"].alias("flights"),
+        (100.0 * sums["on_time"] / sums["flights"]).alias("on_time_pct"),
+        F.try_divide(sums["delay"], sums["delays"]).alias("avg_arr_delay"),
+        (100.0 * sums["cancellations"] / sums["flights"]).alias("cancel_pct"),
+        F.try_divide(sums["load"], sums["loads"]).alias("avg_load_factor"),
+    ]
+
+
 def kpi_cards(flights: DataFrame, by: Sequence[ColumnLike]) -> DataFrame:
     """Per group: on-time and cancelled percentages, mean arrival delay and mean load factor."""
-    return flights.groupBy(*by).agg(
-        F.count("*").alias("flights"),
-        _percent_of_flights(is_on_time()).alias("on_time_pct"),
-        F.avg("arr_delay_min").alias("avg_arr_delay"),
-        _percent_of_flights(F.col("cancelled") == 1).alias("cancel_pct"),
-        F.avg(load_factor()).alias("avg_load_factor"),
+    return flights.groupBy(*by).agg(*_cards(_card_sums()))
+
+
+def kpi_drilldown(flights: DataFrame) -> DataFrame:
+    """The cards by route, origin, destination and weekday, each also by carrier, month or both.
+
+    `all_carriers` and `all_months` mark the rows that span them. Flights are summed once, and only
+    those sums are copied into the sixteen groupings.
+    """
+    sums = _card_sums()
+    month, weekday = F.trunc("flight_date", "month"), F.weekday("flight_date") + 1
+    finest = flights.groupBy(
+        "origin", "dest", "carrier", month.alias("month"), weekday.alias("weekday")
+    )
+    drills = {
+        "route": _route(),
+        "origin": F.col("origin"),
+        "dest": F.col("dest"),
+        "weekday": F.col("weekday").cast("string"),
+    }
+    drill = ["drill_by", "drill_value"]
+    settings = [[*drill, *kept] for kept in (["carrier", "month"], ["carrier"], ["month"], [])]
+    grouped = (
+        finest.agg(*(value.alias(name) for name, value in sums.items()))
+        .select(
+            figures_as_rows(drills, *drill), "carrier", year_month("month").alias("month"), *sums
+        )
+        .groupingSets(settings, *settings[0])
+        .agg(
+            (F.grouping("carrier") == 1).alias("all_carriers"),
+            (F.grouping("month") == 1).alias("all_months"),
+            *_cards({name: F.sum(name) for name in sums}),
+        )
     )
+    keys = [*drill, "all_carriers", "carrier", "all_months", "month"]
+    return grouped.select(*keys, *grouped.drop(*keys).columns)
 
 
 def economics(flights: DataFrame, by: Sequence[ColumnLike]) -> DataFrame:

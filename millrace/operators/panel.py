@@ -96,10 +96,9 @@ def monthly_activity(history: DataFrame, *, detailed: bool = False) -> DataFrame
     return dated.groupBy("user_id", F.trunc("watch_date", "month").alias("month")).agg(*figures)
 
 
-def entity_grid(users: DataFrame, calendar: Calendar) -> DataFrame:
-    """Every distinct user in every month of the calendar."""
-    distinct = _identified(users).select("user_id").distinct()
-    return distinct.select("user_id", F.inline(calendar.months())).drop("month_no")
+def entity_grid(entities: DataFrame, calendar: Calendar) -> DataFrame:
+    """Every row of `entities` in every month of the calendar, with `month_no` and `month`."""
+    return entities.select("*", F.inline(calendar.months()))
 
 
 def _active_months(activity: DataFrame) -> DataFrame:
@@ -116,13 +115,10 @@ def _figure(name: str, months_later: int = 0) -> Column:
 
 
 def fill_activity(users: DataFrame, activity: DataFrame, calendar: Calendar) -> DataFrame:
-    """The `entity_grid` with each month's sessions and minutes, 0 where there were none."""
+    """Every distinct user's sessions and minutes in every month, 0 where there were none."""
     distinct = _identified(users).select("user_id").distinct()
-    return (
-        distinct.join(_active_months(activity), "user_id", "left")
-        .select("*", F.inline(calendar.months()))
-        .select(*_USER_MONTHS, *(_figure(name).alias(name) for name in ROLLING_SUMS.values()))
-    )
+    grid = entity_grid(distinct.join(_active_months(activity), "user_id", "left"), calendar)
+    return grid.select(*_USER_MONTHS, *(_figure(n).alias(n) for n in ROLLING_SUMS.values()))
 
 
 def rolling_sums(

@@ -165,6 +165,23 @@ def moving_average(df: DataFrame, date: str, value: str, n: int = 3) -> DataFram
     return monthly.withColumn(f"ma_{n}", F.avg("monthly_revenue").over(recent))
 
 
+def _margin_figures() -> list[Column]:
+    return [
+        F.sum("sales").alias("total_sales"),
+        F.sum("profit").alias("total_profit"),
+        money_ratio(F.sum("profit"), F.sum("sales")).alias("profit_margin"),
+        F.avg("discount").alias("avg_discount"),
+    ]
+
+
+def quarterly_margins(df: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    """Lines, sales, profit, margin and mean discount per group and quarter, with losses marked."""
+    is_loss = (F.round(F.sum("profit"), MONEY_PLACES) < 0).eqNullSafe(True)
+    return df.groupBy(*keys, F.trunc(date, "quarter").alias("year_quarter")).agg(
+        F.count("*").alias("row_count"), *_margin_figures(), is_loss.alias("below_break_even")
+    )
+
+
 def margin_slices(df: DataFrame, dimensions: Sequence[str], date: str) -> DataFrame:
     """Sales, profit, margin and mean discount per quarter, sliced by each dimension in turn.
 
@@ -175,13 +192,7 @@ def margin_slices(df: DataFrame, dimensions: Sequence[str], date: str) -> DataFr
         df.withColumn("year_quarter", F.trunc(date, "quarter"))
         .unpivot(measures, list(dimensions), "slice_by", "slice_value")
         .groupBy("slice_by", "slice_value", "year_quarter")
-        .agg(
-            F.sum("sales").alias("total_sales"),
-            F.sum("profit").alias("total_profit"),
-            money_ratio(F.sum("profit"), F.sum("sales")).alias("profit_margin"),
-            F.avg("discount").alias("avg_discount"),
-            F.count("*").alias("row_count"),
-        )
+        .agg(*_margin_figures(), F.count("*").alias("row_count"))
     )
 
 

@@ -12,6 +12,8 @@ from millrace.operators.ordering import latest, most_recent, over_neighbours
 
 # Ticks are ordered by the collector's clock, then by arrival.
 TICK_ORDER = ("ingestion_time", "tick_id")
+# A candle keeps the place of its first and last tick in that order, so that it can be revised.
+CANDLE_ENDS = ("first_tick", "last_tick")
 QUOTE_FIELDS = ("price_usd", "change_percent_24h", "volume_usd_24h")
 
 # Features of an enriched tick that are copies of a tick's or a bar's column, with null as 0.
@@ -30,13 +32,12 @@ _MINUTES_PER_DAY = DAY // MINUTE
 
 
 def latest_prices(ticks: DataFrame) -> DataFrame:
-    """Each asset's newest tick, priced or not. On a stream the state is one row per asset."""
-    quotes = ticks.select("asset", "tick_id", "ingestion_time", "price_usd")
-    return latest(quotes, ["asset"], TICK_ORDER)
+    """Each asset's newest tick, priced or not."""
+    return latest(ticks, ["asset"], TICK_ORDER)
 
 
 def latest_prices_query(ticks: str) -> str:
-    """`latest_prices` over a named table, as the text of a view."""
+    """The price of each asset's newest tick in a named table, as the text of a view."""
     return f"""
         SELECT asset, newest.tick_id, newest.ingestion_time, newest.price_usd
         FROM (SELECT asset, max(struct({", ".join(TICK_ORDER)}, price_usd)) AS newest
@@ -91,44 +92,30 @@ def prediction_errors(scored: DataFrame, actual: str, predicted: str) -> DataFra
     )
 
 
-def partial_candles(ticks: DataFrame, seconds: int) -> DataFrame:
-    """Candles of some priced ticks, in a form that `merge_candles_query` can combine."""
-    quote = F.struct(*TICK_ORDER, "price_usd")
-    return (
-        ticks.where(F.col("price_usd").isNotNull())
-        .groupBy("asset", period_start("ingestion_time", seconds).alias("candle_start"))
-        .agg(
-            F.min(quote).alias("first_tick"),
-            F.max("price_usd").alias("high_price"),
-            F.min("price_usd").alias("low_price"),
-            F.max(quote).alias("last_tick"),
-            F.count("*").alias("tick_count"),
-        )
+def tick_candles(ticks: DataFrame, seconds: int) -> DataFrame:
+    """Each priced tick as a candle of its own, for the interval of `seconds` that it falls in."""
+    return ticks.where(F.col("price_usd").isNotNull()).select(
+        "asset",
+        period_start("ingestion_time", seconds).alias("candle_start"),
+        *(F.col("price_usd").alias(f"{part}_price") for part in ("open", "high", "low", "close")),
+        F.lit(1).cast("long").alias("tick_count"),
+        *(F.struct(*TICK_ORDER).alias(name) for name in CANDLE_ENDS),
     )
 
 
-def merge_candles_query(partials: str) -> str:
-    """SQL that merges a table of `partial_candles` into one candle per asset and interval."""
-    return f"""
-        SELECT asset, candle_start,
-               min(first_tick).price_usd AS open_price, max(high_price) AS high_price,
-               min(low_price) AS low_price, max(last_tick).price_usd AS close_price,
-               sum(tick_count) AS tick_count
-        FROM {partials}
-        GROUP BY asset, candle_start"""
-
-
-def ohlc(ticks: DataFrame, seconds: int) -> DataFrame:
-    """One candle per asset and interval of `seconds` that has a priced tick."""
-    return partial_candles(ticks, seconds).select(
-        "asset",
-        "candle_start",
-        F.col("first_tick.price_usd").alias("open_price"),
-        "high_price",
-        "low_price",
-        F.col("last_tick.price_usd").alias("close_price"),
-        "tick_count",
-    )
+def merge_candles(candles: DataFrame) -> DataFrame:
+    """One candle per asset and interval, from any number of `tick_candles` or of merged ones."""
+    figures = {
+        "open_price": F.min_by("open_price", "first_tick"),
+        "high_price": F.max("high_price"),
+        "low_price": F.min("low_price"),
+        "close_price": F.max_by("close_price", "last_tick"),
+        "tick_count": F.sum("tick_count"),
+        "first_tick": F.min("first_tick"),
+        "last_tick": F.max("last_tick"),
+    }
+    keys = [name for name in candles.columns if name not in figures]
+    return candles.groupBy(*keys).agg(*(value.alias(name) for name, value in figures.items()))
 
 
 def _add_last_minute(quotes: DataFrame, series: WindowSpec) -> DataFrame:

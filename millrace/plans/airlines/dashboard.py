@@ -1,4 +1,7 @@
-"""The figures behind the airline dashboard. Cancelled flights and repeated rows count."""
+"""The figures behind the airline dashboard. Cancelled flights and repeated rows count.
+
+Every card and chart takes the same filters as `only`, and they are applied while scanning.
+"""
 
 from __future__ import annotations
 
@@ -9,29 +12,31 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import year_month
 from millrace.operators import distribution, flights
+from millrace.operators.flights import FlightFilter
 from millrace.plans.jobs import job
 from millrace.session import concurrently
 from millrace.sources.files import write_csv
-from millrace.sources.tables import read_table
+from millrace.sources.tables import Inputs, read_table
 from millrace.sources.warehouse import Warehouse
 
 DELAY = "arr_delay_min"
 # Arrival delays within these inclusive bounds, in minutes, count as near schedule.
 NEAR_SCHEDULE = (-5, 15)
-KPI_TABLE = "airline_kpis"
+KPI_TABLE, DRILLDOWN_TABLE = "airline_kpis", "airline_kpi_drilldown"
+ALL_FLIGHTS = FlightFilter()
 
 
-def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flight_ops")
+def _flights(spark: SparkSession, data_dir: Inputs, only: FlightFilter) -> DataFrame:
+    return read_table(spark, data_dir, "flight_ops").where(only.condition())
 
 
 @job
 def airline_kpi_export(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish each flight's punctuality, load, yield and unit cost as a table and as CSV."""
     warehouse = warehouse or Warehouse.trial(spark)
-    kpis = flights.flight_kpis(_flights(spark, data_dir))
+    kpis = flights.flight_kpis(_flights(spark, data_dir, ALL_FLIGHTS))
     folder = warehouse.new_version("exports", KPI_TABLE)
     table, _ = concurrently(
         spark, lambda: warehouse.replace_table(KPI_TABLE, kpis), lambda: write_csv(kpis, folder)
@@ -41,37 +46,47 @@ def airline_kpi_export(
 
 
 @job
-def carrier_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_on_time_rate(
+    spark: SparkSession, data_dir: Inputs, *, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """Each carrier's on-time percentage."""
-    return flights.on_time_rate(_flights(spark, data_dir), "carrier")
+    return flights.on_time_rate(_flights(spark, data_dir, only), "carrier")
 
 
 @job
-def daily_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_delay_trend(
+    spark: SparkSession, data_dir: Inputs, *, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """The mean arrival delay per day, and its seven-day rolling mean."""
     return flights.daily_rolling_mean(
-        _flights(spark, data_dir), "flight_date", DELAY, "avg_arr_delay", "rolling_avg_delay"
+        _flights(spark, data_dir, only), "flight_date", DELAY, "avg_arr_delay", "rolling_avg_delay"
     )
 
 
 @job
-def delay_histogram(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
+def delay_histogram(
+    spark: SparkSession, data_dir: Inputs, *, bins: int = 50, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """Arrival delays counted in equal-width bins."""
-    return distribution.histogram(_flights(spark, data_dir), DELAY, bins, count="flights")
+    return distribution.histogram(_flights(spark, data_dir, only), DELAY, bins, count="flights")
 
 
 @job
-def delay_density(spark: SparkSession, data_dir: str, *, points: int = 200) -> DataFrame:
+def delay_density(
+    spark: SparkSession, data_dir: Inputs, *, points: int = 200, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """A smooth density curve of arrival delays."""
-    return distribution.density(_flights(spark, data_dir), DELAY, points, at="delay_min")
+    return distribution.density(_flights(spark, data_dir, only), DELAY, points, at="delay_min")
 
 
 @job
-def airline_chart_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_chart_annotations(
+    spark: SparkSession, data_dir: Inputs, *, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """The share of flights near schedule, and the ends of the cost-revenue break-even line."""
     in_range, share = distribution.share_in_range(DELAY, *NEAR_SCHEDULE)
     least, greatest = distribution.joint_extent(["cost_usd", "revenue_usd"])
-    return _flights(spark, data_dir).agg(
+    return _flights(spark, data_dir, only).agg(
         F.count("*").alias("flights"),
         in_range.alias("flights_in_range"),
         share.alias("percent_in_range"),
@@ -81,9 +96,11 @@ def airline_chart_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def top_routes_by_load(spark: SparkSession, data_dir: str, *, n: int = 15) -> DataFrame:
+def top_routes_by_load(
+    spark: SparkSession, data_dir: Inputs, *, n: int = 15, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """The routes with the highest mean load factor."""
-    return flights.top_routes(_flights(spark, data_dir), n)
+    return flights.top_routes(_flights(spark, data_dir, only), n)
 
 
 def _by_carrier_and_month(figures: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
@@ -92,22 +109,43 @@ def _by_carrier_and_month(figures: Callable[..., DataFrame], rows: DataFrame) ->
 
 
 @job
-def airline_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_kpi_cards(
+    spark: SparkSession, data_dir: Inputs, *, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """On-time share, mean delay, cancellations and load for every carrier and month."""
-    return _by_carrier_and_month(flights.kpi_cards, _flights(spark, data_dir))
+    return _by_carrier_and_month(flights.kpi_cards, _flights(spark, data_dir, only))
 
 
 @job
-def airline_economics_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def airline_kpi_drilldown(
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    only: FlightFilter = ALL_FLIGHTS,
+) -> DataFrame:
+    """Publish the four cards by route, airport and weekday, for every carrier and month filter."""
+    warehouse = warehouse or Warehouse.trial(spark)
+    return warehouse.replace_table(
+        DRILLDOWN_TABLE, flights.kpi_drilldown(_flights(spark, data_dir, only))
+    )
+
+
+@job
+def airline_economics_trend(
+    spark: SparkSession, data_dir: Inputs, *, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """Completion, revenue, yield, unit cost and satisfaction for every carrier and month."""
-    return _by_carrier_and_month(flights.economics, _flights(spark, data_dir))
+    return _by_carrier_and_month(flights.economics, _flights(spark, data_dir, only))
 
 
 @job
-def cost_revenue_grid(spark: SparkSession, data_dir: str, *, bins: int = 50) -> DataFrame:
+def cost_revenue_grid(
+    spark: SparkSession, data_dir: Inputs, *, bins: int = 50, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """The scatter of cost against revenue as grid cells, with their losses and mean unit cost."""
     return distribution.scatter_grid(
-        flights.flight_kpis(_flights(spark, data_dir)),
+        flights.flight_kpis(_flights(spark, data_dir, only)),
         "revenue_usd",
         "cost_usd",
         bins,
@@ -118,7 +156,9 @@ def cost_revenue_grid(spark: SparkSession, data_dir: str, *, bins: int = 50) ->
 
 
 @job
-def route_delay_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_delay_quartiles(
+    spark: SparkSession, data_dir: Inputs, *, only: FlightFilter = ALL_FLIGHTS
+) -> DataFrame:
     """The box-plot figures of arrival delay for every route."""
-    routed = _flights(spark, data_dir).where(F.isnotnull("origin") & F.isnotnull("dest"))
+    routed = _flights(spark, data_dir, only).where(F.isnotnull("origin") & F.isnotnull("dest"))
     return distribution.box_plot(routed, ["origin", "dest"], DELAY, name="delay", count="flights")

@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import ml
-from millrace.operators.flights import IS_COMPLETED, clean_flights
+from millrace.operators.flights import IS_COMPLETED, clean_flights_query
+from millrace.plans.airlines import loading
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish
-from millrace.sources.tables import read_table
+from millrace.session import concurrently
+from millrace.sources import landing
+from millrace.sources.tables import Inputs, table_query
 from millrace.sources.warehouse import Warehouse
 
-CLEANED_VIEW = "completed_flights"
+COMPLETED_VIEW = "completed_flights"
+IS_LATE = "is_arrival_delayed"
 
 REGRESSION_FEATURES = ("carrier", "day_of_week", "dep_delay", "distance")
 # The arrival delay defines the classifier's label, so it must never be among these.
@@ -27,47 +31,81 @@ CLASSIFIER_FEATURES = (
     "distance",
     "day_of_week",
 )
-# Single days and small airports have few flights, so their weights get a standard normal prior.
+# Small airports have few flights, so the weights of levels get a standard normal prior.
 LEVEL_PENALTY = 1.0
 CLUSTER_FEATURES = ("dep_delay", "arr_delay", "distance")
+CLUSTERS = 5
 
 
-def _completed_flights(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """Replace the cleaned view that all three models train on, and check that it can be found."""
-    reports = read_table(warehouse.spark, data_dir, "ontime_flights", F.expr(IS_COMPLETED))
-    warehouse.replace_view(CLEANED_VIEW, clean_flights(reports))
-    return warehouse.table(CLEANED_VIEW)
+def _completed_flights(warehouse: Warehouse, data_dir: Inputs, view: str | None) -> DataFrame:
+    """A cleaned view: the one named, which must exist, or else a new one over `ontime_flights`."""
+    if view is None:
+        reports = table_query(warehouse.spark, data_dir, "ontime_flights", IS_COMPLETED)
+        warehouse.replace_view(COMPLETED_VIEW, clean_flights_query(reports))
+    return warehouse.table(view or COMPLETED_VIEW)
 
 
-def _split(flights: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """The model's columns with a holdout mark that equal rows share."""
-    columns = [*features, label]
+def _split(flights: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some columns with a holdout mark that equal rows share."""
     return flights.select(*columns).withColumn(IS_HOLDOUT, ml.hash_holdout(columns))
 
 
+def _has_both_delays() -> Column:
+    return F.isnotnull("dep_delay") & F.isnotnull("arr_delay")
+
+
+def _replace_regression(warehouse: Warehouse, rows: DataFrame) -> ml.LinearModel:
+    return train_and_publish(
+        warehouse, "arrival_delay", ml.train_linear, rows, "arr_delay", REGRESSION_FEATURES
+    )
+
+
+def _replace_classifier(warehouse: Warehouse, rows: DataFrame) -> ml.LogisticModel:
+    train = partial(ml.train_logistic, level_penalty=LEVEL_PENALTY)
+    return train_and_publish(warehouse, "late_arrival", train, rows, IS_LATE, CLASSIFIER_FEATURES)
+
+
+def _replace_clusters(warehouse: Warehouse, rows: DataFrame, k: int = CLUSTERS) -> ml.ClusterModel:
+    model = ml.train_kmeans(rows.where(_has_both_delays()), CLUSTER_FEATURES, k)
+    ml.save_model(warehouse, "flight_clusters", model)
+    warehouse.report("flight_cluster_centres", ml.centroids(model))
+    return model
+
+
 @job
 def arrival_delay_regression(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    view: str | None = None,
 ) -> DataFrame:
-    """Train, evaluate and save a linear model of arrival delay, and apply it to every flight."""
+    """Train, evaluate and save a linear model of arrival delay, and apply it to every flight.
+
+    `view` names a published cleaned view to train on, such as the loader's `ontime_cleaned`.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
-    rows = _split(_completed_flights(warehouse, data_dir), REGRESSION_FEATURES, "arr_delay")
-    model = train_and_publish(
-        warehouse, "arrival_delay", ml.train_linear, rows, "arr_delay", REGRESSION_FEATURES
+    rows = _split(
+        _completed_flights(warehouse, data_dir, view), [*REGRESSION_FEATURES, "arr_delay"]
     )
-    return model.predict(rows)
+    return _replace_regression(warehouse, rows).predict(rows)
 
 
 @job
 def late_arrival_classifier(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    view: str | None = None,
 ) -> DataFrame:
-    """Train, evaluate and save a classifier of late arrivals, and apply it to every flight."""
+    """Train, evaluate and save a classifier of late arrivals, and apply it to every flight.
+
+    The date counts as a trend, so the model does not widen as the days go by.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
-    label = "is_arrival_delayed"
-    rows = _split(_completed_flights(warehouse, data_dir), CLASSIFIER_FEATURES, label)
-    train = partial(ml.train_logistic, level_penalty=LEVEL_PENALTY)
-    model = train_and_publish(warehouse, "late_arrival", train, rows, label, CLASSIFIER_FEATURES)
+    rows = _split(_completed_flights(warehouse, data_dir, view), [*CLASSIFIER_FEATURES, IS_LATE])
+    model = _replace_classifier(warehouse, rows)
     return model.predict(rows).select(
         *rows.columns,
         F.col(model.probability_column).alias("prob_delayed"),
@@ -77,13 +115,57 @@ def late_arrival_classifier(
 
 @job
 def flight_clusters(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, k: int = 5
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    view: str | None = None,
+    k: int = CLUSTERS,
 ) -> DataFrame:
     """Cluster flights by their delays and distance, and give each its cluster's centre."""
     warehouse = warehouse or Warehouse.trial(spark)
-    flights = _completed_flights(warehouse, data_dir).select(*CLUSTER_FEATURES)
-    rows = flights.dropna(subset=["dep_delay", "arr_delay"])
-    model = ml.train_kmeans(rows, CLUSTER_FEATURES, k)
-    ml.save_model(warehouse, "flight_clusters", model)
-    warehouse.report("flight_cluster_centres", ml.centroids(model))
-    return model.predict(rows)
+    rows = _completed_flights(warehouse, data_dir, view).select(*CLUSTER_FEATURES)
+    return _replace_clusters(warehouse, rows, k).predict(rows.where(_has_both_delays()))
+
+
+def model_loaded_flights(warehouse: Warehouse) -> DataFrame:
+    """Train and save all three models on the loader's cleaned view, and apply them to its rows.
+
+    A missing view is a `LookupError`. An empty one gives no rows and leaves the models as they are.
+    """
+    flights = warehouse.table(loading.CLEANED_VIEW)
+    rows = _split(flights, flights.columns)
+    centroid = {
+        "centroid_id": "long", **{f"centroid_{name}": "double" for name in CLUSTER_FEATURES}
+    }
+    if rows.isEmpty():
+        outputs = {"predicted_arr_delay": "double", "prob_delayed": "double", **centroid}
+        return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in outputs.items()})
+
+    trainers = _replace_regression, _replace_classifier, _replace_clusters
+    regression, classifier, clusters = concurrently(
+        warehouse.spark, *(partial(train, warehouse, rows) for train in trainers)
+    )
+    return clusters.predict(classifier.with_probability(regression.predict(rows))).select(
+        *rows.columns,
+        regression.prediction_column,
+        F.col(classifier.probability_column).alias("prob_delayed"),
+        *(F.when(_has_both_delays(), F.col(name)).alias(name) for name in centroid),
+    )
+
+
+@job
+def ontime_archives_to_models(
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Backfill the on-time archives month by month, then train and apply the three flight models.
+
+    Each month is a load of its own, oldest first, so a backfill that stops keeps its finished
+    months. The oldest is loaded once more at the end, which takes in what landed for it meanwhile.
+    """
+    warehouse = warehouse or Warehouse.trial(spark)
+    archives = landing.monthly_archives(landing.landed_files(spark, data_dir))
+    months = list(loading.archive_months(archives).values())
+    for month in [*months, months[0]] if months else [None]:
+        loading.ontime_monthly_etl(spark, data_dir, warehouse, first_month=month, last_month=month)
+    return model_loaded_flights(warehouse)

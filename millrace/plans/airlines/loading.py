@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import cached
+from millrace import storage
+from millrace.frames import collect_at_most
 from millrace.functions.text import parse_field
 from millrace.operators.flights import clean_flights_query
 from millrace.plans.jobs import job
 from millrace.session import concurrently
 from millrace.sources import archives, landing
 from millrace.sources.files import read_csv, write_csv
-from millrace.sources.landing import YearMonth
+from millrace.sources.landing import LOADED, REJECTED, SKIPPED, YearMonth
+from millrace.sources.tables import LOADED_AS, Inputs
 from millrace.sources.warehouse import Warehouse
 
 # The raw table's columns, each with its header in the reports and its type.
@@ -34,44 +37,89 @@ REPORT_COLUMNS = {
     "distance": ("Distance", "double"),
 }
 
-RAW_TABLE = "ontime_raw"
+RAW_TABLE = LOADED_AS["ontime_flights"]
 REJECTS_TABLE = "ontime_rejects"
 SKIPPED_TABLE = "ontime_skipped_archives"
 LANDED_FILES_TABLE = "ontime_landed_files"
 CLEANED_VIEW = "ontime_cleaned"
 
+# All four tables are partitioned by the month in the archive's name, as YYYY-MM.
+MONTH = "report_month"
+MAX_MONTHS = 10_000
 
-def _typed(records: DataFrame) -> DataFrame:
-    types = {name: type_name for name, (_, type_name) in REPORT_COLUMNS.items()}
-    return records.select(*(parse_field(F.col(name), types[name]).alias(name) for name in types))
 
+def _month_name() -> Column:
+    return F.format_string("%04d-%02d", "archive_year", "archive_month").alias(MONTH)
 
-def _unpack(
+
+def archive_months(monthly: DataFrame) -> dict[str, YearMonth]:
+    """The months that some archives are for, by name, oldest first."""
+    months = monthly.select(_month_name(), "archive_year", "archive_month").distinct()
+    rows = collect_at_most(months.orderBy("archive_year", "archive_month"), MAX_MONTHS, "months")
+    return {name: (year, month) for name, year, month in rows}
+
+
+def _sorted_lines(monthly: DataFrame, *, delete_quotes: bool) -> DataFrame:
+    """A row per line and per skipped archive, with its `outcome`; unless loaded, also with why."""
+    headers = {name: header for name, (header, _) in REPORT_COLUMNS.items()}
+    blocks = archives.read_zipped_blocks(
+        monthly.select("*", _month_name()), delete_quotes=delete_quotes
+    )
+    surplus = F.col("surplus_fields")
+    outcome = F.when(surplus <= 0, LOADED).when(surplus > 0, REJECTED).when(
+        F.col("status") != archives.OK, SKIPPED
+    )
+    reasons = ("file_path", "status", "line", "surplus_fields")
+    return (
+        archives.split_records(blocks, headers, delete_quotes=delete_quotes)
+        .where(outcome.isNotNull())
+        .select(
+            *REPORT_COLUMNS,
+            *(F.when(outcome != LOADED, F.col(name)).alias(name) for name in reasons),
+            outcome.alias("outcome"),
+            MONTH,
+        )
+    )
+
+
+def _replace_months(
     warehouse: Warehouse,
-    monthly: DataFrame,
-    store: Callable[[DataFrame], object],
+    staged: DataFrame,
+    months: Sequence[str],
+    more_tables: Mapping[str, DataFrame],
     *,
-    delete_quotes: bool,
+    keep_others: bool,
 ) -> None:
-    """Unzip once: `store` the usable records, quarantine long ones and list skipped archives."""
-    headers = {name: header for name, (header, _) in REPORT_COLUMNS.items()}
-    with cached(archives.read_zipped_blocks(monthly, delete_quotes=delete_quotes)) as blocks:
-        records = archives.split_records(blocks, headers, delete_quotes=delete_quotes)
-        surplus = F.col("surplus_fields")
-        rejects = records.where(surplus > 0).select("file_path", "line", surplus)
-        skipped = blocks.where(F.col("status") != archives.OK).select("file_path", "status")
-        concurrently(
-            warehouse.spark,
-            lambda: store(records.where(surplus <= 0)),
-            lambda: warehouse.replace_and_count(REJECTS_TABLE, rejects),
-            lambda: warehouse.replace_and_count(SKIPPED_TABLE, skipped),
+    """Replace some months of the tables from stored `_sorted_lines`, and report row counts."""
+    loaded, rejected, skipped = (
+        staged.where(F.col("outcome") == each) for each in landing.OUTCOMES
+    )
+    typed = (
+        parse_field(F.col(name), kind).alias(name) for name, (_, kind) in REPORT_COLUMNS.items()
+    )
+    tables = {
+        RAW_TABLE: loaded.select(*typed, MONTH),
+        REJECTS_TABLE: rejected.select("file_path", "line", "surplus_fields", MONTH),
+        SKIPPED_TABLE: skipped.select("file_path", "status", MONTH),
+        **more_tables,
+    }
+
+    def replace(name: str) -> None:
+        table = warehouse.replace_partitions(
+            name, tables[name], MONTH, months, keep_others=keep_others
         )
+        per_month = dict(sorted(table.groupBy(MONTH).count().collect()))
+        warehouse.report(name, {"row_count": sum(per_month.values())})
+        if name == RAW_TABLE:
+            warehouse.report(f"{RAW_TABLE}_per_month", per_month)
+
+    concurrently(warehouse.spark, *(partial(replace, name) for name in tables))
 
 
 @job
 def ontime_monthly_etl(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     first_month: YearMonth | None = None,
@@ -79,40 +127,43 @@ def ontime_monthly_etl(
 ) -> DataFrame:
     """Land the archives as CSV by month, load the raw table and return the cleaned flight view.
 
-    `first_month` and `last_month` are inclusive `(year, month)` pairs. Lines lose all their double
-    quotes, so one with a comma in a city name becomes too long and is quarantined;
-    `ontime_quoted_csv_load` keeps such lines.
+    `first_month` and `last_month` are inclusive `(year, month)` pairs. A run replaces the months
+    that it lands and keeps all others, so months accumulate and never double.
+
+    Lines lose all their double quotes, so one with a comma in a city name becomes too long and is
+    quarantined; `ontime_quoted_csv_load` keeps such lines.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    files = landing.landed_files(spark, data_dir)
-    folder, by_month = warehouse.new_version("landing", "ontime"), ["archive_year", "archive_month"]
-    _unpack(
-        warehouse,
-        landing.monthly_archives(files, first_month, last_month),
-        lambda records: write_csv(records.select(*REPORT_COLUMNS, *by_month), folder, by_month),
-        delete_quotes=True,
+    monthly = landing.monthly_archives(
+        landing.landed_files(spark, data_dir), first_month, last_month
     )
-    as_text = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
-    landed = read_csv(spark, folder, as_text, multi_line=True)
-    concurrently(
-        spark,
-        lambda: warehouse.replace_and_count(RAW_TABLE, _typed(landed)),
-        lambda: warehouse.replace_and_count(LANDED_FILES_TABLE, landing.list_files(spark, folder)),
+    lines, folder = _sorted_lines(monthly, delete_quotes=True), warehouse.new_version(
+        "landing", "ontime"
+    )
+    months, _ = concurrently(
+        spark, lambda: archive_months(monthly), lambda: write_csv(lines, folder, ["outcome", MONTH])
+    )
+    storage.make_folder(spark, cleaned_folder := f"{folder}/outcome={LOADED}")
+    files = landing.list_files(spark, cleaned_folder)
+    listed = files.withColumn(MONTH, F.regexp_extract("file_path", f"^{MONTH}=([^/]*)", 1))
+    landed = read_csv(spark, folder, lines.schema)
+    _replace_months(warehouse, landed, list(months), {LANDED_FILES_TABLE: listed}, keep_others=True)
+    return warehouse.replace_view(
+        CLEANED_VIEW, clean_flights_query(warehouse.identifier(RAW_TABLE))
     )
-    cleaned = clean_flights_query(warehouse.identifier(RAW_TABLE))
-    return warehouse.replace_view(CLEANED_VIEW, cleaned)
 
 
 @job
 def ontime_quoted_csv_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Replace the raw on-time table straight from the archives, honouring CSV quotes."""
+    """Replace the whole raw on-time table straight from the archives, honouring CSV quotes."""
     warehouse = warehouse or Warehouse.trial(spark)
-    _unpack(
-        warehouse,
-        landing.monthly_archives(landing.landed_files(spark, data_dir)),
-        lambda records: warehouse.replace_and_count(RAW_TABLE, _typed(records)),
-        delete_quotes=False,
+    monthly = landing.monthly_archives(landing.landed_files(spark, data_dir))
+    months, staged = concurrently(
+        spark,
+        lambda: archive_months(monthly),
+        lambda: storage.materialize(_sorted_lines(monthly, delete_quotes=False), ["outcome"]),
     )
-    return warehouse.table(RAW_TABLE)
+    _replace_months(warehouse, staged, list(months), {}, keep_others=False)
+    return warehouse.table(RAW_TABLE).drop(MONTH)

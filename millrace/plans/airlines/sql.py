@@ -110,3 +110,19 @@ SELECT lo + least(floor((revenue_usd - lo) / width), 49) * width AS revenue_usd_
        avg(casm) AS avg_casm
 FROM points
 GROUP BY ALL"""
+
+KPI_DRILLDOWN = f"""
+WITH drilled AS (
+    SELECT *, 'route' AS drill_by, origin || ' - ' || dest AS drill_value FROM flight_ops
+    UNION ALL SELECT *, 'origin', origin FROM flight_ops
+    UNION ALL SELECT *, 'dest', dest FROM flight_ops
+    UNION ALL SELECT *, 'weekday', isodow(flight_date)::VARCHAR FROM flight_ops)
+SELECT drill_by, drill_value, all_carriers, if(all_carriers, NULL, carrier) AS carrier,
+       all_months, if(all_months, NULL, strftime(flight_date, '%Y-%m')) AS month,
+       count(*) AS flights,
+       100 * count(*) FILTER (arr_delay_min <= 15) / count(*) AS on_time_pct,
+       avg(arr_delay_min) AS avg_arr_delay,
+       100 * count(*) FILTER (cancelled = 1) / count(*) AS cancel_pct,
+       avg({_LOAD_FACTOR}) AS avg_load_factor
+FROM drilled, (VALUES (true), (false)) c(all_carriers), (VALUES (true), (false)) m(all_months)
+GROUP BY 1, 2, 3, 4, 5, 6"""

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from millrace.plans.jobs import job
 from millrace.sources import archives, exports, landing
+from millrace.sources.tables import Inputs
 
 
 @job
-def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_inventory(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Every landed file with its size, and whether its subscription delivery is complete."""
     return landing.file_inventory(landing.landed_files(spark, data_dir))
 
 
 @job
-def ontime_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ontime_archive_audit(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Per monthly archive: whether it opens, its report, and how many lines are short or long."""
     monthly = landing.monthly_archives(landing.landed_files(spark, data_dir))
     blocks = archives.read_zipped_blocks(monthly, delete_quotes=True)
@@ -32,7 +33,7 @@ def ontime_archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def export_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_schema_report(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The columns of every CSV export, with their standard names and inferred types."""
     files = landing.landed_files(spark, data_dir)
     csv_files = landing.csv_exports(files, landing.SUBSCRIPTION, landing.RETAIL)

@@ -10,7 +10,7 @@ from millrace.ml.models import AdditiveModel
 from millrace.operators import bars, volatility
 from millrace.operators.bars import HISTORY_FEATURES, QUOTE_FEATURES
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish, training_rows
-from millrace.sources.tables import read_table
+from millrace.sources.tables import Inputs, read_table
 from millrace.sources.warehouse import Warehouse
 from millrace.storage import materialize
 
@@ -19,32 +19,37 @@ FEATURES = (*HISTORY_FEATURES, *QUOTE_FEATURES)
 DIRECTION, NEXT_CLOSE = "up_next_min", "next_close"
 
 
-def _quoted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def _quoted_bars(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     raw, ticks = (read_table(spark, data_dir, name) for name in ("price_bars", "price_ticks"))
     return bars.clean_bars_with_quotes(raw, ticks, keep_blocks=True)
 
 
-def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars with a full history, their features and labels, stored for the passes of a fit."""
+def _model_rows(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    """The bars with a full history, their features and their labels."""
     complete = bars.price_features(_quoted_bars(spark, data_dir)).dropna(subset=HISTORY_FEATURES)
     rows = complete.select(*BAR_KEY, *FEATURES, DIRECTION, NEXT_CLOSE).fillna(0.0, QUOTE_FEATURES)
-    return materialize(rows.withColumn(IS_HOLDOUT, ml.hash_holdout(BAR_KEY)))
+    return rows.withColumn(IS_HOLDOUT, ml.hash_holdout(BAR_KEY))
+
+
+def _replace_inputs(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store a model's rows, for the passes of its fit and for the view that explains it."""
+    return warehouse.replace_table(f"{name}_inputs", rows)
 
 
 def _explain(warehouse: Warehouse, name: str, model: AdditiveModel, rows: DataFrame) -> None:
     """Replace the view of each prediction's attributions, and report their held-out means."""
-    inputs = rows.select(*BAR_KEY, *(feature.name for feature in model.features))
-    warehouse.replace_view(f"{name}_explanations", ml.explain_predict(model, inputs))
+    explained = ml.explain_predict_query(model, warehouse.identifier(f"{name}_inputs"), BAR_KEY)
+    warehouse.replace_view(f"{name}_explanations", explained)
     warehouse.report(f"{name}_importance", ml.feature_importance(model, rows.where(IS_HOLDOUT)))
 
 
 @job
 def price_direction_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Train and save a model of whether the next bar closes higher, and mark its hits."""
     warehouse, name = warehouse or Warehouse.trial(spark), "price_direction"
-    rows = _model_rows(spark, data_dir)
+    rows = _replace_inputs(warehouse, name, _model_rows(spark, data_dir))
     model = train_and_publish(warehouse, name, ml.train_logistic, rows, DIRECTION, FEATURES)
     hit_rate = ml.evaluate(model).select("holdout_rows", F.col("accuracy").alias("hit_rate"))
     warehouse.report(f"{name}_hit_rate", hit_rate)
@@ -62,21 +67,21 @@ def price_direction_model(
 
 @job
 def direction_threshold_tuning(
-    spark: SparkSession, data_dir: str, *, metric: str = "f1_score"
+    spark: SparkSession, data_dir: Inputs, *, metric: str = "f1_score"
 ) -> DataFrame:
     """The direction model's held-out outcomes at every threshold, with the best one marked."""
-    rows = _model_rows(spark, data_dir)
+    rows = materialize(_model_rows(spark, data_dir))
     model = ml.train_logistic(training_rows(rows), DIRECTION, FEATURES)
     return ml.tune_threshold(model, rows.where(IS_HOLDOUT), metric)
 
 
 @job
 def next_close_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Train, evaluate and save a linear model of the next bar's close; apply it to every bar."""
     warehouse = warehouse or Warehouse.trial(spark)
-    rows = _model_rows(spark, data_dir)
+    rows = _replace_inputs(warehouse, NEXT_CLOSE, _model_rows(spark, data_dir))
     model = train_and_publish(warehouse, NEXT_CLOSE, ml.train_linear, rows, NEXT_CLOSE, FEATURES)
     _explain(warehouse, NEXT_CLOSE, model, rows)
     return model.predict(rows).select(*BAR_KEY, NEXT_CLOSE, IS_HOLDOUT, model.prediction_column)
@@ -84,7 +89,7 @@ def next_close_model(
 
 @job
 def volatility_cluster_forecast(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """At every bar, the probability that the next fifteen bars are a spell of high volatility.
 
@@ -92,9 +97,10 @@ def volatility_cluster_forecast(
     trained on the earlier part of each asset's history and evaluated on the later part.
     """
     warehouse, name = warehouse or Warehouse.trial(spark), "volatility_spell"
-    realized = materialize(volatility.realized_volatility(_quoted_bars(spark, data_dir)))
+    realized = volatility.realized_volatility(_quoted_bars(spark, data_dir))
     split = F.col("data_split")
-    rows = volatility.label_spells(realized).withColumn(IS_HOLDOUT, split == "holdout")
+    labelled = volatility.label_spells(realized).withColumn(IS_HOLDOUT, split == "holdout")
+    rows = _replace_inputs(warehouse, name, labelled)
     usable = rows.where(split != "gap")
     model = train_and_publish(
         warehouse, name, ml.train_logistic, usable, "is_spell", volatility.SPELL_FEATURES

@@ -11,7 +11,7 @@ from millrace.functions.numeric import or_zero
 from millrace.operators import bars, quality
 from millrace.plans.jobs import job
 from millrace.sources.files import clustered
-from millrace.sources.tables import read_table
+from millrace.sources.tables import Inputs, read_table
 from millrace.sources.warehouse import Warehouse
 from millrace.storage import materialize
 
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 CURATED_TABLE = "price_history"
 # An asset needs at least this many ticks to be worth training on.
 ENOUGH_TICKS = 10
+# A warning names at most this many assets; the report has them all.
+NAMED_ASSETS = 20
 # The bar columns whose completeness is checked, under their names in the report.
 CHECKED_COLUMNS = {
     "close": "close_price",
@@ -30,7 +32,7 @@ CHECKED_COLUMNS = {
 }
 
 
-def _raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw_bars(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     return read_table(spark, data_dir, "price_bars")
 
 
@@ -48,30 +50,35 @@ def input_completeness(raw: DataFrame, ticks: DataFrame) -> DataFrame:
     return counts.withColumn("too_few_ticks", F.col("streaming_count") < ENOUGH_TICKS)
 
 
-def warn_about_thin_assets(totals: dict[str, int]) -> None:
-    """Log a warning if the `totals_over_assets` of `input_completeness` show too few ticks."""
-    if totals["too_few_ticks"]:
-        log.warning("%d assets have fewer than %d ticks", totals["too_few_ticks"], ENOUGH_TICKS)
+def _warn_about_thin_assets(completeness: DataFrame) -> None:
+    thin = completeness.where("too_few_ticks")
+    if thinnest := [
+        row.asset for row in thin.orderBy("streaming_count", "asset").take(NAMED_ASSETS)
+    ]:
+        count = thin.count() if len(thinnest) == NAMED_ASSETS else len(thinnest)
+        log.warning(
+            "%d assets have fewer than %d ticks; the thinnest are %s", count, ENOUGH_TICKS, thinnest
+        )
 
 
 @job
-def price_input_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_input_completeness(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Whether each asset's bars are filled and enough of its ticks have arrived to train on."""
     ticks = read_table(spark, data_dir, "price_ticks")
     report = materialize(input_completeness(_raw_bars(spark, data_dir), ticks))
-    warn_about_thin_assets(totals_over_assets(report))
+    _warn_about_thin_assets(report)
     return report
 
 
 @job
-def bar_series_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_series_checks(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each asset's missing minutes, duplicates, negative prices, zero volumes and disorder."""
     return bars.series_checks(_raw_bars(spark, data_dir))
 
 
 @job
 def price_history_curation(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Report the raw history's faults, then replace the curated table.
 
@@ -82,23 +89,23 @@ def price_history_curation(
     warehouse.report("price_history_checks", totals_over_assets(bars.series_checks(raw)))
     curated = bars.curate_bars(raw)
     laid_out = clustered(curated, ["bar_date"], ["close_price", "volume"])
-    return warehouse.replace_table(CURATED_TABLE, laid_out, ["bar_date"]).select(*curated.columns)
+    return warehouse.replace_table(CURATED_TABLE, laid_out, "bar_date").select(*curated.columns)
 
 
 @job
-def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_features(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Returns, lags, volatility, rolling figures and next-bar labels at every clean bar."""
     return bars.price_features(bars.clean_bars(_raw_bars(spark, data_dir))).drop("volume")
 
 
 @job
-def bar_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_live_features(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Every clean bar with the live price and daily change last known when it closed."""
     ticks = read_table(spark, data_dir, "price_ticks")
     return bars.clean_bars_with_quotes(_raw_bars(spark, data_dir), ticks).drop("volume")
 
 
 @job
-def price_change_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_change_kpis(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Price change over 1, 5 and 60 minutes, volatility and the volume trend at every clean bar."""
     return bars.price_kpis(bars.clean_bars(_raw_bars(spark, data_dir))).drop("volume")

@@ -6,8 +6,6 @@ again on the same warehouse, it goes on where it stopped, and loses and repeats
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,18 +13,29 @@ from millrace.functions.times import MINUTE, utc_date
 from millrace.operators import ticks
 from millrace.operators.joins import Lookup
 from millrace.plans.jobs import job
-from millrace.sources.tables import FILES_PER_BATCH, SCHEMAS, read_table, stream_table, table_query
-from millrace.sources.warehouse import BATCH_ID, Warehouse
-from millrace.streaming.consumer import relay
-from millrace.streaming.messages import read_messages, to_messages
-from millrace.streaming.runner import append_batches, append_stream, follow_table, for_each_batch
-
-MESSAGES_TABLE, TICKS_TABLE = "tick_messages", "streamed_ticks"
+from millrace.plans.prices.enrichment import INGESTION_DATE, append_enriched_ticks
+from millrace.sources.tables import (
+    FILES_PER_BATCH,
+    LOADED_AS,
+    SCHEMAS,
+    Inputs,
+    read_table,
+    stream_table,
+    table_query,
+)
+from millrace.sources.warehouse import Warehouse
+from millrace.streaming.consumer import consume_messages, relay
+from millrace.streaming.messages import to_messages
+from millrace.streaming.runner import append_stream, follow_table, merge_stream
+
+MESSAGES_TABLE, TICKS_TABLE = "tick_messages", LOADED_AS["price_ticks"]
 ENRICHED_TABLE = "enriched_ticks"
-LATEST_TABLE = "latest_prices"
-PARTIAL_CANDLES, CANDLES = "partial_candles", "candles"
+LATEST_TABLE, CANDLES = "latest_prices", "candles"
 NEWEST_BARS, COMPARISON_VIEW = "newest_bars", "live_vs_batch"
 
+# The newest prices are kept in this many partitions by asset, of which a batch rewrites only those
+# that it has ticks for. A table that exists must keep its number.
+PRICE_BUCKETS = 16
 CANDLE_SECONDS = 5 * MINUTE
 # How many of the newest ticks show that a feed is alive.
 FRESH_TICKS = 10
@@ -35,26 +44,34 @@ FRESH_TICKS = 10
 @job
 def tick_stream_ingest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     timeout: float | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Carry each quote as a JSON message into a table that is partitioned by ingestion date."""
+    """Carry each quote as a JSON message into a table that is partitioned by ingestion date.
+
+    A message that cannot be parsed is kept in a reject table.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
     schema = SCHEMAS["price_ticks"]
     messages = to_messages(stream_table(spark, data_dir, "price_ticks", files_per_batch), schema)
-    warehouse.ensure_stream_table(MESSAGES_TABLE, messages.schema)
+    warehouse.ensure_table(MESSAGES_TABLE, messages.schema)
 
     def produce(listen_for: float | None) -> None:
         append_stream(messages, warehouse, MESSAGES_TABLE, timeout=listen_for)
 
     def consume(listen_for: float | None) -> None:
-        parsed = read_messages(follow_table(warehouse, MESSAGES_TABLE, files_per_batch), schema)
-        dated = parsed.withColumn("ingestion_date", utc_date("ingestion_time"))
-        by_day = ["ingestion_date"]
-        append_stream(dated, warehouse, TICKS_TABLE, partition_by=by_day, timeout=listen_for)
+        consume_messages(
+            follow_table(warehouse, MESSAGES_TABLE, files_per_batch),
+            schema,
+            warehouse,
+            TICKS_TABLE,
+            day=INGESTION_DATE,
+            day_of="ingestion_time",
+            timeout=listen_for,
+        )
 
     relay(spark, produce, consume, timeout)
     table = warehouse.table(TICKS_TABLE)
@@ -66,7 +83,7 @@ def tick_stream_ingest(
 @job
 def tick_enrichment_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     timeout: float | None = None,
@@ -74,20 +91,22 @@ def tick_enrichment_stream(
 ) -> DataFrame:
     """Append each arriving tick to a table, together with its asset's latest priced bar.
 
-    The bars are looked up once per run; the next run sees newer ones.
+    Bars that land meanwhile reach all later ticks, and a tick waits until its asset has a bar.
     """
-    warehouse = warehouse or Warehouse.trial(spark)
-    bars = ticks.latest_priced_bars(read_table(spark, data_dir, "price_bars"))
-    stream = stream_table(spark, data_dir, "price_ticks", files_per_batch)
-    enrich = partial(ticks.enrich_with_latest, bars=bars)
-    append_batches(stream, enrich, warehouse, ENRICHED_TABLE, timeout=timeout)
-    return warehouse.table(ENRICHED_TABLE).drop(BATCH_ID)
+    return append_enriched_ticks(
+        warehouse or Warehouse.trial(spark),
+        data_dir,
+        ENRICHED_TABLE,
+        lambda enriched: enriched,
+        timeout=timeout,
+        files_per_batch=files_per_batch,
+    )
 
 
 @job
 def latest_price_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     timeout: float | None = None,
@@ -95,22 +114,23 @@ def latest_price_stream(
 ) -> DataFrame:
     """Keep a table of each asset's newest tick. A late tick never replaces a newer one."""
     warehouse = warehouse or Warehouse.trial(spark)
-    newest = ticks.latest_prices(stream_table(spark, data_dir, "price_ticks", files_per_batch))
-    warehouse.ensure_snapshot_table(LATEST_TABLE, newest.schema)
-
-    def publish(prices: DataFrame, _batch_id: int) -> None:
-        warehouse.replace_table(LATEST_TABLE, prices)
-
-    for_each_batch(
-        newest, warehouse, LATEST_TABLE, publish, output_mode="complete", timeout=timeout
+    quotes = stream_table(spark, data_dir, "price_ticks", files_per_batch).select(
+        "asset",
+        "tick_id",
+        "ingestion_time",
+        "price_usd",
+        F.pmod(F.xxhash64("asset"), PRICE_BUCKETS).alias("bucket"),
+    )
+    merge_stream(
+        quotes, ticks.latest_prices, warehouse, LATEST_TABLE, partition_by="bucket", timeout=timeout
     )
-    return warehouse.table(LATEST_TABLE)
+    return warehouse.table(LATEST_TABLE).drop("bucket")
 
 
 @job
 def tick_candles_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     timeout: float | None = None,
@@ -119,19 +139,18 @@ def tick_candles_stream(
     """Keep five-minute candles per asset current. A tick revises its candle however late it is.
 
     A watermark would drop late ticks, and streaming state without one would grow for ever. So each
-    batch appends the candles of its own ticks, and the `candles` view merges them.
+    batch is merged into the stored candles of the days that its ticks belong to.
     """
-    warehouse = warehouse or Warehouse.trial(spark)
-    stream = stream_table(spark, data_dir, "price_ticks", files_per_batch)
-    summarize = partial(ticks.partial_candles, seconds=CANDLE_SECONDS)
-    warehouse.ensure_batch_table(PARTIAL_CANDLES, summarize(stream).schema)
-    merged = ticks.merge_candles_query(warehouse.identifier(PARTIAL_CANDLES))
-    warehouse.replace_view(CANDLES, merged)
-    append_batches(stream, summarize, warehouse, PARTIAL_CANDLES, timeout=timeout)
-    return warehouse.table(CANDLES)
+    warehouse, day = warehouse or Warehouse.trial(spark), "candle_date"
+    quotes = stream_table(spark, data_dir, "price_ticks", files_per_batch)
+    candles = ticks.tick_candles(quotes, CANDLE_SECONDS).withColumn(day, utc_date("candle_start"))
+    merge_stream(
+        candles, ticks.merge_candles, warehouse, CANDLES, partition_by=day, timeout=timeout
+    )
+    return warehouse.table(CANDLES).drop(day, *ticks.CANDLE_ENDS)
 
 
-def replace_comparison_view(warehouse: Warehouse, data_dir: str) -> Lookup:
+def replace_comparison_view(warehouse: Warehouse, data_dir: Inputs) -> Lookup:
     """Store each asset's newest bar and the view that joins all ticks to it; return the bars."""
     newest = ticks.latest_bars(read_table(warehouse.spark, data_dir, "price_bars"))
     bars = Lookup(warehouse.replace_table(NEWEST_BARS, newest), "asset", is_stored=True)
@@ -144,7 +163,7 @@ def replace_comparison_view(warehouse: Warehouse, data_dir: str) -> Lookup:
 
 @job
 def live_vs_batch_view(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the view that shows every live price beside its asset's last historical close."""
     warehouse = warehouse or Warehouse.trial(spark)
@@ -153,13 +172,13 @@ def live_vs_batch_view(
 
 
 @job
-def tick_freshness(spark: SparkSession, data_dir: str, *, n: int = FRESH_TICKS) -> DataFrame:
+def tick_freshness(spark: SparkSession, data_dir: Inputs, *, n: int = FRESH_TICKS) -> DataFrame:
     """Each asset's newest ticks, to check that its feed is alive."""
     recent = ticks.recent_ticks(read_table(spark, data_dir, "price_ticks"), n)
     return recent.select("asset", "recency_rank", "tick_id", "ingestion_time", *ticks.QUOTE_FIELDS)
 
 
 @job
-def tick_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def tick_gap_fill(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """A quote for every asset and minute, reusing the last good one where polls failed."""
     return ticks.fill_forward(read_table(spark, data_dir, "price_ticks"))

@@ -14,15 +14,16 @@ from millrace.operators.joins import Lookup
 from millrace.operators.ticks import ENRICHED_FEATURES
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish
 from millrace.plans.prices import history
+from millrace.plans.prices.enrichment import append_enriched_ticks
 from millrace.plans.prices.live import replace_comparison_view
 from millrace.session import concurrently
-from millrace.sources.tables import FILES_PER_BATCH, read_table, stream_table, table_query
-from millrace.sources.warehouse import BATCH_ID, Warehouse
-from millrace.streaming.runner import append_batches
+from millrace.sources.tables import FILES_PER_BATCH, Inputs, read_table, table_query
+from millrace.sources.warehouse import Warehouse
 
 PRICE_MODEL = "combined_price"
 LABEL = "price_usd"
 LIVE_PREDICTIONS, RECENT_PREDICTIONS = "live_price_predictions", "scored_recent_ticks"
+SCORED_TICKS, PREDICTIONS_VIEW = "scored_ticks", "price_predictions"
 TRAINING_WINDOW = dt.timedelta(days=7)
 # Without an as-of time, training uses every priced tick from this moment on.
 DEFAULT_TRAINING_START = dt.datetime(2025, 11, 23, tzinfo=dt.timezone.utc)
@@ -30,11 +31,11 @@ DEFAULT_TRAINING_START = dt.datetime(2025, 11, 23, tzinfo=dt.timezone.utc)
 RECENT_TICKS = 25
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _inputs(spark: SparkSession, data_dir: Inputs) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "price_ticks"), read_table(spark, data_dir, "price_bars")
 
 
-def _enriched_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def _enriched_ticks(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     quotes, bars = _inputs(spark, data_dir)
     return ticks.enrich_with_latest(quotes, ticks.latest_priced_bars(bars))
 
@@ -83,7 +84,7 @@ def _mean_errors() -> list[Column]:
 @job
 def price_combined_model(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     as_of: dt.datetime | None = None,
@@ -99,13 +100,12 @@ def price_combined_model(
     the saved model is to be explained, or applied to newer bars.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    quotes, bars = _inputs(spark, data_dir)
     totals, enriched = concurrently(
         spark,
-        lambda: history.totals_over_assets(history.input_completeness(bars, quotes)),
+        lambda: history.totals_over_assets(history.price_input_completeness(spark, data_dir)),
         lambda: _enriched_ticks(spark, data_dir),
     )
-    history.warn_about_thin_assets(warehouse.report("price_inputs", totals))
+    warehouse.report("price_inputs", totals)
     model = _replace_model(warehouse, PRICE_MODEL, enriched, _is_held_out(), as_of, ridge)
 
     split = F.when(~_is_usable(as_of), "unused").when(_is_held_out(), "holdout").otherwise("train")
@@ -119,7 +119,10 @@ def price_combined_model(
         "absolute_error",
         "error_percentage",
     )
-    view = warehouse.replace_view("price_predictions", predictions)
+    warehouse.replace_table(SCORED_TICKS, predictions)
+    view = warehouse.replace_view(
+        PREDICTIONS_VIEW, f"SELECT * FROM {warehouse.identifier(SCORED_TICKS)}"
+    )
     span = F.min("ingestion_time").alias("first_tick"), F.max("ingestion_time").alias("last_tick")
     warehouse.report("price_prediction_errors", view.agg(*_mean_errors(), *span))
     return view
@@ -128,7 +131,7 @@ def price_combined_model(
 @job
 def price_model_metrics(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     as_of: dt.datetime | None = None,
@@ -143,7 +146,7 @@ def price_model_metrics(
 
 @job
 def price_explanations(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, top_k: int = 5
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None, *, top_k: int = 5
 ) -> DataFrame:
     """Explain the saved price model's prediction for every tick by its strongest features."""
     enriched = _enriched_ticks(spark, data_dir)
@@ -163,7 +166,7 @@ def price_explanations(
 @job
 def tick_prediction_stream(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     timeout: float | None = None,
@@ -171,22 +174,25 @@ def tick_prediction_stream(
 ) -> DataFrame:
     """Append the saved price model's prediction and its error for each tick as it arrives."""
     warehouse = warehouse or Warehouse.trial(spark)
-    quotes, bars = _inputs(spark, data_dir)
-    priced_bars = ticks.latest_priced_bars(bars)
-    model = _saved_model(warehouse, ticks.enrich_with_latest(quotes, priced_bars))
-    append_batches(
-        stream_table(spark, data_dir, "price_ticks", files_per_batch),
-        lambda batch: _with_errors(model, ticks.enrich_with_latest(batch, priced_bars)),
+    if not ml.has_model(warehouse, PRICE_MODEL):
+        _replace_model(warehouse, PRICE_MODEL, _enriched_ticks(spark, data_dir), _is_held_out())
+    return append_enriched_ticks(
         warehouse,
+        data_dir,
         LIVE_PREDICTIONS,
+        partial(_with_errors, ml.load_model(warehouse, PRICE_MODEL)),
         timeout=timeout,
+        files_per_batch=files_per_batch,
     )
-    return warehouse.table(LIVE_PREDICTIONS).drop(BATCH_ID)
 
 
 @job
 def recent_prediction_errors(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, *, n: int = RECENT_TICKS
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    n: int = RECENT_TICKS,
 ) -> DataFrame:
     """Replace the table of actual against predicted price for each asset's newest ticks."""
     warehouse = warehouse or Warehouse.trial(spark)
@@ -217,7 +223,7 @@ def _cards(recent: DataFrame, newest_bars: Lookup) -> DataFrame:
 
 @job
 def price_dashboard_kpis(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the dashboard's four views, and return each asset's cards.
 

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.frames import cached
 from millrace.plans.jobs import job
 from millrace.session import concurrently
 from millrace.sources import exports, landing
 from millrace.sources.schema import describe_schema, normalize_columns_query, standard_names
-from millrace.sources.tables import column_types
+from millrace.sources.tables import LOADED_AS, Inputs, column_types
 from millrace.sources.warehouse import Warehouse
+from millrace.storage import materialize
 
 RAW_TABLE = "order_lines_raw"
 REJECTS_TABLE = "order_lines_rejects"
-STANDARD_VIEW = "order_lines"
+STANDARD_VIEW = LOADED_AS["store_lines"]
 
 
 def _raw_columns(headers: list[str], declared: dict[str, str]) -> list[exports.ExportColumn]:
@@ -29,7 +29,7 @@ def _raw_columns(headers: list[str], declared: dict[str, str]) -> list[exports.E
 
 @job
 def retail_export_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the order-line exports into a raw table, and return them under standard column names.
 
@@ -39,13 +39,13 @@ def retail_export_load(
     warehouse = warehouse or Warehouse.trial(spark)
     declared = column_types("store_lines")
     files = landing.csv_exports(landing.landed_files(spark, data_dir), landing.RETAIL)
-    with cached(exports.read_export_chunks(files.where("table_name = 'order_lines'"))) as chunks:
-        columns = _raw_columns(exports.header_names(chunks), declared)
-        raw, _ = concurrently(
-            spark,
-            lambda: warehouse.replace_table(RAW_TABLE, exports.typed_records(chunks, columns)),
-            lambda: warehouse.replace_and_count(REJECTS_TABLE, exports.rejected_records(chunks)),
-        )
+    chunks = materialize(exports.read_export_chunks(files.where("table_name = 'order_lines'")))
+    columns = _raw_columns(exports.header_names(chunks), declared)
+    raw, _ = concurrently(
+        spark,
+        lambda: warehouse.replace_table(RAW_TABLE, exports.typed_records(chunks, columns)),
+        lambda: warehouse.replace_and_count(REJECTS_TABLE, exports.rejected_records(chunks)),
+    )
     warehouse.report(f"{RAW_TABLE}_schema", describe_schema(raw))
     renamed = normalize_columns_query(warehouse.identifier(RAW_TABLE), raw.columns)
     view = warehouse.replace_view(STANDARD_VIEW, renamed)

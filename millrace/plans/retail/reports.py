@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 
 from millrace.operators import sales
 from millrace.plans.jobs import job
-from millrace.sources.tables import read_table
+from millrace.plans.retail.loading import retail_export_load
+from millrace.sources.tables import Inputs, LoadedTables, read_table
 from millrace.sources.warehouse import Warehouse
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     return read_table(spark, data_dir, "store_lines")
 
 
 @job
 def retail_kpi_job(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     start: dt.date | None = None,
@@ -38,27 +39,66 @@ def retail_kpi_job(
 
 
 @job
-def west_sub_categories(spark: SparkSession, data_dir: str, *, region: str = "West") -> DataFrame:
+def margin_kpi_job(
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Replace the KPI table of every sub-category's margin by ship mode and quarter.
+
+    `start`, inclusive, and `end`, exclusive, restrict it to a range of order dates.
+    """
+    warehouse, lines = warehouse or Warehouse.trial(spark), _lines(spark, data_dir)
+    if start:
+        lines = lines.where(F.col("order_date") >= start)
+    if end:
+        lines = lines.where(F.col("order_date") < end)
+    margins = sales.quarterly_margins(lines, ["sub_category", "ship_mode"], "order_date")
+    return warehouse.replace_and_count("margin_kpi", margins)
+
+
+@job
+def retail_exports_to_kpis(
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Load the landed order-line exports, then run `margin_kpi_job` on the published view."""
+    warehouse = warehouse or Warehouse.trial(spark)
+    retail_export_load(spark, data_dir, warehouse)
+    return margin_kpi_job(spark, LoadedTables(warehouse), warehouse, start=start, end=end)
+
+
+@job
+def west_sub_categories(
+    spark: SparkSession, data_dir: Inputs, *, region: str = "West"
+) -> DataFrame:
     """The sub-categories sold in one region."""
     return sales.distinct_values(_lines(spark, data_dir), "sub_category", F.col("region") == region)
 
 
 @job
-def ship_mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_mode_counts(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Order lines per ship mode, overall and for technology products."""
     technology = {"technology_order_count": F.col("category") == "Technology"}
     return sales.count_by(_lines(spark, data_dir), ["ship_mode"], "order_count", technology)
 
 
 @job
-def top_profit_customers(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+def top_profit_customers(spark: SparkSession, data_dir: Inputs, *, n: int = 10) -> DataFrame:
     """The most profitable customers."""
     return sales.top_by_sum(_lines(spark, data_dir), "customer_id", "profit", n)
 
 
 @job
 def east_technology_discount(
-    spark: SparkSession, data_dir: str, *, category: str = "Technology", region: str = "East"
+    spark: SparkSession, data_dir: Inputs, *, category: str = "Technology", region: str = "East"
 ) -> DataFrame:
     """The mean discount on one category in one region."""
     chosen = (F.col("category") == category) & (F.col("region") == region)
@@ -66,21 +106,21 @@ def east_technology_discount(
 
 
 @job
-def segment_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_customer_counts(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The number of distinct customers that each segment has served."""
     lines = _lines(spark, data_dir)
     return sales.distinct_count_by(lines, "segment", "customer_id", "unique_customers")
 
 
 @job
-def loss_making_sub_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_making_sub_categories(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The sub-categories that lose money overall."""
     return sales.loss_makers(_lines(spark, data_dir), "sub_category", "profit")
 
 
 @job
 def product_sales_totals(
-    spark: SparkSession, data_dir: str, *, products: Sequence[str] | None = None
+    spark: SparkSession, data_dir: Inputs, *, products: Sequence[str] | None = None
 ) -> DataFrame:
     """Total sales per product, under one name even if it was renamed; optionally of `products`."""
     lines = _lines(spark, data_dir)
@@ -88,14 +128,14 @@ def product_sales_totals(
 
 
 @job
-def top_states_per_region(spark: SparkSession, data_dir: str, *, n: int = 3) -> DataFrame:
+def top_states_per_region(spark: SparkSession, data_dir: Inputs, *, n: int = 3) -> DataFrame:
     """The best-selling states of each region, ties included."""
     return sales.top_n_per_group(_lines(spark, data_dir), "region", "state", "sales", n)
 
 
 @job
 def most_improved_sub_categories(
-    spark: SparkSession, data_dir: str, *, base_year: int = 2016, year: int = 2017, n: int = 5
+    spark: SparkSession, data_dir: Inputs, *, base_year: int = 2016, year: int = 2017, n: int = 5
 ) -> DataFrame:
     """The sub-categories whose revenue rose most from one year to another."""
     lines = _lines(spark, data_dir)
@@ -103,14 +143,14 @@ def most_improved_sub_categories(
 
 
 @job
-def best_sub_category_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_sub_category_per_region(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The one sub-category with the highest revenue in each region."""
     return sales.best_per_group(_lines(spark, data_dir), "region", "sub_category", "sales")
 
 
 @job
 def phones_yearly_growth(
-    spark: SparkSession, data_dir: str, *, sub_category: str = "Phones"
+    spark: SparkSession, data_dir: Inputs, *, sub_category: str = "Phones"
 ) -> DataFrame:
     """One sub-category's revenue per year, and its growth over the previous year present."""
     lines = _lines(spark, data_dir).where(F.col("sub_category") == sub_category)
@@ -119,7 +159,7 @@ def phones_yearly_growth(
 
 @job
 def corporate_moving_average(
-    spark: SparkSession, data_dir: str, *, segment: str = "Corporate"
+    spark: SparkSession, data_dir: Inputs, *, segment: str = "Corporate"
 ) -> DataFrame:
     """One segment's monthly revenue with its three-month moving average."""
     lines = _lines(spark, data_dir).where(F.col("segment") == segment)
@@ -127,7 +167,9 @@ def corporate_moving_average(
 
 
 @job
-def margin_slices(spark: SparkSession, data_dir: str, *, sub_category: str = "Tables") -> DataFrame:
+def margin_slices(
+    spark: SparkSession, data_dir: Inputs, *, sub_category: str = "Tables"
+) -> DataFrame:
     """One sub-category's quarterly margin and discount, by region and by ship mode.
 
     If losses follow the discount in both slicings, discounting is the likelier cause.
@@ -137,6 +179,6 @@ def margin_slices(spark: SparkSession, data_dir: str, *, sub_category: str = "Ta
 
 
 @job
-def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_coverage(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The months with orders in each year, to flag years that are unfit for comparison."""
     return sales.year_coverage(_lines(spark, data_dir), "order_date")

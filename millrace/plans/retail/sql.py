@@ -109,3 +109,12 @@ SELECT year(order_date) AS order_year, count(DISTINCT month(order_date)) AS mont
 FROM store_lines
 WHERE order_date IS NOT NULL
 GROUP BY order_year"""
+
+QUARTERLY_MARGINS = """
+SELECT sub_category, ship_mode, date_trunc('quarter', order_date)::DATE AS year_quarter,
+       count(*) AS row_count, sum(sales) AS total_sales, sum(profit) AS total_profit,
+       if(round(total_sales, 4) != 0, total_profit / total_sales, NULL) AS profit_margin,
+       avg(discount) AS avg_discount,
+       coalesce(round(total_profit, 4) < 0, false) AS below_break_even
+FROM store_lines
+GROUP BY sub_category, ship_mode, year_quarter"""

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import astuple
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import ml
+from millrace.frames import small_frame
+from millrace.functions.times import month_number
+from millrace.ml import BoostSettings
 from millrace.ml.models import Classifier
 from millrace.operators.panel import LABEL, PROFILE_COLUMNS, ROLLING_SUMS, Calendar, direct_panel
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish, training_rows
@@ -29,18 +34,27 @@ MODELS = {
     "extended": (ml.train_logistic, EXTENDED_FEATURES),
     "boosted": (ml.train_boosted, EXTENDED_FEATURES),
 }
+# The depths, numbers of trees and learning rates that tuning tries unless it is given others.
+BOOST_TRIALS = (
+    BoostSettings(2, 8, 0.3),
+    BoostSettings(3, 8, 0.3),
+    BoostSettings(3, 8, 0.15),
+    BoostSettings(4, 6, 0.3),
+)
 # The length of an outreach list.
 TOP_RISKS = 20
 
 
+def _in_last_fifth(months: Calendar) -> Column:
+    return ml.sequential_holdout(month_number("month"), months.first, months.length)
+
+
 def _mark_holdout(panel: DataFrame, calendar: Calendar) -> DataFrame:
-    labelled = calendar.labelled()
-    held_out = labelled.tail(ml.holdout_periods(labelled.length))
-    return panel.withColumn(IS_HOLDOUT, F.col("month") >= held_out.start_date())
+    return panel.withColumn(IS_HOLDOUT, _in_last_fifth(calendar.labelled()))
 
 
 def _published_panel(
-    warehouse: Warehouse, data_dir: str, *, extended: bool
+    warehouse: Warehouse, data_dir: Inputs, *, extended: bool
 ) -> tuple[DataFrame, Calendar]:
     users, history, calendar = panel_inputs(warehouse.spark, data_dir)
     panel = direct_panel(users, history, calendar, extended=extended)
@@ -52,7 +66,7 @@ def _published_model(warehouse: Warehouse, rows: DataFrame, name: str) -> Classi
     return train_and_publish(warehouse, f"churn_monthly_{name}", train, rows, LABEL, features)
 
 
-def _baseline(spark: SparkSession, data_dir: str) -> tuple[Classifier, DataFrame]:
+def _baseline(spark: SparkSession, data_dir: Inputs) -> tuple[Classifier, DataFrame]:
     """The baseline model and its panel, last month included, with nothing published."""
     users, history, calendar = panel_inputs(spark, data_dir)
     panel = materialize(direct_panel(users, history, calendar, keep_unlabelled=True))
@@ -67,7 +81,7 @@ def _scored(model: Classifier, rows: DataFrame) -> DataFrame:
 
 @job
 def churn_latest_scores(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the panel, train and save the baseline model, and score the panel's latest month.
 
@@ -87,7 +101,7 @@ def churn_latest_scores(
 
 
 @job
-def churn_top_risk_users(spark: SparkSession, data_dir: str, *, n: int = TOP_RISKS) -> DataFrame:
+def churn_top_risk_users(spark: SparkSession, data_dir: Inputs, *, n: int = TOP_RISKS) -> DataFrame:
     """The users most likely to stay away in the month after the history ends.
 
     A user with several profiles is listed once, at the highest of their probabilities.
@@ -98,7 +112,7 @@ def churn_top_risk_users(spark: SparkSession, data_dir: str, *, n: int = TOP_RIS
 
 
 @job
-def panel_roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_roc_pr_curve(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """ROC and precision-recall points of the baseline model on its held-out months."""
     model, rows = _baseline(spark, data_dir)
     return ml.roc_curve(model, rows.where(IS_HOLDOUT))
@@ -106,7 +120,7 @@ def panel_roc_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def panel_confusion_matrix(
-    spark: SparkSession, data_dir: str, *, threshold: float = 0.5
+    spark: SparkSession, data_dir: Inputs, *, threshold: float = 0.5
 ) -> DataFrame:
     """Actual against predicted churn of the baseline model over the whole panel."""
     model, rows = _baseline(spark, data_dir)
@@ -115,16 +129,17 @@ def panel_confusion_matrix(
 
 @job
 def panel_boosted_scores(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Train and save boosted trees on the extended panel, and score every row of it.
 
-    Reports the metrics, ROC points and confusion matrix of the held-out months.
+    Reports the metrics, both curves and the confusion matrix of the held-out months.
     """
     warehouse = warehouse or Warehouse.trial(spark)
     rows, _ = _published_panel(warehouse, data_dir, extended=True)
     model = _published_model(warehouse, rows, "boosted")
     warehouse.report("churn_monthly_boosted_roc", ml.roc_curve(model))
+    warehouse.report("churn_monthly_boosted_pr", ml.pr_curve(model))
     warehouse.report("churn_monthly_boosted_confusion", ml.confusion_matrix(model))
     shown = "user_id", "month", "r3_sess", LABEL, IS_HOLDOUT, "prob_churn", "yhat"
     return _scored(model, rows).select(*shown)
@@ -132,10 +147,59 @@ def panel_boosted_scores(
 
 @job
 def panel_model_comparison(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Train and save the baseline, extended and boosted models; compare them on later months."""
     warehouse = warehouse or Warehouse.trial(spark)
     rows, _ = _published_panel(warehouse, data_dir, extended=True)
     models = concurrently(spark, *(partial(_published_model, warehouse, rows, m) for m in MODELS))
     return ml.compare_models(dict(zip(MODELS, models, strict=True)))
+
+
+@job
+def panel_boosted_tuning(
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    trials: Sequence[BoostSettings] = BOOST_TRIALS,
+) -> DataFrame:
+    """Choose the boosted model's settings on validation months, refit it, and test it once.
+
+    The last fifth of the training months validate. The trial with the lowest log loss there is
+    refitted on all training months and saved; only that model ever sees the held-out months.
+    """
+    warehouse = warehouse or Warehouse.trial(spark)
+    rows, calendar = _published_panel(warehouse, data_dir, extended=True)
+    months = calendar.labelled()
+    is_late = _in_last_fifth(
+        Calendar(months.first, months.length - ml.holdout_periods(months.length))
+    )
+    sets = {
+        "fit": ~is_late, "validation": is_late & ~F.col(IS_HOLDOUT), "holdout": F.col(IS_HOLDOUT)
+    }
+    sizes = rows.agg(*(F.count_if(member).alias(name) for name, member in sets.items())).first()
+    if not (trials and all(sizes)):
+        raise ml.TrainingError(f"tuning needs trials and rows in all three sets: {sizes.asDict()}")
+
+    def validation_loss(model: Classifier) -> float:
+        return ml.evaluate(model, rows.where(sets["validation"])).first().log_loss
+
+    models = ml.train_boosted_models(rows.where(sets["fit"]), LABEL, EXTENDED_FEATURES, trials)
+    losses = concurrently(spark, *(partial(validation_loss, model) for model in models))
+    best = losses.index(min(losses))
+    refit = partial(ml.train_boosted, settings=trials[best])
+    tuned = train_and_publish(
+        warehouse, "churn_monthly_tuned", refit, rows, LABEL, EXTENDED_FEATURES
+    )
+    tested = ml.evaluate(tuned).select("log_loss", "roc_auc").first()
+    outcomes = [(True, *tested) if i == best else (False, None, None) for i in range(len(trials))]
+    report = [
+        (i + 1, *astuple(trial), *sizes, losses[i], *outcomes[i])
+        for i, trial in enumerate(trials)
+    ]
+    schema = """
+        trial_no bigint, max_depth bigint, trees bigint, learning_rate double, fit_rows bigint,
+        validation_rows bigint, holdout_rows bigint, validation_log_loss double, is_best boolean,
+        holdout_log_loss double, holdout_roc_auc double"""
+    return small_frame(spark, report, schema)

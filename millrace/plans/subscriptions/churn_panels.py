@@ -13,14 +13,14 @@ from millrace.operators.features import MINUTE_PLACES
 from millrace.operators.panel import Calendar
 from millrace.plans.jobs import job
 from millrace.session import concurrently
-from millrace.sources.tables import read_table
+from millrace.sources.tables import Inputs, read_table
 from millrace.sources.warehouse import Warehouse
 
 PANEL_TABLE = "churn_panel"
 
 
 def panel_inputs(
-    spark: SparkSession, data_dir: str, start: dt.date | None = None, end: dt.date | None = None
+    spark: SparkSession, data_dir: Inputs, start: dt.date | None = None, end: dt.date | None = None
 ) -> tuple[DataFrame, DataFrame, Calendar]:
     """The profiles, the raw history, and the calendar that the history spans.
 
@@ -61,7 +61,7 @@ def _replace_in_stages(
 @job
 def churn_panel(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     start: dt.date | None = None,
@@ -80,7 +80,7 @@ def churn_panel(
 @job
 def churn_panel_extended(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     start: dt.date | None = None,
@@ -93,21 +93,21 @@ def churn_panel_extended(
 
 
 @job
-def monthly_activity_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_activity_filled(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Every user's sessions and minutes in every month, with zeros for idle months."""
     users, history, calendar = panel_inputs(spark, data_dir)
     return panel.fill_activity(users, panel.monthly_activity(history), calendar)
 
 
 @job
-def panel_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_label_check(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The churn panel's size, null labels and class balance."""
     return quality.label_check(panel.direct_panel(*panel_inputs(spark, data_dir)), panel.LABEL)
 
 
 @job
 def panel_equivalence_check(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Compare the directly built panel with the staged one, and with one from distinct input rows.
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import ml
+from millrace.frames import small_frame
 from millrace.operators import features
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish
 from millrace.plans.subscriptions import rules
+from millrace.plans.subscriptions.loading import AUDITED_EXPORTS, subscription_export_load
+from millrace.plans.subscriptions.viewing_quality import watch_dedup
 from millrace.session import concurrently
-from millrace.sources.tables import read_table
+from millrace.sources.tables import Inputs, LoadedTables, read_table
 from millrace.sources.warehouse import Warehouse
 
 LABEL = "churn_label"
@@ -43,19 +47,34 @@ PROFILE_TABLE = "churn_profiles"
 FEATURE_TABLE = "churn_features"
 
 
-def _labelled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_profiles(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     return features.label_from_flag(read_table(spark, data_dir, "subscribers"))
 
 
-def _with_features(profiles: DataFrame, data_dir: str, as_of: dt.date) -> DataFrame:
+def _with_features(profiles: DataFrame, data_dir: Inputs, as_of: dt.date) -> DataFrame:
     viewings = rules.best_reports(read_table(profiles.sparkSession, data_dir, "watch_history"))
     return features.assemble_features(profiles, viewings, as_of)
 
 
+def _replace_features(
+    warehouse: Warehouse, labelled: DataFrame, viewings: DataFrame, as_of: dt.date
+) -> DataFrame:
+    profiles = warehouse.replace_table(PROFILE_TABLE, labelled)
+
+    def check_row_count(enhanced: DataFrame) -> None:
+        before, after = concurrently(warehouse.spark, profiles.count, enhanced.count)
+        warehouse.report(FEATURE_TABLE, {"profile_rows": before, "feature_rows": after})
+        if before != after:
+            raise RuntimeError(f"adding features turned {before} profile rows into {after}")
+
+    rows = features.assemble_features(profiles, viewings, as_of)
+    return warehouse.replace_table(FEATURE_TABLE, rows, check=check_row_count)
+
+
 @job
 def churn_feature_table(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     as_of: dt.date = DEFAULT_AS_OF,
@@ -65,21 +84,13 @@ def churn_feature_table(
     The second is published only if it has as many rows as the first.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    profiles = warehouse.replace_table(PROFILE_TABLE, _labelled_profiles(spark, data_dir))
-
-    def check_row_count(enhanced: DataFrame) -> None:
-        before, after = concurrently(spark, profiles.count, enhanced.count)
-        warehouse.report(FEATURE_TABLE, {"profile_rows": before, "feature_rows": after})
-        if before != after:
-            raise RuntimeError(f"adding features turned {before} profile rows into {after}")
-
-    rows = _with_features(profiles, data_dir, as_of)
-    return warehouse.replace_table(FEATURE_TABLE, rows, check=check_row_count)
+    viewings = rules.best_reports(read_table(spark, data_dir, "watch_history"))
+    return _replace_features(warehouse, _labelled_profiles(spark, data_dir), viewings, as_of)
 
 
 @job
 def churn_rate_by_segment(
-    spark: SparkSession, data_dir: str, *, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: Inputs, *, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Churn rates by binge flag, by recency, and by whether age and ratings are missing.
 
@@ -97,7 +108,7 @@ def churn_rate_by_segment(
 
 
 @job
-def churn_top_plan_regions(spark: SparkSession, data_dir: str, *, n: int = 10) -> DataFrame:
+def churn_top_plan_regions(spark: SparkSession, data_dir: Inputs, *, n: int = 10) -> DataFrame:
     """The combinations of plan and country with the highest churn among labelled profiles."""
     profiles = _labelled_profiles(spark, data_dir).where(F.col(LABEL).isNotNull())
     combo = features.feature_cross(["subscription_plan", "country"]).alias("plan_region_combo")
@@ -106,14 +117,33 @@ def churn_top_plan_regions(spark: SparkSession, data_dir: str, *, n: int = 10) -
 
 
 @job
-def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_features(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Each user's active days, longest streak, viewing rhythm and devices, per month."""
     return features.engagement_features(read_table(spark, data_dir, "watch_history"))
 
 
+@job
+def content_completion_share(spark: SparkSession, data_dir: Inputs) -> DataFrame:
+    """The share of titles that each user watched to the end in each month."""
+    history, movies = (read_table(spark, data_dir, name) for name in ("watch_history", "movies"))
+    return features.completion_share(rules.best_reports(history), movies)
+
+
+def _train_and_score(
+    warehouse: Warehouse, name: str, profiles: DataFrame, inputs: Sequence[str], *shown: str
+) -> DataFrame:
+    """Replace a churn model and score all profiles. A user is never on both sides of the split."""
+    rows = profiles.withColumn(IS_HOLDOUT, ml.hash_holdout(["user_id"]))
+    model = train_and_publish(warehouse, name, ml.train_logistic, rows, LABEL, inputs)
+    probability = F.col(model.probability_column).alias("churn_probability")
+    return model.predict(rows).select(
+        "user_id", LABEL, *shown, IS_HOLDOUT, probability, model.prediction_column
+    )
+
+
 @job
 def churn_base_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Train, evaluate and save a logistic churn model on profiles, and score every subscriber.
 
@@ -121,20 +151,34 @@ def churn_base_model(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     profiles = warehouse.replace_table(PROFILE_TABLE, _labelled_profiles(spark, data_dir))
-    rows = profiles.withColumn(IS_HOLDOUT, ml.hash_holdout(["user_id"]))
-    model = train_and_publish(
-        warehouse, "churn_base", ml.train_logistic, rows, LABEL, BASE_FEATURES
-    )
-    probability = F.col(model.probability_column).alias("churn_probability")
-    return model.predict(rows).select(
-        "user_id", LABEL, IS_HOLDOUT, probability, model.prediction_column
-    )
+    return _train_and_score(warehouse, "churn_base", profiles, BASE_FEATURES)
+
+
+@job
+def exports_to_churn_scores(
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    as_of: dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Load the landed exports, build features from them, train the enhanced model and score.
+
+    Each step publishes its tables, and the next one reads those.
+    """
+    warehouse = warehouse or Warehouse.trial(spark)
+    subscription_export_load(spark, data_dir, warehouse, declared=list(AUDITED_EXPORTS))
+    loaded = LoadedTables(warehouse)
+    viewings = watch_dedup(spark, loaded, warehouse)
+    table = _replace_features(warehouse, _labelled_profiles(spark, loaded), viewings, as_of)
+    shown = "plan_region_combo", "total_minutes", "days_since_last_watch"
+    return _train_and_score(warehouse, "churn_enhanced", table, ENHANCED_FEATURES, *shown)
 
 
 @job
 def churn_model_comparison(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     as_of: dt.date = DEFAULT_AS_OF,
@@ -155,3 +199,25 @@ def churn_model_comparison(
     concurrently(spark, *fits)
     saved = {title: ml.load_model(warehouse, name) for title, (name, _) in candidates.items()}
     return ml.compare_models(saved)
+
+
+@job
+def churn_feature_importance(
+    spark: SparkSession, data_dir: Inputs, *, as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Rank the enhanced model's features by how much its log loss rises when refitted without them.
+
+    A feature that the others can stand in for, such as the plan beside its cross, is worth about 0.
+    """
+    enhanced = _with_features(_labelled_profiles(spark, data_dir), data_dir, as_of)
+    training_rows, full, without = ml.losses_without_each(enhanced, LABEL, ENHANCED_FEATURES)
+    ranked = sorted(without, key=lambda name: (full - without[name], name))
+    return small_frame(
+        spark,
+        [
+            (name, training_rows, full, without[name], without[name] - full, rank)
+            for rank, name in enumerate(ranked, 1)
+        ],
+        """feature string, training_rows bigint, full_log_loss double, log_loss_without double,
+           importance double, importance_rank bigint""",
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +16,24 @@ from millrace.plans.jobs import job
 from millrace.plans.subscriptions import rules
 from millrace.session import concurrently
 from millrace.sources import exports, landing
-from millrace.sources.schema import safe_identifier
-from millrace.sources.tables import column_types
+from millrace.sources.schema import safe_column_names, safe_identifier
+from millrace.sources.tables import Inputs, column_types
 from millrace.sources.warehouse import Warehouse
 from millrace.storage import materialize
 
 # The exports that the audit reads, and the input table whose columns each of them has.
 AUDITED_EXPORTS = {"users": "subscribers", "movies": "movies", "watch_history": "watch_history"}
 
+# The report that names the table of every export loaded so far.
+_EXPORTS = "subscription_exports"
+
 
 def export_table(table_name: str) -> str:
     """The warehouse table that holds an export."""
     return f"export_{safe_identifier(table_name)}"
 
 
-def _checked_files(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> DataFrame:
+def _checked_files(spark: SparkSession, data_dir: Inputs, warehouse: Warehouse) -> DataFrame:
     """The exports, with `is_loaded` telling whether their delivery is complete."""
     files = landing.csv_exports(landing.landed_files(spark, data_dir), landing.SUBSCRIPTION)
     incomplete = landing.incomplete_deliveries(files)
@@ -50,27 +54,58 @@ def _load_export(
     return warehouse.replace_table(export_table(table_name), records)
 
 
+def _declared_columns(table_name: str) -> list[exports.ExportColumn]:
+    declared = column_types(AUDITED_EXPORTS[table_name])
+    return [exports.ExportColumn(name, name, kind) for name, kind in declared.items()]
+
+
+def _inferred_columns(chunks: DataFrame) -> dict[str, list[exports.ExportColumn]]:
+    def named(columns: list[tuple[str, str]]) -> list[exports.ExportColumn]:
+        headers, kinds = zip(*columns, strict=True)
+        return list(map(exports.ExportColumn, headers, safe_column_names(headers), kinds))
+
+    return {name: named(columns) for name, columns in exports.inferred_columns(chunks).items()}
+
+
+def _published_columns(warehouse: Warehouse) -> dict[str, list[exports.ExportColumn]]:
+    """The columns of every export that an earlier load made a table for."""
+    names = warehouse.last_report(_EXPORTS) if warehouse.current_version(
+        "reports", _EXPORTS
+    ) else {}
+    tables = {name: export_table(name) for name in (*names, *AUDITED_EXPORTS)}
+    return {
+        name: [exports.ExportColumn(c, c, kind) for c, kind in warehouse.table(table).dtypes]
+        for name, table in tables.items()
+        if warehouse.has_table(table)
+    }
+
+
 @job
 def subscription_export_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    declared: Sequence[str] = (),
 ) -> DataFrame:
     """Replace one table per export, with inferred types, and account for every file and record.
 
     Deliveries without exactly six CSV files go to `refused_deliveries`, and records of the wrong
-    width to `subscription_rejects`. Row counts are taken from the written tables.
+    width to `subscription_rejects`. A table for which nothing loads any more is emptied. Row counts
+    are taken from the written tables.
+
+    The exports in `declared` (users, movies, watch_history) get their input tables' types.
     """
     warehouse = warehouse or Warehouse.trial(spark)
     files = _checked_files(spark, data_dir, warehouse)
-    sized = files.withColumn("size_bytes", F.length("file_bytes").cast("long")).drop("file_bytes")
     listed, chunks = concurrently(
         spark,
-        lambda: warehouse.replace_table("subscription_files", sized),
+        lambda: warehouse.replace_table("subscription_files", files.drop("file_bytes")),
         lambda: _staged_chunks(files),
     )
-    schemas = {
-        table_name: [exports.ExportColumn(h, safe_identifier(h), kind) for h, kind in columns]
-        for table_name, columns in exports.inferred_columns(chunks).items()
-    }
+    schemas = _published_columns(warehouse) | _inferred_columns(chunks)
+    schemas |= {name: _declared_columns(name) for name in declared}
+    warehouse.report(_EXPORTS, {name: export_table(name) for name in schemas})
     rejects, *tables = concurrently(
         spark,
         lambda: warehouse.replace_table("subscription_rejects", exports.rejected_records(chunks)),
@@ -99,7 +134,7 @@ def subscription_export_load(
 
 @job
 def export_quality_audit(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the user, film and viewing exports, clean the viewings and return seven quality checks.
 
@@ -110,9 +145,7 @@ def export_quality_audit(
     chunks = _staged_chunks(files.where(F.col("table_name").isin(*AUDITED_EXPORTS)))
 
     def load(table_name: str) -> DataFrame:
-        declared = column_types(AUDITED_EXPORTS[table_name])
-        columns = [exports.ExportColumn(name, name, kind) for name, kind in declared.items()]
-        return _load_export(warehouse, chunks, table_name, columns)
+        return _load_export(warehouse, chunks, table_name, _declared_columns(table_name))
 
     users, movies, history = concurrently(spark, *(partial(load, name) for name in AUDITED_EXPORTS))
     kept = warehouse.replace_table("audited_history_dedup", rules.best_reports(history))

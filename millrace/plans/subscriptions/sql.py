@@ -183,3 +183,19 @@ SELECT 'distinct_inputs' AS compared_with, check_name,
 FROM checks
 UNION ALL
 SELECT 'staged', check_name, 0 FROM checks"""
+
+COMPLETION_SHARE = f"""
+WITH lengths AS (
+    SELECT movie_id, max(duration_minutes) AS length FROM movies
+    WHERE duration_minutes > 0 GROUP BY movie_id),
+titles AS (
+    SELECT user_id, date_trunc('month', watch_date)::DATE AS month, movie_id,
+           sum(watch_duration_minutes) FILTER (watch_duration_minutes > 0) AS minutes
+    FROM ({BEST_REPORTS})
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND watch_date IS NOT NULL
+    GROUP BY ALL)
+SELECT user_id, month, count(*) AS titles_watched, count(length) AS titles_measured,
+       count(*) FILTER (round(minutes, 6) >= round(length, 6)) AS titles_completed,
+       titles_completed / nullif(titles_measured, 0) AS completion_share
+FROM titles LEFT JOIN lengths USING (movie_id)
+GROUP BY user_id, month"""

@@ -10,7 +10,7 @@ from millrace.plans.jobs import job
 from millrace.plans.subscriptions import rules
 from millrace.plans.subscriptions.rules import CAPPED_MINUTES, MINUTES
 from millrace.session import concurrently
-from millrace.sources.tables import read_table
+from millrace.sources.tables import Inputs, read_table
 from millrace.sources.warehouse import Warehouse
 from millrace.storage import materialize
 
@@ -20,7 +20,7 @@ ROBUST_TABLE = "watch_history_robust"
 BEFORE_CAPPING, AFTER_CAPPING = "Before Winsorization", "After Winsorization"
 
 
-def _viewings(spark: SparkSession, data_dir: str) -> DataFrame:
+def _viewings(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     return rules.best_reports(read_table(spark, data_dir, "watch_history"))
 
 
@@ -31,21 +31,21 @@ def _replace_dedup_table(warehouse: Warehouse, history: DataFrame) -> DataFrame:
 
 
 @job
-def subscription_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_row_counts(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The number of rows in each subscription table, as a first check after a load."""
     names = ("subscribers", "movies", "watch_history")
     return quality.row_counts({name: read_table(spark, data_dir, name) for name in names})
 
 
 @job
-def subscriber_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_missingness(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How often country, plan and age are missing from profiles."""
     profiles = read_table(spark, data_dir, "subscribers")
     return quality.missingness(profiles, rules.TRACKED_PROFILE_COLUMNS)
 
 
 @job
-def plan_missingness_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_missingness_by_country(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """How often the subscription plan is missing in each country."""
     profiles = read_table(spark, data_dir, "subscribers")
     count = "missing_plan_tier_count"
@@ -53,7 +53,7 @@ def plan_missingness_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 @job
-def watch_duplicate_groups(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataFrame:
+def watch_duplicate_groups(spark: SparkSession, data_dir: Inputs, *, n: int = 20) -> DataFrame:
     """The viewings that were reported most often."""
     history = read_table(spark, data_dir, "watch_history")
     return quality.duplicate_groups(history, rules.VIEWING_KEY, n)
@@ -61,7 +61,7 @@ def watch_duplicate_groups(spark: SparkSession, data_dir: str, *, n: int = 20) -
 
 @job
 def watch_dedup(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replace the table that holds the best report of each viewing, and report the row counts."""
     warehouse = warehouse or Warehouse.trial(spark)
@@ -69,13 +69,13 @@ def watch_dedup(
 
 
 @job
-def watch_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def watch_iqr_outliers(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Quartile fences for viewing minutes, and the share of viewings outside them."""
     return quality.iqr_outliers(materialize(_viewings(spark, data_dir).select(MINUTES)), MINUTES)
 
 
 @job
-def watch_capping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def watch_capping_summary(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """Minimum, median and maximum viewing minutes before and after capping."""
     stages = BEFORE_CAPPING, AFTER_CAPPING
     viewings = _viewings(spark, data_dir)
@@ -83,7 +83,7 @@ def watch_capping_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def anomaly_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_flag_summary(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The rates of binge sessions, impossible ages and odd film lengths."""
     return quality.flag_summary(
         [
@@ -96,7 +96,7 @@ def anomaly_flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def watch_quality_job(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Deduplicate the watch history, cap extreme minutes and publish the robust table.
 

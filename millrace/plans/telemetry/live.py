@@ -6,23 +6,30 @@ on the same warehouse, it goes on where it stopped, and loses and repeats nothin
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import ml
-from millrace.frames import small_frame
+from millrace.frames import cached, small_frame
+from millrace.functions.times import utc_date
 from millrace.ml import incremental
 from millrace.ml.inspection import plain_intercept
 from millrace.operators import telemetry
 from millrace.operators.telemetry import LIVE_SCHEMA, STATE_KEY, VELOCITY_FEATURES, BoundingBox
 from millrace.plans.jobs import job
-from millrace.plans.telemetry.state_models import saved_live_velocity_model
-from millrace.plans.telemetry.states import DEFAULT_AREA, STATES_SCHEMA
+from millrace.plans.telemetry.state_models import (
+    LIVE_VELOCITY_MODEL,
+    live_model_retrain,
+    saved_live_velocity_model,
+)
+from millrace.plans.telemetry.states import DEFAULT_AREA, POLL_DATE, STATES_SCHEMA, state_batch_load
+from millrace.session import concurrently
 from millrace.sources.landing import stream_payload_files
-from millrace.sources.tables import FILES_PER_BATCH, stream_table
-from millrace.sources.warehouse import BATCH_ID, Warehouse
+from millrace.sources.tables import FILES_PER_BATCH, Inputs, stream_table
+from millrace.sources.warehouse import Warehouse
 from millrace.streaming.consumer import consume_messages, relay
 from millrace.streaming.messages import read_messages, to_messages
 from millrace.streaming.runner import append_stream, follow_table, for_each_batch
@@ -32,11 +39,19 @@ LIVE_TABLE, LIVE_PREDICTIONS = "live_states", "live_velocity_predictions"
 AREA_MESSAGES, AREA_TABLE, AREA_PREDICTIONS = "area_messages", "area_states", "area_predictions"
 LANDED_TABLE, LANDED_MOMENTS = "landed_states", "landed_velocity_moments"
 LANDED_MODEL, LANDED_PREDICTIONS = "landed_velocity", "landed_velocity_predictions"
+EARLY_QUEUE, LATE_QUEUE = "deliveries_before_refresh", "deliveries_after_refresh"
+REFRESH_TABLE, VERSIONED_PREDICTIONS = "refresh_states", "versioned_velocity_predictions"
+
+# The dates by which the tables are partitioned: of a message, of its reading and of a refit.
+PUBLISH_DATE, SENSOR_DATE, FIT_DATE = "publish_date", "sensor_date", "fit_date"
+# Unless a refresh is given another moment, the new model scores what is published from this one on.
+DEFAULT_REFRESH_TIME = dt.datetime(2025, 3, 6, tzinfo=dt.timezone.utc)
 
 _VELOCITY_COLUMNS = (*VELOCITY_FEATURES, "velocity")
+_BY_PUBLISH_DATE = {"day": PUBLISH_DATE, "day_of": "publish_time"}
 
 
-def _polled_states(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+def _polled_states(spark: SparkSession, data_dir: Inputs, files_per_batch: int) -> DataFrame:
     return telemetry.explode_states(stream_table(spark, data_dir, "state_polls", files_per_batch))
 
 
@@ -58,7 +73,7 @@ def _predict_velocity(model: ml.LinearModel, keys: list[str], live: DataFrame) -
 @job
 def state_live_publish(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     timeout: float | None = None,
@@ -76,7 +91,7 @@ def state_live_publish(
 @job
 def state_stream_ingest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     timeout: float | None = None,
@@ -85,14 +100,16 @@ def state_stream_ingest(
     """Append each valid queued message to the live table, set bad ones aside, return the table."""
     warehouse = warehouse or Warehouse.trial(spark)
     messages = stream_table(spark, data_dir, "state_messages", files_per_batch)
-    consume_messages(messages, LIVE_SCHEMA, warehouse, LIVE_TABLE, timeout=timeout)
-    return warehouse.table(LIVE_TABLE).drop(BATCH_ID)
+    consume_messages(
+        messages, LIVE_SCHEMA, warehouse, LIVE_TABLE, **_BY_PUBLISH_DATE, timeout=timeout
+    )
+    return warehouse.table(LIVE_TABLE).drop(PUBLISH_DATE)
 
 
 @job
 def state_stream_scoring(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     timeout: float | None = None,
@@ -104,22 +121,82 @@ def state_stream_scoring(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     model = saved_live_velocity_model(warehouse, data_dir)
-    score = partial(_predict_velocity, model, ["message_id", "icao24", "sensor_timestamp"])
+    shown = ["message_id", "icao24", "sensor_timestamp", PUBLISH_DATE]
     consume_messages(
         stream_table(spark, data_dir, "state_messages", files_per_batch),
         LIVE_SCHEMA,
         warehouse,
         f"scored_{LIVE_TABLE}",
-        derived={LIVE_PREDICTIONS: score},
+        **_BY_PUBLISH_DATE,
+        derived={LIVE_PREDICTIONS: partial(_predict_velocity, model, shown)},
         timeout=timeout,
     )
-    return warehouse.table(LIVE_PREDICTIONS).drop(BATCH_ID)
+    return warehouse.table(LIVE_PREDICTIONS).drop(PUBLISH_DATE)
+
+
+def _versioned_scores(model: ml.LinearModel, live: DataFrame) -> DataFrame:
+    shown = ["message_id", "publish_time", "icao24", PUBLISH_DATE]
+    return _predict_velocity(model, shown, live).select(
+        *shown,
+        F.lit(model.version).cast("long").alias("model_version"),
+        F.lit(model.training_rows).cast("long").alias("training_rows"),
+        model.prediction_column,
+    )
+
+
+@job
+def live_model_refresh(
+    spark: SparkSession,
+    data_dir: Inputs,
+    warehouse: Warehouse | None = None,
+    *,
+    refresh_at: dt.datetime = DEFAULT_REFRESH_TIME,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Score the messages up to a moment, retrain on newly loaded states, and score the rest.
+
+    The deliveries before and from `refresh_at` are released to one consumer in turn. It resumes
+    from its checkpoint with whichever model is saved, and every score keeps its model's version.
+    The model is retrained once per warehouse; `live_model_retrain` does it on demand.
+    """
+    warehouse = warehouse or Warehouse.trial(spark)
+    messages = stream_table(spark, data_dir, "state_messages", files_per_batch)
+    is_early = F.col("publish_time") < refresh_at
+    for queue in EARLY_QUEUE, LATE_QUEUE:
+        warehouse.ensure_table(queue, messages.schema)
+
+    def release_and_score(queue: str, deliveries: DataFrame) -> None:
+        append_stream(deliveries, warehouse, queue)
+        early, late = (
+            follow_table(warehouse, q, files_per_batch) for q in (EARLY_QUEUE, LATE_QUEUE)
+        )
+        score = partial(_versioned_scores, ml.load_model(warehouse, LIVE_VELOCITY_MODEL))
+        consume_messages(
+            early.union(late),
+            LIVE_SCHEMA,
+            warehouse,
+            REFRESH_TABLE,
+            **_BY_PUBLISH_DATE,
+            derived={VERSIONED_PREDICTIONS: score},
+        )
+
+    if not ml.saved_version(warehouse, LIVE_VELOCITY_MODEL):
+        saved_live_velocity_model(warehouse, data_dir)
+    concurrently(
+        spark,
+        lambda: release_and_score(EARLY_QUEUE, messages.where(is_early)),
+        lambda: state_batch_load(spark, data_dir, warehouse),
+    )
+    if ml.saved_version(warehouse, LIVE_VELOCITY_MODEL) == 1:
+        live_model_retrain(spark, data_dir, warehouse)
+    release_and_score(LATE_QUEUE, messages.where(~is_early))
+    return warehouse.table(VERSIONED_PREDICTIONS).drop(PUBLISH_DATE)
 
 
 @job
 def live_area_relay(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     area: BoundingBox = DEFAULT_AREA,
@@ -130,8 +207,8 @@ def live_area_relay(
     warehouse = warehouse or Warehouse.trial(spark)
     model = saved_live_velocity_model(warehouse, data_dir)
     states = _polled_states(spark, data_dir, files_per_batch).where(area.contains_position())
-    warehouse.ensure_stream_table(AREA_MESSAGES, "poll_id bigint, state_index bigint, body string")
-    shown = [*STATE_KEY, "icao24", "sensor_timestamp", "latitude", "longitude"]
+    warehouse.ensure_table(AREA_MESSAGES, "poll_id bigint, state_index bigint, body string")
+    shown = [*STATE_KEY, "icao24", "sensor_timestamp", "latitude", "longitude", SENSOR_DATE]
 
     def consume(listen_for: float | None) -> None:
         consume_messages(
@@ -139,30 +216,34 @@ def live_area_relay(
             LIVE_SCHEMA,
             warehouse,
             AREA_TABLE,
+            day=SENSOR_DATE,
+            day_of="sensor_timestamp",
             derived={AREA_PREDICTIONS: partial(_predict_velocity, model, shown)},
             timeout=listen_for,
         )
 
     relay(spark, partial(_publish, states, warehouse, AREA_MESSAGES), consume, timeout)
-    return warehouse.table(AREA_PREDICTIONS).drop(BATCH_ID)
+    return warehouse.table(AREA_PREDICTIONS).drop(SENSOR_DATE)
 
 
-def _load_and_retrain(warehouse: Warehouse, states: DataFrame, batch_id: int) -> None:
-    stored = warehouse.append_batch(LANDED_TABLE, states, batch_id)
-    airborne = telemetry.airborne_training_set(stored)
-    moments = incremental.batch_moments(airborne, "velocity", VELOCITY_FEATURES)
-    warehouse.append_batch(LANDED_MOMENTS, moments, batch_id)
-    model = incremental.refit_linear(warehouse.table(LANDED_MOMENTS), "velocity", VELOCITY_FEATURES)
-    if model is not None:
-        ml.save_model(warehouse, LANDED_MODEL, model)
-        predictions = model.predict(stored.select(*STATE_KEY, "icao24", *_VELOCITY_COLUMNS))
-        warehouse.append_batch(LANDED_PREDICTIONS, predictions, batch_id)
+def _load_and_retrain(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    with cached(batch.withColumn(POLL_DATE, utc_date("query_time_bq"))) as states:
+        warehouse.append_batch(LANDED_TABLE, states, batch_id)
+        airborne = telemetry.airborne_training_set(states)
+        moments = incremental.batch_moments(airborne, "velocity", VELOCITY_FEATURES)
+        dated = moments.withColumn(FIT_DATE, utc_date(F.current_timestamp()))
+        warehouse.append_batch(LANDED_MOMENTS, dated, batch_id)
+        all_moments = warehouse.table(LANDED_MOMENTS)
+        if model := incremental.refit_linear(all_moments, "velocity", VELOCITY_FEATURES):
+            ml.save_model(warehouse, LANDED_MODEL, model)
+            inputs = states.select(*STATE_KEY, "icao24", *_VELOCITY_COLUMNS, POLL_DATE)
+            warehouse.append_batch(LANDED_PREDICTIONS, model.predict(inputs), batch_id)
 
 
 @job
 def landing_zone_retrain(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     warehouse: Warehouse | None = None,
     *,
     landing_dir: str | None = None,
@@ -177,11 +258,13 @@ def landing_zone_retrain(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     scores = ", ".join(f"{name} double" for name in (*_VELOCITY_COLUMNS, "predicted_velocity"))
-    warehouse.ensure_batch_table(LANDED_TABLE, STATES_SCHEMA)
-    warehouse.ensure_batch_table(LANDED_MOMENTS, incremental.MOMENTS_SCHEMA)
-    warehouse.ensure_batch_table(
-        LANDED_PREDICTIONS, f"poll_id bigint, state_index bigint, icao24 string, {scores}"
-    )
+    scored = f"poll_id bigint, state_index bigint, icao24 string, {scores}"
+    for table, schema, day in (
+        (LANDED_TABLE, STATES_SCHEMA, POLL_DATE),
+        (LANDED_MOMENTS, incremental.MOMENTS_SCHEMA, FIT_DATE),
+        (LANDED_PREDICTIONS, scored, POLL_DATE),
+    ):
+        warehouse.ensure_table(table, f"{schema}, {day} date", day)
     if landing_dir is None:
         polls = stream_table(spark, data_dir, "state_polls", files_per_batch)
     else:

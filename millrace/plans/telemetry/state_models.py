@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import ml
+from millrace.frames import small_frame
 from millrace.operators import telemetry
 from millrace.operators.telemetry import GROUND_FEATURES, LIVE_SCHEMA, VELOCITY_FEATURES
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish
-from millrace.sources.tables import read_table
+from millrace.sources.tables import Inputs, LoadedTables, read_table
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.messages import read_messages
 
@@ -18,20 +19,37 @@ LIVE_VELOCITY_MODEL = "live_velocity"
 GROUND_MODEL = "on_ground"
 
 
-def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+def _states(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     return read_table(spark, data_dir, "aircraft_states")
 
 
-def saved_live_velocity_model(warehouse: Warehouse, data_dir: str) -> ml.LinearModel:
+def _replace_live_velocity_model(warehouse: Warehouse, states: DataFrame) -> None:
+    model = ml.train_linear(telemetry.airborne_training_set(states), "velocity", VELOCITY_FEATURES)
+    ml.save_model(warehouse, LIVE_VELOCITY_MODEL, model)
+
+
+def saved_live_velocity_model(warehouse: Warehouse, data_dir: Inputs) -> ml.LinearModel:
     """Load the model that scores live messages; if there is none, fit it on all airborne states."""
     if not ml.has_model(warehouse, LIVE_VELOCITY_MODEL):
-        rows = telemetry.airborne_training_set(_states(warehouse.spark, data_dir))
-        model = ml.train_linear(rows, "velocity", VELOCITY_FEATURES)
-        ml.save_model(warehouse, LIVE_VELOCITY_MODEL, model)
+        _replace_live_velocity_model(warehouse, _states(warehouse.spark, data_dir))
     return ml.load_model(warehouse, LIVE_VELOCITY_MODEL)
 
 
-def _replace_ground_model(warehouse: Warehouse, data_dir: str) -> ml.LogisticModel:
+@job
+def live_model_retrain(spark: SparkSession, data_dir: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Refit the live velocity model on the training states and on all that have been loaded since.
+
+    The next scoring run uses the new model. If the loaded states are missing or the fit fails, the
+    job stops and the older model stays in use. Returns the model's version and size.
+    """
+    loaded = read_table(spark, LoadedTables(warehouse), "aircraft_states")
+    _replace_live_velocity_model(warehouse, _states(spark, data_dir).unionByName(loaded))
+    model = ml.load_model(warehouse, LIVE_VELOCITY_MODEL)
+    summary = [(model.version, model.training_rows)]
+    return small_frame(spark, summary, "model_version bigint, training_rows bigint")
+
+
+def _replace_ground_model(warehouse: Warehouse, data_dir: Inputs) -> ml.LogisticModel:
     rows = telemetry.ground_training_set(_states(warehouse.spark, data_dir))
     model = ml.train_logistic(rows, "on_ground", GROUND_FEATURES)
     ml.save_model(warehouse, GROUND_MODEL, model)
@@ -40,7 +58,7 @@ def _replace_ground_model(warehouse: Warehouse, data_dir: str) -> ml.LogisticMod
 
 @job
 def velocity_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Train, evaluate and save a linear model of airborne velocity, and apply the saved model."""
     warehouse = warehouse or Warehouse.trial(spark)
@@ -55,14 +73,14 @@ def velocity_model(
 
 
 @job
-def ground_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def ground_label_check(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """On-ground and airborne states before and after the training filters."""
     return telemetry.ground_label_counts(_states(spark, data_dir))
 
 
 @job
 def ground_model_training(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Train and save the on-ground classifier on all usable states; give its loss per iteration."""
     model = _replace_ground_model(warehouse or Warehouse.trial(spark), data_dir)
@@ -75,7 +93,7 @@ def ground_model_training(
 
 @job
 def ground_live_classification(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Classify every valid message with the saved on-ground model, training it first if need be."""
     warehouse = warehouse or Warehouse.trial(spark)

@@ -5,68 +5,96 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from millrace import storage
+from millrace.functions.times import utc_date
 from millrace.operators import telemetry
 from millrace.operators.joins import Lookup
 from millrace.operators.telemetry import LIVE_SCHEMA, BoundingBox
 from millrace.plans.jobs import job
+from millrace.session import concurrently
 from millrace.sources.files import load_jsonl, write_jsonl
-from millrace.sources.tables import SCHEMAS, read_table
-from millrace.sources.warehouse import BATCH_ID, Warehouse
+from millrace.sources.tables import LOADED_AS, SCHEMAS, Inputs, read_table
+from millrace.sources.warehouse import Warehouse
 from millrace.streaming.messages import read_messages
 
-STATES_TABLE = "polled_states"
+STATES_TABLE, LEDGER_TABLE = LOADED_AS["aircraft_states"], "loaded_polls"
+POLL_DATE = "poll_date"
 STATES_SCHEMA = f"poll_id bigint, state_index bigint, {SCHEMAS['aircraft_states']}"
 # The airspace that is watched unless a job is given another.
 DEFAULT_AREA = BoundingBox(south=34.0, north=34.5, west=-118.5, east=-118.0)
 
+_LEDGER_SCHEMA = f"poll_id bigint, {POLL_DATE} date"
 
-def _not_yet_loaded(polls: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The polls without rows in the table. Ids are compared first, so payloads need not move."""
-    if loaded.isEmpty():
+
+def _not_yet_loaded(polls: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The polls that are not in the ledger. Ids are compared first, so payloads need not move."""
+    if ledger.isEmpty():
         return polls
-    new_ids = polls.select("poll_id").join(loaded.select("poll_id").distinct(), "poll_id", "anti")
+    new_ids = polls.select("poll_id").join(ledger, "poll_id", "anti")
     return Lookup(new_ids, "poll_id").join(polls, "left_semi")
 
 
-def _unused_epoch_second(warehouse: Warehouse, landing: str) -> int:
-    landed = map(int, storage.child_names(warehouse.spark, landing))
-    return max(int(time.time()), max(landed, default=0) + 1)
+def _load(warehouse: Warehouse, intake: str, batch: dict[str, int]) -> None:
+    """Append a landed batch and enter its polls in the ledger. Doing so again adds nothing."""
+    spark, epoch_second = warehouse.spark, batch["epoch_second"]
+    tables = {LEDGER_TABLE: spark.read.schema(_LEDGER_SCHEMA).parquet(f"{intake}/polls")}
+    if batch["rows_loaded"]:
+        folder = warehouse.folder("landing", STATES_TABLE, str(epoch_second))
+        landed = load_jsonl(spark, folder, STATES_SCHEMA)
+        tables[STATES_TABLE] = landed.withColumn(POLL_DATE, utc_date("query_time_bq"))
+    concurrently(
+        spark, *(partial(warehouse.append_batch, *each, epoch_second) for each in tables.items())
+    )
 
 
 @job
 def state_batch_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: Inputs, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land the polls that are not loaded yet as JSON lines, append them and return the table.
 
     Each run is one batch, landed in a folder that is named by the run's epoch second. A run that
-    finds no new states lands and loads nothing.
+    finds no new states lands and loads nothing. A ledger keeps the id of every poll that has been
+    read, with or without states, so none is parsed twice and the states table is never scanned.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    warehouse.ensure_batch_table(STATES_TABLE, STATES_SCHEMA)
-    polls = read_table(spark, data_dir, "state_polls")
-    new_polls = _not_yet_loaded(polls, warehouse.table(STATES_TABLE))
-    records = telemetry.normalize_batch(telemetry.explode_states(new_polls))
-
-    rows_loaded = 0
-    if not records.isEmpty():
-        landing = warehouse.folder("landing", STATES_TABLE)
-        epoch_second = _unused_epoch_second(warehouse, landing)
-        write_jsonl(records, f"{landing}/{epoch_second}")
-        landed = load_jsonl(spark, f"{landing}/{epoch_second}", STATES_SCHEMA)
-        rows_loaded = warehouse.append_batch(STATES_TABLE, landed, epoch_second).count()
-    warehouse.report("state_batch_load", {"rows_loaded": rows_loaded})
-    return warehouse.table(STATES_TABLE).drop(BATCH_ID)
+    warehouse.ensure_table(STATES_TABLE, f"{STATES_SCHEMA}, {POLL_DATE} date", POLL_DATE)
+    warehouse.ensure_table(LEDGER_TABLE, _LEDGER_SCHEMA, POLL_DATE)
+    batch = {"epoch_second": int(time.time()), "rows_loaded": 0}
+    if warehouse.current_version("intake", STATES_TABLE):
+        # The last run may have stopped between the two tables.
+        intake, last = warehouse.load_document("intake", STATES_TABLE)
+        _load(warehouse, intake, last)
+        batch["epoch_second"] = max(batch["epoch_second"], last["epoch_second"] + 1)
+
+    polls = _not_yet_loaded(
+        read_table(spark, data_dir, "state_polls"), warehouse.table(LEDGER_TABLE)
+    )
+    records = telemetry.normalize_batch(telemetry.explode_states(polls))
+    intake = warehouse.new_version("intake", STATES_TABLE)
+    read = polls.select("poll_id", utc_date("query_time").alias(POLL_DATE))
+    is_empty, _ = concurrently(
+        spark, records.isEmpty, lambda: read.write.parquet(f"{intake}/polls")
+    )
+    if not is_empty:
+        written = Observation()
+        folder = warehouse.folder("landing", STATES_TABLE, str(batch["epoch_second"]))
+        write_jsonl(records.observe(written, F.count("*").alias("rows_loaded")), folder)
+        batch |= written.get
+    warehouse.save_document(intake, batch)
+    _load(warehouse, intake, batch)
+    warehouse.report("state_batch_load", {"rows_loaded": batch["rows_loaded"]})
+    return warehouse.table(STATES_TABLE).drop(POLL_DATE)
 
 
 @job
 def states_in_box(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Inputs,
     *,
     area: BoundingBox = DEFAULT_AREA,
     aircraft: Sequence[str] | None = None,
@@ -77,19 +105,21 @@ def states_in_box(
     return read_table(spark, data_dir, "aircraft_states", wanted)
 
 
-def _live_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def _live_states(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     return read_messages(read_table(spark, data_dir, "state_messages"), LIVE_SCHEMA)
 
 
 @job
-def flight_tracks(spark: SparkSession, data_dir: str, *, callsign: str | None = None) -> DataFrame:
+def flight_tracks(
+    spark: SparkSession, data_dir: Inputs, *, callsign: str | None = None
+) -> DataFrame:
     """The time-ordered path of every callsign, or of one, with its start and end marked."""
     return telemetry.tracks(_live_states(spark, data_dir), callsign)
 
 
 @job
 def flight_track_endpoints(
-    spark: SparkSession, data_dir: str, *, callsign: str | None = None
+    spark: SparkSession, data_dir: Inputs, *, callsign: str | None = None
 ) -> DataFrame:
     """Where and when each callsign's path starts and ends: the markers of a track map."""
     return telemetry.track_endpoints(_live_states(spark, data_dir), callsign)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from millrace.frames import collect_at_most
 from millrace.functions import text
+from millrace.functions.columns import with_evaluated
 from millrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -130,23 +131,26 @@ def typed_records(chunks: DataFrame, columns: Sequence[ExportColumn]) -> DataFra
     return records.select(*values)
 
 
-def _fitting_types(value: Column) -> Column:
-    """The bits of the `FIELD_TYPES` that can hold an untrimmed value. Empty values fit all."""
+def _fitting_types(values: Column) -> Column:
+    """The bits of the `FIELD_TYPES` that can hold all of some untrimmed values.
 
-    def is_written_as(form: str) -> Column:
-        return value.rlike(rf"\A{form}\z")
+    Each test stops at its first misfit, so most values are matched against one form only.
+    """
+
+    def all_are(form: str, type_name: str = "string") -> Column:
+        return F.forall(
+            values, lambda v: v.rlike(rf"\A{form}\z") & v.try_cast(type_name).isNotNull()
+        )
 
     def bits(*names: str) -> int:
         return sum(_TYPE_BITS[name] for name in {*names, "STRING"})
 
-    is_integer = is_written_as(text.INTEGER_FORM) & value.try_cast("long").isNotNull()
-    is_date = is_written_as(text.DATE_FORM) & value.try_cast("date").isNotNull()
     return (
-        F.when(value.isNull() | (value == ""), bits(*FIELD_TYPES))
-        .when(is_integer, bits("INTEGER", "FLOAT"))
-        .when(is_written_as(text.DECIMAL_FORM), bits("FLOAT"))
-        .when(is_written_as("(?i:true|false)"), bits("BOOLEAN"))
-        .when(is_date, bits("DATE"))
+        F.when(F.size(values) == 0, bits(*FIELD_TYPES))
+        .when(all_are(text.INTEGER_FORM, "long"), bits("INTEGER", "FLOAT"))
+        .when(all_are(text.DECIMAL_FORM), bits("FLOAT"))
+        .when(all_are("(?i:true|false)"), bits("BOOLEAN"))
+        .when(all_are(text.DATE_FORM, "date"), bits("DATE"))
         .otherwise(bits())
     )
 
@@ -156,17 +160,19 @@ def infer_schemas(chunks: DataFrame) -> DataFrame:
 
     Every accepted record is examined, not a sample. A column without values is a STRING.
     """
-    # A record of nothing keeps the columns of a file whose records are all rejected.
-    records = F.array_append(F.filter("records", _fits_header), None)
-    value = F.get("fields", F.col("place"))
+
+    def column(name: Column, place: Column) -> Column:
+        values = F.array_remove(F.transform("accepted", lambda fields: F.get(fields, place)), "")
+        return F.struct(name.alias("column_name"), place.alias("place"), values.alias("values"))
+
     columns = (
-        chunks.select("table_name", "header", F.explode(records).alias("fields"))
-        .select("table_name", "fields", F.posexplode("header").alias("place", "column_name"))
+        with_evaluated(chunks, "accepted", F.filter("records", _fits_header))
+        .select("table_name", F.inline(F.transform("header", column)))
         .groupBy("table_name", "column_name")
         .agg(
             (F.min("place") + 1).cast("long").alias("ordinal"),
-            F.bit_and(_fitting_types(value)).alias("fitting"),
-            F.bool_or(value != "").alias("has_values"),
+            F.bit_and(_fitting_types(F.col("values"))).alias("fitting"),
+            F.bool_or(F.size("values") > 0).alias("has_values"),
         )
     )
     candidates = (

@@ -6,23 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from millrace.functions.columns import quoted, with_evaluated
 from millrace.functions.json_text import LOSSLESS_TIMES
-from millrace.functions.text import split_csv_line
 
-# Standard CSV: a header, quotes escaped by doubling, and white space kept as it is.
+# Standard CSV: a header, quotes escaped by doubling, and white space kept as it is. Only a line
+# feed ends a record, so a carriage return inside a field does not keep a file from being split.
 CSV_FORMAT = {
     "header": "true",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     **LOSSLESS_TIMES,
 }
 
-_RAW_RECORD = "_raw_record"
-
 
 def write_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Export rows as CSV files with a header."""
@@ -44,29 +42,6 @@ def read_csv(
     return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
-def load_csv_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """One table, with inferred types, for each file `<folder>/<name>.csv`."""
-    return {name: read_csv(spark, f"{folder}/{name}.csv", multi_line=True) for name in names}
-
-
-def load_jagged_csv(
-    spark: SparkSession, path: str, schema: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Read many CSV files whose rows may be short, and return the rows and the rejected records.
-
-    Short rows are padded with nulls. Spark would silently cut long rows, so they are rejected.
-    """
-    columns = StructType.fromDDL(schema) if schema else read_csv(spark, path).schema
-    with_raw = StructType([*columns, StructField(_RAW_RECORD, StringType())])
-    reader = spark.read.options(**CSV_FORMAT, columnNameOfCorruptRecord=_RAW_RECORD)
-    # The parser checks a row's width only when it is asked for every column.
-    rows = with_evaluated(reader.csv(path, schema=with_raw), "_row", F.struct("*"))
-    record = F.col("_row")[_RAW_RECORD]
-    is_long = record.isNotNull() & (F.size(split_csv_line(record)) > len(columns))
-    accepted = rows.where(~is_long).select(*(f"_row.{quoted(name)}" for name in columns.names))
-    return accepted, rows.where(is_long).select(record.alias("record"))
-
-
 def write_jsonl(df: DataFrame, folder: str) -> None:
     """Write one JSON object per line, leaving null fields out."""
     df.write.options(**LOSSLESS_TIMES, ignoreNullFields=True).json(folder)

@@ -1,18 +1,19 @@
-"""Landed files as rows of `file_path`, `landed_at` and `file_bytes`, and what their paths say."""
+"""Landed files as rows of path, landing time, size and bytes, and what their paths say."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace import storage
-from millrace.frames import small_frame
 from millrace.operators.joins import salted_join
-from millrace.sources.tables import file_stream_reader, read_table
+from millrace.sources.tables import Inputs, file_stream_reader, folder_of, read_table
 
-SUBSCRIPTION, RETAIL, ONTIME = "subscription", "retail", "ontime"
+SUBSCRIPTION, RETAIL, ONTIME, PRICES = "subscription", "retail", "ontime", "prices"
+# What a load does with a record, or with a whole file that it cannot use.
+OUTCOMES = LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
 # A subscription delivery is complete with exactly this many CSV exports.
 EXPORTS_PER_DELIVERY = 6
 
@@ -34,27 +35,44 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return _scan_files(spark, folder).select("file_path", F.col("length").alias("size_bytes"))
 
 
+def _listed_paths(scanned: DataFrame, folder: str) -> DataFrame:
+    """The `file_path` of every file in Spark's own listing for a scan, without leaving the JVM."""
+    spark = scanned.sparkSession
+    jvm = spark._jvm
+    addresses = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scanned._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(
+        addresses, jvm.org.apache.spark.sql.Encoders.STRING()
+    )
+    path = F.url_decode(F.replace(F.parse_url("value", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    root = urlsplit(storage.qualify(spark, folder)).path
+    return DataFrame(listed.toDF(), spark).select(
+        F.substr(path, F.lit(len(root) + 2)).alias("file_path")
+    )
+
+
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a folder, of up to 2 GB each, in the form of the `landing_files` table."""
+    """The files under a folder, of up to 2 GB each. Their sizes come from the listing."""
     scanned = _scan_files(spark, folder)
     files = scanned.select(
         "file_path",
         F.col("modificationTime").alias("landed_at"),
+        F.col("length").alias("size_bytes"),
         F.col("content").alias("file_bytes"),
     )
-    # Spark lists empty files but gives no rows for them, so they are added from its listing.
-    root = urlsplit(storage.qualify(spark, folder)).path
-    listed = [(unquote(urlsplit(uri).path)[len(root) + 1 :],) for uri in scanned.inputFiles()]
-    empty = small_frame(spark, listed, "file_path string").join(scanned, "file_path", "anti")
-    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+    # Spark lists empty files but gives no rows for them.
+    empty = _listed_paths(scanned, folder).join(scanned, "file_path", "anti")
+    nothing = {"size_bytes": F.lit(0), "file_bytes": F.lit(b"")}
+    return files.unionByName(empty.withColumns(nothing), allowMissingColumns=True)
 
 
-def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A data folder's landed files: its subfolder `landing_files` if present, else that table."""
-    folder = f"{data_dir}/landing_files"
+def landed_files(spark: SparkSession, data_dir: Inputs, name: str = "landing_files") -> DataFrame:
+    """A data folder's landed files: its subfolder `name` if present, else that table."""
+    folder = f"{folder_of(data_dir, name)}/{name}"
     if storage.exists(spark, folder):
         return read_folder(spark, folder)
-    return read_table(spark, data_dir, "landing_files")
+    return read_table(spark, data_dir, name).withColumn(
+        "size_bytes", F.length("file_bytes").cast("long")
+    )
 
 
 def stream_payload_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -78,7 +96,7 @@ def file_inventory(files: DataFrame, expected: int = EXPORTS_PER_DELIVERY) -> Da
         "file_path",
         folder.alias("folder"),
         name.alias("file_name"),
-        F.length("file_bytes").cast("long").alias("size_bytes"),
+        "size_bytes",
     )
     csv_files = F.count_if(F.col("file_name").endswith(".csv")).alias("csv_files_in_folder")
     counted = salted_join(listed, listed.groupBy("folder").agg(csv_files), "folder")
@@ -100,6 +118,8 @@ def csv_exports(files: DataFrame, feed: str, *more_feeds: str) -> DataFrame:
         "file_path",
         F.regexp_extract("file_path", _EXPORT_PATH, 1).alias("delivery"),
         F.regexp_extract("file_path", _EXPORT_PATH, 2).alias("table_name"),
+        "landed_at",
+        "size_bytes",
         "file_bytes",
     )
 

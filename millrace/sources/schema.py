@@ -28,9 +28,13 @@ def describe_schema(df: DataFrame) -> DataFrame:
     return small_frame(df.sparkSession, rows, schema)
 
 
+def _standard_name(name: str) -> str:
+    return re.sub("[ -]", "_", name.lower())
+
+
 def standard_names(names: Sequence[str]) -> list[str]:
     """Names in lower case with spaces and hyphens as underscores. Collisions are an error."""
-    standard = [re.sub("[ -]", "_", name.lower()) for name in names]
+    standard = list(map(_standard_name, names))
     uses = Counter(standard)
     clashing = [old for old, new in zip(names, standard, strict=True) if uses[new] > 1]
     if clashing:
@@ -38,13 +42,8 @@ def standard_names(names: Sequence[str]) -> list[str]:
     return standard
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """`df` under `standard_names`."""
-    return df.toDF(*standard_names(df.columns))
-
-
 def normalize_columns_query(table: str, names: Sequence[str]) -> str:
-    """`normalize_columns` over a named table, as the text of a view."""
+    """A named table under `standard_names`, as the text of a view."""
     pairs = zip(names, standard_names(names), strict=True)
     renamed = ", ".join(f"{quoted(old)} AS {quoted(new)}" for old, new in pairs)
     return f"SELECT {renamed} FROM {table}"
@@ -59,3 +58,11 @@ def safe_identifier(name: str) -> str:
         return name
     readable = re.sub(r"[^a-z0-9]+", "_", name.lower())[:80].strip("_")
     return f"{readable or 'unnamed'}_{hashlib.sha256(name.encode()).hexdigest()[:10]}"
+
+
+def safe_column_names(headers: Sequence[str]) -> list[str]:
+    """Distinct, safe names for headers: their standard names, except where those would collide."""
+    standard = list(map(_standard_name, headers))
+    uses = Counter(standard)
+    pairs = zip(headers, standard, strict=True)
+    return [safe_identifier(name if uses[name] == 1 else header) for header, name in pairs]

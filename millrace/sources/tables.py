@@ -2,11 +2,15 @@
 
 A data folder holds one Parquet file or folder per table, named `<table>.parquet`. Every job sees
 NaN and infinite doubles as null, so that one bad reading cannot poison a sum or a model.
+
+Wherever a job takes a data folder, `LoadedTables` makes it read what the loaders have published.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -14,12 +18,19 @@ from pyspark.sql.types import StructType
 
 from millrace import storage
 from millrace.functions.columns import quoted
+from millrace.sources.warehouse import Warehouse
 
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 10_000
+ALL_FILES = 2**31 - 1
 
 # Tables of unparsed content, each with the compressed bytes that are enough work for one task.
-RAW_BYTES_PER_TASK = {"state_polls": 1 << 17, "state_messages": 1 << 17, "landing_files": 1 << 20}
+RAW_BYTES_PER_TASK = {
+    "state_polls": 1 << 17,
+    "state_messages": 1 << 17,
+    "landing_files": 1 << 20,
+    "price_files": 1 << 20,
+}
 # The size of the pieces into which Spark cuts a large file by itself.
 SPLIT_BYTES = 128 << 20
 
@@ -46,6 +57,7 @@ SCHEMAS = {
         carrier string, origin string, dest string, dep_delay double, arr_delay double,
         distance double, cancelled double, diverted double""",
     "landing_files": "file_path string, landed_at timestamp, file_bytes binary",
+    "price_files": "file_path string, landed_at timestamp, file_bytes binary",
     "state_polls": "poll_id bigint, query_time timestamp, payload string",
     "state_messages": "message_id bigint, publish_time timestamp, body string",
     "aircraft_states": """
@@ -62,14 +74,69 @@ SCHEMAS = {
         price_usd double, change_percent_24h double, volume_usd_24h double""",
 }
 
+# The input tables that a loader publishes, each with its name in the warehouse.
+LOADED_AS = {
+    "store_lines": "order_lines",
+    "ontime_flights": "ontime_raw",
+    "subscribers": "export_users",
+    "movies": "export_movies",
+    "watch_history": "export_watch_history",
+    "aircraft_states": "polled_states",
+    "price_bars": "price_bars_raw",
+    "price_ticks": "streamed_ticks",
+}
+
+
+@dataclass(frozen=True)
+class LoadedTables:
+    """Input tables of which those in `names` come from a warehouse, and the rest from a folder."""
+
+    warehouse: Warehouse
+    names: Sequence[str] = tuple(LOADED_AS)
+    data_dir: str | None = None
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.names) - set(LOADED_AS)):
+            raise ValueError(f"no loader publishes {unknown}; choose from {list(LOADED_AS)}")
+
+
+Inputs = str | LoadedTables
+
 
 def column_types(name: str) -> dict[str, str]:
     """The declared columns of an input table, in order, with their Spark type names."""
     return {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
 
 
-def _path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def folder_of(data_dir: Inputs, name: str) -> str:
+    """The data folder in which to look for a table that is not read from a warehouse."""
+    folder = data_dir.data_dir if isinstance(data_dir, LoadedTables) else data_dir
+    if folder is None:
+        raise LookupError(f"{name} is not among the loaded tables, and no data folder was given")
+    return str(folder)
+
+
+def _path(data_dir: Inputs, name: str) -> str:
+    return f"{folder_of(data_dir, name)}/{name}.parquet"
+
+
+def _is_loaded(data_dir: Inputs, name: str) -> bool:
+    return isinstance(data_dir, LoadedTables) and name in data_dir.names
+
+
+def _loaded(data_dir: LoadedTables, name: str) -> tuple[str, list[str]]:
+    """A loaded table's SQL name, and its columns as declared, null where unreadable."""
+    warehouse = data_dir.warehouse
+    stored = dict(warehouse.table(LOADED_AS[name]).dtypes)
+
+    def declared(column: str, kind: str) -> str:
+        if stored.get(column) == kind:
+            return column
+        return f"try_cast({column if column in stored else 'NULL'} AS {kind}) AS {column}"
+
+    return warehouse.identifier(LOADED_AS[name]), [
+        declared(*each) for each in column_types(name).items()
+    ]
 
 
 def _guarded_columns(name: str) -> list[str]:
@@ -94,24 +161,32 @@ def spread_for_parsing(stored: DataFrame, path: str, bytes_per_task: int | None)
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, where: Column | None = None
+    spark: SparkSession, data_dir: Inputs, name: str, where: Column | None = None
 ) -> DataFrame:
     """Read an input table under its declared schema.
 
     Pass conditions on double columns as `where`: they are then also applied to the stored values,
     where Parquet statistics can skip row groups, and not only to their null-guarded copies.
     """
-    scan = spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
-    stored = spread_for_parsing(scan, _path(data_dir, name), RAW_BYTES_PER_TASK.get(name))
+    if _is_loaded(data_dir, name):
+        table, columns = _loaded(data_dir, name)
+        stored = spark.table(table).selectExpr(*columns)
+    else:
+        scan = spark.read.schema(SCHEMAS[name]).parquet(_path(data_dir, name))
+        stored = spread_for_parsing(scan, _path(data_dir, name), RAW_BYTES_PER_TASK.get(name))
     if where is None:
         return stored.selectExpr(*_guarded_columns(name))
     return stored.where(where).selectExpr(*_guarded_columns(name)).where(where)
 
 
-def table_query(spark: SparkSession, data_dir: str, name: str) -> str:
-    """An input table as a SQL subquery, for views that must see its files as they arrive."""
-    location = quoted(storage.qualify(spark, _path(data_dir, name)))
-    return f"(SELECT {', '.join(_guarded_columns(name))} FROM parquet.{location})"
+def table_query(spark: SparkSession, data_dir: Inputs, name: str, where: str = "true") -> str:
+    """An input table as a SQL subquery, for stored views. `where` tests the stored values."""
+    if _is_loaded(data_dir, name):
+        table, columns = _loaded(data_dir, name)
+        stored = f"(SELECT {', '.join(columns)} FROM {table})"
+    else:
+        stored = f"parquet.{quoted(storage.qualify(spark, _path(data_dir, name)))}"
+    return f"(SELECT {', '.join(_guarded_columns(name))} FROM {stored} WHERE {where})"
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -120,13 +195,17 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamR
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: Inputs, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read an input table as a stream that delivers each of its files once."""
+    if _is_loaded(data_dir, name):
+        table, columns = _loaded(data_dir, name)
+        stored = file_stream_reader(spark, files_per_batch).table(table).selectExpr(*columns)
+        return stored.selectExpr(*_guarded_columns(name))
     if not storage.exists(spark, _path(data_dir, name)):
         raise FileNotFoundError(_path(data_dir, name))
     # The file source insists that a plain path is a folder; a pattern may match a single file too.
-    pattern = _path(re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir)), f"{{{name}}}")
+    pattern = _path(re.sub(r"([*?\[\]{}\\])", r"\\\1", folder_of(data_dir, name)), f"{{{name}}}")
     reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     scan = reader.parquet(pattern)
     stored = spread_for_parsing(scan, _path(data_dir, name), RAW_BYTES_PER_TASK.get(name))

@@ -1,37 +1,69 @@
 """Where jobs publish: a catalog database and the folder that holds its files.
 
-Nothing is overwritten in place. A table, batch, model or report is first written to a new folder
-and only then made current, so a job that stops halfway leaves the previous state readable and can
-simply be run again. Nothing is deleted either: `superseded_folders` lists what may be expired.
+Nothing is overwritten in place. A table, partition, model or report is first written to a new
+folder and only then made current, so a job that stops halfway leaves the previous state readable
+and can simply be run again. `superseded_folders` lists what may be expired.
+
+The definition of every table and view is also kept in the folder. A session whose catalog does not
+know them, such as the next run of the command line, declares them again when they are asked for.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import re
+import threading
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from millrace import storage
 from millrace.frames import collect_at_most
 from millrace.functions.columns import quoted
 from millrace.functions.json_text import to_json_object
+from millrace.sources.catalog import Database
 
 log = logging.getLogger(__name__)
 
-BATCH_ID = "batch_id"
 MAX_REPORT_ROWS = 10_000
+# A stream keeps this many versions of a table that it rewrites, for readers that are still at work.
+KEPT_VERSIONS = 10
+
+_TABLES, _DEFINITIONS, _BATCHES = "tables", "definitions", "batches"
+
+
+@dataclass(frozen=True)
+class _Table:
+    """A table's definition. A `version` is the name of a subfolder of the table's folder."""
+
+    columns: list[list[str]]
+    partition_by: str | None
+    version: str = ""
+    # Where partitions have been replaced one by one, the version that holds each of them.
+    partitions: dict[str, str] | None = None
+    batch_id: int | None = None
 
+    @property
+    def versions(self) -> set[str]:
+        return {self.version, *(self.partitions or {}).values()}
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+@dataclass(frozen=True)
+class _View:
+    """A view's definition, with the name that the database had when it was written."""
 
-def _struct(schema: str | StructType) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    query: str
+    database: str
+
+
+def _columns(schema: str | StructType) -> list[list[str]]:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return [[field.name, field.dataType.simpleString()] for field in fields]
 
 
 class Warehouse:
@@ -44,8 +76,10 @@ class Warehouse:
         self.spark = spark
         self.root = storage.qualify(spark, str(root))
         self.database = database
-        location = _sql_string(self.folder("tables"))
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
+        self._catalog = Database(spark, database, self.folder(_TABLES))
+        self._restoring = threading.RLock()
+        self._own_tables: dict[str, list[_Table]] = defaultdict(list)
+        self._own_staging: dict[str, str] = {}
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Warehouse:
@@ -54,7 +88,7 @@ class Warehouse:
 
     def folder(self, *parts: str) -> str:
         """A path under the warehouse's root."""
-        return "/".join([self.root, *parts])
+        return "/".join([self.root, *filter(None, parts)])
 
     def new_version(self, *parts: str) -> str:
         """An unused folder for the next version of what `parts` names."""
@@ -64,72 +98,67 @@ class Warehouse:
         """The folder of the newest published version of what `parts` names."""
         return storage.newest_published(self.spark, self.folder(*parts))
 
-    def superseded_folders(self) -> list[str]:
-        """The versions of tables, batches and models that a newer version has replaced."""
-
-        def below(folder: str) -> Iterator[str]:
-            names = storage.child_names(self.spark, folder)
-            if any(map(storage.is_unique_name, names)):
-                current = storage.newest_published(self.spark, folder) or ""
-                yield from (f"{folder}/{name}" for name in names if f"{folder}/{name}" < current)
-            for batch in filter(str.isdigit, names):
-                yield from below(f"{folder}/{batch}")
-
-        return [
-            version
-            for kind in ("tables", "models")
-            for name in storage.child_names(self.spark, self.folder(kind))
-            for version in below(self.folder(kind, name))
-        ]
-
     def identifier(self, name: str) -> str:
-        """The name by which SQL refers to one of the warehouse's tables or stored views."""
-        return f"{quoted(self.database)}.{quoted(name)}"
-
-    def _session_view(self, name: str) -> str:
-        return quoted(f"{self.database}_{name}")
-
-    def _is_declared(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.identifier(name))
+        """The name by which SQL refers to one of the warehouse's tables or views."""
+        return self._catalog.identifier(name)
+
+    def _definition(self, name: str) -> _Table | _View | None:
+        if self.current_version(_DEFINITIONS, name) is None:
+            return None
+        fields = self.load_document(_DEFINITIONS, name)[1]
+        return _View(**fields) if "query" in fields else _Table(**fields)
+
+    def _publish(self, name: str, table: _Table) -> None:
+        self.save_document(self.folder(_DEFINITIONS, name, table.version), asdict(table))
+        self._own_tables[name].append(table)
+
+    def _partition_folders(self, name: str, table: _Table, values: Sequence[str]) -> dict[str, str]:
+        return {
+            value: self.folder(
+                _TABLES, name, table.partitions[value], f"{table.partition_by}={value}"
+            )
+            for value in values
+        }
+
+    def _declare(self, name: str, table: _Table) -> None:
+        folder = self.folder(_TABLES, name, table.version)
+        partitions = self._partition_folders(name, table, list(table.partitions or ()))
+        self._catalog.point_table(name, table.columns, folder, table.partition_by, partitions)
+
+    def has_table(self, name: str) -> bool:
+        """Whether a table or view has been published."""
+        return self._catalog.has(name) or self.current_version(_DEFINITIONS, name) is not None
 
     def table(self, name: str) -> DataFrame:
-        """The present contents of a table or view; a `LookupError` if it has not been published.
-
-        A table is found by its files even if a catalog that is not persistent has forgotten it.
-        """
-        if self.spark.catalog.tableExists(self._session_view(name)):
-            return self.spark.table(self._session_view(name))
-        if self._is_declared(name):
-            self.spark.catalog.refreshTable(self.identifier(name))
-            return self.spark.table(self.identifier(name))
-        if version := self.current_version("tables", name):
-            return self.spark.read.parquet(version)
-        if storage.exists(self.spark, self.folder("tables", name, "_spark_metadata")):
-            return self.spark.read.parquet(self.folder("tables", name))
-        if batches := self._stored_batches(name):
-            self.ensure_batch_table(name, self.spark.read.parquet(batches[max(batches)]).schema)
-            return self.spark.table(self.identifier(name))
-        raise LookupError(f"{self.identifier(name)} does not exist; run the job that makes it")
+        """The present contents of a table or view; a `LookupError` if it has not been published."""
+        with self._restoring:
+            definition = self._definition(name)
+            if isinstance(definition, _View):
+                prefix = f"{quoted(definition.database)}."
+                for source in set(re.findall(rf"{re.escape(prefix)}`(\w+)`", definition.query)):
+                    self.table(source)
+                if not self._catalog.has(name):
+                    query = definition.query.replace(prefix, f"{quoted(self.database)}.")
+                    self._catalog.point_view(name, query)
+            elif self._catalog.has(name):
+                self.spark.catalog.refreshTable(self.identifier(name))
+            elif definition:
+                self._declare(name, definition)
+            else:
+                raise LookupError(
+                    f"{self.identifier(name)} does not exist; run the job that makes it"
+                )
+        return self.spark.table(self.identifier(name))
 
     def preview(self, name: str, rows: int = 5) -> DataFrame:
         """Any few rows of a table or view."""
         return self.table(name).limit(rows)
 
-    def _declare(
-        self, name: str, schema: StructType, folder: str, partition_by: Sequence[str]
-    ) -> None:
-        columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in schema)
-        layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier(name)} ({columns}) USING parquet "
-            f"{layout} LOCATION {_sql_string(folder)}"
-        )
-
     def replace_table(
         self,
         name: str,
         df: DataFrame,
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Make `df` the whole content of a table, whatever its schema was, and return the table.
@@ -137,20 +166,14 @@ class Warehouse:
         `df` may read the table that it replaces. `check` is shown the written rows first; if it
         raises, the old table stays.
         """
-        identifier, catalog = self.identifier(name), self.spark.catalog
-        # Dropping a managed table would take its files with it.
-        if self._is_declared(name) and catalog.getTable(identifier).tableType != "EXTERNAL":
-            raise ValueError(f"{identifier} exists and was not published by a warehouse")
-        folder = self.new_version("tables", name)
-        df.write.partitionBy(*partition_by).parquet(folder)
+        table = _Table(_columns(df.schema), partition_by, storage.unique_name())
+        folder = self.folder(_TABLES, name, table.version)
+        df.write.parquet(folder, partitionBy=partition_by)
         if check:
             check(self.spark.read.schema(df.schema).parquet(folder))
-        self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
-        self._declare(name, df.schema, folder, partition_by)
-        if partition_by:
-            catalog.recoverPartitions(identifier)
-        storage.mark_published(self.spark, folder)
-        return self.spark.table(identifier)
+        self._declare(name, table)
+        self._publish(name, table)
+        return self.spark.table(self.identifier(name))
 
     def replace_and_count(self, name: str, df: DataFrame) -> DataFrame:
         """`replace_table`, then report under the table's name how many rows it holds."""
@@ -158,71 +181,117 @@ class Warehouse:
         self.report(name, {"row_count": table.count()})
         return table
 
-    def ensure_snapshot_table(self, name: str, schema: str | StructType) -> None:
-        """Declare a table that `replace_table` maintains, at its last stored version or empty."""
-        folder = self.current_version("tables", name)
-        if folder is None:
-            folder = self.new_version("tables", name)
-            storage.mark_published(self.spark, folder)
-        self._declare(name, _struct(schema), folder, ())
-
-    def ensure_stream_table(
-        self, name: str, schema: str | StructType, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Declare a table that one streaming query appends to through Spark's file sink."""
-        folder = self.folder("tables", name)
-        storage.make_folder(self.spark, folder)
-        self._declare(name, _struct(schema), folder, partition_by)
-
-    def ensure_batch_table(self, name: str, schema: str | StructType) -> None:
-        """Declare a table that grows by `append_batch`, with `batch_id` as an extra column.
+    def replace_partitions(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: str,
+        values: Sequence[str],
+        *,
+        batch_id: int | None = None,
+        keep_others: bool = True,
+    ) -> DataFrame:
+        """Make `df` the content of some partitions of a table, created if missing, and return it.
 
-        A catalog that is not persistent has forgotten earlier batches; they are attached again.
+        `values` are plain text such as dates and numbers, and cover all rows of `df`. A partition
+        without rows is emptied. A `batch_id` that the table has just taken changes nothing.
         """
-        if self._is_declared(name):
-            return
-        folder = self.folder("tables", name)
-        columns = StructType([*_struct(schema), StructField(BATCH_ID, LongType())])
-        storage.make_folder(self.spark, folder)
-        self._declare(name, columns, folder, [BATCH_ID])
-        for batch_id, written in self._stored_batches(name).items():
-            self._attach(name, batch_id, written)
-
-    def _stored_batches(self, name: str) -> dict[int, str]:
-        ids = filter(str.isdigit, storage.child_names(self.spark, self.folder("tables", name)))
-        folders = {int(batch): self.current_version("tables", name, batch) for batch in ids}
-        return {batch_id: folder for batch_id, folder in folders.items() if folder}
-
-    def _attach(self, name: str, batch_id: int, folder: str) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.identifier(name)} ADD IF NOT EXISTS "
-            f"PARTITION ({BATCH_ID} = {batch_id}) LOCATION {_sql_string(folder)}"
-        )
-
-    def append_batch(self, name: str, df: DataFrame, batch_id: int) -> DataFrame:
-        """Add `df` to a table as one batch, and return that batch as it is stored.
+        old = self._definition(name) if keep_others else None
+        table = _Table(_columns(df.schema), partition_by, storage.unique_name(), {}, batch_id)
+        if old and (old.partitions is None or sorted(old.columns) != sorted(table.columns)):
+            raise ValueError(f"{self.identifier(name)} has another layout than the new partitions")
+        if old and batch_id is not None and old.batch_id == batch_id:
+            table = old
+        else:
+            kept = old.partitions if old else {}
+            table = replace(table, partitions=kept | dict.fromkeys(values, table.version))
+            if values:
+                df.write.parquet(
+                    self.folder(_TABLES, name, table.version), partitionBy=partition_by
+                )
+            for folder in self._partition_folders(name, table, values).values():
+                storage.make_folder(self.spark, folder)
+            self._publish(name, table)
+        if old and self._catalog.has(name):
+            self._catalog.point_partitions(
+                name, partition_by, self._partition_folders(name, table, values)
+            )
+        else:
+            self._declare(name, table)
+        return self.spark.table(self.identifier(name))
 
-        The rows become visible all at once. Replaying a batch that is already stored adds nothing.
+    def ensure_table(
+        self, name: str, schema: str | StructType, partition_by: str | None = None
+    ) -> None:
+        """Create a table that grows by a file sink or by `append_batch`, unless it exists."""
+        if self.current_version(_DEFINITIONS, name) is None:
+            storage.make_folder(self.spark, self.folder(_TABLES, name))
+            table = _Table(_columns(schema), partition_by)
+            self.save_document(self.new_version(_DEFINITIONS, name), asdict(table))
+        with self._restoring:
+            if not self._catalog.has(name):
+                self._declare(name, self._definition(name))
+
+    def append_batch(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Add `df` to a table of `ensure_table` that is partitioned by a date.
+
+        The batch is written aside, and its files are moved into their days once it is complete.
+        Replaying the latest batch only finishes that move, so nothing is added twice.
         """
-        folder = self.current_version("tables", name, str(batch_id))
-        if folder is None:
-            folder = self.new_version("tables", name, str(batch_id))
-            df.write.parquet(folder)
-            storage.mark_published(self.spark, folder)
-        self._attach(name, batch_id, folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
+        partition_by = self._definition(name).partition_by
+        staged = self.current_version(_BATCHES, name, str(batch_id))
+        if staged is None:
+            batch_folder = self.folder(_BATCHES, name, str(batch_id))
+            is_own = not storage.exists(self.spark, batch_folder)
+            staged = self.new_version(_BATCHES, name, str(batch_id))
+            df.write.parquet(staged, partitionBy=partition_by)
+            storage.mark_published(self.spark, staged)
+            if emptied := self._own_staging.pop(name, None):
+                storage.remove(self.spark, emptied)
+            if is_own:
+                self._own_staging[name] = batch_folder
+
+        days = [
+            day
+            for day in storage.child_names(self.spark, staged)
+            if day.startswith(f"{partition_by}=")
+        ]
+        for day in days:
+            storage.move_files(self.spark, f"{staged}/{day}", self.folder(_TABLES, name, day))
+        folders = {day.partition("=")[2]: self.folder(_TABLES, name, day) for day in days}
+        self._catalog.add_partitions(name, partition_by, folders)
+
+    def replace_view(self, name: str, query: str) -> DataFrame:
+        """Create or replace a view from SQL that names tables by `identifier`, and return it."""
+        self._catalog.point_view(name, query)
+        self.save_document(
+            self.new_version(_DEFINITIONS, name), asdict(_View(query, self.database))
+        )
+        return self.spark.table(self.identifier(name))
 
-    def replace_view(self, name: str, query: str | DataFrame) -> DataFrame:
-        """Create or replace a view, and return it.
+    def expire_own_versions(self, name: str) -> None:
+        """Remove the versions of a table that this object wrote, unless a recent one needs them."""
+        written = self._own_tables[name]
+        needed = set().union(*(table.versions for table in written[-KEPT_VERSIONS:]))
+        for version in {table.version for table in written} - needed:
+            storage.remove(self.spark, self.folder(_DEFINITIONS, name, version))
+            storage.remove(self.spark, self.folder(_TABLES, name, version))
+        written[:] = (table for table in written if table.version in needed)
 
-        SQL text is stored in the catalog. A DataFrame has no such form, and becomes the view
-        `<database>_<name>` of this session.
-        """
-        if isinstance(query, str):
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier(name)} AS {query}")
-        else:
-            query.createOrReplaceTempView(self._session_view(name))
-        return self.table(name)
+    def superseded_folders(self) -> list[str]:
+        """The versions of tables and models that newer ones have replaced."""
+        folders = []
+        for kind, marked_in in (_TABLES, _DEFINITIONS), ("models", "models"):
+            for name in storage.child_names(self.spark, self.folder(kind)):
+                current = (self.current_version(marked_in, name) or "").rpartition("/")[2]
+                in_use = self._definition(name).versions if current and kind == _TABLES else ()
+                folders += [
+                    self.folder(kind, name, version)
+                    for version in storage.child_names(self.spark, self.folder(kind, name))
+                    if storage.is_unique_name(version) and version < current
+                    if version not in in_use
+                ]
+        return folders
 
     def save_document(self, folder: str, content: Any) -> None:
         """Publish a folder from `new_version` with one small JSON document."""

@@ -66,6 +66,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def move_files(spark: SparkSession, folder: str, destination: str) -> None:
+    """Move everything in `folder` into `destination`, which is created if it is missing."""
+    file_system, located = _locate(spark, folder)
+    _, target = _locate(spark, destination)
+    file_system.mkdirs(target)
+    for status in file_system.listStatus(located):
+        if not file_system.rename(status.getPath(), target):
+            raise OSError(f"{status.getPath().toString()} could not be moved to {destination}")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made earlier in this run, with all that it holds."""
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)
+
+
 def mark_published(spark: SparkSession, folder: str) -> None:
     """Record that a folder is complete and in use."""
     write_text(spark, f"{folder}/{_PUBLISHED}", "")

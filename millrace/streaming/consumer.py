@@ -6,12 +6,15 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.frames import cached
+from millrace.functions.times import utc_date
 from millrace.session import concurrently
 from millrace.sources.warehouse import Warehouse
 from millrace.streaming.messages import BODY, invalid_messages, parse_messages, valid_rows
-from millrace.streaming.runner import Transform, for_each_batch
+from millrace.streaming.runner import Transform, append_stream, follow_table
+
+REJECT_DATE = "reject_date"
 
 
 def consume_messages(
@@ -20,34 +23,37 @@ def consume_messages(
     warehouse: Warehouse,
     table: str,
     *,
+    day: str,
+    day_of: str,
     derived: Mapping[str, Transform] | None = None,
     timeout: float | None = None,
 ) -> None:
     """Append valid messages to `table`, and the others with their bodies to `<table>_rejects`.
 
-    Each entry of `derived` names another table and makes its rows from the valid ones, for
-    instance by scoring them. Missing tables are created. A batch is parsed once for all tables,
-    and reaches each of them exactly once, also if the query is stopped between two of them.
+    `table` is partitioned by the column `day`, the UTC date of `day_of`. Each entry of `derived`
+    names another table and makes its rows, `day` included, from those of `table`, for instance by
+    scoring them. Missing tables are created. Each has its own file sink and checkpoint, so a
+    message reaches it exactly once wherever a run is stopped.
     """
-    envelope = messages.drop(BODY).columns
-
-    def outputs(parsed: DataFrame) -> dict[str, DataFrame]:
-        valid = valid_rows(parsed)
-        extra = {name: transform(valid) for name, transform in (derived or {}).items()}
-        return {table: valid, f"{table}_rejects": invalid_messages(parsed, envelope), **extra}
+    spark, parsed = warehouse.spark, parse_messages(messages, schema)
+    valid = valid_rows(parsed).withColumn(day, utc_date(day_of))
+    invalid = invalid_messages(parsed, messages.drop(BODY).columns)
+    rejects = invalid.withColumn(REJECT_DATE, utc_date(F.current_timestamp()))
+    warehouse.ensure_table(table, valid.schema, day)
 
-    def append(parsed: DataFrame, batch_id: int) -> None:
-        with cached(parsed):
-            tables = outputs(parsed).items()
-            first, *rest = (partial(warehouse.append_batch, *each, batch_id) for each in tables)
-            # The first write fills the cache; run beside it, the others would parse the batch too.
-            first()
-            concurrently(parsed.sparkSession, *rest)
+    def append(sinks: list[tuple[DataFrame, str, str]], listen_for: float | None) -> None:
+        queries = (
+            partial(append_stream, rows, warehouse, name, partition_by=by, timeout=listen_for)
+            for rows, name, by in sinks
+        )
+        concurrently(spark, *queries)
 
-    stream = parse_messages(messages, schema)
-    for name, rows in outputs(stream).items():
-        warehouse.ensure_batch_table(name, rows.schema)
-    for_each_batch(stream, warehouse, table, append, timeout=timeout)
+    sorted_out = [(valid, table, day), (rejects, f"{table}_rejects", REJECT_DATE)]
+    following = [
+        (transform(follow_table(warehouse, table)), name, day)
+        for name, transform in (derived or {}).items()
+    ]
+    relay(spark, partial(append, sorted_out), partial(append, following), timeout)
 
 
 def relay(

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import time
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.frames import small_frame
+from millrace.frames import cached, no_rows
 from millrace.sources.tables import FILES_PER_BATCH, file_stream_reader
 from millrace.sources.warehouse import Warehouse
 
@@ -67,17 +68,17 @@ def append_stream(
     warehouse: Warehouse,
     table: str,
     *,
-    partition_by: Sequence[str] = (),
+    partition_by: str | None = None,
     timeout: float | None = None,
 ) -> Counter[str]:
     """Append a stream to a table, created if missing, exactly once.
 
     Returns the totals, for this run, of any counts attached to the stream with `observe`.
     """
-    warehouse.ensure_stream_table(table, stream.schema, partition_by)
+    warehouse.ensure_table(table, stream.schema, partition_by)
     return _run(
-        stream.writeStream.format("parquet").partitionBy(*partition_by),
-        lambda writer: writer.toTable(warehouse.identifier(table)),
+        stream.writeStream.format("parquet"),
+        lambda writer: writer.toTable(warehouse.identifier(table), partitionBy=partition_by),
         warehouse.folder("checkpoints", table),
         timeout,
     )
@@ -96,7 +97,6 @@ def for_each_batch(
     name: str,
     handle: BatchHandler,
     *,
-    output_mode: str = "append",
     timeout: float | None = None,
 ) -> None:
     """Hand each micro-batch and its id to `handle`.
@@ -104,27 +104,34 @@ def for_each_batch(
     A batch that was interrupted is delivered again under the same id, so `handle` must write with
     `Warehouse.append_batch` or otherwise be safe to repeat.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(handle)
     _run(writer, DataStreamWriter.start, warehouse.folder("checkpoints", name), timeout)
 
 
-def append_batches(
+def merge_stream(
     stream: DataFrame,
-    transform: Transform,
+    merge: Transform,
     warehouse: Warehouse,
     table: str,
     *,
+    partition_by: str,
     timeout: float | None = None,
 ) -> None:
-    """Append `transform` of each micro-batch to a table, created if missing, exactly once.
+    """Keep a table, created if missing, equal to `merge` of all rows of a stream.
 
-    The transform sees an ordinary DataFrame, so it may aggregate without keeping any state, or
-    measure its input to balance a join.
+    `merge` reduces rows to one per key, and must accept its own output. The table is the only
+    state, so no row is too late. A batch rewrites the partitions that it touches, exactly once.
     """
-    no_rows = small_frame(warehouse.spark, [], stream.schema)
-    warehouse.ensure_batch_table(table, transform(no_rows).schema)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append_batch(table, transform(batch), batch_id)
-
-    for_each_batch(stream, warehouse, table, append, timeout=timeout)
+    if not warehouse.has_table(table):
+        warehouse.replace_partitions(table, merge(no_rows(stream)), partition_by, [])
+    partition = F.col(partition_by).cast("string")
+
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        with cached(merge(batch)) as changes:
+            touched = [value for (value,) in changes.select(partition).distinct().collect()]
+            stored = warehouse.table(table).where(partition.isin(touched))
+            merged = merge(stored.unionByName(changes)).hint("rebalance", partition_by)
+            warehouse.replace_partitions(table, merged, partition_by, touched, batch_id=batch_id)
+        warehouse.expire_own_versions(table)
+
+    for_each_batch(stream, warehouse, table, absorb, timeout=timeout)

@@ -12,6 +12,13 @@ from tests.support import odd_tables
 ROUGHENED = "roughened"
 
 
+def given_tables(name):
+    """The folder of one size of the given tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -45,12 +52,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir():
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -67,7 +79,7 @@ def empty_dir(small_dir, tmp_path_factory):
 def data_dir(request):
     if request.param == ROUGHENED:
         return request.getfixturevalue("roughened_dir")
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return given_tables(request.param)
 
 
 @pytest.fixture

@@ -22,6 +22,7 @@ STATEMENTS = {
     "airline_chart_annotations": airlines.CHART_ANNOTATIONS,
     "top_routes_by_load": airlines.TOP_ROUTES_BY_LOAD,
     "airline_kpi_cards": airlines.KPI_CARDS,
+    "airline_kpi_drilldown": airlines.KPI_DRILLDOWN,
     "airline_economics_trend": airlines.AIRLINE_ECONOMICS_TREND,
     "cost_revenue_grid": airlines.COST_REVENUE_GRID,
     "landing_inventory": landing.LANDING_INVENTORY,
@@ -39,6 +40,7 @@ STATEMENTS = {
     "tick_freshness": prices.NEWEST_TICKS,
     "tick_gap_fill": prices.GAP_FILLED_TICKS,
     "retail_kpi_job": retail.TRAILING_MONTHLY_REVENUE,
+    "margin_kpi_job": retail.QUARTERLY_MARGINS,
     "west_sub_categories": retail.WEST_SUB_CATEGORIES,
     "ship_mode_counts": retail.SHIP_MODE_COUNTS,
     "top_profit_customers": retail.TOP_PROFIT_CUSTOMERS,
@@ -62,6 +64,7 @@ STATEMENTS = {
     "churn_rate_by_segment": subscriptions.CHURN_RATE_BY_SEGMENT,
     "churn_top_plan_regions": subscriptions.CHURN_TOP_PLAN_REGIONS,
     "engagement_features": subscriptions.ENGAGEMENT_FEATURES,
+    "content_completion_share": subscriptions.COMPLETION_SHARE,
     "subscription_row_counts": subscriptions.SUBSCRIPTION_ROW_COUNTS,
     "subscriber_missingness": subscriptions.SUBSCRIBER_MISSINGNESS,
     "plan_missingness_by_country": subscriptions.PLAN_MISSINGNESS_BY_COUNTRY,

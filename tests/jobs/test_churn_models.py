@@ -193,3 +193,45 @@ def test_monthly_models_are_compared_on_the_same_months(spark, data_dir, warehou
     ranked = scored["boosted"] if len(held_out) >= 2000 else scored["boosted"].drop_duplicates()
     baseline_skill = exact_fits.roc_auc(ranked[LABEL], exact_baseline(data_dir)(ranked))
     assert exact_fits.roc_auc(ranked[LABEL], ranked.p) >= baseline_skill - 0.03
+
+
+def test_feature_importance_is_the_loss_of_leaving_each_out(spark, data_dir):
+    rows = frame_of(churn_profiles.churn_feature_importance(spark, data_dir)).set_index("feature")
+    labelled = query_frame(data_dir, sql.CHURN_FEATURES).dropna(subset=["churn_label"])
+
+    def least_loss(*without):
+        inputs = labelled[list(churn_profiles.ENHANCED_FEATURES)].drop(columns=list(without))
+        numbers, categories = inputs.select_dtypes("number"), inputs.select_dtypes(exclude="number")
+        exact = exact_fits.logistic(labelled, "churn_label", numbers, categories)
+        return exact_fits.log_loss(labelled.churn_label, exact(labelled))
+
+    assert sorted(rows.index) == sorted(churn_profiles.ENHANCED_FEATURES)
+    assert set(rows.training_rows) == {len(labelled)}
+    np.testing.assert_allclose(rows.full_log_loss, least_loss(), atol=1e-6)
+    np.testing.assert_allclose(rows.log_loss_without, list(map(least_loss, rows.index)), atol=1e-6)
+    ranked = rows.sort_values(["importance", "feature"], ascending=[False, True])
+    assert list(ranked.importance_rank) == list(range(1, 14))
+
+
+def test_tuning_chooses_on_validation_months_and_tests_once(spark, medium_dir, warehouse):
+    trials = frame_of(churn_forecasts.panel_boosted_tuning(spark, medium_dir, warehouse))
+    training, held_out = (part for _, part in panel_of(medium_dir).groupby("is_holdout"))
+    months = sorted(set(training.month))
+    validating = training.month.isin(months[-(len(months) // 5) :]).sum()
+    sizes = trials[["fit_rows", "validation_rows", "holdout_rows"]].drop_duplicates()
+    assert sizes.values.tolist() == [[len(training) - validating, validating, len(held_out)]]
+    assert list(trials.index[trials.is_best]) == [trials.validation_log_loss.idxmin()]
+    assert (trials.holdout_roc_auc.notna() == trials.is_best).all()
+
+    best = trials[trials.is_best].iloc[0]
+    assert best.holdout_roc_auc >= exact_fits.roc_auc(held_out[LABEL], -held_out.r3_sess) - 0.02
+    assert best.holdout_log_loss < exact_fits.log_loss(held_out[LABEL], training[LABEL].mean())
+    saved = ml.load_model(warehouse, "churn_monthly_tuned")
+    assert saved.training_rows == len(training) and saved.settings == dict(
+        best[list(saved.settings)]
+    )
+
+
+def test_tuning_needs_rows_in_all_three_sets(spark, empty_dir):
+    with pytest.raises(ml.TrainingError, match="all three sets"):
+        churn_forecasts.panel_boosted_tuning(spark, empty_dir)

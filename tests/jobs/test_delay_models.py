@@ -1,11 +1,14 @@
 """The flight models, against exact fits."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 
+from millrace import ml
 from millrace.plans.airlines import delay_models
 from tests.support import exact_fits
-from tests.support.tables import assert_matches_sql, frame_of
+from tests.support.tables import assert_matches_sql, frame_of, table_rows, write_table
 
 COMPLETED = "FROM ontime_flights WHERE cancelled = 0 AND diverted = 0"
 
@@ -78,3 +81,28 @@ def test_flight_clusters(spark, data_dir, warehouse):
     delay_models.flight_clusters(spark, data_dir, warehouse)
     again = warehouse.last_report("flight_cluster_centres")
     assert again == [pytest.approx(row) for row in reported]
+
+
+def test_the_classifier_keeps_its_fit_over_two_years_of_dates(
+    spark, small_dir, tmp_path, warehouse
+):
+    flights = table_rows(small_dir, "ontime_flights")
+    for number, flight in enumerate(flights):
+        day = dt.date(2023, 1, 1) + dt.timedelta(number % 730)
+        flight.update(flight_year=day.year, flight_month=day.month, day_of_month=day.day)
+    data_dir, label = write_table(tmp_path, "ontime_flights", flights), "is_arrival_delayed"
+    rows = frame_of(
+        delay_models.late_arrival_classifier(spark, data_dir, warehouse)
+    ).query("~is_holdout")
+    simple = exact_fits.logistic(rows, label, ["dep_delay", "distance"], ["carrier"])(rows)
+    assert exact_fits.log_loss(rows[label], rows.prob_delayed) <= exact_fits.log_loss(
+        rows[label], simple
+    )
+    assert len(ml.load_model(warehouse, "late_arrival").weights["fl_date"]) == 1
+
+
+@pytest.mark.parametrize(
+    "job", [delay_models.flight_clusters, delay_models.arrival_delay_regression]
+)
+def test_no_flights_give_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).collect() == []

@@ -68,7 +68,13 @@ def test_as_of_moves_the_training_week_and_thin_assets_are_named(spark, roughene
         rows = frame_of(tick_models.price_combined_model(spark, roughened_dir, as_of=as_of))
     in_week = rows.ingestion_time.between(as_of - dt.timedelta(days=7), as_of)
     assert ((rows.data_split != "unused") == (in_week & rows.actual_price.notna())).all()
-    assert "fewer than 10 ticks" in caplog.text
+    assert "fewer than 10 ticks" in caplog.text and "'unpriced'" in caplog.text
+
+
+def test_no_ticks_give_no_cards_and_undefined_metrics(spark, empty_dir):
+    assert tick_models.price_dashboard_kpis(spark, empty_dir).collect() == []
+    assert tick_models.price_explanations(spark, empty_dir).collect() == []
+    assert tuple(tick_models.price_model_metrics(spark, empty_dir).first()) == (0, *[None] * 6)
 
 
 def test_model_metrics(spark, data_dir):

@@ -15,6 +15,7 @@ from tests.support.tables import (
     assert_same_rows,
     frame_of,
     query_frame,
+    reopened,
     rows_of,
 )
 
@@ -63,7 +64,7 @@ def test_publish(spark, data_dir, warehouse):
 def test_ingest(spark, data_dir, warehouse):
     valid, rejected = plain_telemetry.deliveries(data_dir)
     assert_same_rows(rows_of(live.state_stream_ingest(spark, data_dir, warehouse)), valid)
-    assert_same_rows(rows_of(warehouse.table("live_states_rejects").drop("batch_id")), rejected)
+    assert_same_rows(rows_of(warehouse.table("live_states_rejects").drop("reject_date")), rejected)
 
 
 def test_scoring(spark, data_dir):
@@ -72,6 +73,46 @@ def test_scoring(spark, data_dir):
     assert_same_rows(rows_of(live.state_stream_scoring(spark, data_dir)), expected)
 
 
+def test_a_refresh_scores_each_delivery_with_the_model_of_its_time(spark, data_dir, warehouse):
+    first = query_frame(data_dir, AIRBORNE)
+    polled = pd.DataFrame(plain_telemetry.batch_states(data_dir))
+    loaded = polled[polled.on_ground.eq(False)].dropna(subset=[*VELOCITY_FEATURES, "velocity"])
+    expected = []
+    for version, rows in enumerate([first, pd.concat([first, loaded[first.columns]])], 1):
+        messages = [
+            message | {"altitude": message["geo_altitude"]}
+            for message in plain_telemetry.deliveries(data_dir)[0]
+            if (message["publish_time"] < live.DEFAULT_REFRESH_TIME) == (version == 1)
+        ]
+        exact = exact_fits.least_squares(rows, "velocity", VELOCITY_FEATURES)(
+            pd.DataFrame(messages)
+        )
+        expected += [
+            {name: message[name] for name in ("message_id", "publish_time", "icao24")}
+            | {"model_version": version, "training_rows": len(rows), "predicted_velocity": value}
+            for message, value in zip(messages, exact.tolist(), strict=True)
+        ]
+    assert_same_rows(rows_of(live.live_model_refresh(spark, data_dir, warehouse)), expected)
+    assert_same_rows(
+        rows_of(live.live_model_refresh(spark, data_dir, reopened(warehouse))), expected
+    )
+
+
+def test_retraining_needs_loaded_states_and_replaces_the_live_model(spark, small_dir, warehouse):
+    before = state_models.saved_live_velocity_model(warehouse, small_dir)
+    with pytest.raises(LookupError, match="polled_states"):
+        state_models.live_model_retrain(spark, small_dir, warehouse)
+    assert state_models.saved_live_velocity_model(warehouse, small_dir) == before
+    states.state_batch_load(spark, small_dir, warehouse)
+    state_models.live_model_retrain(spark, small_dir, reopened(warehouse))
+    after = state_models.saved_live_velocity_model(warehouse, small_dir)
+    assert after.version == 2 and after.training_rows > before.training_rows
+
+
+def test_a_refresh_of_nothing_gives_no_rows(spark, empty_dir):
+    assert live.live_model_refresh(spark, empty_dir).collect() == []
+
+
 def test_area_relay(spark, data_dir):
     inside = [
         state

@@ -22,6 +22,7 @@ MOMENT = dt.datetime(2025, 3, 5, 23, 59, 59, 999999, UTC)
 # Columns that are never null. The first of them identifies a row.
 _FILLED = {
     "landing_files": ("file_path", "landed_at", "file_bytes"),
+    "price_files": ("file_path", "landed_at", "file_bytes"),
     "state_polls": ("poll_id", "query_time", "payload"),
     "state_messages": ("message_id", "publish_time", "body"),
     "price_bars": ("row_id", "asset"),
@@ -86,6 +87,23 @@ def _odd_files():
     return [{"file_path": k, "landed_at": MOMENT, "file_bytes": v} for k, v in files.items()]
 
 
+def _odd_price_files():
+    header = b"Timestamp,Open,High,Low,Close,Volume"
+    files = {
+        "prices/odd/spaced.csv": (
+            b'\xef\xbb\xbf\r\n\n"volume",Note,CLOSE,low,high,open,timestamp\r\n\r\n'
+            b'1,"a, b",2,3,4,5,9007199254740993.0\n0,,-2,inf,NaN,1e2,9223372036854775808\n'
+            b" \n1,\xff,2,3,4,5,-1.9\n1,x,2,3,4,5,1.7e9\n1,x,2,3,4,5,6,7\r"
+        ),
+        "prices/odd/twice.csv": header + b",close\n1,2,3,4,5,6,7\n",
+        "prices/odd/empty.csv": b"",
+        "prices/odd/bare.csv": header,
+        "prices/odd/upper.CSV": header + b"\n1,2,3,4,5,6\n",
+        "prices/odd/deep/down.csv": header + b"\n1,2,3,4,5,6\n",
+    }
+    return [{"file_path": k, "landed_at": MOMENT, "file_bytes": v} for k, v in files.items()]
+
+
 def _odd_polls():
     state = ["abc", " AB1\t ", "  ", 1e15, "-12.7", -118.0, "34.5", "n/a", False, " 7 ", True]
     state += [[1], [7, 8], 1e2, "0770", "true", 2.9, "extra"]
@@ -94,6 +112,9 @@ def _odd_polls():
         json.dumps({"states": [[None, "", "", -62135596801, 253402300799, math.nan, "1e999"]]}),
         json.dumps({"states": [state]}) + " trailing",
         json.dumps({"states": [state]})[:-2],
+        json.dumps({"states": [state]}) + '],"x":[1',
+        json.dumps({"states": [json.dumps(state), [math.nan], "\n [1]", ["[2]"]]}),
+        '{"states": ["\\u005b1]", [" [3]"]]}',
         json.dumps([{"states": [state]}]),
         *('{"states": 3}', '{"states": null}', "{'states': [[1]]}", "{}", "null", "", None),
     ]
@@ -118,6 +139,7 @@ def _odd_messages():
         f" {json.dumps(stamped)}\n",
         *(json.dumps(stamped | wrong) for wrong in wrong_types),
         *("{}", "{} {}", "{},{}", "{} x", "{}]}", "[{}]", "null", '""', " ", "{'icao24': 'a'}"),
+        *('{"icao24":"c"}],"x":[1', '{"icao24":"b"}],"closed":true}', '1],"items":[{}'),
     ]
     return [{"message_id": -i, "publish_time": MOMENT, "body": b} for i, b in enumerate(bodies, 1)]
 
@@ -156,6 +178,7 @@ def _odd_order_lines():
 
 _ODD_ROWS = {
     "landing_files": _odd_files,
+    "price_files": _odd_price_files,
     "state_polls": _odd_polls,
     "state_messages": _odd_messages,
     "price_bars": _odd_bars,
@@ -179,7 +202,7 @@ def _roughen(name, table, chance):
                 spoilt = [math.nan, math.inf, -math.inf] if field.type == "double" else []
                 row[field.name] = chance.choice([None, *spoilt])
     copies = [dict(hot) for _ in range(len(rows) // 2)]
-    if name == "landing_files":
+    if name.endswith("_files"):
         copies = []
     elif name in _FILLED and name != "state_messages":
         copies = [row | {filled[0]: 10**7 + i} for i, row in enumerate(copies)]

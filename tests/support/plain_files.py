@@ -8,6 +8,8 @@ import re
 import sys
 import zipfile
 from collections import Counter
+from decimal import Decimal
+from operator import itemgetter
 
 from tests.support.tables import table_rows
 
@@ -80,3 +82,47 @@ def exports(data_dir, feed):
             )
     sizes = Counter(export["delivery"] for export in found)
     return [export | {"is_complete": sizes[export["delivery"]] == 6} for export in found]
+
+
+def price_lines(data_dir):
+    """The price files' bars in landing order, their rejected lines, and the skipped files."""
+    headers = {
+        f"{name}_price": name for name in ("open", "high", "low", "close")
+    } | {"volume": "volume"}
+    bars, rejected, skipped = [], [], []
+    for file in sorted(
+        table_rows(data_dir, "price_files"), key=itemgetter("landed_at", "file_path")
+    ):
+        if not (path := re.fullmatch(r"prices/[^/]+/([^/]+)\.csv", file["file_path"])):
+            continue
+        lines = (
+            x.removesuffix("\r")
+            for x in file["file_bytes"].decode("utf-8-sig", "replace").split("\n")
+        )
+        (_, first), *rest = [(n, line) for n, line in enumerate(lines, 1) if line] or [(0, "")]
+        names = first.lower().replace('"', "").split(",")
+        if any(names.count(name) != 1 for name in ("timestamp", *headers.values())):
+            skipped.append((path[0],))
+            continue
+        for line_no, line in rest:
+            if len(fields := next(csv.reader([line]))) != len(names):
+                rejected.append((path[0], line_no, line))
+                continue
+            record = dict(zip(names, fields, strict=True))
+            is_timed = read_value(record["timestamp"], "double") is not None
+            epoch = read_value(
+                str(int(Decimal(record["timestamp"]))), "bigint"
+            ) if is_timed else None
+            values = {
+                name: read_value(record[header], "double") for name, header in headers.items()
+            }
+            bars.append(
+                {
+                    "asset": path[1],
+                    "epoch_s": epoch,
+                    **values,
+                    "file_path": path[0],
+                    "line_no": line_no,
+                }
+            )
+    return bars, rejected, skipped

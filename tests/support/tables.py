@@ -2,11 +2,16 @@
 
 import math
 import os
+import uuid
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from millrace.sources.tables import SCHEMAS
+from millrace.sources.warehouse import Warehouse
 
 
 def duck(data_dir):
@@ -94,3 +99,19 @@ def is_near_quantile(value, values, share, slack):
     first, last = sum(v < value for v in values) + 1, sum(v <= value for v in values)
     target, reach = share * len(values), slack * len(values) + 1
     return first <= last and first - reach <= target <= last + reach
+
+
+def write_table(folder, name, rows):
+    """Add a file of dicts to an input table, which is a folder. Missing columns are null."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    table = folder / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    hidden = table / f".{uuid.uuid4().hex}"
+    pq.write_table(pa.Table.from_pylist(rows, schema), hidden)
+    (table / f"{hidden.name[1:]}.parquet").symlink_to(hidden)
+    return str(folder)
+
+
+def reopened(warehouse):
+    """The same files under a catalog that has forgotten them, as in a new session."""
+    return Warehouse(warehouse.spark, warehouse.root, f"again_{uuid.uuid4().hex}")

@@ -38,3 +38,28 @@ def test_a_job_publishes_and_writes_its_result(spark, small_dir, tmp_path, monke
     cli.main(f"retail_kpi_job {places} {options}".split())
     assert spark.table("from_cli.monthly_revenue_kpi").count() == 3
     assert spark.read.parquet(f"{tmp_path}/o").count() == 3
+
+
+def test_a_report_reads_what_an_earlier_command_loaded(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(
+        f"retail_export_load --data {small_dir} --warehouse {tmp_path}/w --database one".split()
+    )
+    places = f"--warehouse {tmp_path}/w --database another --output {tmp_path}/o"
+    cli.main(f"top_profit_customers --loaded store_lines {places} --n 3".split())
+    assert spark.read.parquet(f"{tmp_path}/o").count() == 3
+
+
+def test_dashboard_filters_are_options(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    dates = "--first-date 2024-02-01 --last-date 2024-02-29"
+    cli.main(f"airline_kpi_cards --data {small_dir} --output {tmp_path}/o {dates}".split())
+    assert {row.month for row in spark.read.parquet(f"{tmp_path}/o").collect()} == {"2024-02"}
+
+
+@pytest.mark.parametrize(
+    "line", ["year_coverage", "year_coverage --loaded store_lines", "live_model_retrain --data d"]
+)
+def test_a_job_without_its_inputs_is_a_usage_error(line):
+    with pytest.raises(SystemExit):
+        cli.main(line.split())

@@ -120,7 +120,7 @@ def test_both_panel_builds_roll_three_months_and_look_one_ahead(table):
     history = table("watch_history", user_id=[1] * 4, watch_date=[day(1), day(1), day(3), day(4)])
     calendar = panel.Calendar.spanning(history, "watch_date")
     filled = panel.fill_activity(users, panel.monthly_activity(history), calendar)
-    grid = panel.entity_grid(users, calendar)
+    grid = panel.entity_grid(users.select("user_id").dropna().distinct(), calendar).drop("month_no")
     assert sorted(tuples_of(grid)) == sorted(tuples_of(filled.select(*grid.columns)))
     for build in panel.direct_panel(users, history, calendar), panel.staged_panel(users, filled):
         rows = build.orderBy("user_id", "month")
@@ -205,7 +205,7 @@ def test_price_operators_do_not_depend_on_their_block_size(spark, roughened_dir)
         price_sql.BAR_LIVE_FEATURES: bars.clean_bars_with_quotes(raw, quotes, block_seconds=90),
         price_sql.PRICE_CHANGE_KPIS: bars.price_kpis(bars.clean_bars(raw), block_seconds=7211),
         price_sql.GAP_FILLED_TICKS: ticks.fill_forward(quotes, block_minutes=7),
-        price_sql.CANDLES: ticks.ohlc(quotes, 300),
+        price_sql.CANDLES: ticks.merge_candles(ticks.tick_candles(quotes, 300)),
     }
     for statement, result in results.items():
-        assert_matches_sql(result.drop("volume"), roughened_dir, statement)
+        assert_matches_sql(result.drop("volume", *ticks.CANDLE_ENDS), roughened_dir, statement)

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from millrace.operators import bars
+from millrace.operators import bars, ordering, volatility
+from millrace.operators.flights import FlightFilter
 from millrace.plans.jobs import all_jobs
 from millrace.sources.tables import read_table
 from tests.support.plans import final_plan, settings
@@ -72,3 +73,25 @@ def test_the_direct_panel_is_neither_shuffled_nor_sorted(plan_of):
 
 def test_each_message_is_parsed_once(plan_of):
     assert plan_of("ground_live_classification").count("from_json") == 1
+
+
+def test_dashboard_filters_reach_the_scan(spark, small_dir):
+    day, carrier, origin, dest, *_ = read_table(spark, small_dir, "flight_ops").dropna().first()
+    only = FlightFilter(day, day, [carrier, "??"], [f"{origin} - {dest}"])
+    plan = final_plan(all_jobs()["airline_kpi_cards"](spark, small_dir, only=only))
+    dates = (f"{side}ThanOrEqual(flight_date,{day})" for side in ("Greater", "Less"))
+    assert all(test in plan for test in (*dates, "In(carrier", f"EqualTo(dest,{dest})"))
+
+
+def test_no_window_takes_a_whole_series_of_bars(spark, small_dir, monkeypatch):
+    plans, store = [], ordering.materialize
+    monkeypatch.setattr(
+        ordering, "materialize", lambda df: plans.append(final_plan(df)) or store(df)
+    )
+    realized = volatility.realized_volatility(
+        bars.clean_bars(read_table(spark, small_dir, "price_bars"))
+    )
+    windows = re.findall(
+        r"windowspecdefinition\(asset#\d+, ([a-z_]+)", "".join([*plans, final_plan(realized)])
+    )
+    assert set(windows) == {"_block", "_stretch"}

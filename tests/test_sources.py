@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.frames import collect_at_most, small_frame
 from millrace.plans.landing.audits import landing_inventory, ontime_archive_audit
 from millrace.plans.telemetry.live import state_live_publish
-from millrace.sources import archives, exports, files, schema, tables
+from millrace.sources import archives, exports, files, landing, line_files, schema, tables
 from tests.support.odd_tables import zipped
 from tests.support.plans import largest_partition_share, settings
 from tests.support.tables import assert_same_rows, rows_of, table_rows, tuples_of
@@ -40,22 +40,60 @@ def test_json_lines_round_trip_and_are_never_overwritten(spark, awkward_rows, tm
     assert_same_rows(rows_of(back), rows_of(awkward_rows), tolerance=0)
 
 
-def test_each_csv_becomes_a_table_with_inferred_types(spark, tmp_path):
-    (tmp_path / "users.csv").write_text("id,active\n1,true\n")
-    (tmp_path / "notes.csv").write_text('day,note\n2024-01-02,"two\nlines"\n')
-    tables = files.load_csv_tables(spark, str(tmp_path), ["users", "notes"])
-    assert tuples_of(tables["users"]) == [(1, True)]
-    assert tuples_of(tables["notes"]) == [(dt.date(2024, 1, 2), "two\nlines")]
+def test_each_csv_becomes_a_table_with_inferred_types(spark):
+    contents = {"users": b"id,active\n1,true\n", "notes": b'day,note\n2024-01-02,"two\nlines"\n'}
+    landed = [(f"{name}.csv", name, content) for name, content in contents.items()]
+    df = small_frame(spark, landed, "file_path string, table_name string, file_bytes binary")
+    chunks = exports.read_export_chunks(df)
+    loaded = {
+        name: exports.typed_records(
+            chunks.where(F.col("table_name") == name),
+            [exports.ExportColumn(header, header, kind) for header, kind in columns],
+        )
+        for name, columns in exports.inferred_columns(chunks).items()
+    }
+    assert tuples_of(loaded["users"]) == [(1, True)]
+    assert tuples_of(loaded["notes"]) == [(dt.date(2024, 1, 2), "two\nlines")]
+
+
+def test_short_rows_are_padded_and_long_rows_marked(spark):
+    archive = "a.zip", ".csv", zipped({"r.csv": 'a,b,c\n1,"x,y,z"\n2,x,3,4\n3,x,5\n'})
+    df = small_frame(spark, [archive], "file_path string, member_suffix string, file_bytes binary")
+    blocks = archives.read_zipped_blocks(df, delete_quotes=False)
+    records = archives.split_records(blocks, {name: name for name in "abc"}, delete_quotes=False)
+    assert tuples_of(records.dropna(subset="line").select(*"abc", "surplus_fields")) == [
+        ("1", "x,y,z", None, -1),
+        ("2", "x", "3", 1),
+        ("3", "x", "5", 0),
+    ]
+
 
+def test_a_carriage_return_in_a_field_survives_a_splittable_read(spark, tmp_path):
+    rows = small_frame(spark, [("a\rb", "c\r"), ("#d", None)], "first string, last string")
+    files.write_csv(rows, str(tmp_path / "out"))
+    assert sorted(
+        tuples_of(files.read_csv(spark, str(tmp_path / "out"), rows.schema))
+    ) == sorted(tuples_of(rows))
 
-@pytest.mark.parametrize("declared", [None, "a int, b string, c int"])
-def test_short_rows_are_padded_and_long_rows_rejected(spark, tmp_path, declared):
-    (tmp_path / "1.csv").write_text('a,b,c\n1,"x,y,z"\n2,x,3,4\n')
-    (tmp_path / "2.csv").write_text("a,b,c\n3,x,5\n")
-    accepted, rejected = files.load_jagged_csv(spark, str(tmp_path), declared)
-    assert sorted(tuples_of(accepted)) == [(1, "x,y,z", None), (3, "x", 5)]
-    assert accepted.count() == 2
-    assert tuples_of(rejected) == [("2,x,3,4",)]
+
+def test_one_large_line_file_is_numbered_by_many_tasks(spark):
+    content = "\nN,Other\n" + "".join(f"{n},x\r\n\n" for n in range(3, 3000, 2))
+    df = small_frame(spark, [("big.csv", content.encode())], "file_path string, file_bytes binary")
+    with settings(spark, KEEP_PARTITIONS):
+        records = line_files.numbered_records(line_files.read_line_blocks(df, 100), ["n"])
+        numbered = records.select("line_no", "n")
+        assert sorted(tuples_of(numbered)) == [(n, str(n)) for n in range(3, 3000, 2)]
+        assert largest_partition_share(numbered) < 0.3
+
+
+def test_empty_files_with_odd_names_are_listed(spark, tmp_path):
+    folder = tmp_path / "with space"
+    folder.mkdir()
+    sizes = {"a+b %20é.csv": 0, "c d+e.csv": 2}
+    for name, size in sizes.items():
+        (folder / name).write_bytes(b"x" * size)
+    listed = landing.read_folder(spark, str(folder)).select("file_path", "size_bytes")
+    assert sorted(tuples_of(listed)) == sorted(sizes.items())
 
 
 def test_a_folder_of_files_reads_like_the_table_of_files(spark, roughened_dir, tmp_path):
@@ -123,12 +161,18 @@ def test_columns_are_described_and_renamed(spark):
         F.col("id").alias("Order ID", metadata={"comment": "the order"}),
         F.lit(None).cast("double").alias("Sub-Total"),
     )
-    assert tuples_of(schema.describe_schema(schema.normalize_columns(df))) == [
+    renamed = spark.sql(schema.normalize_columns_query("{rows}", df.columns), rows=df)
+    assert tuples_of(schema.describe_schema(renamed)) == [
         ("order_id", "BIGINT", "REQUIRED", "the order"),
         ("sub_total", "DOUBLE", "NULLABLE", None),
     ]
     with pytest.raises(ValueError, match="share a standard name"):
-        schema.normalize_columns(df.toDF("a b", "A-B"))
+        schema.normalize_columns_query("rows", ["a b", "A-B"])
+
+
+def test_headers_get_standard_names_unless_those_collide():
+    plain, *colliding = schema.safe_column_names(["B c", "a b", "A-B", "a_b"])
+    assert plain == "b_c" and len(set(colliding)) == 3 and colliding[-1] == "a_b"
 
 
 def test_names_from_data_cannot_merge_or_leave_their_folder():

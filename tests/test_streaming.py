@@ -1,20 +1,31 @@
 """Streams give the same result however they are cut, stopped and resumed."""
 
+import datetime as dt
 import json
 import os
 import shutil
 import threading
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millrace.plans.prices import live as prices
+from millrace.plans.prices.tick_models import tick_prediction_stream
 from millrace.plans.telemetry import live as aircraft
-from millrace.plans.telemetry.states import state_batch_load
-from millrace.sources.warehouse import Warehouse
+from millrace.plans.telemetry.states import LEDGER_TABLE, state_batch_load
 from tests.support import plain_telemetry
-from tests.support.tables import assert_same_rows, rows_of, table_rows
+from tests.support.plans import final_plan
+from tests.support.tables import (
+    assert_same_rows,
+    reopened,
+    rows_of,
+    table_rows,
+    tuples_of,
+    write_table,
+)
 
 
 class Feed:
@@ -35,11 +46,6 @@ class Feed:
         (self.target / file.name).symlink_to(copy)
 
 
-def reopened(warehouse):
-    """The same files under a catalog that has forgotten them, as in a new session."""
-    return Warehouse(warehouse.spark, warehouse.root, f"{warehouse.database}_again")
-
-
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -69,31 +75,137 @@ def test_resumed_runs_add_up_to_one_run(spark, roughened_dir, tmp_path, warehous
 
 
 @pytest.mark.parametrize(
-    ("job", "last_table"),
+    ("job", "step", "last_table"),
     [
-        (aircraft.state_stream_scoring, aircraft.LIVE_PREDICTIONS),
-        (aircraft.landing_zone_retrain, aircraft.LANDED_MOMENTS),
-        (prices.tick_candles_stream, prices.PARTIAL_CANDLES),
+        (aircraft.landing_zone_retrain, "append_batch", aircraft.LANDED_MOMENTS),
+        (prices.tick_enrichment_stream, "append_batch", prices.ENRICHED_TABLE),
+        (prices.tick_candles_stream, "replace_partitions", prices.CANDLES),
     ],
 )
 def test_a_crash_inside_a_batch_repeats_nothing(
-    spark, roughened_dir, warehouse, monkeypatch, job, last_table
+    spark, roughened_dir, warehouse, monkeypatch, job, step, last_table
 ):
-    append = warehouse.append_batch
+    write, writes = getattr(warehouse, step), Counter()
 
-    def append_then_crash(name, df, batch_id):
-        stored = append(name, df, batch_id)
-        if (name, batch_id) == (last_table, 1):
+    def write_then_crash(name, *arguments, **options):
+        write(name, *arguments, **options)
+        writes[name] += 1
+        if writes[last_table] == 2:
             raise OSError("stopped before the checkpoint")
-        return stored
 
-    monkeypatch.setattr(warehouse, "append_batch", append_then_crash)
+    monkeypatch.setattr(warehouse, step, write_then_crash)
     with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):
         job(spark, roughened_dir, warehouse, files_per_batch=1)
     resumed = job(spark, roughened_dir, reopened(warehouse), files_per_batch=1)
     assert_same_rows(rows_of(resumed), rows_of(job(spark, roughened_dir)))
 
 
+def test_a_crash_while_scoring_repeats_nothing(spark, roughened_dir, warehouse, monkeypatch):
+    predict = aircraft._predict_velocity
+
+    def predict_or_crash(*arguments):
+        return predict(*arguments).where("if(message_id = 7, raise_error('lost'), true)")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost"):
+        patched.setattr(aircraft, "_predict_velocity", predict_or_crash)
+        aircraft.state_stream_scoring(spark, roughened_dir, warehouse, files_per_batch=1)
+    resumed = aircraft.state_stream_scoring(spark, roughened_dir, reopened(warehouse))
+    assert_same_rows(rows_of(resumed), rows_of(aircraft.state_stream_scoring(spark, roughened_dir)))
+
+
+def test_a_load_that_stops_before_its_ledger_repeats_nothing(
+    spark, small_dir, warehouse, monkeypatch
+):
+    append = warehouse.append_batch
+
+    def append_only_states(name, *arguments):
+        if name == LEDGER_TABLE:
+            raise OSError("stopped")
+        append(name, *arguments)
+
+    monkeypatch.setattr(warehouse, "append_batch", append_only_states)
+    with pytest.raises(OSError, match="stopped"):
+        state_batch_load(spark, small_dir, warehouse)
+    again = reopened(warehouse)
+    loaded = state_batch_load(spark, small_dir, again)
+    assert_same_rows(rows_of(loaded), plain_telemetry.batch_states(small_dir))
+    assert again.table(LEDGER_TABLE).count() == len(table_rows(small_dir, "state_polls"))
+
+
+def land_bars(folder, epoch, **closes):
+    bars = [
+        {"row_id": epoch, "asset": a, "epoch_s": epoch, "close_price": c} for a, c in closes.items()
+    ]
+    return write_table(folder, "price_bars", bars)
+
+
+def land_ticks(folder, **ids):
+    moment = dt.datetime(2025, 11, 28, tzinfo=dt.timezone.utc)
+    ticks = [
+        {"tick_id": i, "asset": a, "ingestion_time": moment, "price_usd": 1.0}
+        for a, i in ids.items()
+    ]
+    return write_table(folder, "price_ticks", ticks)
+
+
+def test_bars_that_land_while_listening_reach_later_ticks(spark, tmp_path, warehouse, monkeypatch):
+    land_bars(tmp_path, 60, a=10.0)
+    data_dir, append = land_ticks(tmp_path, a=1), warehouse.append_batch
+
+    def land_more_after_the_first_batch(name, rows, batch_id):
+        append(name, rows, batch_id)
+        if (name, batch_id) == (prices.ENRICHED_TABLE, 0):
+            land_bars(tmp_path, 120, a=11.0, b=20.0)
+            land_ticks(tmp_path, a=2, b=3)
+
+    monkeypatch.setattr(warehouse, "append_batch", land_more_after_the_first_batch)
+    enriched = prices.tick_enrichment_stream(spark, data_dir, warehouse, timeout=15)
+    assert dict(
+        tuples_of(enriched.select("tick_id", "batch_latest_close"))
+    ) == {1: 10, 2: 11, 3: 20}
+
+
+@pytest.mark.parametrize("job", [prices.tick_enrichment_stream, tick_prediction_stream])
+def test_a_tick_waits_for_the_first_bar_of_its_asset(spark, tmp_path, warehouse, job):
+    def tick_ids():
+        return sorted(
+            row.tick_id for row in job(spark, str(tmp_path), reopened(warehouse)).collect()
+        )
+
+    land_bars(tmp_path, 60, a=10.0)
+    land_ticks(tmp_path, a=1, b=2)
+    assert tick_ids() == [1]
+    land_bars(tmp_path, 120, b=20.0)
+    assert tick_ids() == [1, 2]
+    land_bars(tmp_path, 180, b=21.0)
+    land_ticks(tmp_path, b=3)
+    assert tick_ids() == [1, 2, 3]
+
+
+def test_a_tick_message_that_cannot_be_parsed_is_kept(spark, tmp_path, warehouse, monkeypatch):
+    def cut_messages(quotes, schema):
+        return quotes.selectExpr("concat('{\"tick_id\":', tick_id) AS body")
+
+    monkeypatch.setattr(prices, "to_messages", cut_messages)
+    assert prices.tick_stream_ingest(spark, land_ticks(tmp_path, a=1), warehouse).isEmpty()
+    rejects = warehouse.table(f"{prices.TICKS_TABLE}_rejects").select("body")
+    assert tuples_of(rejects) == [('{"tick_id":1',)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "day"),
+    [
+        (aircraft.state_stream_scoring, aircraft.LIVE_PREDICTIONS, "publish_date"),
+        (prices.tick_candles_stream, prices.CANDLES, "candle_date"),
+    ],
+)
+def test_reading_a_day_scans_only_its_stored_rows(spark, small_dir, warehouse, job, table, day):
+    job(spark, small_dir, warehouse)
+    rows = reopened(warehouse).table(table)
+    plan = final_plan(rows.where(F.col(day) == rows.first()[day]))
+    assert f"PartitionFilters: [isnotnull({day}" in plan and "Aggregate" not in plan
+
+
 def test_a_listening_relay_takes_late_files_and_stops(spark, roughened_dir, tmp_path):
     feed = Feed(roughened_dir, tmp_path, "price_ticks")
     feed.deliver()

@@ -5,6 +5,7 @@ import os
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 
 from millrace import storage
 from millrace.plans.airlines.dashboard import airline_kpi_export
+from millrace.plans.prices.bar_models import next_close_model
 from millrace.plans.prices.history import price_history_curation
 from millrace.plans.prices.live import tick_enrichment_stream, tick_stream_ingest
+from millrace.plans.prices.tick_models import price_combined_model
 from millrace.plans.retail.reports import retail_kpi_job
 from millrace.plans.subscriptions.churn_panels import churn_panel, churn_panel_extended
+from millrace.sources.catalog import Database
 from millrace.sources.files import read_csv
-from millrace.sources.warehouse import Warehouse
 from tests.support.plans import final_plan
-from tests.support.tables import assert_same_rows, frame_of, rows_of, tuples_of
+from tests.support.tables import assert_same_rows, frame_of, reopened, rows_of, tuples_of
 
 
 def failing_rows(spark):
@@ -59,18 +62,88 @@ def test_a_table_of_another_owner_is_not_replaced(spark, warehouse):
         warehouse.replace_table("theirs", spark.range(2))
 
 
+@pytest.mark.parametrize("columns", [["id"], ["id", "id AS more"]])
+def test_a_failure_during_the_swap_leaves_table_and_view_readable(
+    spark, warehouse, monkeypatch, columns
+):
+    warehouse.replace_table("t", spark.range(2))
+    warehouse.replace_view("v", f"SELECT id FROM {warehouse.identifier('t')}")
+    alter, failures = Database._alter, [OSError("the catalog is away")]
+
+    def fail_at_the_last_step(database, name, change):
+        if failures and (change.startswith("SET LOCATION") or change.endswith("`t`")):
+            raise failures.pop()
+        alter(database, name, change)
+
+    monkeypatch.setattr(Database, "_alter", fail_at_the_last_step)
+    with pytest.raises(OSError, match="away"):
+        warehouse.replace_table("t", spark.range(5).selectExpr(*columns))
+    assert spark.newSession().table(warehouse.identifier("v")).count() == 2
+    assert reopened(warehouse).table("v").count() == 2
+    warehouse.replace_table("t", spark.range(5).selectExpr(*columns))
+    assert spark.table(warehouse.identifier("v")).count() == 5
+    assert {table.name for table in spark.catalog.listTables(warehouse.database)} == {"t", "v"}
+
+
+def dated(rows, day="2025-01-01"):
+    return rows.withColumn("day", F.lit(day).cast("date"))
+
+
 def test_batches_are_stored_once_and_found_again(spark, warehouse):
-    warehouse.ensure_batch_table("t", "id long")
-    warehouse.append_batch("t", spark.range(1), 0)
+    warehouse.ensure_table("t", "id long, day date", "day")
+    warehouse.append_batch("t", dated(spark.range(1)), 0)
     with pytest.raises((PySparkException, Py4JJavaError)):
-        warehouse.append_batch("t", failing_rows(spark), 1)
-    assert tuples_of(warehouse.table("t")) == [(0, 0)]
+        warehouse.append_batch("t", dated(failing_rows(spark)), 1)
+    assert tuples_of(warehouse.table("t").select("id")) == [(0,)]
 
-    reopened = Warehouse(spark, warehouse.root, f"{warehouse.database}_again")
-    reopened.ensure_batch_table("t", "id long")
+    again = reopened(warehouse)
+    again.ensure_table("t", "id long, day date", "day")
     for _ in range(2):
-        reopened.append_batch("t", spark.range(5, 6), 1)
-    assert sorted(tuples_of(reopened.table("t"))) == [(0, 0), (5, 1)]
+        again.append_batch("t", dated(spark.range(5, 6)), 1)
+    assert sorted(tuples_of(again.table("t").select("id"))) == [(0,), (5,)]
+
+
+def test_a_growing_table_has_a_partition_per_day_and_not_per_batch(spark, warehouse):
+    warehouse.ensure_table("t", "id long, day date", "day")
+    for batch_id in range(5):
+        warehouse.append_batch("t", dated(spark.range(1), f"2025-01-0{1 + batch_id % 2}"), batch_id)
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.identifier('t')}").count() == 2
+    assert storage.child_names(spark, warehouse.folder("batches", "t")) == ["4"]
+    one_day = reopened(warehouse).table("t").where("day = DATE '2025-01-02'")
+    assert one_day.count() == 2 and "PartitionFilters: [isnotnull(day" in final_plan(one_day)
+
+
+def test_partitions_are_replaced_once_and_old_versions_expire(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("millrace.sources.warehouse.KEPT_VERSIONS", 1)
+
+    def put(target, rows, day, batch_id):
+        target.replace_partitions(
+            "t", dated(spark.range(rows), day), "day", [day], batch_id=batch_id
+        )
+        target.expire_own_versions("t")
+
+    put(warehouse, 1, "2025-01-01", 0)
+    for batch_id in 1, 2, 3:
+        put(warehouse, 10 * batch_id, "2025-01-02", batch_id)
+    assert len(storage.child_names(spark, warehouse.folder("tables", "t"))) == 2
+
+    again = reopened(warehouse)
+    put(again, 99, "2025-01-02", 3)
+    assert warehouse.table("t").count() == again.table("t").count() == 31
+    put(again, 0, "2025-01-02", 4)
+    assert again.table("t").count() == 1 and len(again.superseded_folders()) == 1
+
+
+def test_model_views_can_be_opened_by_a_new_session(spark, small_dir, warehouse):
+    predictions = price_combined_model(spark, small_dir, warehouse)
+    forecasts = frame_of(next_close_model(spark, small_dir, warehouse))
+    again = reopened(warehouse)
+    assert_same_rows(rows_of(again.table("price_predictions")), rows_of(predictions))
+    explained = frame_of(again.table("next_close_explanations")).groupby(["asset", "epoch_s"])
+    unlisted = explained.other_attribution.max() + explained.baseline.max()
+    total = explained.attribution.sum() + unlisted
+    expected = forecasts.set_index(["asset", "epoch_s"]).predicted_next_close
+    np.testing.assert_allclose(total, expected[total.index], atol=1e-6)
 
 
 def test_tables_are_found_by_a_catalog_that_never_knew_them(spark, small_dir, warehouse):
@@ -79,9 +152,9 @@ def test_tables_are_found_by_a_catalog_that_never_knew_them(spark, small_dir, wa
         "streamed_ticks": tick_stream_ingest(spark, small_dir, warehouse),
         "enriched_ticks": tick_enrichment_stream(spark, small_dir, warehouse),
     }
-    reopened = Warehouse(spark, warehouse.root, f"{warehouse.database}_again")
+    again = reopened(warehouse)
     for name, rows in published.items():
-        assert_same_rows(rows_of(reopened.table(name).drop("batch_id")), rows_of(rows))
+        assert_same_rows(rows_of(again.table(name).select(*rows.columns)), rows_of(rows))
 
 
 def test_missing_things_give_plain_errors(warehouse):
