@@ -65,12 +65,13 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
     return materialize(salted_join(members, materialize(shared), "bucket", sizes="size"))
 
 
-def _full_sets(texts: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """`doc_id, n_shingles, shingles` of the documents whose sketches are `wanted`."""
-    found = Lookup(wanted.select("doc_id", "chosen_hash", "n_shingles"), "doc_id").join(texts)
-    chosen = found.where(F.col("text_hash") == F.col("chosen_hash")).dropDuplicates(["doc_id"])
+def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """`doc_id, shingles, n_shingles` of the documents that are in some bucket."""
+    found = Lookup(members.select("doc_id").distinct(), "doc_id").join(texts, "left_semi")
+    chosen = found.groupBy("doc_id").agg(F.min_by("text", "text_hash").alias("text"))
+    sets = with_evaluated(chosen, "shingles", shingle_set("text", similarity))
     return materialize(
-        chosen.select("doc_id", "n_shingles", shingle_set("text", similarity).alias("shingles"))
+        sets.select("doc_id", "shingles", F.size("shingles").cast("long").alias("n_shingles"))
     )
 
 
@@ -167,9 +168,7 @@ def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     members = _bucket_members(signatures.join(copies, "doc_id", "left_anti"))
     sets, pairs = concurrently(
         docs.sparkSession,
-        lambda: _full_sets(
-            texts, sketches.join(members.select("doc_id").distinct(), "doc_id"), similarity
-        ),
+        lambda: _full_sets(texts, members, similarity),
         lambda: _closest_hubs(members, signatures, similarity),
     )
 
