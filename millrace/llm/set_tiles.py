@@ -115,6 +115,7 @@ def links_between_labels(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, similarity)
 
-    return tiles.groupBy("area", "left", "right").applyInArrow(
-        compare, "label bigint, other_label bigint"
-    )
+    # Left to itself, Spark would keep the join's partitioning and give one task a whole area.
+    tile = "area", "left", "right"
+    apart = tiles.repartition(*tile).groupBy(*tile)
+    return apart.applyInArrow(compare, "label bigint, other_label bigint")
