@@ -1,6 +1,7 @@
 """Cutting a page into blocks of text, each with the tag path that leads to it.
 
 Inline elements do not lengthen a path, except that a block which is mostly link text ends in `a`.
+The elements around a title get paths of their own, apart from siblings that look like them.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Elements by their part in a page.
 _RAW = "script style title textarea noscript iframe xmp".split()
@@ -44,6 +45,12 @@ _FURNITURE_WORDS = set(
     subscribe toolbar topbar widget""".split()
 )
 _LAYOUT_WORDS = {"has", "with", "without", "no", "and", "tag", "category"}
+# Headings that open reader comments or a list of other articles.
+_APPENDIX_HEADING = re.compile(
+    r"[\d\W]*(?:(?:readers?'? )?comments?|replies|responses|leave a (?:comment|reply)|kommentare"
+    r"|commentaires|comentarios|related(?: \w+)?|most read|you may also like)[\d\W]*",
+    re.IGNORECASE,
+)
 
 # Unclosed comments, tags and raw elements run to the end, so that no text is scanned twice.
 _MARKUP = re.compile(
@@ -65,8 +72,10 @@ class TagPath:
     parent: TagPath | None
     tag: str
     looks_like_furniture: bool = False
-    in_article: bool = False
-    blocks: int = 0
+    # The innermost `article` or `main` that the path lies in.
+    region: str | None = None
+    holds_title: bool = False
+    elements: int = 0
     characters: int = 0
     link_characters: int = 0
     punctuation: int = 0
@@ -92,7 +101,7 @@ class Page:
     """The `paths` of a page, parents first, and its `blocks` of path and text in page order."""
 
     def __init__(self, markup: str) -> None:
-        self.paths = [TagPath(None, "")]
+        self.paths = [TagPath(None, "", holds_title=True, elements=1)]
         self.blocks: list[tuple[TagPath, str]] = []
         self._known: dict[tuple, TagPath] = {}
         self._open = [("", self.paths[0], False)]
@@ -119,10 +128,12 @@ class Page:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             path = self._open[-1][1]
-            is_title = path.tag == "h1" and path.in_article
+            is_title = path.tag == "h1" and path.region
             if 2 * self._link_characters > len(text) and not is_title:
                 path = self._path_to("a", "", False)
                 path.link_characters += self._link_characters
+            if path.tag in ("h2", "h3", "h4") and _APPENDIX_HEADING.fullmatch(text):
+                path = self._open_appendix(path)
             self.blocks.append((path, text))
         self._pieces, self._link_characters = [], 0
 
@@ -138,6 +149,8 @@ class Page:
             self._end_block()
             while (innermost := self._open[-1][1].tag) in ("p", *_ENDED_BY.get(tag, ())):
                 self._end(innermost)
+            if tag == "h1":
+                self._set_apart_for_title()
             self._open.append((tag, self._path_to(tag, classes, is_marked), False))
         self._open_counts[tag] += 1
 
@@ -155,9 +168,39 @@ class Page:
     def _path_to(self, tag: str, classes: str, is_marked: bool) -> TagPath:
         parent = self._open[-1][1]
         key = (parent, tag, classes, is_marked)
-        if key not in self._known:
+        if key not in self._known or self._known[key].holds_title:
             looks_like_furniture = (is_marked or tag in _FURNITURE) and tag not in _FRAMES
-            in_article = parent.in_article or tag in ("article", "main")
-            self._known[key] = TagPath(parent, tag, looks_like_furniture, in_article)
+            region = tag if tag in ("article", "main") else parent.region
+            self._known[key] = TagPath(parent, tag, looks_like_furniture, region)
             self.paths.append(self._known[key])
+        self._known[key].elements += 1
         return self._known[key]
+
+    def _set_apart(self, depth: int, **marks: bool) -> None:
+        """Give the open elements from `depth` on paths that no earlier element shares."""
+        own: dict[TagPath, TagPath] = {}
+        for at, (tag, path, is_muted) in enumerate(self._open[depth:], depth):
+            if path not in own:
+                parent = own.get(path.parent, path.parent)
+                own[path] = replace(path, parent=parent, elements=1, link_characters=0, **marks)
+                self.paths.append(own[path])
+                path.elements -= 1
+            self._open[at] = (tag, own[path], is_muted)
+
+    def _set_apart_for_title(self) -> None:
+        depth = len(self._open)
+        while not self._open[depth - 1][1].holds_title:
+            depth -= 1
+        while depth < len(self._open) and self._open[depth][1].elements == 1:
+            self._open[depth][1].holds_title = True
+            depth += 1
+        self._set_apart(depth, holds_title=True)
+
+    def _open_appendix(self, heading: TagPath) -> TagPath:
+        """Mark the rest of the container of the open heading as furniture."""
+        depth = len(self._open)
+        while depth > 1 and self._open[depth - 1][1] in (heading, heading.parent):
+            depth -= 1
+        if heading.parent.tag not in ("body", "html"):
+            self._set_apart(depth, looks_like_furniture=True)
+        return self._open[-1][1]

@@ -1,15 +1,16 @@
 """The main text of web pages, chosen by tag-path ratios.
 
 The blocks of an article share a few root-to-leaf tag paths, and those paths carry much text and
-punctuation per block. Both ratios are aggregated per path, smoothed over neighbouring paths so that
-headings and short list items go with their article, fused, and cut at a share of the best path.
+punctuation per container. Both ratios are aggregated per path, smoothed over neighbouring paths so
+that headings and short list items go with their article, fused, and cut at a share of the best.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from bisect import bisect_left
+from collections.abc import Collection, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,11 +20,13 @@ from millrace.llm.batches import map_slices, valid_text
 from millrace.llm.columns import with_fields
 from millrace.llm.html_blocks import PROSE, Page, TagPath
 
-THRESHOLD = 0.3
+THRESHOLD = 0.45
 # The part of a path's smoothed ratio that comes from its neighbours.
 NEIGHBOUR_WEIGHT = 0.5
-# What is left of a ratio that spreads from a container to the one around it.
-OUTWARD_DECAY = 0.1
+# What is left of a ratio where it does not spread freely.
+DECAY = 0.1
+# What is left of a path's weight for each container with text that lies closer around the title.
+TITLE_DECAY = 0.3
 # The weight of paths outside `article` and `main`, on a page that has untitled text in those.
 OUTSIDE_WEIGHT = 0.1
 
@@ -46,67 +49,92 @@ def _furniture(page: Page) -> set[TagPath]:
     furniture = set()
     for path in page.paths[1:]:
         wraps = path in titled and path.tag != "header" and 2 * held[path] > held[page.paths[0]]
-        is_title = path.tag == "h1" and path.in_article and path.parent.parent not in furniture
+        is_title = path.tag == "h1" and path.region and path.parent.parent not in furniture
         if (path.looks_like_furniture and not wraps) or (path.parent in furniture and not is_title):
             furniture.add(path)
     return furniture
 
 
 def _weights(page: Page) -> dict[TagPath, float]:
-    """How far each path with text can be content, given its links and what the page says of it."""
+    """The paths that can be content, weighted by their links and by what the page says of them."""
     furniture = _furniture(page)
     prose = {
-        path: 0.0 if path in furniture else 1 - path.link_characters / path.characters
+        path: 1 - path.link_characters / path.characters
         for path in page.paths
-        if path.blocks
+        if path.characters > path.link_characters and path not in furniture
     }
-    marked = [path for path, share in prose.items() if path.in_article and share > 0]
+    marked = [path for path in prose if path.region]
     outside = 0.0 if any(p.tag == "h1" for p in marked) else OUTSIDE_WEIGHT if marked else 1.0
-    return {p: math.sqrt(share) * (1.0 if p.in_article else outside) for p, share in prose.items()}
+    weights = {path: share * (1.0 if path.region else outside) for path, share in prose.items()}
+    return {path: weight for path, weight in weights.items() if weight}
 
 
-def _smooth(page: Page, ratios: Mapping[TagPath, float]) -> dict[TagPath, float]:
-    """Blend each ratio with the best one nearby, and scale the results to at most 1.
+def _is_part_of_article(path: TagPath) -> bool:
+    return path.tag == "section" or (path.parent.region == "article" and path.tag != "article")
 
-    A ratio spreads freely through prose elements, through a marked article and into whatever a
-    container holds. It fades where it leaves any other container.
-    """
+
+def _title_distances(page: Page, paths: Collection[TagPath]) -> dict[TagPath, int]:
+    """For each of `paths`, how many smaller containers around a title hold some of the others."""
+    height = {path: 0 if path.tag == "h1" and path in paths else math.inf for path in page.paths}
+    for path in reversed(page.paths[1:]):
+        step = 0 if _is_part_of_article(path) and path.tag != "h1" else 1
+        height[path.parent] = min(height[path.parent], height[path] + step)
+    for path in page.paths[1:]:
+        height[path] = height[path.parent] if height[path] == math.inf else height[path]
+    levels = sorted({height[path] for path in paths} - {0})
+    return {path: bisect_left(levels, height[path]) for path in paths}
+
+
+def _spreads_outward(path: TagPath) -> bool:
+    """Ratios leave prose elements, parts of an article, and boxes that repeat as paragraphs do."""
+    if path.tag == "td":
+        return path.characters > 0
+    repeats_as_prose = path.characters > 0 and path.elements > 1
+    return path.tag in PROSE or _is_part_of_article(path) or repeats_as_prose
+
+
+def _spreads_inward(path: TagPath) -> bool:
+    """Ratios enter all but boxes of bare text and lists of records, such as adverts and teasers."""
+    is_plain_wrapper = path.elements <= 1 and not path.characters
+    return path.tag in PROSE or path.tag == "section" or is_plain_wrapper
+
+
+def _smooth(page: Page, ratios: Mapping[TagPath, float]) -> dict[TagPath, float]:
+    """Blend each ratio with the best one that spreads to its path."""
     nearby = {path: ratios.get(path, 0.0) for path in page.paths}
     for path in reversed(page.paths[1:]):
-        is_layout_cell = path.tag == "td" and path not in ratios
-        is_inner = path.parent.in_article and path.tag != "article"
-        is_free = is_inner or (path.tag in PROSE and not is_layout_cell)
-        spread = nearby[path] * (1.0 if is_free else OUTWARD_DECAY)
+        spread = nearby[path] * (1.0 if _spreads_outward(path) else DECAY)
         nearby[path.parent] = max(nearby[path.parent], spread)
     for path in page.paths[1:]:
-        nearby[path] = max(nearby[path], nearby[path.parent])
-    best = max(ratios.values(), default=0.0) or 1.0
-    return {
-        path: ((1 - NEIGHBOUR_WEIGHT) * own + NEIGHBOUR_WEIGHT * nearby[path]) / best
-        for path, own in ratios.items()
-    }
+        spread = nearby[path.parent] * (1.0 if _spreads_inward(path) else DECAY)
+        nearby[path] = max(nearby[path], spread)
+    return {p: own + NEIGHBOUR_WEIGHT * (nearby[p] - own) for p, own in ratios.items()}
 
 
 def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     """The blocks of one page whose paths reach `threshold` of the best ratio, and its title."""
     page = Page(markup)
     for path, text in page.blocks:
-        path.blocks += 1
         path.characters += len(text)
         path.punctuation += len(_PUNCTUATION.findall(text))
-    weights = _weights(page)
+    if not (weights := _weights(page)):
+        return ""
 
-    # Dividing by the root of the block count sets a path's total against its mean per block.
-    scale = {path: weight / math.sqrt(path.blocks) for path, weight in weights.items()}
+    distance = _title_distances(page, weights)
+    scale = {
+        path: weight * TITLE_DECAY ** distance[path] / max((path.parent or path).elements, 1)
+        for path, weight in weights.items()
+    }
     length = _smooth(page, {path: share * path.characters for path, share in scale.items()})
     marks = _smooth(page, {path: share * (1 + path.punctuation) for path, share in scale.items()})
-    fused = {path: share * math.sqrt(length[path] * marks[path]) for path, share in weights.items()}
-    cut = threshold * max(fused.values(), default=0.0)
-    chosen = [i for i, (path, _) in enumerate(page.blocks) if fused[path] > cut]
+    fused = {path: math.sqrt(share * length[path] * marks[path]) for path, share in weights.items()}
+    best = max(fused, key=lambda path: (path.tag != "h1", fused[path]))
+    content = {path for path in fused if fused[path] >= threshold * fused[best]}
+    chosen = [i for i, (path, _) in enumerate(page.blocks) if path in content]
 
     # A title is short and often stands outside the container of its text.
-    titles = [i for i, (path, _) in enumerate(page.blocks) if path.tag == "h1" and weights[path]]
-    if chosen and not set(titles) & set(chosen):
+    titles = [i for i, (path, _) in enumerate(page.blocks) if path.tag == "h1" and path in weights]
+    if not set(titles) & set(chosen):
         chosen = [i for i in titles if i < chosen[0]][-1:] + chosen
     return " ".join(page.blocks[i][1] for i in chosen)
 

@@ -9,6 +9,7 @@ import pytest
 from millrace.frames import small_frame
 from millrace.llm import queries
 from millrace.llm.html_extraction import extract_main_text, main_text
+from tests.llm.made_up_pages import NAMINGS, made_up_page
 from tests.support.tables import tuples_of
 
 FIRST = "The river rose overnight, flooding two streets. Nobody was hurt, the mayor said. " * 3
@@ -44,13 +45,28 @@ def test_the_given_pages(spark, small_dir, given):
         "<TR><TD>Imprint, terms.</TABLE>",
         f"<form id=page><div class='layout sidebar-left'><div class=story><h1>Flood</h1>"
         f"{BODY}</div><div class=sidebar>{LINKS}</div></div></form>",
+        f"<article><section><h1>Flood</h1><p>{FIRST}</section><section><h2>Repairs</h2><p>{SECOND}"
+        f"<div><table><tr><td>Pumps<td>Sand</table></div></section><h2>3 comments</h2>{REMARKS}",
+        f"<div>{LINKS}</div><div><h1>Flood</h1><div>{FIRST}</div><h2>Repairs</h2>"
+        f"<div>{SECOND}</div><div>Pumps</div><div>Sand</div></div><div>Imprint, terms.</div>",
+        f"<div id=x>{LINKS}</div><div id=y><h2>Flood</h2>{FIRST}<br><b>Repairs</b><br>{SECOND}"
+        "<br>Pumps<br>Sand</div><div id=z>Imprint, terms.</div>",
     ],
-    ids=["semantic", "named", "unnamed", "bare", "table", "wrapped"],
+    ids=["semantic", "named", "unnamed", "bare", "table", "wrapped", "sections", "divs", "breaks"],
 )
 def test_layouts(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("naming", NAMINGS)
+def test_random_layouts_also_when_nothing_is_named(given, naming):
+    articles, chance = [row["text"].split("\n") for row in given("documents")], random.Random(1)
+    filler = [paragraph for article in articles for paragraph in article if len(paragraph) > 300]
+    pages = [made_up_page(chance, naming, article, filler) for article in articles]
+    exact = sum(main_text(page) == article for page, article in pages) / len(pages)
+    assert exact >= (1 if naming in ("elements", "classes") else 0.93)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
