@@ -50,6 +50,5 @@ def with_json_object(
     schema = f"{key} array<struct<{fields}, {key} boolean>>, corrupt string"
     items = F.col(name)[key]
     is_object = F.col(name)["corrupt"].isNull() & F.get(items, 1)[key]
-    return with_evaluated(df, name, F.from_json(wrapped, schema, options)).withColumn(
-        name, F.when(is_object, F.get(items, 0))
-    )
+    parsed = with_evaluated(df, name, F.from_json(wrapped, schema, options))
+    return with_evaluated(parsed, name, F.when(is_object, F.get(items, 0).dropFields(key)))

@@ -142,7 +142,8 @@ def test_later_viewing_never_changes_earlier_features(spark, small_dir):
 def test_an_unknown_delay_is_neither_late_nor_on_time(table):
     delays, zeros = [15, 16, None], [0] * 3
     reports = table("ontime_flights", arr_delay=delays, cancelled=zeros, diverted=zeros)
-    assert values(flights.clean_flights(reports), "is_arrival_delayed") == [False, True, False]
+    cleaned = reports.sparkSession.sql(flights.clean_flights_query("{reports}"), reports=reports)
+    assert values(cleaned, "is_arrival_delayed") == [False, True, False]
     kpis = flights.flight_kpis(table("flight_ops", arr_delay_min=delays))
     assert values(kpis, "on_time") == [1, 0, 0]
 
