@@ -91,11 +91,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def sigmoid(margins: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that neither overflows nor rounds small values to zero."""
-    return np.exp(-np.logaddexp(0, -margins))
-
-
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     data, offsets = flat_bytes(strings)

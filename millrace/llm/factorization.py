@@ -11,7 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from millrace.llm.batches import segment_sums, sigmoid
+from millrace.llm.batches import segment_sums
+from millrace.llm.logistic import sigmoid
 
 
 @dataclass(frozen=True)

@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import let, or_empty, running, with_fields
+from millrace.llm.logistic import fit_soft_logistic
 from millrace.llm.pii_kinds import CONTEXT_CHARACTERS, KINDS, LABELERS, Kind
-from millrace.llm.weak_supervision import estimate_accuracies, fit_soft_logistic, posteriors
+from millrace.llm.weak_supervision import estimate_accuracies, posteriors
 
 # Yes-or-no features of a candidate's shape, which the classifier has and the labelers do not.
 SHAPES = ("^.{16}", r"\p{Ll}", r"\p{Lu}", r"[^\p{L}\p{N}]")

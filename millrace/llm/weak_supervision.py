@@ -1,13 +1,13 @@
 """Learning from labelers' votes without any true label.
 
-Both fits work on distinct patterns with their counts, which Spark aggregates over a whole corpus.
+The fit works on distinct vote patterns with their counts, which Spark aggregates over a whole corpus.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from millrace.llm.batches import sigmoid
+from millrace.llm.logistic import sigmoid
 
 # The number of votes that a labeler's expected accuracy is worth.
 PRIOR_VOTES = 50
@@ -37,26 +37,3 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, expected: np.ndar
         if np.abs(updated - accuracies).max() < _TOLERANCE:
             return updated
         accuracies = updated
-
-
-def fit_soft_logistic(
-    features: np.ndarray, targets: np.ndarray, counts: np.ndarray, start: np.ndarray
-) -> np.ndarray:
-    """Logistic weights for probabilistic targets, under a unit normal prior around `start`."""
-
-    def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        misfit = counts @ (np.logaddexp(0, margins) - targets * margins)
-        return misfit + ((weights - start) ** 2).sum() / 2
-
-    weights = start
-    while True:
-        chances = sigmoid(features @ weights)
-        gradient = features.T @ (counts * (chances - targets)) + weights - start
-        curvature = (features.T * (counts * chances * (1 - chances))) @ features
-        step = np.linalg.solve(curvature + np.eye(len(start)), gradient)
-        while np.abs(step).max() >= _TOLERANCE and loss(weights - step) >= loss(weights):
-            step = step / 2
-        if np.abs(step).max() < _TOLERANCE:
-            return weights
-        weights = weights - step
