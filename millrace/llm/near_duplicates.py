@@ -3,8 +3,8 @@
 The pairs inside a bucket are never listed, and no bucket is capped:
 
 1. Documents with equal sets are folded into one representative.
-2. Each bucket has a hub, its member that collides most. Signatures tell each document which of its
-   hubs is the closest, and that one pair is checked. This joins most groups at linear cost.
+2. Each bucket has a hub, its member that collides most. Signatures pick at most two of a
+   document's hubs, and only those pairs are checked. This joins most groups at linear cost.
 3. Buckets that still hold several groups are settled exactly. A document that shares too few
    shingles with all other groups together can link to none of them; the rest meet in tiles.
 """
@@ -75,28 +75,27 @@ def _full_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) ->
     )
 
 
-def _closest_hubs(members: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
-    """`doc_id, hub`: of a document's hubs, the one whose signature agrees best, if well enough."""
+def _likely_hubs(members: DataFrame, signatures: DataFrame, similarity: Similarity) -> DataFrame:
+    """`doc_id, hub`: the closest and the most central hub whose signatures agree enough."""
     collisions = members.groupBy("doc_id").agg(F.sum("size").alias("collisions"))
     hubs = (
         members.join(collisions, "doc_id")
         .groupBy("bucket", "size")
-        .agg(F.max(F.struct("collisions", "doc_id"))["doc_id"].alias("hub"))
+        .agg(F.max(F.struct("collisions", F.col("doc_id").alias("hub"))).alias("central"))
+        .select("bucket", "size", "central.*")
     )
-    pairs = salted_join(members.drop("size"), materialize(hubs), "bucket", sizes="size")
+    met = salted_join(members.drop("size"), materialize(hubs), "bucket", sizes="size")
     pairs = materialize(
-        pairs.where(F.col("doc_id") != F.col("hub")).select("doc_id", "hub").distinct()
-    )
-    hub_signatures = signatures.select(
-        F.col("doc_id").alias("hub"), F.col("signature").alias("other")
+        met.where(F.col("doc_id") != F.col("hub")).drop("bucket", "size").distinct()
     )
+    signed = salted_join(pairs, signatures.toDF("hub", "other"), "hub").join(signatures, "doc_id")
+    best = (F.max(F.struct(merit, "hub"))["hub"] for merit in ("share", "collisions"))
     return materialize(
-        salted_join(pairs, hub_signatures, "hub")
-        .join(signatures, "doc_id")
+        with_evaluated(signed, "share", agreement("signature", "other"))
+        .where(F.col("share") >= similarity.least_agreement)
         .groupBy("doc_id")
-        .agg(F.max(F.struct(agreement("signature", "other").alias("share"), "hub")).alias("best"))
-        .where(F.col("best.share") >= similarity.least_agreement)
-        .select("doc_id", "best.hub")
+        .agg(F.array_distinct(F.array(*best)).alias("hubs"))
+        .select("doc_id", F.explode("hubs").alias("hub"))
     )
 
 
@@ -109,34 +108,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return counted.where(similarity.links(F.col("shared"), F.col("n_shingles"), F.size("other")))
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The labelled members of buckets that hold several labels, with each bucket's first id."""
-    members = materialize(members.select("bucket", "doc_id", "label"))
-    buckets = members.groupBy("bucket").agg(
+def _mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labelled members of buckets with several labels, and each bucket's least id and set."""
+    labelled = materialize(members.drop("size").join(labels, "doc_id"))
+    buckets = labelled.groupBy("bucket").agg(
         (F.min("label") != F.max("label")).alias("is_mixed"),
         F.min("doc_id").alias("first_id"),
+        F.min("n_shingles").alias("least_set"),
         F.count("*").alias("size"),
     )
-    return salted_join(members, materialize(buckets.where("is_mixed")), "bucket", sizes="size")
+    return salted_join(labelled, materialize(buckets.where("is_mixed")), "bucket", sizes="size")
 
 
 def _could_link_outside(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """`doc_id, label` of the sets of which enough shingles occur under another label."""
-    shingles = sets.select("doc_id", "label", "n_shingles", F.explode("shingles").alias("shingle"))
+    """The labels and sizes of the sets of which enough shingles occur under another label.
+
+    The best partner that a set could have holds all those shingles, and as few others as the
+    smallest set in its buckets allows.
+    """
+    document = ["doc_id", "label", "n_shingles", "least_set"]
+    shingles = sets.select(*document, F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(
         (F.min("label") != F.max("label")).alias("is_mixed"), F.count("*").alias("size")
     )
     return (
         salted_join(shingles, materialize(spread.where("is_mixed")), "shingle", sizes="size")
-        .groupBy("doc_id", "label", "n_shingles")
+        .groupBy(*document)
         .count()
-        .where(100 * F.col("count") >= similarity.percent * F.col("n_shingles"))
-        .select("doc_id", "label")
+        .where(
+            similarity.links(F.col("count"), F.col("n_shingles"), F.greatest("count", "least_set"))
+        )
+        .drop("count", "least_set")
     )
 
 
+def _with_component(documents: DataFrame, components: DataFrame, name: str) -> DataFrame:
+    """Add each document's component as `name`."""
+    found = documents.join(components.toDF("doc_id", name), "doc_id", "left")
+    return found.withColumn(name, F.coalesce(name, "doc_id"))
+
+
 def _relabel(rows: DataFrame, label: str, components: DataFrame) -> DataFrame:
-    """Replace the id in column `label` by its component."""
+    """Replace the id in column `label`, which many rows may share, by its component."""
     found = salted_join(rows, components.withColumnRenamed("node", label), label, "left")
     return found.withColumn(label, F.coalesce("component", label)).select(*rows.columns)
 
@@ -145,14 +158,14 @@ def _remaining_links(
     members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Links that connect all labels whose documents share a bucket and are linked."""
-    unsettled = _mixed_buckets(members.join(labels, "doc_id")).select("doc_id", "label").distinct()
-    suspects = materialize(
-        _could_link_outside(materialize(sets.join(unsettled, "doc_id")), similarity)
-    )
-    neighbours = _mixed_buckets(members.join(suspects, "doc_id"))
+    shingles = sets.drop("n_shingles")
+    unsettled = _mixed_buckets(members, labels).groupBy(*labels.columns)
+    with_partner = shingles.join(unsettled.agg(F.min("least_set").alias("least_set")), "doc_id")
+    suspects = materialize(_could_link_outside(materialize(with_partner), similarity))
+    neighbours = _mixed_buckets(members, suspects)
     areas = connected_components(neighbours, "doc_id", "first_id")
-    placed = _relabel(suspects.withColumn("area", F.col("doc_id")), "area", areas)
-    return links_between_labels(materialize(sets.join(placed, "doc_id")), similarity)
+    placed = _with_component(neighbours.select(*labels.columns).distinct(), areas, "area")
+    return links_between_labels(materialize(shingles.join(placed, "doc_id")), similarity)
 
 
 def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
@@ -169,23 +182,20 @@ def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
     sets, pairs = concurrently(
         docs.sparkSession,
         lambda: _full_sets(texts, members, similarity),
-        lambda: _closest_hubs(members, signatures, similarity),
+        lambda: _likely_hubs(members, signatures, similarity),
     )
 
     stars = connected_components(_confirmed(pairs, sets, similarity), "doc_id", "hub")
-    labels = materialize(
-        _relabel(sets.select("doc_id", F.col("doc_id").alias("label")), "label", stars)
-    )
+    labels = materialize(_with_component(sets.drop("shingles"), stars, "label"))
     merged = connected_components(
         _remaining_links(members, labels, sets, similarity), "label", "other_label"
     )
-    components = materialize(_relabel(labels, "label", merged).toDF("node", "component"))
+    components = materialize(
+        _relabel(labels.drop("n_shingles"), "label", merged).toDF("node", "component")
+    )
 
     of_copies = _relabel(copies, "original", components)
-    linked = components.union(of_copies).toDF("doc_id", "component_id")
-    return sketches.join(linked, "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
-    )
+    return _with_component(sketches, components.union(of_copies), "component_id")
 
 
 def near_duplicate_groups(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.frames import small_frame
-from millrace.llm import minhash, queries
+from millrace.llm import minhash, near_duplicates, queries
 from millrace.llm.components import connected_components
 from millrace.llm.minhash import Similarity
 from millrace.llm.near_duplicates import near_duplicate_groups
@@ -59,6 +59,26 @@ def test_borderline_crowds_and_odd_rows_without_broadcasts(
     assert_groups(near_duplicate_groups(cluttered(docs), Similarity(85)), by_id, 85)
 
 
+def test_neither_a_large_group_nor_its_strays_need_tiles(documents, invented_words, monkeypatch):
+    original, chance, compared = invented_words(300), random.Random(5), []
+
+    def copy(edits):
+        places = dict(zip(chance.sample(range(5, 295, 5), edits), invented_words(edits)))
+        return " ".join(places.get(place, word) for place, word in enumerate(original))
+
+    def count_and_compare(sets, similarity):
+        compared.append(sets.count())
+        return links_between_labels(sets, similarity)
+
+    monkeypatch.setattr(near_duplicates, "links_between_labels", count_and_compare)
+    texts = [*(copy(3) for _ in range(1500)), copy(0), *(copy(6) for _ in range(500))]
+    groups = near_duplicate_groups(documents(enumerate(texts)), Similarity(85))
+    assert sorted(tuples_of(groups.select("doc_id", "component_id"))) == [
+        (i, i if i > 1500 else 0) for i in range(len(texts))
+    ]
+    assert compared == [0]
+
+
 def test_no_documents_give_no_rows(documents):
     assert near_duplicate_groups(documents([])).collect() == []
 
