@@ -1,7 +1,7 @@
 """Refitting a linear regression on a growing table without reading its old rows again.
 
-Least squares depends on the rows only through their count, means and covariances. Those are kept
-per batch and pooled, which gives exactly the fit on everything loaded so far.
+Least squares depends on the rows only through their count, means and covariances. Each batch's
+are pooled into a running total, which gives exactly the fit on everything loaded so far.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import collect_at_most, small_frame
 from millrace.ml.curvature import symmetric_solver
 from millrace.ml.encoding import Number
 from millrace.ml.models import LinearModel
 
 MOMENTS_SCHEMA = "row_count bigint, means array<double>, covariances array<double>"
+MAX_POOLED = 10_000
 # A variance this small beside the squared mean is rounding error: the input is constant.
 _NEGLIGIBLE_VARIANCE = 1e-24
 
@@ -34,21 +36,24 @@ def batch_moments(df: DataFrame, label: str, features: Sequence[str]) -> DataFra
     return moments.where(F.col("row_count") > 0)
 
 
+def pool_moments(moments: DataFrame) -> DataFrame:
+    """The rows of a few batches, or of earlier pools, as one; none if there are none."""
+    pooled = []
+    if parts := collect_at_most(moments, MAX_POOLED, "rows of moments"):
+        counts, means, covariances = map(np.array, zip(*parts, strict=True))
+        shares = counts / counts.sum()
+        offsets = means - shares @ means
+        covariance = shares @ covariances + ((offsets.T * shares) @ offsets).ravel()
+        pooled.append((int(counts.sum()), (shares @ means).tolist(), covariance.tolist()))
+    return small_frame(moments.sparkSession, pooled, MOMENTS_SCHEMA)
+
+
 def refit_linear(moments: DataFrame, label: str, features: Sequence[str]) -> LinearModel | None:
     """The least-squares fit over all batches in `moments`, or None if they hold no rows."""
-    size, weight = len(features) + 1, F.col("row_count")
-    mean_sums = (F.sum(weight * F.get("means", i)) for i in range(size))
-    rows, *sums = moments.agg(F.sum(weight), *mean_sums).first()
-    if not rows:
+    if (pooled := pool_moments(moments).first()) is None:
         return None
-    means = [total / rows for total in sums]
-
-    offsets = [F.get("means", i) - mean for i, mean in enumerate(means)]
-    pooled = (
-        F.sum(weight * (F.get("covariances", cell) + first * second)) / rows
-        for cell, (first, second) in enumerate(product(offsets, offsets))
-    )
-    covariance = np.array(moments.agg(*pooled).first()).reshape(size, size)
+    rows, means = pooled.row_count, pooled.means
+    covariance = np.reshape(pooled.covariances, (len(means), len(means)))
     varies = np.diag(covariance) > _NEGLIGIBLE_VARIANCE * np.square(means)
     covariance *= np.outer(varies, varies)
 

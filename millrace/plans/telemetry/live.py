@@ -42,8 +42,8 @@ LANDED_MODEL, LANDED_PREDICTIONS = "landed_velocity", "landed_velocity_predictio
 EARLY_QUEUE, LATE_QUEUE = "deliveries_before_refresh", "deliveries_after_refresh"
 REFRESH_TABLE, VERSIONED_PREDICTIONS = "refresh_states", "versioned_velocity_predictions"
 
-# The dates by which the tables are partitioned: of a message, of its reading and of a refit.
-PUBLISH_DATE, SENSOR_DATE, FIT_DATE = "publish_date", "sensor_date", "fit_date"
+# The dates by which the tables are partitioned: of a message, or of its reading.
+PUBLISH_DATE, SENSOR_DATE = "publish_date", "sensor_date"
 # Unless a refresh is given another moment, the new model scores what is published from this one on.
 DEFAULT_REFRESH_TIME = dt.datetime(2025, 3, 6, tzinfo=dt.timezone.utc)
 
@@ -226,15 +226,24 @@ def live_area_relay(
     return warehouse.table(AREA_PREDICTIONS).drop(SENSOR_DATE)
 
 
+def _add_to_moments(warehouse: Warehouse, airborne: DataFrame, batch_id: int) -> DataFrame:
+    """Pool a batch, once, into the one row that sums up all training rows; return that row."""
+    moments = incremental.batch_moments(airborne, "velocity", VELOCITY_FEATURES)
+    if warehouse.has_table(LANDED_MOMENTS):
+        moments = moments.union(warehouse.table(LANDED_MOMENTS).drop("model"))
+    total = incremental.pool_moments(moments).withColumn("model", F.lit(LANDED_MODEL))
+    stored = warehouse.replace_partitions(
+        LANDED_MOMENTS, total, "model", [LANDED_MODEL], batch_id=batch_id
+    )
+    warehouse.expire_own_versions(LANDED_MOMENTS)
+    return stored.drop("model")
+
+
 def _load_and_retrain(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     with cached(batch.withColumn(POLL_DATE, utc_date("query_time_bq"))) as states:
         warehouse.append_batch(LANDED_TABLE, states, batch_id)
-        airborne = telemetry.airborne_training_set(states)
-        moments = incremental.batch_moments(airborne, "velocity", VELOCITY_FEATURES)
-        dated = moments.withColumn(FIT_DATE, utc_date(F.current_timestamp()))
-        warehouse.append_batch(LANDED_MOMENTS, dated, batch_id)
-        all_moments = warehouse.table(LANDED_MOMENTS)
-        if model := incremental.refit_linear(all_moments, "velocity", VELOCITY_FEATURES):
+        moments = _add_to_moments(warehouse, telemetry.airborne_training_set(states), batch_id)
+        if model := incremental.refit_linear(moments, "velocity", VELOCITY_FEATURES):
             ml.save_model(warehouse, LANDED_MODEL, model)
             inputs = states.select(*STATE_KEY, "icao24", *_VELOCITY_COLUMNS, POLL_DATE)
             warehouse.append_batch(LANDED_PREDICTIONS, model.predict(inputs), batch_id)
@@ -259,12 +268,8 @@ def landing_zone_retrain(
     warehouse = warehouse or Warehouse.trial(spark)
     scores = ", ".join(f"{name} double" for name in (*_VELOCITY_COLUMNS, "predicted_velocity"))
     scored = f"poll_id bigint, state_index bigint, icao24 string, {scores}"
-    for table, schema, day in (
-        (LANDED_TABLE, STATES_SCHEMA, POLL_DATE),
-        (LANDED_MOMENTS, incremental.MOMENTS_SCHEMA, FIT_DATE),
-        (LANDED_PREDICTIONS, scored, POLL_DATE),
-    ):
-        warehouse.ensure_table(table, f"{schema}, {day} date", day)
+    for table, schema in (LANDED_TABLE, STATES_SCHEMA), (LANDED_PREDICTIONS, scored):
+        warehouse.ensure_table(table, f"{schema}, {POLL_DATE} date", POLL_DATE)
     if landing_dir is None:
         polls = stream_table(spark, data_dir, "state_polls", files_per_batch)
     else:

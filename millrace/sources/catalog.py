@@ -26,6 +26,10 @@ class Database:
         """Whether the catalog knows a table or view."""
         return self.spark.catalog.tableExists(self.identifier(name))
 
+    def is_shared(self) -> bool:
+        """Whether other applications see and change the same catalog."""
+        return self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
     def _alter(self, name: str, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier(name)} {change}")
 

@@ -80,6 +80,7 @@ class Warehouse:
         self._restoring = threading.RLock()
         self._own_tables: dict[str, list[_Table]] = defaultdict(list)
         self._own_staging: dict[str, str] = {}
+        self._declared: dict[str, str] = {}
 
     @classmethod
     def trial(cls, spark: SparkSession) -> Warehouse:
@@ -124,6 +125,12 @@ class Warehouse:
         folder = self.folder(_TABLES, name, table.version)
         partitions = self._partition_folders(name, table, list(table.partitions or ()))
         self._catalog.point_table(name, table.columns, folder, table.partition_by, partitions)
+        self._declared[name] = table.version
+
+    def _is_outdated(self, name: str, table: _Table | None) -> bool:
+        """Whether another session has replaced a table, unseen by this session's own catalog."""
+        is_newer = table is not None and table.version > self._declared.get(name, table.version)
+        return is_newer and not self._catalog.is_shared()
 
     def has_table(self, name: str) -> bool:
         """Whether a table or view has been published."""
@@ -140,7 +147,7 @@ class Warehouse:
                 if not self._catalog.has(name):
                     query = definition.query.replace(prefix, f"{quoted(self.database)}.")
                     self._catalog.point_view(name, query)
-            elif self._catalog.has(name):
+            elif self._catalog.has(name) and not self._is_outdated(name, definition):
                 self.spark.catalog.refreshTable(self.identifier(name))
             elif definition:
                 self._declare(name, definition)
@@ -212,10 +219,11 @@ class Warehouse:
             for folder in self._partition_folders(name, table, values).values():
                 storage.make_folder(self.spark, folder)
             self._publish(name, table)
-        if old and self._catalog.has(name):
+        if old and self._catalog.has(name) and not self._is_outdated(name, old):
             self._catalog.point_partitions(
                 name, partition_by, self._partition_folders(name, table, values)
             )
+            self._declared[name] = table.version
         else:
             self._declare(name, table)
         return self.spark.table(self.identifier(name))

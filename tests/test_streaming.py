@@ -77,7 +77,7 @@ def test_resumed_runs_add_up_to_one_run(spark, roughened_dir, tmp_path, warehous
 @pytest.mark.parametrize(
     ("job", "step", "last_table"),
     [
-        (aircraft.landing_zone_retrain, "append_batch", aircraft.LANDED_MOMENTS),
+        (aircraft.landing_zone_retrain, "replace_partitions", aircraft.LANDED_MOMENTS),
         (prices.tick_enrichment_stream, "append_batch", prices.ENRICHED_TABLE),
         (prices.tick_candles_stream, "replace_partitions", prices.CANDLES),
     ],
@@ -88,10 +88,11 @@ def test_a_crash_inside_a_batch_repeats_nothing(
     write, writes = getattr(warehouse, step), Counter()
 
     def write_then_crash(name, *arguments, **options):
-        write(name, *arguments, **options)
+        stored = write(name, *arguments, **options)
         writes[name] += 1
         if writes[last_table] == 2:
             raise OSError("stopped before the checkpoint")
+        return stored
 
     monkeypatch.setattr(warehouse, step, write_then_crash)
     with pytest.raises(StreamingQueryException, match="stopped before the checkpoint"):

@@ -85,6 +85,13 @@ def test_a_failure_during_the_swap_leaves_table_and_view_readable(
     assert {table.name for table in spark.catalog.listTables(warehouse.database)} == {"t", "v"}
 
 
+def test_a_reader_with_its_own_catalog_sees_a_replaced_table(spark, warehouse):
+    reader = reopened(warehouse)
+    for rows in 2, 3:
+        warehouse.replace_table("t", spark.range(rows))
+        assert reader.table("t").count() == rows
+
+
 def dated(rows, day="2025-01-01"):
     return rows.withColumn("day", F.lit(day).cast("date"))
 
