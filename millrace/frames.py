@@ -42,6 +42,14 @@ def no_rows(df: DataFrame) -> DataFrame:
     return small_frame(df.sparkSession, [], df.schema)
 
 
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames' columns has."""
+    taken = {name.lower() for df in frames for name in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that must be small, and fail instead of truncating it if it is not."""
     rows = df.limit(limit + 1).collect()

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegerType, StringType, StructType
 
-from millrace.frames import small_frame
-from millrace.functions.columns import row_hash
+from millrace.frames import small_frame, unused_name
+from millrace.functions.columns import quoted, row_hash
 from millrace.functions.numeric import or_zero
 from millrace.storage import materialize
 
@@ -54,22 +54,21 @@ def salted_join(
     if not counts:
         return left.join(right, key, how)
 
-    schema = StructType().add("_hot_key", left.schema[key].dataType).add("_salts", IntegerType())
+    hot_key, n_salts, salt = (unused_name(n, left, right) for n in ("_hot_key", "_salts", "_salt"))
+    schema = StructType().add(hot_key, left.schema[key].dataType).add(n_salts, IntegerType())
     salts = F.broadcast(small_frame(left.sparkSession, counts, schema))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
+    is_hot = F.col(key).eqNullSafe(F.col(hot_key))
 
     # Dealing by position spreads even exact copies. Sorting first makes the deal independent of
     # the order of arrival, so a retried task sends the same rows to the same places.
-    dealt = F.pmod(F.hash(F.monotonically_increasing_id()), "_salts")
-    hot = left.join(salts, is_hot).sortWithinPartitions(row_hash(left.columns))
-    cold = left.join(salts, is_hot, "left_anti").withColumn("_salt", F.lit(0))
-    salted_left = cold.union(hot.select(*left.columns, dealt))
-
-    every_salt = F.sequence(F.lit(0), or_zero(F.col("_salts") - 1))
-    salted_right = right.join(salts, is_hot, "left").select(
-        *right.columns, F.explode(every_salt).alias("_salt")
-    )
-    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
+    dealt = F.pmod(F.hash(F.monotonically_increasing_id()), n_salts)
+    hot = left.join(salts, is_hot).sortWithinPartitions(row_hash(list(map(quoted, left.columns))))
+    cold = left.join(salts, is_hot, "left_anti").withColumn(salt, F.lit(0))
+    salted_left = cold.union(hot.withColumn(salt, dealt).drop(hot_key, n_salts))
+
+    every_salt = F.explode(F.sequence(F.lit(0), or_zero(F.col(n_salts) - 1)))
+    salted_right = right.join(salts, is_hot, "left").withColumn(salt, every_salt)
+    return salted_left.join(salted_right.drop(hot_key, n_salts), [key, salt], how).drop(salt)
 
 
 def _uncompressed_bytes(df: DataFrame) -> int:

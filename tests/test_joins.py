@@ -69,3 +69,11 @@ def test_only_a_small_lookup_is_broadcast(spark, facts, names, monkeypatch, limi
         joined = Lookup(names, "key").join(facts)
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
         assert_same_rows(rows_of(joined), rows_of(facts.join(names, "key")))
+
+
+def test_a_salted_join_keeps_columns_with_awkward_names(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 2)
+    left = spark.range(9).selectExpr("1L AS key", "id AS _salt", "id AS `a.b`")
+    right = spark.range(2).selectExpr("id AS key", "id AS _salts")
+    salted, plain = joins.salted_join(left, right, "key"), left.join(right, "key")
+    assert salted.columns == plain.columns and sorted(salted.collect()) == sorted(plain.collect())
