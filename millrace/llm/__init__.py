@@ -7,7 +7,8 @@ Nothing else in Millrace depends on this package. Its operators come in two shap
 - Those that relate rows to each other return a narrow table keyed by id, and read no column that
   they do not name.
 
-A null text always counts as an empty one.
+A null text always counts as an empty one, a text of any length is worked on whole, and a table
+without rows gives a table without rows.
 """
 
 from millrace.session import ship_with_tasks

@@ -163,7 +163,8 @@ def chat_windows(
     is marked `over_budget`. Only a system turn that opens the conversation is retained.
 
     Null roles and texts are empty. Turns without a number come last, and ties go by role and text.
-    Repeated rows are repeated turns. Rows without `conv_id` belong to no conversation.
+    Repeated rows are repeated turns. Rows without `conv_id` belong to no conversation. Further
+    columns are ignored, and no rows give no windows.
     """
     turns = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",

@@ -60,14 +60,6 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     return df.select(*(quoted(name) for name in df.columns if name.lower() not in added), fields)
 
 
-def unused_name(df: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the frame's columns has."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def row_key(id_col: str, text_col: str) -> Column:
     """The id, or a hash of the text where it is missing, so that a filter can judge every row."""
     return F.coalesce(F.col(id_col), F.xxhash64(or_empty(text_col)))

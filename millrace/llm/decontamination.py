@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import ascii_lower, or_empty, row_key, unused_name
+from millrace.frames import unused_name
+from millrace.llm.columns import ascii_lower, or_empty, row_key
 from millrace.operators.joins import Lookup
 from millrace.storage import materialize
 
@@ -37,7 +38,8 @@ def postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
     It is partitioned like the documents, so building it shuffles nothing and no term is hot. Within
     a partition each term's list lies together. A document without words has one posting without a
-    position. Rows without an id are not indexed, and rows that share one are pooled.
+    position. Rows without an id are not indexed, and rows that share one are pooled. Texts of any
+    length are indexed whole, further columns are ignored, and no rows give an empty index.
     """
     words = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"),
@@ -198,7 +200,7 @@ def drop_contaminated(
 
     Rows without an id are judged by their text. Rows that share an id stay or go together.
     """
-    key = unused_name(docs, "_key")
+    key = unused_name("_key", docs)
     keyed = docs.withColumn(key, row_key(id_col, text_col))
     index = materialize(postings(keyed, key, text_col))
     matches = search(index, materialize(item_phrases(benchmark, window)), slop)

@@ -147,6 +147,8 @@ def extract_main_text(
     Character references are decoded, white space becomes single spaces, and blocks are joined by a
     space in page order. A page that is null, empty or all furniture gives an empty text. Pages are
     read whole, in time linear in their length, even if they are cut off or nested very deeply.
+
+    Every row comes back, repeats included. An input column named `text` is replaced.
     """
 
     def extract(markups: pa.Array) -> pa.StringArray:

@@ -14,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.frames import unused_name
 from millrace.functions.columns import quoted, with_evaluated
-from millrace.llm.columns import row_key, unused_name
+from millrace.llm.columns import row_key
 from millrace.llm.components import connected_components
 from millrace.llm.minhash import Similarity, agreement, shingle_set, sketch
 from millrace.llm.set_tiles import links_between_labels
@@ -208,7 +209,8 @@ def near_duplicate_groups(
 
     The component is the smallest id that a chain of links reaches, and that document is `kept`. A
     null or blank text has no shingles and no links. Rows without an id are left out. Rows that
-    share an id are one document, with the one of their texts that hashes lowest.
+    share an id are one document, with the one of their texts that hashes lowest. Further columns
+    are ignored, and no rows give no rows.
     """
     kept = F.col("doc_id") == F.col("component_id")
     groups = _groups(docs, similarity, id_col, text_col)
@@ -225,7 +227,7 @@ def drop_near_duplicates(
 
     A row without an id takes part under the hash of its text. Blank texts are in no group and stay.
     """
-    key, choice = unused_name(docs, "_key"), unused_name(docs, "_choice")
+    key, choice = unused_name("_key", docs), unused_name("_choice", docs)
     keyed = docs.withColumn(key, row_key(id_col, text_col))
     groups = _groups(keyed, similarity, key, text_col)
 

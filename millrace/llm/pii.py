@@ -199,7 +199,7 @@ def redacted(text: Column, spans: Column) -> Column:
             )
             return F.when(span["start"] >= reach, marked)
 
-        rest = between(F.array_max(found["end"]), F.length(text))
+        rest = between(F.array_max(found["end"]), F.shiftright(F.length(wide), 2))
         return F.concat(F.array_join(_with_reach(found, up_to), ""), rest)
 
     def if_any(found: Column) -> Column:
@@ -210,10 +210,16 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def find_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> DataFrame:
-    """Add `pii_spans`, as the function of that name gives them."""
+    """Add `pii_spans`, as the function of that name gives them, in place of any such column.
+
+    Texts of any length are searched whole. Every row comes back, repeats included.
+    """
     return with_fields(docs, F.struct(pii_spans(text_col, model).alias("pii_spans")))
 
 
 def redact_pii(docs: DataFrame, model: PiiModel, text_col: str = "text") -> DataFrame:
-    """Replace the personal data in the text column. A text without any, or null, stays as it is."""
+    """Replace the personal data in the text column. A text without any, or null, stays as it is.
+
+    All rows, repeats included, and all other columns stay as they are.
+    """
     return docs.withColumn(text_col, redacted(F.col(text_col), pii_spans(text_col, model)))

@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.frames import unused_name
 from millrace.functions.columns import quoted, row_hash
 from millrace.llm.batches import mix, record
-from millrace.llm.columns import unused_name, with_fields
+from millrace.llm.columns import with_fields
 from millrace.storage import materialize
 
 ROUNDS = 8
@@ -67,7 +68,7 @@ def _number_rows(rows: DataFrame, key: Sequence[str], total: int, number: str) -
     """Number the rows from 0 by the hash of their key, with one shuffle and no global sort."""
     wanted_bits = (total // BUCKET_ROWS).bit_length()
     bits = min(max(wanted_bits, _LEAST_BUCKET_BITS), _MOST_BUCKET_BITS)
-    bucket, order = unused_name(rows, "_bucket"), row_hash(key)
+    bucket, order = unused_name("_bucket", rows), row_hash(key)
     bucketed = rows.withColumn(bucket, F.shiftright(order, 64 - bits))
 
     up_to_here = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, 0)
@@ -83,7 +84,7 @@ def _number_rows(rows: DataFrame, key: Sequence[str], total: int, number: str) -
 def assign_shards(
     rows: DataFrame, shards: int, seed: int = 0, key: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Add `row_number`, `shard` and `slot`.
+    """Add `row_number`, `shard` and `slot`, in place of any such columns. No rows give no rows.
 
     Shards differ by at most one row, and slots count from 0 without gaps. The outcome depends on
     the keys and the seed, not on the order, partitioning or texts of the rows. Rows whose key is
@@ -98,7 +99,7 @@ def assign_shards(
         slot, shard = np.divmod(permutation.positions(numbers.to_numpy()), shards)
         return record(row_number=numbers, shard=shard.astype(np.int32), slot=slot)
 
-    number = unused_name(rows, "_number")
+    number = unused_name("_number", rows)
     numbered = _number_rows(rows, key, permutation.size, number)
     return with_fields(numbered, place(number)).drop(number)
 

@@ -180,7 +180,7 @@ def decode_ids(model: PieceModel, id_lists: pa.ListArray) -> pa.StringArray:
 
 
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
-    """Add `ids`, the pieces of each text."""
+    """Add `ids`, the pieces of each text, in place of any such column. Every row comes back."""
     ids = map_slices(lambda texts: encode_texts(model, texts), valid_text(text_col), "array<int>")
     return with_fields(docs, F.struct(ids.alias("ids")))
 

@@ -174,7 +174,10 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """Add `score`, which depends on the text alone, and `predicted`: 1 from `threshold` on."""
+    """Add `score`, which depends on the text alone, and `predicted`: 1 from `threshold` on.
+
+    Every row comes back, repeats included. Input columns with those two names are replaced.
+    """
     scored = with_fields(docs, F.struct(toxicity_score(text_col, model).alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -15,8 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import cached
-from millrace.llm.columns import ascii_lower, or_empty, unused_name, with_fields
+from millrace.frames import cached, unused_name
+from millrace.llm.columns import ascii_lower, or_empty, with_fields
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_LENGTHS = (3, 4, 5)
@@ -56,7 +56,7 @@ def _grams(part: str) -> Column:
 
 
 def _with_features(rows: DataFrame, features: str, buckets: int) -> DataFrame:
-    grams = unused_name(rows, "_grams")
+    grams = unused_name("_grams", rows)
     hashing = HashingTF(inputCol=grams, outputCol=features, numFeatures=buckets, binary=True)
     listed = rows.withColumn(grams, F.concat(_grams("host"), _grams("path")))
     return hashing.transform(listed).drop(grams)
@@ -73,7 +73,7 @@ class UrlModel:
         """Add `block_probability` to rows that have `host` and `path`."""
         if self.regression is None:
             return rows.withColumn("block_probability", F.lit(self.constant))
-        features, chances = unused_name(rows, "_features"), unused_name(rows, "_chances")
+        features, chances = unused_name("_features", rows), unused_name("_chances", rows)
         scorer = self.regression.copy().setFeaturesCol(features).setProbabilityCol(chances)
         scorer.setRawPredictionCol("").setPredictionCol("")
         scored = scorer.transform(_with_features(rows, features, scorer.numFeatures))
@@ -113,6 +113,8 @@ def judge_urls(
     are empty for a null URL or one without `://`, and the model judges them as such. The longest
     rule that fits decides, and among equally long ones a block. Where none fits, `rule` is null and
     the URL is blocked from `threshold` on.
+
+    Every row comes back, repeats included. Input columns with those five names are replaced.
     """
     host, path = F.col("host"), F.col("path")
     by_rule = [

@@ -1,6 +1,6 @@
 """Learning from labelers' votes without any true label.
 
-The fit works on distinct vote patterns with their counts, which Spark aggregates over a whole corpus.
+The fit works on counts of distinct vote patterns, which Spark aggregates over a whole corpus.
 """
 
 from __future__ import annotations
