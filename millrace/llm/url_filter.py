@@ -97,7 +97,10 @@ def train_url_model(labelled: DataFrame, buckets: int = 1 << 16, penalty: float
         if blocked_share in (0.0, 1.0):
             return UrlModel(None, blocked_share)
         solver = LogisticRegression(regParam=penalty, standardization=False, tol=1e-3)
-        return UrlModel(solver.fit(training))
+        regression = solver.fit(training)
+    # The training summary holds the session, which cannot always be sent along with a task.
+    regression._java_obj.setSummary(labelled.sparkSession._jvm.scala.Option.empty())
+    return UrlModel(regression)
 
 
 def judge_urls(

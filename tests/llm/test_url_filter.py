@@ -1,6 +1,8 @@
 """URL rules and the URL model. All addresses here are made up for the tests."""
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from millrace.frames import small_frame
 from millrace.llm.queries import SITE_RULES, url_verdicts
@@ -55,6 +57,14 @@ def test_unseen_hosts_and_paths_are_judged_by_their_letters(spark, cluttered, in
     assert judge_urls(urls_of(spark, []), model).collect() == []
 
 
+def test_the_model_scores_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    labelled = urls_of(session, [("http://casino.test/", True), ("http://museum.test/", False)])
+    judged = judge_urls(labelled, train_url_model(labelled))
+    assert tuples_of(judged.select("verdict")) == [("block",), ("allow",)]
+
+
 @pytest.mark.parametrize("blocked", [False, True])
 def test_one_label_gives_a_constant_model(spark, blocked):
     assert train_url_model(urls_of(spark, [("http://a.test/", blocked)])) == UrlModel(None, blocked)
