@@ -7,8 +7,7 @@ import time
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.times import utc_date
 from millrace.operators import telemetry
@@ -81,10 +80,9 @@ def state_batch_load(
         spark, records.isEmpty, lambda: read.write.parquet(f"{intake}/polls")
     )
     if not is_empty:
-        written = Observation()
         folder = warehouse.folder("landing", STATES_TABLE, str(batch["epoch_second"]))
-        write_jsonl(records.observe(written, F.count("*").alias("rows_loaded")), folder)
-        batch |= written.get
+        write_jsonl(records, folder)
+        batch["rows_loaded"] = spark.read.text(folder).count()
     warehouse.save_document(intake, batch)
     _load(warehouse, intake, batch)
     warehouse.report("state_batch_load", {"rows_loaded": batch["rows_loaded"]})
