@@ -54,10 +54,10 @@ _MEDIAN_ACCURACY = 100
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """The shape of a boosted model. In panel data, deep trees learn single users by their age."""
+    """The shape of a boosted model. The defaults did best on a churn panel's validation months."""
 
-    max_depth: int = 3
-    trees: int = 8
+    max_depth: int = 4
+    trees: int = 6
     learning_rate: float = 0.3
 
 

@@ -28,12 +28,6 @@ EXTENDED_FEATURES = (
     "avg_watch_duration",
     "days_since_last_month_start",
 )
-# How each model is trained. It is saved as `churn_monthly_<name>`.
-MODELS = {
-    "baseline": (ml.train_logistic, BASELINE_FEATURES),
-    "extended": (ml.train_logistic, EXTENDED_FEATURES),
-    "boosted": (ml.train_boosted, EXTENDED_FEATURES),
-}
 # The depths, numbers of trees and learning rates that tuning tries unless it is given others.
 BOOST_TRIALS = (
     BoostSettings(2, 8, 0.3),
@@ -43,6 +37,7 @@ BOOST_TRIALS = (
 )
 # The length of an outreach list.
 TOP_RISKS = 20
+IS_VALIDATION = "is_validation"
 
 
 def _in_last_fifth(months: Calendar) -> Column:
@@ -50,7 +45,42 @@ def _in_last_fifth(months: Calendar) -> Column:
 
 
 def _mark_holdout(panel: DataFrame, calendar: Calendar) -> DataFrame:
-    return panel.withColumn(IS_HOLDOUT, _in_last_fifth(calendar.labelled()))
+    """Mark the last fifth of the months, and for validation the last fifth of the others."""
+    months = calendar.labelled()
+    training = Calendar(months.first, months.length - ml.holdout_periods(months.length))
+    held_out = _in_last_fifth(months)
+    return panel.withColumns(
+        {IS_HOLDOUT: held_out, IS_VALIDATION: _in_last_fifth(training) & ~held_out}
+    )
+
+
+def _validation_losses(
+    training: DataFrame, label: str, features: Sequence[str], trials: Sequence[BoostSettings]
+) -> list[float]:
+    """Each trial's log loss on the validation months, when fitted on the months before."""
+
+    def loss(model: Classifier) -> float:
+        return ml.evaluate(model, training.where(IS_VALIDATION)).first().log_loss
+
+    models = ml.train_boosted_models(training.where(~F.col(IS_VALIDATION)), label, features, trials)
+    return concurrently(training.sparkSession, *(partial(loss, model) for model in models))
+
+
+def _train_validated(training: DataFrame, label: str, features: Sequence[str]) -> Classifier:
+    """Boosted trees with the settings that validate best; the defaults if months are too few."""
+    try:
+        losses = _validation_losses(training, label, features, BOOST_TRIALS)
+    except ml.TrainingError:
+        return ml.train_boosted(training, label, features)
+    return ml.train_boosted(training, label, features, BOOST_TRIALS[losses.index(min(losses))])
+
+
+# How each model is trained. It is saved as `churn_monthly_<name>`.
+MODELS = {
+    "baseline": (ml.train_logistic, BASELINE_FEATURES),
+    "extended": (ml.train_logistic, EXTENDED_FEATURES),
+    "boosted": (_train_validated, EXTENDED_FEATURES),
+}
 
 
 def _published_panel(
@@ -133,7 +163,8 @@ def panel_boosted_scores(
 ) -> DataFrame:
     """Train and save boosted trees on the extended panel, and score every row of it.
 
-    Reports the metrics, both curves and the confusion matrix of the held-out months.
+    Their settings are chosen on the last training months. Reports the metrics, both curves and the
+    confusion matrix of the held-out months.
     """
     warehouse = warehouse or Warehouse.trial(spark)
     rows, _ = _published_panel(warehouse, data_dir, extended=True)
@@ -170,23 +201,14 @@ def panel_boosted_tuning(
     refitted on all training months and saved; only that model ever sees the held-out months.
     """
     warehouse = warehouse or Warehouse.trial(spark)
-    rows, calendar = _published_panel(warehouse, data_dir, extended=True)
-    months = calendar.labelled()
-    is_late = _in_last_fifth(
-        Calendar(months.first, months.length - ml.holdout_periods(months.length))
-    )
-    sets = {
-        "fit": ~is_late, "validation": is_late & ~F.col(IS_HOLDOUT), "holdout": F.col(IS_HOLDOUT)
-    }
+    rows, _ = _published_panel(warehouse, data_dir, extended=True)
+    validates, is_held_out = F.col(IS_VALIDATION), F.col(IS_HOLDOUT)
+    sets = {"fit": ~validates & ~is_held_out, "validation": validates, "holdout": is_held_out}
     sizes = rows.agg(*(F.count_if(member).alias(name) for name, member in sets.items())).first()
     if not (trials and all(sizes)):
         raise ml.TrainingError(f"tuning needs trials and rows in all three sets: {sizes.asDict()}")
 
-    def validation_loss(model: Classifier) -> float:
-        return ml.evaluate(model, rows.where(sets["validation"])).first().log_loss
-
-    models = ml.train_boosted_models(rows.where(sets["fit"]), LABEL, EXTENDED_FEATURES, trials)
-    losses = concurrently(spark, *(partial(validation_loss, model) for model in models))
+    losses = _validation_losses(training_rows(rows), LABEL, EXTENDED_FEATURES, trials)
     best = losses.index(min(losses))
     refit = partial(ml.train_boosted, settings=trials[best])
     tuned = train_and_publish(
