@@ -137,9 +137,8 @@ def ontime_monthly_etl(
     monthly = landing.monthly_archives(
         landing.landed_files(spark, data_dir), first_month, last_month
     )
-    lines, folder = _sorted_lines(monthly, delete_quotes=True), warehouse.new_version(
-        "landing", "ontime"
-    )
+    lines = _sorted_lines(monthly, delete_quotes=True)
+    folder = warehouse.new_version("landing", "ontime")
     months, _ = concurrently(
         spark, lambda: archive_months(monthly), lambda: write_csv(lines, folder, ["outcome", MONTH])
     )

@@ -46,14 +46,12 @@ def append_enriched_ticks(
     bars = stream_table(spark, data_dir, "price_bars", ALL_FILES).dropna(subset=["close_price"])
 
     if not warehouse.has_table(bars_table):
-        warehouse.replace_table(
-            bars_table, no_rows(bars).withColumn("since_batch", F.lit(0).cast("long"))
-        )
+        no_bars = no_rows(bars).withColumn("since_batch", F.lit(0).cast("long"))
+        warehouse.replace_table(bars_table, no_bars)
     latest = Lookup(warehouse.table(bars_table), "asset", is_stored=True)
-    warehouse.ensure_table(waiting_table, quotes.schema, INGESTION_DATE)
-    warehouse.ensure_table(
-        table, finish(ticks.enrich_with_latest(no_rows(quotes), latest)).schema, INGESTION_DATE
-    )
+
+    def finished(some_ticks: DataFrame) -> DataFrame:
+        return finish(ticks.enrich_with_latest(some_ticks, latest))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         nonlocal latest
@@ -61,27 +59,24 @@ def append_enriched_ticks(
         with cached(ticks.latest_bars(batch.where(~is_tick).select(*bars.columns))) as arrived:
             if arrived.count():
                 updated = _with_newer_bars(latest.rows, arrived, batch_id)
-                latest = Lookup(
-                    warehouse.replace_table(bars_table, updated), "asset", is_stored=True
-                )
+                stored = warehouse.replace_table(bars_table, updated)
+                latest = Lookup(stored, "asset", is_stored=True)
                 warehouse.expire_own_versions(bars_table)
 
         with cached(batch.where(is_tick).select(*quotes.columns)) as new_ticks:
-            due = new_ticks
+            due, unmatched = new_ticks, latest.join(new_ticks, "left_anti")
             first_priced = latest.rows.where(F.col("since_batch") == batch_id)
             if batch_id and not first_priced.isEmpty():
-                due = due.unionByName(
-                    warehouse.table(waiting_table).join(first_priced, "asset", "left_semi")
-                )
-            enriched, unmatched = ticks.enrich_with_latest(due, latest), latest.join(
-                new_ticks, "left_anti"
-            )
+                released = warehouse.table(waiting_table).join(first_priced, "asset", "left_semi")
+                due = due.unionByName(released)
             concurrently(
                 spark,
-                lambda: warehouse.append_batch(table, finish(enriched), batch_id),
+                lambda: warehouse.append_batch(table, finished(due), batch_id),
                 lambda: warehouse.append_batch(waiting_table, unmatched, batch_id),
             )
 
+    warehouse.ensure_table(waiting_table, quotes.schema, INGESTION_DATE)
+    warehouse.ensure_table(table, finished(no_rows(quotes)).schema, INGESTION_DATE)
     arrivals = quotes.unionByName(bars, allowMissingColumns=True)
     for_each_batch(arrivals, warehouse, table, handle, timeout=timeout)
     return warehouse.table(table).drop(INGESTION_DATE)

@@ -69,9 +69,8 @@ def _inferred_columns(chunks: DataFrame) -> dict[str, list[exports.ExportColumn]
 
 def _published_columns(warehouse: Warehouse) -> dict[str, list[exports.ExportColumn]]:
     """The columns of every export that an earlier load made a table for."""
-    names = warehouse.last_report(_EXPORTS) if warehouse.current_version(
-        "reports", _EXPORTS
-    ) else {}
+    has_loaded = warehouse.current_version("reports", _EXPORTS) is not None
+    names = warehouse.last_report(_EXPORTS) if has_loaded else {}
     tables = {name: export_table(name) for name in (*names, *AUDITED_EXPORTS)}
     return {
         name: [exports.ExportColumn(c, c, kind) for c, kind in warehouse.table(table).dtypes]

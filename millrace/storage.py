@@ -69,11 +69,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def move_files(spark: SparkSession, folder: str, destination: str) -> None:
     """Move everything in `folder` into `destination`, which is created if it is missing."""
     file_system, located = _locate(spark, folder)
-    _, target = _locate(spark, destination)
-    file_system.mkdirs(target)
+    make_folder(spark, destination)
     for status in file_system.listStatus(located):
-        if not file_system.rename(status.getPath(), target):
-            raise OSError(f"{status.getPath().toString()} could not be moved to {destination}")
+        name = status.getPath().getName()
+        if not file_system.rename(status.getPath(), _locate(spark, f"{destination}/{name}")[1]):
+            raise OSError(f"{folder}/{name} could not be moved to {destination}")
 
 
 def remove(spark: SparkSession, folder: str) -> None:

@@ -91,9 +91,8 @@ def test_the_classifier_keeps_its_fit_over_two_years_of_dates(
         day = dt.date(2023, 1, 1) + dt.timedelta(number % 730)
         flight.update(flight_year=day.year, flight_month=day.month, day_of_month=day.day)
     data_dir, label = write_table(tmp_path, "ontime_flights", flights), "is_arrival_delayed"
-    rows = frame_of(
-        delay_models.late_arrival_classifier(spark, data_dir, warehouse)
-    ).query("~is_holdout")
+    scored = delay_models.late_arrival_classifier(spark, data_dir, warehouse)
+    rows = frame_of(scored).query("~is_holdout")
     simple = exact_fits.logistic(rows, label, ["dep_delay", "distance"], ["carrier"])(rows)
     assert exact_fits.log_loss(rows[label], rows.prob_delayed) <= exact_fits.log_loss(
         rows[label], simple

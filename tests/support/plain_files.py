@@ -109,10 +109,9 @@ def price_lines(data_dir):
                 rejected.append((path[0], line_no, line))
                 continue
             record = dict(zip(names, fields, strict=True))
-            is_timed = read_value(record["timestamp"], "double") is not None
-            epoch = read_value(
-                str(int(Decimal(record["timestamp"]))), "bigint"
-            ) if is_timed else None
+            epoch = None
+            if read_value(record["timestamp"], "double") is not None:
+                epoch = read_value(str(int(Decimal(record["timestamp"]))), "bigint")
             values = {
                 name: read_value(record[header], "double") for name, header in headers.items()
             }

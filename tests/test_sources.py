@@ -71,9 +71,8 @@ def test_short_rows_are_padded_and_long_rows_marked(spark):
 def test_a_carriage_return_in_a_field_survives_a_splittable_read(spark, tmp_path):
     rows = small_frame(spark, [("a\rb", "c\r"), ("#d", None)], "first string, last string")
     files.write_csv(rows, str(tmp_path / "out"))
-    assert sorted(
-        tuples_of(files.read_csv(spark, str(tmp_path / "out"), rows.schema))
-    ) == sorted(tuples_of(rows))
+    back = files.read_csv(spark, str(tmp_path / "out"), rows.schema)
+    assert sorted(tuples_of(back)) == sorted(tuples_of(rows))
 
 
 def test_one_large_line_file_is_numbered_by_many_tasks(spark):

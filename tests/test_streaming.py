@@ -161,9 +161,8 @@ def test_bars_that_land_while_listening_reach_later_ticks(spark, tmp_path, wareh
 
     monkeypatch.setattr(warehouse, "append_batch", land_more_after_the_first_batch)
     enriched = prices.tick_enrichment_stream(spark, data_dir, warehouse, timeout=15)
-    assert dict(
-        tuples_of(enriched.select("tick_id", "batch_latest_close"))
-    ) == {1: 10, 2: 11, 3: 20}
+    closes = dict(tuples_of(enriched.select("tick_id", "batch_latest_close")))
+    assert closes == {1: 10, 2: 11, 3: 20}
 
 
 @pytest.mark.parametrize("job", [prices.tick_enrichment_stream, tick_prediction_stream])
