@@ -45,9 +45,8 @@ def postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.col(id_col).alias("doc_id"),
         F.posexplode_outer(_words(text_col)).alias("position", "word"),
     )
-    return words.select(
-        _term(F.col("word")).alias("term"), "doc_id", "position"
-    ).sortWithinPartitions("term")
+    terms = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
+    return terms.sortWithinPartitions("term")
 
 
 def item_phrases(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -11,6 +11,7 @@ needed. Null and empty texts have no spans. Offsets count code points from 0, en
 from __future__ import annotations
 
 import operator
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -28,7 +29,6 @@ SHAPES = ("^.{16}", r"\p{Ll}", r"\p{Lu}", r"[^\p{L}\p{N}]")
 
 # Before any counts are seen, the log odds of a span that no labeler speaks for.
 _UNSUPPORTED = -6.0
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -158,11 +158,12 @@ def pii_spans(text: Column | str, model: PiiModel, threshold: float = 0.5) -> Co
     names = F.lit([kind.name for kind in KINDS])
 
     def classified(kind: Kind, found: Column) -> Column:
+        has_strict_format = found["signals"][0] == 1
         return F.struct(
             F.lit(kind.name).alias("kind"),
             found["start"].alias("start"),
             found["end"].alias("end"),
-            ((found["signals"][0] == 1) & kind.is_base).alias("is_base"),
+            (has_strict_format & kind.is_base).alias("is_base"),
             _probability(found["signals"], model[kind.name]).alias("probability"),
         )
 
@@ -191,7 +192,8 @@ def redacted(text: Column, spans: Column) -> Column:
     def rewrite(found: Column, wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
+            # The decoder swallows one leading byte-order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
         def up_to(span: Column, reach: Column) -> Column:
             marked = F.concat(

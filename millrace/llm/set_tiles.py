@@ -93,9 +93,8 @@ def links_between_labels(
     """
     outer, spread = F.col("outer_blocks"), F.xxhash64("doc_id")
     in_core = F.col("label") == F.col("core_label")
-    own_block = F.when(
-        in_core, outer + F.pmod(spread, "core_blocks")
-    ).otherwise(F.pmod(spread, outer))
+    core_block = outer + F.pmod(spread, "core_blocks")
+    own_block = F.when(in_core, core_block).otherwise(F.pmod(spread, outer))
     partners = F.sequence(F.lit(0), outer + F.when(in_core, 0).otherwise(F.col("core_blocks")) - 1)
     tiles = (
         salted_join(sets, materialize(_layout(sets, block_shingles)), "area")

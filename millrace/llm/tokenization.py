@@ -48,9 +48,8 @@ def _split_words(model: PieceModel, texts: pa.Array) -> Words:
     data, offsets = flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
     if model.adds_prefix:
         filled = np.diff(offsets) > 0
-        data, offsets = np.insert(
-            data, offsets[:-1][filled], _SPACE
-        ), offsets + offsets_from(filled)
+        data = np.insert(data, offsets[:-1][filled], _SPACE)
+        offsets = offsets + offsets_from(filled)
     is_space = data == _SPACE
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = is_space[1:] & ~is_space[:-1]
@@ -167,9 +166,8 @@ def decode_ids(model: PieceModel, id_lists: pa.ListArray) -> pa.StringArray:
         has_prefix = np.diff(offsets) > 0
         first_visible = np.searchsorted(piece_offsets, offsets[:-1][has_prefix], "right") - 1
         has_prefix[has_prefix] = model.opens_word[ids[first_visible]]
-        data, offsets = np.delete(
-            data, offsets[:-1][has_prefix]
-        ), offsets - offsets_from(has_prefix)
+        data = np.delete(data, offsets[:-1][has_prefix])
+        offsets = offsets - offsets_from(has_prefix)
     texts = strings_from(data, offsets)
     try:
         texts.validate(full=True)

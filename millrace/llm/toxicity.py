@@ -60,9 +60,8 @@ def _distinct_per_text(texts: pa.Array, kept: np.ndarray | None = None) -> pa.Li
     terms = (hashes >> np.uint64(33)).astype(np.int32)
     terms[1:][np.array(STEM_LENGTHS)[:, None] > pc.utf8_length(lower).to_numpy()] = -1
     if kept is not None:
-        terms = pc.index_in(
-            terms.ravel(), pa.array(kept)
-        ).fill_null(-1).to_numpy().reshape(terms.shape)
+        places = pc.index_in(terms.ravel(), pa.array(kept)).fill_null(-1)
+        terms = places.to_numpy().reshape(terms.shape)
     found = terms[:, words.ids]
     cells = np.sort((owners(words.offsets) << 32 | found)[found >= 0])
     text, term = np.divmod(cells[np.diff(cells, prepend=-1) != 0], 1 << 32)

@@ -77,9 +77,8 @@ class UrlModel:
         scorer = self.regression.copy().setFeaturesCol(features).setProbabilityCol(chances)
         scorer.setRawPredictionCol("").setPredictionCol("")
         scored = scorer.transform(_with_features(rows, features, scorer.numFeatures))
-        return scored.withColumn(
-            "block_probability", vector_to_array(chances)[1]
-        ).drop(features, chances)
+        probability = vector_to_array(chances)[1]
+        return scored.withColumn("block_probability", probability).drop(features, chances)
 
 
 def train_url_model(labelled: DataFrame, buckets: int = 1 << 16, penalty: float = 1e-3) -> UrlModel:
@@ -88,9 +87,8 @@ def train_url_model(labelled: DataFrame, buckets: int = 1 << 16, penalty: float
     Rows without a label are ignored, and repeated rows count as often as they occur. With only one
     label the model always gives that label, and with none it allows everything.
     """
-    rows = labelled.select(
-        "url", F.col("blocked").cast("double").alias("label")
-    ).dropna(subset="label")
+    label = F.col("blocked").cast("double").alias("label")
+    rows = labelled.select("url", label).dropna(subset="label")
     examples = _with_features(_with_host_and_path(rows, "url"), "features", buckets)
     with cached(examples.select("features", "label")) as training:
         blocked_share = training.agg(F.avg("label")).first()[0] or 0.0
