@@ -30,6 +30,8 @@ _PLAIN_WORD = r"^\pL[\pL\pM'’-]{0,39}$"
 # share of that class, in this many steps.
 _WORD, _TOTAL = "word", "total"
 _SHARE_STEPS = 500
+# A language's words are first ranked in this many parts, and only the winners meet in one task.
+_SALTS = 256
 
 
 @dataclass(frozen=True)
@@ -108,6 +110,12 @@ def _reference(language: str, counts: list[Row]) -> LanguageReference:
     return LanguageReference(language, classes / max(classes.sum(), 1), tuple(words), shares)
 
 
+def _commonest(words: DataFrame, n: int, *within: Column) -> DataFrame:
+    by_count = Window.partitionBy("language", *within).orderBy(F.desc("n"), "name")
+    ranked = words.withColumn("rank", F.row_number().over(by_count))
+    return ranked.where(F.col("rank") <= n).drop("rank")
+
+
 def fit_references(
     docs: DataFrame,
     common_words: int = 24,
@@ -126,17 +134,15 @@ def fit_references(
     partial = texts.mapInArrow(
         _count_batches, "language string, kind string, name string, n bigint"
     )
-    by_count = Window.partitionBy("language", "kind").orderBy(F.desc("n"), "name")
-    counts = materialize(
-        partial.groupBy("language", "kind", "name")
-        .agg(F.sum("n").alias("n"))
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= max(common_words, _SHARE_STEPS + 1))
-        .where((F.col("kind") != _WORD) | (F.col("rank") <= common_words))
-    )
+    counts = materialize(partial.groupBy("language", "kind", "name").agg(F.sum("n").alias("n")))
+    is_word = F.col("kind") == _WORD
+    salt = F.pmod(F.xxhash64("name"), F.lit(_SALTS))
+    commonest = _commonest(_commonest(counts.where(is_word), common_words, salt), common_words)
+
     sizes = counts.where((F.col("kind") == _TOTAL) & (F.col("n") >= max(min_words, 1)))
     largest = sizes.orderBy(F.desc("n"), "language").limit(max_languages)
-    rows = sorted(counts.join(largest, "language", "left_semi").collect())
+    kept = commonest.union(counts.where(~is_word))
+    rows = sorted(kept.join(F.broadcast(largest), "language", "left_semi").collect())
     return [_reference(name, list(own)) for name, own in groupby(rows, lambda row: row.language)]
 
 
