@@ -56,15 +56,17 @@ class Database:
             # A file sink lists its own files and needs no partitions in the catalog. Spark would
             # drop the declared columns of a table created on its folder, so it is moved there.
             is_sink = storage.exists(self.spark, f"{folder}/_spark_metadata")
+            location = f"{folder}/empty" if is_sink else folder
+            storage.make_folder(self.spark, location)
             self.spark.sql(
                 f"CREATE TABLE {self.identifier(table)} ({declared}) USING parquet {layout} "
-                f"LOCATION {sql_string(f'{folder}_pending' if is_sink else folder)}"
+                f"LOCATION {sql_string(location)}"
             )
             if is_sink:
                 self._alter(table, f"SET LOCATION {sql_string(folder)}")
             elif partitions:
                 self.add_partitions(table, partition_by, partitions)
-            elif partition_by and storage.exists(self.spark, folder):
+            elif partition_by:
                 self.spark.catalog.recoverPartitions(self.identifier(table))
 
         if not self.has(name):
