@@ -47,8 +47,11 @@ def _with_host_and_path(rows: DataFrame, url_col: str) -> DataFrame:
 
 
 def _grams(part: str) -> Column:
-    """The n-grams of a column, with its ends marked, each tagged with the column's name."""
-    marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
+    """The n-grams of a column, with its ends marked, each tagged with the column's name.
+
+    All digits count as one, or a small table's page numbers would be learnt by heart.
+    """
+    marked = F.concat(F.lit("^"), F.regexp_replace(F.lower(part), "[0-9]", "0"), F.lit("$"))
     by_length = (
         F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in GRAM_LENGTHS
     )
