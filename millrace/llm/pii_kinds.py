@@ -190,7 +190,8 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w-])(?=[A-Za-z_-]*+\d)[\w-]{8,}+",
+        rf"(?<![\w-])(?=[A-Za-z_-]*+\d|{_any_of(KEY_PREFIXES)})[\w-]{{8,}}+",
+        trigger="[0-9_-]|A[IKS]",
         listed=rf"^{_any_of(KEY_PREFIXES)}[\w-]{{16}}",
         cues="api_key apikey bearer contraseña key passwd password passwort pwd secret token",
     ),
