@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -162,6 +164,13 @@ def valid_text(text: ColumnLike) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def release_memory() -> None:
+    """Hand freed buffers back to the system. An idle worker lives on beside the later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_slices(function: Callable[[pa.Array], pa.Array], rows: Column, result_type: str) -> Column:
     """Apply a function of an Arrow array to a column of strings or lists, slice by slice."""
 
@@ -169,5 +178,6 @@ def map_slices(function: Callable[[pa.Array], pa.Array], rows: Column, result_ty
         for batch in batches:
             for part in slices(batch):
                 yield function(batch[part])
+        release_memory()
 
     return F.arrow_udf(apply, result_type)(rows)

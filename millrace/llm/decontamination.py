@@ -33,6 +33,14 @@ def _term(word: Column) -> Column:
     return F.xxhash64(ascii_lower(word))
 
 
+def _postings(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    words = docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"),
+        F.posexplode_outer(_words(text_col)).alias("position", "word"),
+    )
+    return words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
+
+
 def postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The index as rows of `term, doc_id, position`, to be stored and searched any number of times.
 
@@ -41,12 +49,7 @@ def postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     position. Rows without an id are not indexed, and rows that share one are pooled. Texts of any
     length are indexed whole, further columns are ignored, and no rows give an empty index.
     """
-    words = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"),
-        F.posexplode_outer(_words(text_col)).alias("position", "word"),
-    )
-    terms = words.select(_term(F.col("word")).alias("term"), "doc_id", "position")
-    return terms.sortWithinPartitions("term")
+    return _postings(docs, id_col, text_col).sortWithinPartitions("term")
 
 
 def item_phrases(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -201,7 +204,9 @@ def drop_contaminated(
     """
     key = unused_name("_key", docs)
     keyed = docs.withColumn(key, row_key(id_col, text_col))
-    index = materialize(postings(keyed, key, text_col))
-    matches = search(index, materialize(item_phrases(benchmark, window)), slop)
+    phrases = materialize(item_phrases(benchmark, window))
+    # This index serves one search, so it holds only the benchmark's terms and is not sorted.
+    terms = Lookup(phrases.select(F.explode("terms").alias("term")).distinct(), "term")
+    matches = search(materialize(terms.join(_postings(keyed, key, text_col))), phrases, slop)
     contaminated = Lookup(matches.select(F.col("doc_id").alias(key)).distinct(), key)
     return contaminated.join(keyed, "left_anti").drop(key)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.batches import release_memory
 from millrace.llm.minhash import Similarity
 from millrace.operators.joins import salted_join
 from millrace.storage import materialize
@@ -112,7 +113,9 @@ def links_between_labels(
     )
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, similarity)
+        links = _compare_tile(tile, similarity)
+        release_memory()
+        return links
 
     # Left to itself, Spark would keep the join's partitioning and give one task a whole area.
     tile = "area", "left", "right"
