@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnLike
@@ -17,7 +17,10 @@ from millrace.llm.columns import or_empty
 
 # Rows are worked off in slices of about this many bytes or list items, or one row if it is longer.
 # A task's memory is a small multiple of that, whatever batch size the session has.
-SLICE_SIZE = 1 << 21
+SLICE_SIZE = 1 << 20
+# Spark's default lets a batch of texts grow to 64 MB, of which an executor holds several copies
+# outside its heap for every task.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -164,6 +167,12 @@ def valid_text(text: ColumnLike) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send small batches to Python, unless it has been given a size of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed buffers back to the system. An idle worker lives on beside the later stages."""
     pa.default_memory_pool().release_unused()
@@ -180,4 +189,5 @@ def map_slices(function: Callable[[pa.Array], pa.Array], rows: Column, result_ty
                 yield function(batch[part])
         release_memory()
 
+    limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(apply, result_type)(rows)

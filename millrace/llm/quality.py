@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from millrace.llm import text_statistics as statistics
-from millrace.llm.batches import Words, map_slices, owners, record, slices, valid_text
+from millrace.llm.batches import (
+    Words,
+    limit_batch_bytes,
+    map_slices,
+    owners,
+    record,
+    slices,
+    valid_text,
+)
 from millrace.llm.columns import or_empty, with_fields
 from millrace.llm.text_statistics import CLASSES
 from millrace.storage import materialize
@@ -130,6 +138,7 @@ def fit_references(
     largest; that bounds the model. Documents without a language form one of their own. A class's
     share is that of the median document, so that the junk to be found does not shape it.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select(valid_text(lang_col).alias("language"), valid_text(text_col).alias("text"))
     partial = texts.mapInArrow(
         _count_batches, "language string, kind string, name string, n bigint"
