@@ -23,6 +23,7 @@ _FURNITURE = set(
     video""".split()
 )
 _FRAMES = {"html", "body", "main"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PROSE = set(
     """blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td
     tfoot th thead tr ul""".split()
@@ -44,7 +45,7 @@ _FURNITURE_WORDS = set(
     related replies reply respond search share sharing side sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget""".split()
 )
-_LAYOUT_WORDS = {"has", "with", "without", "no", "and", "tag", "category"}
+_LAYOUT_WORDS = {"has", "with", "without", "no", "and", "tag", "category", "open", "enabled"}
 # Headings that open reader comments or a list of other articles.
 _APPENDIX_HEADING = re.compile(
     r"[\d\W]*(?:(?:readers?'? )?comments?|replies|responses|leave a (?:comment|reply)|kommentare"
@@ -53,9 +54,11 @@ _APPENDIX_HEADING = re.compile(
 )
 
 # Unclosed comments, tags and raw elements run to the end, so that no text is scanned twice.
+# A raw element that closes itself, as in XHTML, is an ordinary tag.
+_CLOSES_ITSELF = r"""(?:[^<>]*["'\s])?/>"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(_RAW)})(?![^\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<({'|'.join(_RAW)})(?![^\s/>]|{_CLOSES_ITSELF}).*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
     r"|<[!?/][^>]*>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -81,12 +84,17 @@ class TagPath:
     punctuation: int = 0
 
 
-def _hints(attribute_text: str) -> tuple[str, bool]:
-    """An element's class and id without serial numbers, and whether it is marked as furniture."""
-    values = {
-        name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())
-    }
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+def _attributes(text: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(text.lower())}
+
+
+def _hints(tag: str, values: dict[str, str]) -> tuple[str, bool]:
+    """An element's class and id without serial numbers, and whether it is marked as furniture.
+
+    The id of a heading is usually made of its own words, and says nothing of its part in the page.
+    """
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(values.get(name, "") for name in naming).split()
     worded = (set(re.findall("[a-z]+", name)) for name in names)
     is_hidden = (
         "hidden" in values
@@ -97,6 +105,13 @@ def _hints(attribute_text: str) -> tuple[str, bool]:
     return re.sub(r"\d\d+", "", " ".join(names)), is_hidden or is_named
 
 
+def _only_marks_a_place(values: dict[str, str], within: str) -> bool:
+    """Whether an `a` element is the target of links, or a heading's link to itself."""
+    if "href" in values:
+        return within in _HEADINGS and values["href"].startswith("#") and values["href"] != "#"
+    return "name" in values or "id" in values
+
+
 class Page:
     """The `paths` of a page, parents first, and its `blocks` of path and text in page order."""
 
@@ -141,7 +156,10 @@ class Page:
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             self._add_text(" " if tag in ("br", "hr", "p", "div") else "")
             return
-        classes, is_marked = _hints(attributes) if attributes else ("", False)
+        values = _attributes(attributes)
+        classes, is_marked = _hints(tag, values) if values else ("", False)
+        if tag == "a" and not is_marked and _only_marks_a_place(values, self._open[-1][1].tag):
+            return
         if tag in _INLINE:
             _, path, is_muted = self._open[-1]
             self._open.append((tag, path, is_muted or is_marked and not self._open_counts["pre"]))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Mapping
 
 import pyarrow as pa
@@ -33,11 +34,37 @@ OUTSIDE_WEIGHT = 0.1
 _PUNCTUATION = re.compile("[.,;:!?¡¿…。、，；：！？،؟।]")
 
 
-def _furniture(page: Page) -> set[TagPath]:
+def _nested_comments(page: Page, held: Mapping[TagPath, int]) -> set[TagPath]:
+    """The articles inside an article that are, on average, shorter than its own text."""
+    innermost: dict[TagPath | None, TagPath | None] = {None: None}
+    own_text: Counter[TagPath | None] = Counter()
+    for path in page.paths:
+        innermost[path] = path if path.tag == "article" else innermost[path.parent]
+        own_text[innermost[path]] += path.characters
+    return {
+        path
+        for path in page.paths
+        if path.tag == "article" and not path.holds_title and (outer := innermost[path.parent])
+        if held[path] < path.elements * own_text[outer]
+    }
+
+
+def _around_sole_article(page: Page) -> set[TagPath]:
+    """The `div` and `form` elements around the page's `article`, if it has exactly one."""
+    articles = [path for path in page.paths if path.tag == "article" and path.elements]
+    around = set()
+    if sum(path.elements for path in articles) == 1:
+        path = articles[0]
+        while path := path.parent:
+            around.add(path)
+    return {path for path in around if path.tag in ("div", "form")}
+
+
+def _furniture(page: Page, wrappers: Collection[TagPath]) -> set[TagPath]:
     """The paths that look like page furniture, or lie inside one that does.
 
-    An element with a title and most of the page's text only wraps the page, whatever it is called.
-    The title in an article's own header is part of the article.
+    An element with a title and most of the page's text only wraps the page, whatever it is called,
+    and so do the `wrappers`. The title in an article's own header is part of the article.
     """
     held = {path: path.characters for path in page.paths}
     titled = {path for path in page.paths if path.tag in ("h1", "main")}
@@ -46,18 +73,27 @@ def _furniture(page: Page) -> set[TagPath]:
         if path in titled:
             titled.add(path.parent)
 
-    furniture = set()
+    has_h1_title = any(path.tag == "h1" and path.region for path in page.paths)
+
+    def could_be_title(path: TagPath) -> bool:
+        if has_h1_title:
+            return path.tag == "h1" and path.region is not None
+        return (path.region, path.parent.tag, path.tag) == ("article", "header", "h2")
+
+    furniture = _nested_comments(page, held)
     for path in page.paths[1:]:
-        wraps = path in titled and path.tag != "header" and 2 * held[path] > held[page.paths[0]]
-        is_title = path.tag == "h1" and path.region and path.parent.parent not in furniture
+        wraps = path in wrappers or (
+            path in titled and path.tag != "header" and 2 * held[path] > held[page.paths[0]]
+        )
+        is_title = could_be_title(path) and path.parent.parent not in furniture
         if (path.looks_like_furniture and not wraps) or (path.parent in furniture and not is_title):
             furniture.add(path)
     return furniture
 
 
-def _weights(page: Page) -> dict[TagPath, float]:
+def _weights(page: Page, wrappers: Collection[TagPath] = ()) -> dict[TagPath, float]:
     """The paths that can be content, weighted by their links and by what the page says of them."""
-    furniture = _furniture(page)
+    furniture = _furniture(page, wrappers)
     prose = {
         path: 1 - path.link_characters / path.characters
         for path in page.paths
@@ -117,7 +153,7 @@ def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     for path, text in page.blocks:
         path.characters += len(text)
         path.punctuation += len(_PUNCTUATION.findall(text))
-    if not (weights := _weights(page)):
+    if not (weights := _weights(page) or _weights(page, _around_sole_article(page))):
         return ""
 
     distance = _title_distances(page, weights)

@@ -102,3 +102,45 @@ def test_odd_rows(spark, cluttered):
     pages = cluttered(small_frame(spark, cases, "html string, text string"))
     assert tuples_of(extract_main_text(pages).select("text")) == [(text,) for _, text in cases]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize(
+    "opening",
+    ["<a name=top>", "<a id='top' />", "<script src='a.js'/>", "<title/>", "<iframe src=a />"],
+)
+def test_a_tag_without_an_end_does_not_swallow_the_article(opening):
+    assert main_text(f"{opening}<article><h1>Flood</h1>{BODY}</article>{LINKS}") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "heading", ["<h2 id='side-effects'>Repairs</h2>", "<h2><a href='#repairs'>Repairs</a></h2>"]
+)
+def test_a_heading_with_its_own_anchor_stays(heading):
+    body = BODY.replace("<h2>Repairs</h2>", heading)
+    assert main_text(f"<article><h1>Flood</h1>{body}</article>") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='page sidebar-right'><article><h2>Flood</h2>{BODY}</article>{LINKS}</div>",
+        f"<form><nav>{LINKS}</nav><article><h2>Flood</h2>{BODY}</article></form>",
+        f"<article class='post comments-open'><h2>Flood</h2>{BODY}</article>",
+        f"<header><h1>Site</h1></header><article><header><h2>Flood</h2></header>{BODY}</article>",
+    ],
+    ids=["named wrapper", "form around the page", "state class", "title in a header"],
+)
+def test_an_article_without_a_first_level_title(page):
+    assert main_text(page) == ARTICLE
+
+
+def test_an_article_element_does_not_turn_an_aside_or_comments_into_content():
+    assert main_text(f"<aside><article>{REMARKS}</article></aside>") == ""
+    assert main_text(f"<section id=comments><article>{REMARKS}</article></section>") == ""
+    assert main_text(f"<article class=comment>{REMARKS}</article>") == ""
+
+
+def test_short_articles_inside_the_article_are_comments_but_a_long_one_is_its_body():
+    comments = "<article><p>I was there, and it was worse.</p></article>" * 30
+    assert main_text(f"<article><h1>Flood</h1>{BODY}<section>{comments}</section>") == ARTICLE
+    assert main_text(f"<article><h1>Flood</h1><article>{BODY}</article></article>") == ARTICLE
