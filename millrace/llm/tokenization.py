@@ -156,25 +156,34 @@ def encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
     return lists_from(per_word.values, per_word.offsets.to_numpy()[words.offsets])
 
 
+def _as_valid_utf8(texts: pa.StringArray) -> pa.StringArray:
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        raw = texts.view(pa.binary()).to_pylist()
+        return pa.array([b.decode(errors="surrogateescape").translate(_INVALID_BYTES) for b in raw])
+    return texts
+
+
 def decode_ids(model: PieceModel, id_lists: pa.ListArray) -> pa.StringArray:
-    """The text of each list of ids. A byte that is no part of a character becomes U+FFFD."""
+    """The text of each list of ids. A byte that is no part of a character becomes U+FFFD.
+
+    A control id spells nothing, but no character reaches across it.
+    """
     ids = id_lists.flatten().to_numpy()
     first_ids = offsets_from(id_lists.value_lengths().to_numpy())
     data, piece_offsets = flat_bytes(model.surfaces.take(ids))
-    offsets = piece_offsets[first_ids]
+    offsets, controls = piece_offsets[first_ids], piece_offsets[1:][np.diff(piece_offsets) == 0]
     if model.adds_prefix:
         has_prefix = np.diff(offsets) > 0
         first_visible = np.searchsorted(piece_offsets, offsets[:-1][has_prefix], "right") - 1
         has_prefix[has_prefix] = model.opens_word[ids[first_visible]]
-        data = np.delete(data, offsets[:-1][has_prefix])
-        offsets = offsets - offsets_from(has_prefix)
-    texts = strings_from(data, offsets)
-    try:
-        texts.validate(full=True)
-    except pa.ArrowInvalid:
-        raw = texts.view(pa.binary()).to_pylist()
-        return pa.array([b.decode(errors="surrogateescape").translate(_INVALID_BYTES) for b in raw])
-    return texts
+        prefixes = offsets[:-1][has_prefix]
+        data = np.delete(data, prefixes)
+        offsets, controls = (at - np.searchsorted(prefixes, at) for at in (offsets, controls))
+    runs = np.union1d(offsets, controls)
+    data, run_offsets = flat_bytes(_as_valid_utf8(strings_from(data, runs)))
+    return strings_from(data, run_offsets[np.searchsorted(runs, offsets)])
 
 
 def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:

@@ -69,3 +69,11 @@ def test_a_model_of_another_kind_is_refused(tmp_path):
     (tmp_path / "blank.model").write_bytes(b"")
     with pytest.raises(ValueError, match="must be a BPE model"):
         load_piece_model(str(tmp_path / "blank.model"))
+
+
+def test_any_mix_of_control_and_byte_ids_decodes_as_in_the_library(model, library):
+    chance = random.Random(2)
+    pool = [0, 1, 2, 264, 28705, *model.byte_ids[list("é中 ".encode())].tolist()]
+    id_lists = [chance.choices(pool, k=n % 9) for n in range(5000)]
+    decoded = tokenization.decode_ids(model, pa.array(id_lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [library.decode(ids) for ids in id_lists]
