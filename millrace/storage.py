@@ -29,7 +29,8 @@ def is_unique_name(name: str) -> bool:
 
 
 def _locate(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Each step of a dotted name would be a call to the JVM of its own.
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
