@@ -19,7 +19,14 @@ from millrace.ml.inspection import (
     weights,
 )
 from millrace.ml.models import BoostedModel, ClusterModel, LinearModel, LogisticModel, Model
-from millrace.ml.registry import has_model, load_model, publish_model, save_model, saved_version
+from millrace.ml.registry import (
+    has_model,
+    load_model,
+    publish_model,
+    rolling_saver,
+    save_model,
+    saved_version,
+)
 from millrace.ml.scoring import score_latest
 from millrace.ml.splits import hash_holdout, holdout_periods, id_holdout, sequential_holdout
 from millrace.ml.training import (
@@ -56,6 +63,7 @@ __all__ = [
     "pr_curve",
     "publish_model",
     "roc_curve",
+    "rolling_saver",
     "save_model",
     "saved_version",
     "score_latest",

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import asdict, fields
 from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
 
+from millrace import storage
 from millrace.ml.encoding import Category, Number
 from millrace.ml.errors import TrainingError
 from millrace.ml.evaluation import AnyModel, with_evaluation
 from millrace.ml.models import BoostedModel, ClusterModel, LinearModel, LogisticModel, Model
-from millrace.sources.warehouse import Warehouse
+from millrace.sources.warehouse import KEPT_VERSIONS, Warehouse
 
 _MODELS = "models"
 _KINDS = {kind.__name__: kind for kind in (LinearModel, LogisticModel, BoostedModel, ClusterModel)}
@@ -28,10 +31,10 @@ def saved_version(warehouse: Warehouse, name: str) -> int:
     return _saved_state(warehouse, name).get("version", 0)
 
 
-def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
+def save_model(warehouse: Warehouse, name: str, model: Model) -> str:
     """Save a model as the next version of its name, which is in use once it is written whole.
 
-    A model without training rows never takes the place of a trained one.
+    Returns its new folder. A model without training rows never takes the place of a trained one.
     """
     if not model.training_rows and has_model(warehouse, name):
         raise TrainingError(f"there are no training rows, so the saved model {name} stays")
@@ -42,6 +45,23 @@ def save_model(warehouse: Warehouse, name: str, model: Model) -> None:
     if isinstance(model, BoostedModel):
         state.pop("trees").save(f"{folder}/trees")
     warehouse.save_document(folder, {"kind": type(model).__name__, **state})
+    return folder
+
+
+def rolling_saver(
+    warehouse: Warehouse, name: str, kept: int = KEPT_VERSIONS
+) -> Callable[[Model], None]:
+    """`save_model` for a stream that refits all the time: of its own versions, `kept` stay."""
+    if kept < 1:
+        raise ValueError("the current model must be kept")
+    own: deque[str] = deque()
+
+    def save(model: Model) -> None:
+        own.append(save_model(warehouse, name, model))
+        if len(own) > kept:
+            storage.remove(warehouse.spark, own.popleft())
+
+    return save
 
 
 def has_model(warehouse: Warehouse, name: str) -> bool:

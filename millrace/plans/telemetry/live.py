@@ -7,6 +7,7 @@ on the same warehouse, it goes on where it stopped, and loses and repeats nothin
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,12 +240,14 @@ def _add_to_moments(warehouse: Warehouse, airborne: DataFrame, batch_id: int) ->
     return stored.drop("model")
 
 
-def _load_and_retrain(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def _load_and_retrain(
+    warehouse: Warehouse, save: Callable[[ml.Model], None], batch: DataFrame, batch_id: int
+) -> None:
     with cached(batch.withColumn(POLL_DATE, utc_date("query_time_bq"))) as states:
         warehouse.append_batch(LANDED_TABLE, states, batch_id)
         moments = _add_to_moments(warehouse, telemetry.airborne_training_set(states), batch_id)
         if model := incremental.refit_linear(moments, "velocity", VELOCITY_FEATURES):
-            ml.save_model(warehouse, LANDED_MODEL, model)
+            save(model)
             inputs = states.select(*STATE_KEY, "icao24", *_VELOCITY_COLUMNS, POLL_DATE)
             warehouse.append_batch(LANDED_PREDICTIONS, model.predict(inputs), batch_id)
 
@@ -275,7 +278,7 @@ def landing_zone_retrain(
     else:
         polls = stream_payload_files(spark, landing_dir, files_per_batch)
     states = telemetry.normalize_batch(telemetry.explode_states(polls))
-    handle = partial(_load_and_retrain, warehouse)
+    handle = partial(_load_and_retrain, warehouse, ml.rolling_saver(warehouse, LANDED_MODEL))
     for_each_batch(states, warehouse, LANDED_TABLE, handle, timeout=timeout)
 
     figures = ["intercept", *(f"{name}_weight" for name in VELOCITY_FEATURES), "mean_squared_error"]

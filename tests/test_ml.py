@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from millrace import ml
+from millrace import ml, storage
 from millrace.frames import small_frame
 from millrace.ml import incremental, metrics, newton, training
 from millrace.storage import materialize
@@ -286,3 +287,17 @@ def test_sequential_holdout_keeps_periods_whole(spark):
     held_out = df.where(ml.sequential_holdout(F.dayofmonth("day"), 1, 10))
     assert tuples_of(held_out.agg(F.min("day"), F.count("*"))) == [(dt.date(2024, 1, 9), 6)]
     assert df.where(~ml.sequential_holdout(F.dayofmonth("day"), 1, 3)).count() == 7
+
+
+def test_a_stream_of_refits_expires_its_own_models_and_no_others(spark, warehouse):
+    rows = small_frame(spark, [(0.0, 1.0), (1.0, 3.0)], "x double, y double")
+    model = incremental.refit_linear(incremental.batch_moments(rows, "y", ["x"]), "y", ["x"])
+    from_earlier_run = ml.save_model(warehouse, "live", model)
+
+    save = ml.rolling_saver(warehouse, "live", kept=2)
+    for intercept in range(5):
+        save(replace(model, intercept=intercept))
+    assert len(storage.child_names(spark, warehouse.folder("models", "live"))) == 3
+    assert storage.exists(spark, from_earlier_run)
+    assert ml.load_model(warehouse, "live").intercept == 4
+    assert ml.saved_version(warehouse, "live") == 6
