@@ -1,8 +1,9 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins and groupings that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from millrace.storage import materialize
 HOT_ROWS = 20_000
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 16
+# A task of `per_key` holds several aggregates at once, so it gets only part of a partition's rows.
+TASKS_PER_PARTITION = 3
 # The largest lookup, uncompressed, that is copied to every executor.
 BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -71,6 +74,27 @@ def salted_join(
     return salted_left.join(salted_right.drop(hot_key, n_salts), [key, salt], how).drop(salt)
 
 
+def per_key(
+    step: Callable[..., DataFrame], key: str, df: DataFrame, *others: DataFrame
+) -> DataFrame:
+    """`step(df, *others)`, for a step that groups `df` repeatedly and never mixes values of `key`.
+
+    The rows are partitioned by `key` once, and all groupings that include it share that shuffle.
+    A hot key would then fill one task, so one pass over the key column finds the hot keys first.
+    They take the step apart and unpartitioned, where each grouping shrinks and spreads them.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(TASKS_PER_PARTITION * partitions, df.count() // HOT_ROWS + 1)
+    counts = _salt_counts(df.groupBy(key).count())
+    if not counts:
+        return step(df.repartition(tasks, key), *others)
+
+    hot_keys = [value for value, _ in counts if value is not None]
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys)
+    cold = step(df.where(~is_hot).repartition(tasks, key), *(o.where(~is_hot) for o in others))
+    return cold.unionByName(step(df.where(is_hot), *(o.where(is_hot) for o in others)))
+
+
 def _uncompressed_bytes(df: DataFrame) -> int:
     row_bytes = F.lit(8 * (len(df.columns) + 1)).cast("long")
     for field in df.schema:

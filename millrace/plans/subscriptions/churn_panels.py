@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from millrace.operators import panel, quality
 from millrace.operators.features import MINUTE_PLACES
+from millrace.operators.joins import per_key
 from millrace.operators.panel import Calendar
 from millrace.plans.jobs import job
 from millrace.session import concurrently
 from millrace.sources.tables import Inputs, read_table
 from millrace.sources.warehouse import Warehouse
+from millrace.storage import materialize
 
 PANEL_TABLE = "churn_panel"
 
@@ -115,12 +117,16 @@ def panel_equivalence_check(
     """
     warehouse = warehouse or Warehouse.trial(spark)
     users, history, calendar = panel_inputs(spark, data_dir)
+
+    def without_repeats(reports: DataFrame, profiles: DataFrame) -> DataFrame:
+        return panel.direct_panel(profiles, reports.distinct(), calendar)
+
     direct, staged, distinct = (
         build.withColumn("r3_min", F.round("r3_min", MINUTE_PLACES))
         for build in (
             panel.direct_panel(users, history, calendar),
             _replace_in_stages(warehouse, users, history, calendar),
-            panel.direct_panel(users.distinct(), history.distinct(), calendar),
+            per_key(without_repeats, "user_id", history, materialize(users.distinct())),
         )
     )
     others = {"staged": staged, "distinct_inputs": distinct}

@@ -1,9 +1,13 @@
-"""The drill-down and the completion share on a few rows that can be worked by hand."""
+"""Some reports on a few rows that can be worked by hand."""
 
 import datetime as dt
 
+import pytest
+
+from millrace.operators import joins
 from millrace.operators.flights import FlightFilter
 from millrace.plans.airlines.dashboard import airline_kpi_drilldown
+from millrace.plans.subscriptions.churn_panels import panel_equivalence_check
 from millrace.plans.subscriptions.churn_profiles import content_completion_share
 from tests.support.tables import tuples_of, write_table
 
@@ -50,3 +54,28 @@ def test_a_title_is_completed_across_devices_within_a_month(spark, tmp_path):
     write_table(tmp_path, "movies", lengths)
     shares = content_completion_share(spark, write_table(tmp_path, "watch_history", viewings))
     assert sorted(tuples_of(shares)) == [(7, MONDAY, 3, 2, 1, 0.5), (7, NEXT_MONTH, 1, 0, 0, None)]
+
+
+@pytest.mark.parametrize("hot_rows", [2, 1000])
+def test_only_repeats_that_reach_the_panel_change_it(spark, tmp_path, monkeypatch, hot_rows):
+    monkeypatch.setattr(joins, "HOT_ROWS", hot_rows)
+    profiles = rows("user_id country", (7, "A"), (7, "B"), (8, None), (9, "A"), *[(None, "A")] * 2)
+    viewings = rows(
+        "user_id movie_id watch_date watch_duration_minutes",
+        (7, 1, MONDAY, 10.0),
+        (7, 2, MONDAY, 10.0),
+        (7, None, NEXT_MONTH, None),
+        (8, 1, MONDAY, None),
+        *[(7, 1, None, 10.0), (None, 1, MONDAY, 10.0), (6, 1, MONDAY, 10.0)] * 3,
+    )
+
+    def differences(more_profiles, more_viewings):
+        write_table(tmp_path, "subscribers", more_profiles)
+        data_dir = write_table(tmp_path, "watch_history", more_viewings)
+        checks = tuples_of(panel_equivalence_check(spark, data_dir))
+        return {(other, check): value for other, check, value in checks if value}
+
+    assert differences(profiles, viewings) == {}
+    assert differences(profiles[:1], viewings[3:4]) == {
+        ("distinct_inputs", check): 1 for check in ("row_count", "class_0", "checksum")
+    }

@@ -1,9 +1,9 @@
-"""Joins on hot keys give the rows of a plain join, spread over many tasks."""
+"""Joins and groupings on hot keys give the rows of the plain ones, spread over many tasks."""
 
 import pytest
 
 from millrace.operators import joins
-from millrace.operators.joins import Lookup, salted_join
+from millrace.operators.joins import Lookup, per_key, salted_join
 from millrace.storage import materialize
 from tests.support.plans import final_plan, largest_partition_share, settings
 from tests.support.tables import assert_same_rows, rows_of
@@ -77,3 +77,25 @@ def test_a_salted_join_keeps_columns_with_awkward_names(spark, monkeypatch):
     right = spark.range(2).selectExpr("id AS key", "id AS _salts")
     salted, plain = joins.salted_join(left, right, "key"), left.join(right, "key")
     assert salted.columns == plain.columns and sorted(salted.collect()) == sorted(plain.collect())
+
+
+@pytest.mark.parametrize(
+    ("hot_rows", "kept"),
+    [(10_000, "true"), (1000, "true"), (300, "true"), (300, "value > 0"), (300, "false")],
+    ids=["no hot key", "one hot key", "null is hot too", "only null is hot", "no rows"],
+)
+def test_per_key_equals_the_plain_step(facts, names, monkeypatch, hot_rows, kept):
+    def step(rows, labels):
+        return rows.distinct().groupBy("key").sum("value").join(labels, "key", "full")
+
+    monkeypatch.setattr(joins, "HOT_ROWS", hot_rows)
+    some, labels = facts.where(kept), names.selectExpr("nullif(key, '2') AS key", "name")
+    assert_same_rows(rows_of(per_key(step, "key", some, labels)), rows_of(step(some, labels)))
+
+
+@pytest.mark.usefixtures("few_rows_are_hot")
+def test_per_key_keeps_a_hot_key_out_of_a_single_task(spark):
+    rows = spark.range(4000).selectExpr("id * (id % 2) AS key", "id")
+    with settings(spark, SHUFFLE_ONLY):
+        assert largest_partition_share(rows.repartition("key").distinct()) >= 0.5
+        assert largest_partition_share(per_key(lambda some: some.distinct(), "key", rows)) < 0.25

@@ -71,6 +71,13 @@ def test_the_direct_panel_is_neither_shuffled_nor_sorted(plan_of):
     assert not re.search("hashpartitioning|Sort |Window", after_unfolding)
 
 
+def test_distinct_reports_and_their_monthly_sums_share_one_shuffle(plan_of):
+    plan = plan_of("panel_equivalence_check")
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    # Only the build from raw reports, which shrink before they move, is shuffled by user and month.
+    assert [key.count("#") for key in keys if "," in key] == [2]
+
+
 def test_each_message_is_parsed_once(plan_of):
     assert plan_of("ground_live_classification").count("from_json") == 1
 
