Write the decontamination index without sorting it

Symptom: The decontamination query (op2, benchmark_contamination) spilled 748 MB to disk on 0.51 GB of documents.
Evidence: All of the spill came from the stage that writes the index, where each task sorted its four million or so postings by term and held up to 302 MB. No search uses that order, since each finds its terms by a join; it only helped the files compress.
Fix: Let the postings stream to Parquet in document order, and write them with a term dictionary of up to 8 MB so that the index stays as small. The postings and the search from the rarest terms are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 528 -> 386 s, shuffle 0.98 -> 0.98 GB, spill 1.19 -> 0.00 GB, read 3.10 -> 3.02 GB, longest task 29 -> 13 s, peak JVM execution memory of a task 604 -> 122 MB; at 6 GB of input CPU 2900 -> 2099 s, shuffle 3.21 -> 3.21 GB, spill 13.12 -> 0.00 GB, read 32.05 -> 30.21 GB, longest task 59 -> 35 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 0.6 GB of input CPU 321 -> 276 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.82 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 111 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from millrace.frames import unused_name
 from millrace.llm.columns import ascii_lower, or_empty, row_key
 from millrace.operators.joins import Lookup
+from millrace.session import default_setting
 from millrace.storage import materialize
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -23,6 +24,8 @@ WINDOW_WORDS = 10
 
 # Postings meet in blocks of this many positions, so no join key grows with a document's length.
 _BLOCK_BITS = 6
+# Room for a million terms per row group. Once its dictionary is full, Parquet writes whole hashes.
+_DICTIONARY_BYTES = 8 << 20
 
 
 def _words(text_col: str) -> Column:
@@ -44,12 +47,20 @@ def _postings(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def postings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The index as rows of `term, doc_id, position`, to be stored and searched any number of times.
 
-    It is partitioned like the documents, so building it shuffles nothing and no term is hot. Within
-    a partition each term's list lies together. A document without words has one posting without a
-    position. Rows without an id are not indexed, and rows that share one are pooled. Texts of any
-    length are indexed whole, further columns are ignored, and no rows give an empty index.
+    It is partitioned like the documents, so building it shuffles nothing and no term is hot. A
+    search finds a term's list by a join, which needs no order, so the postings stream out unsorted
+    and no task holds them. A document without words has one posting without a position. Rows
+    without an id are not indexed, and rows that share one are pooled. Texts of any length are
+    indexed whole, further columns are ignored, and no rows give an empty index.
     """
-    return _postings(docs, id_col, text_col).sortWithinPartitions("term")
+    return _postings(docs, id_col, text_col)
+
+
+def store_index(index: DataFrame) -> DataFrame:
+    """Write `postings` to the shared folder, with a dictionary of terms, and return a scan."""
+    size = str(_DICTIONARY_BYTES)
+    with default_setting(index.sparkSession, "parquet.dictionary.page.size", size):
+        return materialize(index)
 
 
 def item_phrases(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -205,7 +216,7 @@ def drop_contaminated(
     key = unused_name("_key", docs)
     keyed = docs.withColumn(key, row_key(id_col, text_col))
     phrases = materialize(item_phrases(benchmark, window))
-    # This index serves one search, so it holds only the benchmark's terms and is not sorted.
+    # This index serves one search, so it holds only the benchmark's terms.
     terms = Lookup(phrases.select(F.explode("terms").alias("term")).distinct(), "term")
     matches = search(materialize(terms.join(_postings(keyed, key, text_col))), phrases, slop)
     contaminated = Lookup(matches.select(F.col("doc_id").alias(key)).distinct(), key)

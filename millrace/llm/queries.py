@@ -19,7 +19,6 @@ from millrace.llm.piece_model import default_model_path, load_piece_model
 from millrace.llm.sharding import assign_shards
 from millrace.llm.tables import read_corpus_table
 from millrace.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
-from millrace.storage import materialize
 
 SITE_RULES = (
     UrlRule(BLOCK, "net", "/"),
@@ -41,7 +40,8 @@ def url_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words and the benchmark items that it shares in runs of ten words."""
-    index = materialize(decontamination.postings(read_corpus_table(spark, data_dir, "documents")))
+    postings = decontamination.postings(read_corpus_table(spark, data_dir, "documents"))
+    index = decontamination.store_index(postings)
     report = decontamination.contamination(index, read_corpus_table(spark, data_dir, "benchmark"))
     return report.select(
         "doc_id",

@@ -1,11 +1,15 @@
 """Decontamination against a brute-force search. All texts here are made up for the tests."""
 
 import random
+from collections import Counter
+
+import pyarrow.parquet as pq
 
 from millrace.frames import small_frame
 from millrace.llm import decontamination, queries
 from millrace.storage import materialize
 from tests.llm import plain
+from tests.support.plans import final_plan
 from tests.support.tables import rows_of, tuples_of
 
 
@@ -78,3 +82,25 @@ def test_an_empty_benchmark_contaminates_nothing(documents):
 
 def test_no_documents_give_no_rows(documents):
     assert report(documents([]), [(1, "some words")]) == {}
+
+
+def test_no_task_holds_the_postings(documents):
+    plan = final_plan(decontamination.postings(documents([(1, "some words")])))
+    assert not any(operator in plan for operator in ("Sort", "Aggregate", "Exchange"))
+
+
+def test_a_stored_index_keeps_odd_rows(documents):
+    docs = documents([(1, "a b A"), (1, "a"), (2, None), (3, ""), (None, "a")])
+    index = decontamination.store_index(decontamination.postings(docs))
+    places = Counter(tuples_of(index.select("doc_id", "position")))
+    assert places == {(1, 0): 2, (1, 1): 1, (1, 2): 1, (2, None): 1, (3, None): 1}
+    assert decontamination.store_index(decontamination.postings(documents([]))).isEmpty()
+
+
+def test_a_large_vocabulary_is_stored_as_a_dictionary(spark):
+    text = "repeat(concat('w', id, ' '), 3) AS text"
+    docs = spark.range(0, 150_000, 1, 1).selectExpr("id AS doc_id", text)
+    (path,) = decontamination.store_index(decontamination.postings(docs)).inputFiles()
+    terms = pq.read_metadata(path.removeprefix("file://")).row_group(0).column(0)
+    assert "PLAIN" not in terms.encodings
+    assert spark.conf.get("parquet.dictionary.page.size", None) is None
