Shuffle the history once in content_completion_share

Symptom: content_completion_share shuffled 149 MB for 24 MB of input.
Evidence: Three groupings each moved nearly all rows again: the best report per viewing (84 MB), the minutes per title and month (40 MB), and the counts per user and month (25 MB). All three include the user.
Fix: Partition the reports by user once and run the three groupings on that. Very busy users are found first and keep the old plan, which spreads them over tasks. Nothing new is broadcast but a second copy of the size-checked title lengths for those users.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 330 -> 349 s, shuffle 1.53 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.58 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 1140 -> 1142 s, shuffle 9.25 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 3.46 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 805 -> 570 MB; with hot keys, at 1 GB of input CPU 309 -> 369 s, shuffle 1.45 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.55 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from millrace import ml
 from millrace.frames import small_frame
 from millrace.operators import features
+from millrace.operators.joins import per_key
 from millrace.plans.jobs import IS_HOLDOUT, job, train_and_publish
 from millrace.plans.subscriptions import rules
 from millrace.plans.subscriptions.loading import AUDITED_EXPORTS, subscription_export_load
@@ -126,7 +127,11 @@ def engagement_features(spark: SparkSession, data_dir: Inputs) -> DataFrame:
 def content_completion_share(spark: SparkSession, data_dir: Inputs) -> DataFrame:
     """The share of titles that each user watched to the end in each month."""
     history, movies = (read_table(spark, data_dir, name) for name in ("watch_history", "movies"))
-    return features.completion_share(rules.best_reports(history), movies)
+
+    def shares(reports: DataFrame) -> DataFrame:
+        return features.completion_share(rules.best_reports(reports), movies)
+
+    return per_key(shares, "user_id", history)
 
 
 def _train_and_score(

@@ -93,6 +93,7 @@ def test_job_matches_its_statement_on_empty_tables(spark, empty_dir, name):
         "churn_panel",
         "churn_panel_extended",
         "panel_equivalence_check",
+        "content_completion_share",
         "landing_inventory",
         "live_vs_batch_view",
         "tick_enrichment_stream",

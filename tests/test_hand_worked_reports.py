@@ -56,6 +56,28 @@ def test_a_title_is_completed_across_devices_within_a_month(spark, tmp_path):
     assert sorted(tuples_of(shares)) == [(7, MONDAY, 3, 2, 1, 0.5), (7, NEXT_MONTH, 1, 0, 0, None)]
 
 
+@pytest.mark.parametrize("hot_rows", [2, 1000])
+def test_repeats_and_missing_keys_complete_no_title(spark, tmp_path, monkeypatch, hot_rows):
+    monkeypatch.setattr(joins, "HOT_ROWS", hot_rows)
+    lengths = rows("movie_id duration_minutes", (1, 100.0), (1, 100.0), (None, 1.0))
+    viewings = rows(
+        "user_id movie_id watch_date device_type watch_duration_minutes",
+        *[(7, 1, MONDAY, None, 60.0), (None, 1, MONDAY, "TV", 100.0)] * 3,
+        (7, None, MONDAY, "TV", 60.0),
+        (7, 1, None, "TV", 60.0),
+        (8, 1, MONDAY, None, 60.0),
+        (8, 1, MONDAY, "TV", 40.0),
+        (9, 1, MONDAY, "TV", None),
+    )
+    write_table(tmp_path, "movies", lengths)
+    shares = content_completion_share(spark, write_table(tmp_path, "watch_history", viewings))
+    assert sorted(tuples_of(shares)) == [
+        (7, MONDAY, 1, 1, 0, 0.0),
+        (8, MONDAY, 1, 1, 1, 1.0),
+        (9, MONDAY, 1, 1, 0, 0.0),
+    ]
+
+
 @pytest.mark.parametrize("hot_rows", [2, 1000])
 def test_only_repeats_that_reach_the_panel_change_it(spark, tmp_path, monkeypatch, hot_rows):
     monkeypatch.setattr(joins, "HOT_ROWS", hot_rows)

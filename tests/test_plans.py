@@ -78,6 +78,10 @@ def test_distinct_reports_and_their_monthly_sums_share_one_shuffle(plan_of):
     assert [key.count("#") for key in keys if "," in key] == [2]
 
 
+def test_reports_are_shuffled_once_for_the_completion_share(plan_of):
+    assert plan_of("content_completion_share").count("- Exchange") == 1
+
+
 def test_each_message_is_parsed_once(plan_of):
     assert plan_of("ground_live_classification").count("from_json") == 1
 
